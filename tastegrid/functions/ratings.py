@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 MIN_RATING = 1
 MAX_RATING = 5
+MIDDLE_OF_SCALE = (MIN_RATING + MAX_RATING) / 2
 LIKED_RATING = 4
 
 
 def clip_rating(score: Column) -> Column:
     """Clamp a score to the rating scale. Null and NaN give null, never a top score."""
-    unusable = F.isnan(F.coalesce(score, F.lit(float("nan"))))
-    return F.when(~unusable, F.greatest(F.lit(float(MIN_RATING)), F.least(F.lit(float(MAX_RATING)), score)))
+    clipped = F.when(score < MIN_RATING, MIN_RATING).when(score <= MAX_RATING, score)
+    return clipped.when(score <= float("inf"), MAX_RATING).cast("double")
 
 
 def has_pair() -> Column:

@@ -1,5 +1,7 @@
 """Expressions over factor vectors."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,17 +11,13 @@ SIMILARITY_DECIMALS = 9
 
 
 def dot_product(left: str, right: str, length: int) -> Column:
-    """Dot product of two array columns of the given length; null if either is null.
+    """Dot product of two array columns of the given length; null if either is null."""
+    return _sum_over_positions(lambda i: f"{left}[{i}] * {right}[{i}]", length)
 
-    Written-out terms are compiled and run about four times as fast as array lambdas. A long
-    vector still ends in a lambda: that keeps the sum out of whole-stage code generation, which
-    would put all terms in one method too large for the JVM to optimise.
-    """
-    unrolled = length if length <= MAX_FUSED_TERMS else min(length - 1, MAX_UNROLLED_TERMS)
-    terms = [f"{left}[{i}] * {right}[{i}]" for i in range(unrolled)]
-    if unrolled < length:
-        terms.append(f"aggregate(sequence({unrolled}, {length - 1}), 0D, (sum, i) -> sum + {left}[i] * {right}[i])")
-    return F.expr(_balanced_sum(terms or ["0D"]))
+
+def squared_distance(left: str, right: str, length: int) -> Column:
+    """Squared Euclidean distance of two array columns of the given length."""
+    return _sum_over_positions(lambda i: f"pow({left}[{i}] - {right}[{i}], 2)", length)
 
 
 def is_nonzero(vector: Column | str) -> Column:
@@ -31,6 +29,19 @@ def similarity_order(similarity: Column) -> Column:
     return F.rint(similarity * 10.0**SIMILARITY_DECIMALS)
 
 
+def _sum_over_positions(term: Callable[[int | str], str], length: int) -> Column:
+    """Written-out terms are compiled, and run about four times as fast as array lambdas.
+
+    A long sum still ends in a lambda. That keeps it out of whole-stage code generation, which
+    would put all terms in one method too large for the JVM to optimise.
+    """
+    unrolled = length if length <= MAX_FUSED_TERMS else min(length - 1, MAX_UNROLLED_TERMS)
+    terms = [term(position) for position in range(unrolled)]
+    if unrolled < length:
+        terms.append(f"aggregate(sequence({unrolled}, {length - 1}), 0D, (total, i) -> total + {term('i')})")
+    return F.expr(_balanced_sum(terms or ["0D"]))
+
+
 def _balanced_sum(terms: list[str]) -> str:
     half = len(terms) // 2
     return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})" if half else terms[0]

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 Rows = pa.RecordBatch | pa.Table
@@ -56,6 +57,12 @@ def places_in_runs(sorted_keys: np.ndarray) -> np.ndarray:
     return np.arange(1, len(sorted_keys) + 1) - np.searchsorted(sorted_keys, sorted_keys)
 
 
+def numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in order, and for every element its position among them."""
+    positions, distinct = pd.factorize(ids, sort=True)
+    return distinct, positions
+
+
 def locate(sorted_ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of ``wanted`` occur in ``sorted_ids``, and at what positions."""
     positions = np.searchsorted(sorted_ids, wanted).clip(max=len(sorted_ids) - 1)

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from tastegrid.kernels.arrays import column, flattened, locate, owners_of, places_in_runs, spans, starts_of, work_slices
+from tastegrid.kernels.arrays import column, flattened, locate, numbered, owners_of, places_in_runs, spans, starts_of, work_slices
 
 
 def co_rating_sums(left: pa.Table, right: pa.Table, min_common: int, same_block: bool) -> pa.Table:
@@ -18,7 +18,7 @@ def co_rating_sums(left: pa.Table, right: pa.Table, min_common: int, same_block:
     dots = np.zeros(len(left_ids) * len(right_ids))
     counts = np.zeros(len(dots), np.int64)
 
-    by_movie = np.argsort(left_slots, kind="stable")
+    by_movie = np.argsort(left_slots.astype(np.min_scalar_type(len(left_ids))), kind="stable")
     raters, right_starts = owners_of(left_sizes)[by_movie], starts_of(right_sizes)
     for part in work_slices(right_sizes[raters]):
         entries, sizes = by_movie[part], right_sizes[raters[part]]
@@ -47,8 +47,8 @@ def neighbour_means(questions: pa.Table, similarities: pa.Table, max_neighbours:
     is_first = np.r_[True, (users[1:] != users[:-1]) | (movies[1:] != movies[:-1])]
 
     # Each similarity row is numbered by preference, so that one integer sort orders the neighbours.
-    targets, row = np.unique(column(similarities, "movie_id"), return_inverse=True)
-    partners, col = np.unique(column(similarities, "similar_id"), return_inverse=True)
+    targets, row = numbered(column(similarities, "movie_id"))
+    partners, col = numbered(column(similarities, "similar_id"))
     weights = column(similarities, "similarity")
     by_preference = np.lexsort((col, -np.rint(weights * 10.0**decimals)))
     preference = np.full((len(targets), len(partners)), -1, np.int32)
@@ -65,13 +65,13 @@ def neighbour_means(questions: pa.Table, similarities: pa.Table, max_neighbours:
     usable = np.flatnonzero(choice >= 0)
     ranked = usable[np.argsort(question[usable] * len(weights) + choice[usable])]
     kept = ranked[places_in_runs(question[ranked]) <= max_neighbours]
-    answered, position, n_neighbours = np.unique(question[kept], return_inverse=True, return_counts=True)
+    answered, position = numbered(question[kept])
     weight = weights[by_preference[choice[kept]]]
     return pa.table(
         {
             "user_id": users[is_first][answered],
             "movie_id": movies[is_first][answered],
-            "n_neighbours": n_neighbours.astype(np.int32),
+            "n_neighbours": np.bincount(position).astype(np.int32),
             "neighbour_mean": np.bincount(position, weight * values[is_partner][kept]) / np.bincount(position, weight),
         }
     )
@@ -79,5 +79,5 @@ def neighbour_means(questions: pa.Table, similarities: pa.Table, max_neighbours:
 
 def _entries(baskets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     movie_ids, sizes = flattened(baskets, "movie_ids")
-    ids, slots = np.unique(movie_ids, return_inverse=True)
+    ids, slots = numbered(movie_ids)
     return ids, slots, flattened(baskets, "values")[0], sizes

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tastegrid.kernels.arrays import WORK_CELLS, Rows, column, flattened, locate, matrix, owners_of, places_in_runs
+from tastegrid.kernels.arrays import WORK_CELLS, Rows, column, flattened, locate, matrix, owners_of, places_in_runs, work_slices
 
 SHORTLIST_SHARE = 1 / 8
 MIN_SEEKERS_PER_PRODUCT = 32
@@ -52,8 +52,9 @@ class Vectors:
 class OptionBlock:
     """A non-empty block of ``option_id, bias, factors`` rows, ready to be searched.
 
-    Options with a large bias or a long vector form a shortlist, which is searched first. The whole
-    block is scored only for seekers whose list an option outside the shortlist could still enter.
+    Options with a large bias or a long vector form a shortlist, which is searched first. A seeker's
+    list is final if its last score beats a bound on the other options or, failing that, their best
+    actual score. Only the remaining seekers rank the whole block.
     """
 
     def __init__(self, rows: Rows, scoring: Scoring) -> None:
@@ -62,12 +63,12 @@ class OptionBlock:
         bias, lengths = self._all.bias, np.linalg.norm(self._all.factors, axis=1)
         by_promise = np.argsort(-(bias + lengths * lengths.mean()), kind="stable")
         shortlist, rest = np.split(by_promise, [0 if scoring.cosine else int(len(bias) * SHORTLIST_SHARE)])
-        self._shortlist = self._all.take(np.sort(shortlist))
+        self._shortlist, self._rest = self._all.take(np.sort(shortlist)), self._all.take(rest)
 
-        # Of the rest, only options that no other beats in both bias and length set the ceiling.
+        # Of the rest, only options that no other beats in both bias and length set the bound.
         rest = rest[np.lexsort((-bias[rest], -lengths[rest]))]
         unbeaten = rest[np.unique(np.maximum.accumulate(bias[rest]), return_index=True)[1]]
-        self._rest_bias, self._rest_reach = bias[unbeaten], lengths[unbeaten] * scoring.max_cosine
+        self._bound_bias, self._bound_reach = bias[unbeaten], lengths[unbeaten] * scoring.max_cosine
 
     def search(self, seekers: Rows) -> Iterator[pa.RecordBatch]:
         """Yield ``id, rank, option_id, score`` for rows of ``id, bias, factors, depth, seen``."""
@@ -114,6 +115,13 @@ class OptionBlock:
         is_last = column(matches, "rank") == column(part, "depth")[owner]
         last_score = np.full(len(part), -np.inf)
         last_score[owner[is_last]] = column(matches, "score")[is_last]
-        reach = np.outer(np.linalg.norm(seekers.factors, axis=1), self._rest_reach) + self._rest_bias
-        ceiling = self._scoring.offset + seekers.bias + reach.max(axis=1) + NOISE_MARGIN
-        return last_score > ceiling.clip(*self._scoring.bounds)
+
+        def beats(option_terms: np.ndarray) -> np.ndarray:
+            return last_score > (self._scoring.offset + seekers.bias + option_terms + NOISE_MARGIN).clip(*self._scoring.bounds)
+
+        best_rest = (np.outer(np.linalg.norm(seekers.factors, axis=1), self._bound_reach) + self._bound_bias).max(axis=1)
+        doubtful = np.flatnonzero(~beats(best_rest))
+        for some in (doubtful[cut] for cut in work_slices(np.full(len(doubtful), len(self._rest.ids)))):
+            products = seekers.factors[some] @ self._rest.factors.T
+            best_rest[some] = np.add(products, self._rest.bias, out=products).max(axis=1)
+        return beats(best_rest)

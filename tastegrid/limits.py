@@ -7,6 +7,8 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import SparkSession
 
+from tastegrid.session import parallelism
+
 SETTING_PREFIX = "spark.tastegrid."
 BYTES_PER_NUMBER = 8
 ROW_OVERHEAD_BYTES = 64
@@ -26,7 +28,7 @@ class Limits:
 
     broadcast_bytes: int = 128 << 20
     vectors_per_block: int = 8192
-    movies_per_block: int = 1536
+    movies_per_block: int = 1024
     entries_per_tile: int = 4_000_000
 
     @staticmethod
@@ -39,5 +41,5 @@ class Limits:
 
     def task_count(self, spark: SparkSession, n_rows: int) -> int:
         """Partitions for rows that are passed over many times: all cores, unless there is too little to share."""
-        busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK))
+        busy_cores = min(parallelism(spark), math.ceil(n_rows / MIN_ROWS_PER_TASK))
         return max(1, busy_cores, math.ceil(n_rows / self.entries_per_tile))

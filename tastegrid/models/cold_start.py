@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.hashing import every_bucket
-from tastegrid.functions.ratings import MAX_RATING, MIN_RATING, average_rating, clip_rating
+from tastegrid.functions.ratings import MIDDLE_OF_SCALE, average_rating, clip_rating
 from tastegrid.functions.vectors import dot_product
 from tastegrid.kernels.least_squares import Penalty
 from tastegrid.models.ridge import ridge_by_key
@@ -13,7 +13,6 @@ from tastegrid.operators.leaderboards import movie_totals
 from tastegrid.sources.schemas import GENRES
 from tastegrid.sources.workspace import materialize
 
-MIDDLE_OF_SCALE = (MIN_RATING + MAX_RATING) / 2
 PENALTY = Penalty(bias=0.01, factors=1.0)
 
 # A movie's mean counts half with this many ratings, and nearly in full with many more.

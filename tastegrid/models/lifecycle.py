@@ -1,20 +1,22 @@
 """From ratings to a stored model with known errors."""
 
 from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tastegrid.models.evaluation import measure
-from tastegrid.models.store import ModelConfig, StoredModel, load_model, save_model
+from tastegrid.models.store import ModelConfig, StoredModel, load_model, save_config, save_parameters
 from tastegrid.models.training import TrainingSettings, fit_ratings
 from tastegrid.operators.splits import split_by_pair
+from tastegrid.session import concurrently
 from tastegrid.sources.filesystem import Location
 
 
 def train_and_store(
     ratings: DataFrame, config: ModelConfig, settings: TrainingSettings, holdout: DataFrame | None = None
 ) -> StoredModel:
-    """Fit a model, measure it and only then store it, so that its config carries the errors.
+    """Fit a model, measure it and only then make it loadable, so that its config carries the errors.
 
     Without a ``holdout``, a random quarter of the rated pairs is kept out of training to measure on.
     """
@@ -22,9 +24,11 @@ def train_and_store(
         rows = split_by_pair(ratings, settings.seed)
         ratings, holdout = rows.where("split = 'train'"), rows.where("split = 'test'")
     model = fit_ratings(ratings, settings)
-    errors = measure(model, holdout).first()
+    spark = ratings.sparkSession
+    errors, parameters = concurrently(spark, [measure(model, holdout).first, partial(save_parameters, model, config)])
     details = {**config.details, **asdict(settings)}
-    return save_model(model, replace(config, test_rmse=errors.rmse, test_mae=errors.mae, details=details))
+    save_config(spark, replace(config, test_rmse=errors.rmse, test_mae=errors.mae, details=details), parameters)
+    return load_model(spark, config.model_dir, config.model_name)
 
 
 def load_or_train(

@@ -8,7 +8,10 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.sources.workspace import materialize
+from tastegrid.functions.vectors import squared_distance
+from tastegrid.models.factor_model import vector_length
+from tastegrid.operators.partitioning import spread
+from tastegrid.sources.workspace import cut_lineage, materialize
 
 MAX_ITERATIONS = 15
 
@@ -23,16 +26,15 @@ class Segmentation:
 
 def segment_users(users: DataFrame, n_segments: int, seed: int) -> Segmentation:
     """Cluster rows of ``user_id, factors`` by k-means. A centre is the exact mean of its members."""
-    points = users.select("user_id", "factors", array_to_vector(F.col("factors")).alias("features"))
-    if points.isEmpty():
-        assigned = points.withColumn("segment", F.lit(0))
-    else:
+    length = vector_length(users)
+    points = cut_lineage(spread(users, "user_id")).withColumn("features", array_to_vector(F.col("factors")))
+    if length:
         k_means = KMeans(k=n_segments, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="segment")
         assigned = k_means.fit(points).transform(points)
+    else:
+        assigned = points.withColumn("segment", F.lit(0))
 
     centre = vector_to_array(Summarizer.mean(F.col("features")))
     centres = materialize(assigned.groupBy("segment").agg(F.count("*").alias("n_users"), centre.alias("centre")))
-    squares = F.zip_with("factors", "centre", lambda entry, mean: (entry - mean) ** 2)
-    squared_distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-    members = assigned.join(F.broadcast(centres), "segment")
-    return Segmentation(members.select("user_id", "segment", squared_distance.alias("squared_distance")), centres)
+    distance = squared_distance("factors", "centre", length).alias("squared_distance")
+    return Segmentation(assigned.join(F.broadcast(centres), "segment").select("user_id", "segment", distance), centres)

@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.hashing import uniform_draw
-from tastegrid.functions.ratings import MAX_RATING, MIN_RATING, has_pair, is_complete, pooled_totals, rating_totals
+from tastegrid.functions.ratings import MIDDLE_OF_SCALE, has_pair, is_complete, pooled_totals
 from tastegrid.kernels.alternation import Objective, movie_equations, user_solutions
 from tastegrid.kernels.least_squares import PACKED_SCHEMA, SOLUTION_SCHEMA
 from tastegrid.limits import Limits
 from tastegrid.models.factor_model import FactorModel
 from tastegrid.models.ridge import ridge_by_key, solve_condensed
 from tastegrid.operators.joins import join_lookup
+from tastegrid.operators.leaderboards import movie_totals
 from tastegrid.session import concurrently
 from tastegrid.sources.workspace import cut_lineage, materialize, materialize_all
 
@@ -66,10 +67,7 @@ def fit_ratings(ratings: DataFrame, settings: TrainingSettings = TrainingSetting
 
 def fit_ratings_each(ratings: DataFrame, candidates: Sequence[TrainingSettings]) -> list[FactorModel]:
     """Fit one model for each of the settings, arranging the ratings only once."""
-    movies = cut_lineage(ratings.where(is_complete()).groupBy("movie_id").agg(*rating_totals()))
-    n_movies, n_rows, rating_sum = movies.agg(F.count("*"), *pooled_totals()).first()
-    mean = rating_sum / n_rows if n_rows else (MIN_RATING + MAX_RATING) / 2
-    return _Observed(pair_means(ratings), movies, n_movies, n_rows).fit(candidates, mean, unrated_weight=0.0)
+    return _fit(pair_means(ratings), movie_totals(ratings.where(is_complete())), candidates, unrated_weight=0.0)
 
 
 def fit_choices(ratings: DataFrame, settings: TrainingSettings = TrainingSettings()) -> FactorModel:
@@ -78,56 +76,55 @@ def fit_choices(ratings: DataFrame, settings: TrainingSettings = TrainingSetting
     Rated pairs are drawn toward 1, and all pairs more weakly toward 0 (Hu, Koren and Volinsky,
     2008). The pull toward 0 is summed in closed form, so unrated pairs are never listed.
     """
-    pairs = ratings.where(has_pair()).select("user_id", "movie_id")
-    movies = cut_lineage(pairs.groupBy("movie_id").count())
-    n_movies, n_rows = movies.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
-    chosen = pairs.distinct().withColumns({"rating": F.lit(1.0), "weight": F.lit(1)})
-    return _Observed(chosen, movies, n_movies, n_rows).fit([settings], 0.0, CHOICE_UNRATED_WEIGHT)[0]
-
-
-@dataclass(frozen=True)
-class _Observed:
-    """Distinct ``user_id, movie_id, rating, weight`` rows, their movies, and how many raw rows they stem from."""
-
-    pairs: DataFrame
-    movies: DataFrame
-    n_movies: int
-    n_rows: int
-
-    def fit(self, candidates: Sequence[TrainingSettings], mean: float, unrated_weight: float) -> list[FactorModel]:
-        spark = self.pairs.sparkSession
-        limits = Limits.of(spark)
-        equation_width = max(settings.n_factors for settings in candidates) + 2
-        if 0 < self.n_movies <= limits.broadcast_rows(numbers_per_row=equation_width**2):
-            alternate, arranged = _alternate_by_broadcast, self._baskets(limits.task_count(spark, self.n_rows))
-        else:
-            alternate, arranged = _alternate_by_joins, self.pairs
-
-        def fit_one(chosen: TrainingSettings) -> FactorModel:
-            objective = Objective(chosen.n_factors, mean, chosen.regularisation, chosen.bias_damping, unrated_weight)
-            iterations = chosen.iterations if self.n_movies else 0
-            users, movies = alternate(arranged, self._starting_movies(chosen), objective, iterations)
-            users, movies = materialize_all(_as_side(users, "user_id"), _as_side(movies, "movie_id"))
-            return FactorModel(mean, chosen.n_factors, users, movies)
-
-        arranged.persist()
-        try:
-            return concurrently(spark, [partial(fit_one, settings) for settings in candidates])
-        finally:
-            arranged.unpersist()
-
-    def _baskets(self, n_tasks: int) -> DataFrame:
-        """One row of arrays per user, which the checked number of movies bounds."""
-        baskets = self.pairs.repartition(n_tasks, "user_id").groupBy("user_id")
-        baskets = baskets.agg(F.collect_list(F.struct("movie_id", "rating", "weight")).alias("basket"))
-        return baskets.selectExpr("bigint(user_id) AS user_id", "basket.movie_id", "basket.rating", "basket.weight")
-
-    def _starting_movies(self, settings: TrainingSettings) -> DataFrame:
-        factors = F.transform(
-            F.sequence(F.lit(1), F.lit(settings.n_factors)),
-            lambda position: (uniform_draw(settings.seed, position, "id") - 0.5) * INITIAL_FACTOR_RANGE,
-        )
-        return self.movies.selectExpr("bigint(movie_id) AS id", "0D AS bias").withColumn("factors", factors)
+    chosen = ratings.where(has_pair()).selectExpr("user_id", "movie_id", "1 AS rating", "1 AS weight")
+    return _fit(chosen.distinct(), movie_totals(chosen), [settings], CHOICE_UNRATED_WEIGHT)[0]
+
+
+def _fit(
+    pairs: DataFrame, totals: DataFrame, candidates: Sequence[TrainingSettings], unrated_weight: float
+) -> list[FactorModel]:
+    """Fit distinct ``user_id, movie_id, rating, weight`` rows, given the ``movie_totals`` behind them."""
+    spark = pairs.sparkSession
+    limits, totals = Limits.of(spark), cut_lineage(totals)
+    n_movies, n_rows, rating_sum = totals.agg(F.count("*"), *pooled_totals()).first()
+    mean = 0.0 if unrated_weight else rating_sum / n_rows if n_rows else MIDDLE_OF_SCALE
+
+    equation_width = max(settings.n_factors for settings in candidates) + 2
+    if 0 < n_movies <= limits.broadcast_rows(numbers_per_row=equation_width**2):
+        alternate, arranged = _alternate_by_broadcast, _baskets(pairs, limits.task_count(spark, n_rows))
+    else:
+        alternate, arranged = _alternate_by_joins, pairs
+
+    def fit_one(settings: TrainingSettings) -> FactorModel:
+        objective = Objective(settings.n_factors, mean, settings.regularisation, settings.bias_damping, unrated_weight)
+        start = _starting_movies(totals, objective, settings.seed)
+        users, movies = alternate(arranged, start, objective, settings.iterations if n_movies else 0)
+        users, movies = materialize_all(_as_side(users, "user_id"), _as_side(movies, "movie_id"))
+        return FactorModel(mean, settings.n_factors, users, movies)
+
+    arranged.persist()
+    try:
+        return concurrently(spark, [partial(fit_one, settings) for settings in candidates])
+    finally:
+        arranged.unpersist()
+
+
+def _baskets(pairs: DataFrame, n_tasks: int) -> DataFrame:
+    """One row of arrays per user, which the checked number of movies bounds."""
+    baskets = pairs.repartition(n_tasks, "user_id").groupBy("user_id")
+    baskets = baskets.agg(F.collect_list(F.struct("movie_id", "rating", "weight")).alias("basket"))
+    return baskets.selectExpr("bigint(user_id) AS user_id", "basket.movie_id", "basket.rating", "basket.weight")
+
+
+def _starting_movies(totals: DataFrame, objective: Objective, seed: int) -> DataFrame:
+    """Each movie's damped mean as its bias, and small factors drawn from its id."""
+    n_ratings = F.col("n_ratings")
+    bias = (F.col("rating_sum") - n_ratings * objective.mean) / (n_ratings + objective.penalty().bias)
+    factors = F.transform(
+        F.sequence(F.lit(1), F.lit(objective.n_factors)),
+        lambda position: (uniform_draw(seed, position, "movie_id") - 0.5) * INITIAL_FACTOR_RANGE,
+    )
+    return totals.select(F.expr("bigint(movie_id) AS id"), bias.alias("bias"), factors.alias("factors"))
 
 
 def _alternate_by_broadcast(
@@ -150,7 +147,7 @@ def _alternate_by_broadcast(
         fitted = solve_condensed(condensed, objective.n_factors, objective.penalty()).toArrow()
         shared.destroy()
     users = baskets.mapInArrow(partial(solve_users, spark.sparkContext.broadcast(fitted)), SOLUTION_SCHEMA)
-    return users, spark.createDataFrame(fitted)
+    return users, spark.createDataFrame(fitted).hint("rebalance")
 
 
 def _alternate_by_joins(

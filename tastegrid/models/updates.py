@@ -10,6 +10,7 @@ from tastegrid.models.factor_model import FactorModel
 from tastegrid.models.ridge import ridge_by_key
 from tastegrid.models.training import pair_means
 from tastegrid.operators.joins import join_lookup
+from tastegrid.operators.partitioning import spread
 from tastegrid.sources.workspace import materialize
 
 
@@ -36,7 +37,7 @@ def adjust(model: FactorModel, ratings: DataFrame, user_inertia: float, movie_in
     inertia times the squared distance moved. Unlike a gradient step this cannot overshoot, however
     many of the ratings one id holds.
     """
-    pairs = materialize(pair_means(ratings))
+    pairs = materialize(spread(pair_means(ratings), "user_id", "movie_id"))
     users = materialize(_adjust_side(model, pairs, "user", "movie", user_inertia))
     movies = materialize(_adjust_side(replace(model, users=users), pairs, "movie", "user", movie_inertia))
     return replace(model, users=users, movies=movies)

@@ -1,13 +1,9 @@
 """Joins that stay balanced when one id holds a large share of the rows, and size checks for broadcasts."""
 
-from collections.abc import Callable, Sequence
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TileKernel = Callable[[pa.Table, pa.Table], pa.Table]
-
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one integer ``key`` may be very frequent, to a table about those keys.
@@ -30,14 +26,3 @@ def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """The rows, for broadcasting to Python tasks; ``None`` if there are more than ``max_rows``."""
     table = rows.limit(max_rows + 1).toArrow()
     return table if len(table) <= max_rows else None
-
-
-def apply_to_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], kernel: TileKernel, schema: str) -> DataFrame:
-    """Run ``kernel`` on the rows of both sides that share ``keys``, which must bound each side's size."""
-
-    def if_both_present(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
-        return kernel(left_rows, right_rows) if len(left_rows) and len(right_rows) else pa.table({})
-
-    # Fresh column identities let both sides descend from the same DataFrame.
-    left_tiles, right_tiles = (side.toDF(*side.columns).groupBy(*keys) for side in (left, right))
-    return left_tiles.cogroup(right_tiles).applyInArrow(if_both_present, schema)

@@ -4,7 +4,8 @@
 products inside tasks and only the winners become rows, so seekers times options is never shuffled.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,11 @@ from tastegrid.functions.hashing import bucket_of, every_bucket
 from tastegrid.kernels.arrays import column
 from tastegrid.kernels.selection import OptionBlock, Scoring
 from tastegrid.limits import Limits
-from tastegrid.operators.joins import apply_to_tiles, fetch_if_small, join_lookup
+from tastegrid.operators.joins import fetch_if_small, join_lookup
+from tastegrid.operators.partitioning import apply_to_tiles, spread
 from tastegrid.operators.ranking import top_per_group
-from tastegrid.sources.workspace import materialize, materialize_all
+from tastegrid.session import concurrently, parallelism
+from tastegrid.sources.workspace import materialize
 
 MATCH_SCHEMA = "id bigint, rank int, option_id bigint, score double"
 
@@ -46,7 +49,9 @@ def best_matches(
     spark = options.sparkSession
     fetched = fetch_if_small(_with_default(options, "pool", 0), Limits.of(spark).broadcast_rows(scoring.width))
     if fetched is None:
-        return best_matches_in_tiles(history, vectors, options, scoring, depth, orders)
+        options = materialize(options)
+        offered = join_lookup(history, options.selectExpr("option_id", "option_id AS offered"), "option_id", "left")
+        return best_matches_in_tiles(offered.selectExpr("id", "offered AS option_id"), vectors, options, scoring, depth, orders)
 
     # Only fetched options are gathered, which bounds a seeker's set however long their history is.
     offered = spark.createDataFrame(pa.table({"offered": fetched["option_id"].unique()}))
@@ -64,7 +69,7 @@ def best_matches(
             for pool, block in blocks.items():
                 yield from block.search(batch.filter(column(batch, "pool") == pool))
 
-    return _seekers(seen, vectors, orders, depth).mapInArrow(search, MATCH_SCHEMA)
+    return spread(_seekers(seen, vectors, orders, depth), "id").mapInArrow(search, MATCH_SCHEMA)
 
 
 def best_matches_in_tiles(
@@ -78,22 +83,22 @@ def best_matches_in_tiles(
     """``best_matches`` for any number of options. Here ``orders`` may name several pools per seeker.
 
     Within each pool, seekers and options are hashed into blocks of a bounded size. Every pair of
-    blocks is one tile that yields short lists, and a window merges the lists of a seeker.
+    blocks is one tile that yields short lists, and a window merges the lists of a seeker. A
+    non-null ``option_id`` in ``history`` must be among the options.
     """
-    n_blocks = F.ceil(F.count("*") / Limits.of(options.sparkSession).vectors_per_block)
-    options, seekers = materialize_all(
-        _with_default(options, "pool", 0), _seekers(history.select("id").distinct(), vectors, orders, depth)
-    )
-    grid_rows = seekers.groupBy("pool").agg(n_blocks.alias("n_rows"))
-    grid = materialize(grid_rows.join(options.groupBy("pool").agg(n_blocks.alias("n_cols")), "pool"))
-    options = join_lookup(options, grid, "pool").withColumn("col", bucket_of(F.col("n_cols"), "option_id"))
-    seen = (
-        join_lookup(history, options.select("option_id", "pool", "col"), "option_id")
-        .groupBy("id", "pool", "col")
-        .agg(F.collect_set("option_id").alias("seen"))
-    )
+    is_pooled, options = "pool" in options.columns, _with_default(options, "pool", 0)
+    seekers = _seekers(history.select("id").distinct(), vectors, orders, depth)
+    with_grid = (_grid_per_pool if is_pooled else _single_grid)(seekers, options)
+    own_column = bucket_of(F.col("n_cols"), "option_id")
+    options = with_grid(options).withColumn("col", own_column)
+    if is_pooled:
+        placed_history = join_lookup(history, options.select("option_id", "pool", "col"), "option_id")
+    else:
+        placed_history = with_grid(history).withColumns({"pool": F.lit(0), "col": own_column})
+
+    seen = placed_history.groupBy("id", "pool", "col").agg(F.collect_set("option_id").alias("seen"))
     seeker_tiles = (
-        join_lookup(seekers, grid, "pool")
+        with_grid(seekers)
         .withColumns({"row": bucket_of(F.col("n_rows"), "id"), "col": every_bucket(F.col("n_cols"))})
         .join(seen, ["id", "pool", "col"], "left")
     )
@@ -102,13 +107,32 @@ def best_matches_in_tiles(
     def search(tile_seekers: pa.Table, tile_options: pa.Table) -> pa.Table:
         return pa.Table.from_batches(OptionBlock(tile_options, scoring).search(tile_seekers))
 
-    found = apply_to_tiles(seeker_tiles, option_tiles, ["pool", "row", "col"], search, MATCH_SCHEMA)
+    found = apply_to_tiles(seeker_tiles, option_tiles, F.expr("first_tile + row * n_cols + col"), search, MATCH_SCHEMA)
     key = F.col("score") if scoring.decimals is None else F.rint(F.col("score") * 10.0**scoring.decimals)
     if orders is not None and "depth" in orders.columns:
         found, depth = found.join(orders.select("id", "depth").distinct(), "id"), F.col("depth")
     return top_per_group(found, ["id"], [key.desc(), "option_id"], depth).select("id", "rank", "option_id", "score")
 
 
+def _single_grid(seekers: DataFrame, options: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``n_rows`` and ``n_cols``, the numbers of blocks, and the ``first_tile`` number."""
+    spark = options.sparkSession
+    n_seekers, n_options = concurrently(spark, [seekers.count, options.count])
+    block_size = Limits.of(spark).vectors_per_block
+    n_cols = max(1, math.ceil(n_options / block_size))
+    n_rows = max(math.ceil(n_seekers / block_size), parallelism(spark) // n_cols)
+    return lambda rows: rows.selectExpr("*", f"{n_rows}L AS n_rows", f"{n_cols}L AS n_cols", "0L AS first_tile")
+
+
+def _grid_per_pool(seekers: DataFrame, options: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Like ``_single_grid``, with a grid of its own for each pool, so that a large pool gets more tiles."""
+    n_blocks = F.ceil(F.count("*") / Limits.of(options.sparkSession).vectors_per_block)
+    grids = seekers.groupBy("pool").agg(n_blocks.alias("n_rows"))
+    grids = grids.join(options.groupBy("pool").agg(n_blocks.alias("n_cols")), "pool")
+    grids = materialize(grids.selectExpr("*", "sum(n_rows * n_cols) OVER (ORDER BY pool) - n_rows * n_cols AS first_tile"))
+    return lambda rows: join_lookup(rows, grids, "pool")
+
+
 def _seekers(ids: DataFrame, vectors: DataFrame, orders: DataFrame | None, depth: int) -> DataFrame:
     ordered = ids if orders is None else ids.join(orders, "id")
     return _with_default(_with_default(ordered, "depth", depth), "pool", 0).join(vectors, "id", "left")

@@ -11,9 +11,11 @@ from tastegrid.functions.ratings import clip_rating, is_complete
 from tastegrid.functions.vectors import SIMILARITY_DECIMALS, similarity_order
 from tastegrid.kernels.co_rating import co_rating_sums, neighbour_means
 from tastegrid.limits import Limits
-from tastegrid.operators.joins import apply_to_tiles, join_lookup
+from tastegrid.operators.joins import join_lookup
+from tastegrid.operators.partitioning import apply_to_tiles, spread
 from tastegrid.operators.ranking import top_per_group
-from tastegrid.sources.workspace import materialize, materialize_all
+from tastegrid.session import parallelism
+from tastegrid.sources.workspace import materialize
 
 
 class Neighbourhood:
@@ -34,10 +36,12 @@ class Neighbourhood:
         )
         self._n_movies, self._n_values = self._movies.selectExpr("count(*)", "coalesce(sum(n_users), 0)").first()
         self._n_blocks = _parts(self._n_movies, self._limits.movies_per_block)
-        self._baskets = (
-            values.groupBy("user_id", bucket_of(self._n_blocks, "movie_id").alias("block"))
-            .agg(F.collect_list(F.struct("movie_id", "value")).alias("basket"))
-            .selectExpr("user_id", "block", "basket.movie_id AS movie_ids", "basket.value AS values")
+        self._baskets = materialize(
+            values.withColumn("block", bucket_of(self._n_blocks, "movie_id"))
+            .repartition(self._limits.task_count(ratings.sparkSession, self._n_values), "user_id", "block")
+            .groupBy("user_id", "block")
+            .agg(F.collect_list(F.struct("movie_id", "value")).alias("basket"), F.count("*").alias("size"))
+            .selectExpr("user_id", "block", "size", "basket.movie_id AS movie_ids", "basket.value AS values")
         )
 
     def similarities(self) -> DataFrame:
@@ -63,10 +67,10 @@ class Neighbourhood:
         stripe of movies; a stripe that is asked about often is shared among several tasks.
         """
         per_tile, n_shares = self._limits.entries_per_tile, F.col("n_shares")
-        n_stripes = max(_parts(self._n_movies**2, per_tile), pairs.sparkSession.sparkContext.defaultParallelism)
+        n_stripes = max(_parts(self._n_movies**2, per_tile), parallelism(pairs.sparkSession))
         stripe = bucket_of(n_stripes, "movie_id")
-        pairs, baskets = materialize_all(pairs, self._baskets.withColumn("size", F.size("values")))
-        questions = join_lookup(pairs, baskets, "user_id").withColumn("stripe", stripe)
+        pairs = materialize(spread(pairs, "user_id", "movie_id"))
+        questions = join_lookup(pairs, self._baskets, "user_id").withColumn("stripe", stripe)
         shares = materialize(questions.groupBy("stripe").agg(F.ceil(F.sum("size") / per_tile).alias("n_shares")))
         questions = join_lookup(questions, shares, "stripe").withColumn("share", bucket_of(n_shares, "user_id"))
         similarities = join_lookup(self.similarities().withColumn("stripe", stripe), shares, "stripe").select(
@@ -77,7 +81,7 @@ class Neighbourhood:
             return neighbour_means(tile_questions, tile_similarities, max_neighbours, SIMILARITY_DECIMALS)
 
         schema = "user_id bigint, movie_id bigint, n_neighbours int, neighbour_mean double"
-        answers = apply_to_tiles(questions, similarities, ["stripe", "share"], answer, schema)
+        answers = apply_to_tiles(questions, similarities, F.expr(f"share * {n_stripes}L + stripe"), answer, schema)
         overall_mean = F.lit(self._complete.agg(F.avg("rating")).first()[0])
         return pairs.join(answers, ["user_id", "movie_id"], "left").select(
             "user_id",
@@ -98,7 +102,8 @@ class Neighbourhood:
             return co_rating_sums(low, high, min_common, same_block=low["block"][0] == high["block"][0])
 
         schema = "movie_id bigint, similar_id bigint, dot double, n_common bigint"
-        sums = apply_to_tiles(left, right, ["low", "high", "shard"], multiply, schema)
+        tile = F.expr(f"(high * (high + 1L) DIV 2 + low) * {n_shards} + shard")
+        sums = apply_to_tiles(left, right, tile, multiply, schema)
         if n_shards == 1:
             return sums
         return sums.groupBy("movie_id", "similar_id").agg(*[F.sum(name).alias(name) for name in ("dot", "n_common")])

@@ -90,14 +90,17 @@ def components(ratings: DataFrame) -> DataFrame:
 def _label_nodes(edges: DataFrame) -> DataFrame:
     """Give all nodes of a component the same ``label``, by randomised contraction.
 
-    Every node merges into the neighbour, or itself, that comes first in a fresh random order. That
-    removes a constant share of the nodes, so even a long chain takes a logarithmic number of passes.
+    Every node points at the neighbour that comes first in a fresh random order, and takes as its
+    label the earlier of that neighbour and the one it points at. Merging equal labels removes a
+    constant share of the nodes, so even a long chain takes a logarithmic number of passes.
     """
     merges = []
     for seed in count():
         arcs = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-        first = F.expr(f"if(xxhash64({seed}, node) < xxhash64({seed}, other), node, other)")
-        merge = materialize(arcs.groupBy("node").agg(F.min_by(first, F.xxhash64(F.lit(seed), first)).alias("label")))
+        pointers = arcs.groupBy("node").agg(F.expr(f"min_by(other, xxhash64({seed}, other)) AS near"))
+        two_steps = join_lookup(pointers, pointers.toDF("near", "far"), "near", "left")
+        earlier = F.expr(f"if(xxhash64({seed}, near) < xxhash64({seed}, far), near, far)")
+        merge = materialize(two_steps.select("node", earlier.alias("label")))
         merges.append(merge)
         edges = materialize(
             join_lookup(join_lookup(edges, merge, "node"), merge.toDF("other", "other_label"), "other")

@@ -35,14 +35,15 @@ def nearest_approximately(vectors: DataFrame, n: int, n_probes: int) -> DataFram
     probes = materialize(probes.selectExpr("id", "rank", "option_id AS pool"))
 
     # Of many equal vectors only those with the smallest ids can appear in anyone's list.
-    eligible = top_per_group(points, ["factors"], ["id"], n + 1).drop("rank")
-    residents = eligible.join(probes.where("rank = 1").select("id", "pool"), "id")
+    cells = probes.where("rank = 1").join(points.select("id", F.xxhash64("factors").alias("fingerprint")), "id")
+    eligible = materialize(top_per_group(cells, ["pool", "fingerprint"], ["id"], n + 1).select("id", "pool"))
+    residents = points.join(eligible, "id")
     found = materialize(
         best_matches_in_tiles(_themselves(points), points, _as_options(residents), scoring, n, probes.drop("rank"))
     )
     lacking = points.select("id").join(found.where(F.col("rank") == min(n, n_points - 1)), "id", "left_anti")
     if not lacking.isEmpty():
-        redone = best_matches(_themselves(lacking), points, _as_options(eligible), scoring, n)
+        redone = best_matches(_themselves(lacking), points, _as_options(residents.drop("pool")), scoring, n)
         found = found.join(lacking, "id", "left_anti").unionByName(redone)
     return _named(found)
 

@@ -15,7 +15,7 @@ from tastegrid.operators.catalog import attach_titles
 from tastegrid.operators.recommendations import recommend
 from tastegrid.operators.users import rated_pairs, user_ids
 from tastegrid.sources.outputs import Outputs
-from tastegrid.sources.tables import read_table, read_tables
+from tastegrid.sources.tables import read_table, read_tables, table_of
 from tastegrid.sources.workspace import materialize
 
 
@@ -93,9 +93,10 @@ def tune_model(
     best, *_ = trials = experiments.try_settings(read_table(spark, data_dir, "ratings_base"), candidates, seed)
     config = replace(target.config(spark), test_rmse=best.rmse, test_mae=best.mae, details=asdict(best.settings))
     save_model(best.model, config)
-    return spark.createDataFrame(
-        [(t.settings.n_factors, t.settings.regularisation, t.rmse, t.mae, t.mean_rmse, t is best) for t in trials],
+    return table_of(
+        spark,
         "n_factors int, regularisation double, rmse double, mae double, mean_rmse double, is_best boolean",
+        [(t.settings.n_factors, t.settings.regularisation, t.rmse, t.mae, t.mean_rmse, t is best) for t in trials],
     )
 
 

@@ -12,7 +12,7 @@ from tastegrid.models.published import published_models
 from tastegrid.models.store import ModelConfig, StoredModel, load_model, save_model
 from tastegrid.session import concurrently
 from tastegrid.sources.outputs import Outputs
-from tastegrid.sources.tables import read_table, read_tables
+from tastegrid.sources.tables import read_table, read_tables, table_of
 from tastegrid.sources.workspace import materialize, new_folder
 
 SAVED_SCHEMA = (
@@ -29,7 +29,6 @@ def model_save_load(
     The name alone identifies a model, so each save replaces the one before.
     """
     model_dir = model_dir or new_folder(spark, "models")
-    nothing = spark.createDataFrame([], SAVED_SCHEMA).limit(0)
 
     def save_and_load(published: StoredModel) -> DataFrame:
         name = published.config.model_name
@@ -40,7 +39,7 @@ def model_save_load(
         return loaded.model.parameters().withColumns({column: F.lit(value) for column, value in facts.items()})
 
     saves = [partial(save_and_load, published) for published in published_models(spark, data_dir)]
-    return reduce(DataFrame.unionByName, concurrently(spark, saves), nothing)
+    return reduce(DataFrame.unionByName, concurrently(spark, saves), table_of(spark, SAVED_SCHEMA))
 
 
 def read_model_configs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

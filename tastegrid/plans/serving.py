@@ -10,6 +10,7 @@ from tastegrid.operators import requests as rules
 from tastegrid.operators.catalog import attach_titles, movie_list, titled_ratings
 from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.leaderboards import TIERS, best_rated, movie_averages, tiered
+from tastegrid.operators.partitioning import spread
 from tastegrid.operators.recommendations import answer_requests
 from tastegrid.operators.users import rating_triples
 from tastegrid.session import concurrently
@@ -57,7 +58,7 @@ def serve_top_movies(spark: SparkSession, data_dir: str, output_dir: str | None
     """Give each valid request for top movies the leaderboard of its size. Writes ``answers`` and ``rejected``."""
     checked = _checked_requests(spark, data_dir, rules.TOP_MOVIES)
     boards = tiered(movie_averages(*read_tables(spark, data_dir, "movies", "ratings")))
-    answers = rules.accepted(checked).join(F.broadcast(boards), F.col("n") == F.col("tier"))
+    answers = spread(rules.accepted(checked), "request_id").join(F.broadcast(boards), F.col("n") == F.col("tier"))
     return _deliver(output_dir, checked, answers.select("request_id", "rank", "movie_id", "title", "average_rating"))
 
 

@@ -26,7 +26,7 @@ from tastegrid.session import concurrently
 from tastegrid.sources.delimited import write_dataset
 from tastegrid.sources.outputs import Outputs
 from tastegrid.sources.tables import read_table, read_tables
-from tastegrid.sources.workspace import materialize
+from tastegrid.sources.workspace import materialize, new_folder
 
 
 def split_train_test(spark: SparkSession, data_dir: str, seed: int = 42, test_share: float = TEST_SHARE) -> DataFrame:
@@ -149,11 +149,11 @@ def fold_in_users(
     spark: SparkSession, data_dir: str, model: ModelChoice = ModelChoice(), regularisation: float = 0.02
 ) -> DataFrame:
     """Fit the feed's users whom the model lacks, and store the model with them as its next version."""
-    old = model.find_or_import(spark, data_dir)
+    old = model.find(spark, data_dir)
     events = read_table(spark, data_dir, "rating_feed").dropDuplicates(["event_id"])
     newcomers = materialize(fit_new_users(old.model, events, regularisation))
     extended = replace(old.model, users=old.model.users.unionByName(newcomers.drop("n_ratings")))
-    save_model(extended, old.config.next_version())
+    save_model(extended, replace(old.config.next_version(), model_dir=model.model_dir or new_folder(spark, "models")))
     return newcomers
 
 

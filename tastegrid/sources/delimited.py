@@ -122,27 +122,40 @@ def infer_column_types(lines: DataFrame, dataset: str, by: tuple[str, ...] = ())
 
 def _parse(lines: DataFrame, layout: FileFormat) -> ParsedLines:
     carried = [name for name in lines.columns if name != "raw_line"]
+    values = [
+        F.expr(f"try_cast(nullif(fields[{position}], '') AS {data_type}) AS {name}")
+        for position, (name, data_type) in enumerate(layout.columns.items())
+        if name in layout.column_names
+    ]
+    split, reason = _with_fields(lines, layout), F.when(~_is_plain(layout), _first_fault(layout))
+    return ParsedLines(
+        accepted=split.where(reason.isNull()).select(*carried, *values),
+        rejected=split.where(reason.isNotNull()).select(*carried, "raw_line", reason.alias("reason")),
+    )
+
+
+def _is_plain(layout: FileFormat) -> Column:
+    """One pattern that passes most lines, whose numbers are too short to overflow, without checking each field."""
+    separator = re.escape(layout.separator)
+    forms = {"int": "[0-9]{1,9}", "bigint": "[0-9]{1,18}", "double": "[0-9]+", "string": f"[^{separator}]+"}
+    fields = [forms[kind] if name in layout.required else f"(?:{forms[kind]})?" for name, kind in layout.columns.items()]
+    return _decoded(layout).rlike(rf"\A{separator.join(fields)}\z")
+
+
+def _first_fault(layout: FileFormat) -> Column:
     expected = len(layout.columns)
-    values = {}
     reason = F.when(F.size("fields") != expected, F.format_string(f"%d fields, expected {expected}", F.size("fields")))
     for position, (name, data_type) in enumerate(layout.columns.items()):
         text = F.get("fields", position)
-        values[name] = parse_field(text, data_type)
         if name in layout.required:
             reason = reason.when(text == "", f"{name} is missing")
         if data_type != "string":
-            reason = reason.when((text != "") & values[name].isNull(), f"{name} is not a valid {data_type}")
-
-    split = _with_fields(lines, layout)
-    return ParsedLines(
-        accepted=split.where(reason.isNull()).select(*carried, *[values[n].alias(n) for n in layout.column_names]),
-        rejected=split.where(reason.isNotNull()).select(*carried, "raw_line", reason.alias("reason")),
-    )
+            reason = reason.when((text != "") & parse_field(text, data_type).isNull(), f"{name} is not a valid {data_type}")
+    return reason
 
 
 def _with_fields(lines: DataFrame, layout: FileFormat) -> DataFrame:
-    text = _decoded(layout)
-    text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    text = F.regexp_replace(_decoded(layout), r"\r\z", "")
     # A generator splits each line once; a plain column would be inlined into every filter term.
     return lines.withColumn("fields", F.explode(F.array(F.split(text, re.escape(layout.separator)))))
 

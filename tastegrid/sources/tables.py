@@ -1,6 +1,9 @@
 """The input tables: ``<data_dir>/<name>.parquet``, each a single file or a folder of files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastegrid.sources.filesystem import Location
 from tastegrid.sources.schemas import TABLES, ddl
@@ -38,6 +41,12 @@ def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
         raise ValueError(f"Table {name}: {'; '.join(faults)}")
 
 
+def table_of(spark: SparkSession, schema: str, rows: Sequence[tuple] = ()) -> DataFrame:
+    """A table of a few given rows, or of none. They become part of the plan, so no Python task runs."""
+    entries = F.array(*[F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows])
+    return spark.range(0, 1, 1, 1).select(F.inline(entries.cast(f"array<struct<{schema}>>")))
+
+
 def table_file(name: str) -> str:
     return f"{name}.parquet"
 

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastegrid.session import concurrently
+from tastegrid.session import concurrently, is_local
 from tastegrid.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tastegrid-")
     if not context.getCheckpointDir():

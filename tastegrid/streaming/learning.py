@@ -20,7 +20,7 @@ from tastegrid.operators.recommendations import replacement_lists, without_place
 from tastegrid.operators.users import rated_pairs, user_ids
 from tastegrid.session import concurrently
 from tastegrid.sources.outputs import Outputs
-from tastegrid.sources.tables import read_tables
+from tastegrid.sources.tables import read_tables, table_of
 from tastegrid.streaming.runner import StreamOptions, distinct_stream, run_batches
 
 DAILY_ERROR_SCHEMA = "arrival_date date, n_ratings bigint, n_unseen bigint, rmse double, mae double"
@@ -48,7 +48,7 @@ def stream_model_error(
 
     run_batches(distinct_stream(spark, data_dir, "rating_feed", options).where(is_complete()), track, outputs, options)
     if not table.exists():
-        return spark.createDataFrame([], DAILY_ERROR_SCHEMA)
+        return table_of(spark, DAILY_ERROR_SCHEMA)
     return table.read().select("arrival_date", "n_ratings", "n_unseen", *errors_of_totals())
 
 
@@ -123,4 +123,4 @@ def stream_online_recommendations(
         lists.upsert(attach_titles(fresh, movies).withColumn("batch", F.lit(version)), version)
 
     run_batches(distinct_stream(spark, data_dir, "rating_feed", options).where(has_pair()), learn, outputs, options)
-    return without_placeholders(lists.read()) if lists.exists() else spark.createDataFrame([], FRESH_LIST_SCHEMA)
+    return without_placeholders(lists.read()) if lists.exists() else table_of(spark, FRESH_LIST_SCHEMA)

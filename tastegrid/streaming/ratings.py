@@ -9,7 +9,7 @@ from tastegrid.operators.leaderboards import full_ranking, movie_totals
 from tastegrid.operators.ranking import top_per_group
 from tastegrid.operators.users import rating_counts
 from tastegrid.sources.outputs import Outputs
-from tastegrid.sources.tables import read_table, read_tables
+from tastegrid.sources.tables import read_table, read_tables, table_of
 from tastegrid.streaming.runner import StreamOptions, distinct_stream, run, run_batches
 
 TRENDING_SCHEMA = "window_start date, rank int, movie_id bigint, n_ratings bigint, average_rating double"
@@ -144,7 +144,7 @@ def stream_trending_movies(
 
     feed = distinct_stream(spark, data_dir, "rating_feed", options)
     run_batches(feed.withColumn("reason", reason), update, outputs, options)
-    return lists.read() if lists.exists() else spark.createDataFrame([], TRENDING_SCHEMA)
+    return lists.read() if lists.exists() else table_of(spark, TRENDING_SCHEMA)
 
 
 def _arrival_seconds() -> Column:
