@@ -5,6 +5,7 @@ A job's options are its function's parameters. A parameter that is a dataclass g
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import is_dataclass
 from typing import Any, get_args, get_origin
@@ -14,11 +15,14 @@ from pyspark.sql import SparkSession
 from tastegrid.jobs import JOBS
 from tastegrid.session import start_session
 from tastegrid.sources.outputs import Outputs
+from tastegrid.sources.workspace import scratch_scope
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
-    with start_session(f"tastegrid {options.job}") as spark:
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("tastegrid").setLevel(logging.INFO)
+    with start_session(f"tastegrid {options.job}") as spark, scratch_scope(spark):
         run(spark, options)
 
 

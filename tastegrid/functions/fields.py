@@ -20,9 +20,9 @@ def parse_field(text: Column, data_type: str) -> Column:
 
 def narrowest_type(text: Column) -> Column:
     """Position in ``FIELD_TYPES`` of the first type that holds the field; null if it is empty."""
-    return F.coalesce(
-        *[F.when(parse_field(text, data_type).isNotNull(), position) for position, data_type in enumerate(FIELD_TYPES)]
-    )
+    fits_int = parse_field(text, "bigint").between(-(2**31), 2**31 - 1)
+    conditions = (fits_int, ~fits_int, text.rlike(NUMBER_PATTERN), text != "")
+    return F.coalesce(*[F.when(condition, position) for position, condition in enumerate(conditions)])
 
 
 def json_string(value: Column) -> Column:

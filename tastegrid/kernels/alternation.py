@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tastegrid.kernels.arrays import column, flattened, matrix, owners_of
+from tastegrid.kernels.arrays import column, flattened, matrix, owners_of, work_slices
 from tastegrid.kernels.least_squares import Equations, Penalty
 
 Baskets = Iterable[pa.RecordBatch]
@@ -14,6 +14,8 @@ Baskets = Iterable[pa.RecordBatch]
 # A penalty so heavy that the bias stays at zero.
 PINNED_BIAS = 1e30
 
+EQUATION_CELLS_PER_PORTION = 1 << 23
+
 
 @dataclass(frozen=True)
 class Objective:
@@ -60,14 +62,15 @@ class _FixedMovies:
 def user_solutions(batches: Baskets, movies: pa.Table, objective: Objective) -> Iterator[pa.RecordBatch]:
     """The best bias and factors of each user."""
     fixed = _FixedMovies(movies, objective)
-    return (fixed.user_equations(baskets).solution_batch(fixed.user_penalty) for baskets in batches)
+    for baskets in _in_portions(batches, objective):
+        yield fixed.user_equations(baskets).solution_batch(fixed.user_penalty)
 
 
 def movie_equations(batches: Baskets, movies: pa.Table, objective: Objective) -> Iterator[Equations]:
     """Fit the users, and yield what they say about each movie in condensed form."""
     fixed, held = _FixedMovies(movies, objective), []
     all_users = np.empty((0, objective.n_factors))
-    for baskets in batches:
+    for baskets in _in_portions(batches, objective):
         users = fixed.user_equations(baskets).solve(fixed.user_penalty)
         held = [Equations.merge(*held, fixed.movie_equations(baskets, users).condensed()).condensed()]
         if objective.unrated_weight:
@@ -78,3 +81,10 @@ def movie_equations(batches: Baskets, movies: pa.Table, objective: Objective) ->
         unrated = Equations(fixed.ids, np.full(len(fixed.ids), len(pull)), np.tile(pull, (len(fixed.ids), 1)))
         held = [Equations.merge(*held, unrated).condensed()]
     yield from held
+
+
+def _in_portions(batches: Baskets, objective: Objective) -> Iterator[pa.RecordBatch]:
+    """Cut the batches so that their equations stay small, however long the vectors and the histories."""
+    for batch in batches:
+        cells = flattened(batch, "movie_id")[1] * (objective.n_factors + 2)
+        yield from (batch[portion] for portion in work_slices(cells, EQUATION_CELLS_PER_PORTION))

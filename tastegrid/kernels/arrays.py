@@ -19,7 +19,8 @@ def column(rows: Rows, name: str) -> np.ndarray:
 def flattened(rows: Rows, name: str) -> tuple[np.ndarray, np.ndarray]:
     """An array column as all its elements and the size of each array. Null counts as empty."""
     lists = _contiguous(rows, name)
-    return lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+    sizes = lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+    return lists.flatten().to_numpy(zero_copy_only=False), sizes
 
 
 def matrix(rows: Rows, name: str, width: int) -> np.ndarray:
@@ -70,9 +71,9 @@ def locate(sorted_ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.n
     return found, positions[found]
 
 
-def work_slices(cells: np.ndarray) -> Iterator[slice]:
-    """Cut items that need this many cells each into consecutive slices of about ``WORK_CELLS``."""
-    firsts = np.unique(starts_of(cells) // WORK_CELLS, return_index=True)[1]
+def work_slices(cells: np.ndarray, budget: int = WORK_CELLS) -> Iterator[slice]:
+    """Cut items that need this many cells each into consecutive slices of about ``budget`` cells."""
+    firsts = np.unique(starts_of(cells) // budget, return_index=True)[1]
     yield from map(slice, firsts, [*firsts[1:], len(cells)])
 
 

@@ -3,7 +3,17 @@
 import numpy as np
 import pyarrow as pa
 
-from tastegrid.kernels.arrays import column, flattened, locate, numbered, owners_of, places_in_runs, spans, starts_of, work_slices
+from tastegrid.kernels.arrays import (
+    column,
+    flattened,
+    locate,
+    numbered,
+    owners_of,
+    places_in_runs,
+    spans,
+    starts_of,
+    work_slices,
+)
 
 
 def co_rating_sums(left: pa.Table, right: pa.Table, min_common: int, same_block: bool) -> pa.Table:

@@ -8,7 +8,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tastegrid.kernels.arrays import WORK_CELLS, Rows, column, flattened, locate, matrix, owners_of, places_in_runs, work_slices
+from tastegrid.kernels.arrays import (
+    WORK_CELLS,
+    Rows,
+    column,
+    flattened,
+    locate,
+    matrix,
+    owners_of,
+    places_in_runs,
+    work_slices,
+)
 
 SHORTLIST_SHARE = 1 / 8
 MIN_SEEKERS_PER_PRODUCT = 32
@@ -117,9 +127,11 @@ class OptionBlock:
         last_score[owner[is_last]] = column(matches, "score")[is_last]
 
         def beats(option_terms: np.ndarray) -> np.ndarray:
-            return last_score > (self._scoring.offset + seekers.bias + option_terms + NOISE_MARGIN).clip(*self._scoring.bounds)
+            rival = self._scoring.offset + seekers.bias + option_terms + NOISE_MARGIN
+            return last_score > rival.clip(*self._scoring.bounds)
 
-        best_rest = (np.outer(np.linalg.norm(seekers.factors, axis=1), self._bound_reach) + self._bound_bias).max(axis=1)
+        lengths = np.linalg.norm(seekers.factors, axis=1)
+        best_rest = (np.outer(lengths, self._bound_reach) + self._bound_bias).max(axis=1)
         doubtful = np.flatnonzero(~beats(best_rest))
         for some in (doubtful[cut] for cut in work_slices(np.full(len(doubtful), len(self._rest.ids)))):
             products = seekers.factors[some] @ self._rest.factors.T

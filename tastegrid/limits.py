@@ -12,7 +12,7 @@ from tastegrid.session import parallelism
 SETTING_PREFIX = "spark.tastegrid."
 BYTES_PER_NUMBER = 8
 ROW_OVERHEAD_BYTES = 64
-MIN_ROWS_PER_TASK = 25_000
+MIN_ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)

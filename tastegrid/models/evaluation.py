@@ -17,6 +17,7 @@ from tastegrid.operators.users import rating_counts, rating_triples, user_ids
 from tastegrid.sources.workspace import materialize
 
 BINS_PER_STAR = 4
+MEAN_PREDICTORS = ("overall_mean", "movie_mean", "user_mean")
 
 # The least number of training rows of each activity level, from most to least active.
 ACTIVITY_LEVELS = {"heavy": 100, "regular": 20, "light": 1}
@@ -70,7 +71,7 @@ def rank_predictors(models: Mapping[str, FactorModel], training: DataFrame, hold
     rows = join_lookup(join_lookup(scorable(holdout), user_means, "user_id", "left"), movie_means, "movie_id", "left")
     rows = rows.withColumn("overall_mean", F.lit(training.agg(F.avg("rating")).first()[0]).cast("double"))
 
-    means = {name: clip_rating(F.coalesce(name, "overall_mean")) for name in ("overall_mean", "movie_mean", "user_mean")}
+    means = {name: clip_rating(F.coalesce(name, "overall_mean")) for name in MEAN_PREDICTORS}
     entries = [F.struct(F.lit(name), F.count("*"), rmse(value), mae(value)) for name, value in means.items()]
     baselines = rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
     measured = [measure(model, holdout).select(F.lit(name), "*") for name, model in models.items()]

@@ -64,18 +64,18 @@ def backtest(ratings: DataFrame, months: Sequence[date], settings: TrainingSetti
         month, fresh = months[position], models[position]
         next_month = (month + timedelta(days=31)).replace(day=1)
         tested = rating_triples(rows.where(~is_before[position] & (rated_at < _epoch_seconds(next_month))))
-        scored = models[0].predict(fresh.predict(tested).withColumnRenamed("predicted_rating", "fresh_prediction"))
         was_trained = F.lit(n_train[position] > 0)
-        return scored.agg(
+        return fresh.compare(models[0], tested).agg(
             F.lit(month).alias("month_start"),
             F.lit(n_train[position]).cast("bigint").alias("n_train"),
             F.count("*").alias("n_test"),
             F.when(was_trained, rmse(F.lit(fresh.global_mean))).alias("mean_rmse"),
-            F.when(was_trained, rmse("fresh_prediction")).alias("fresh_rmse"),
-            F.when(F.lit(n_train[0] > 0), rmse()).alias("stale_rmse"),
+            F.when(was_trained, rmse()).alias("fresh_rmse"),
+            F.when(F.lit(n_train[0] > 0), rmse("other_prediction")).alias("stale_rmse"),
         )
 
-    return reduce(DataFrame.unionByName, map(replay, range(len(months))))
+    replayed = concurrently(rows.sparkSession, [partial(replay, position) for position in range(len(months))])
+    return reduce(DataFrame.unionByName, replayed)
 
 
 def _epoch_seconds(day: date) -> int:

@@ -51,17 +51,15 @@ def unreadable(parsed: DataFrame) -> DataFrame:
 def registry_changes(registry: DataFrame | None, configs: DataFrame) -> DataFrame:
     """The new registry rows of models that were saved since their stored row. The last save wins.
 
-    Save ids rise, so saves up to a model's stored ``save_id`` have been counted and are skipped.
+    Save ids rise, so saves up to the greatest one in the registry have been counted and are skipped.
     """
     latest = ["save_id", "created_at", *NUMBERS]
-    saves = configs.select(*IDENTITY, *latest, F.lit(0).alias("earlier_saves"))
-    if registry is not None:
-        counted = registry.select(*IDENTITY, F.col("save_id").alias("counted_up_to"), "n_saves")
-        saves = saves.join(counted, IDENTITY, "left").where("counted_up_to IS NULL OR save_id > counted_up_to")
-        saves = saves.withColumn("earlier_saves", F.coalesce("n_saves", F.lit(0)))
-    merged = saves.groupBy(*IDENTITY).agg(
-        F.max(F.struct(*latest)).alias("latest"), (F.count("*") + F.max("earlier_saves")).alias("n_saves")
-    )
+    saves = configs.select(*IDENTITY, *latest, F.lit(1).alias("n_saves"))
+    counted_up_to = None if registry is None else registry.agg(F.max("save_id")).first()[0]
+    if counted_up_to is not None:
+        saves = saves.where(F.col("save_id") > counted_up_to)
+        saves = saves.unionByName(registry.join(saves.select(*IDENTITY).distinct(), IDENTITY, "left_semi"))
+    merged = saves.groupBy(*IDENTITY).agg(F.max(F.struct(*latest)).alias("latest"), F.sum("n_saves").alias("n_saves"))
     return merged.select(*IDENTITY, "latest.*", "n_saves")
 
 

@@ -51,7 +51,8 @@ def best_matches(
     if fetched is None:
         options = materialize(options)
         offered = join_lookup(history, options.selectExpr("option_id", "option_id AS offered"), "option_id", "left")
-        return best_matches_in_tiles(offered.selectExpr("id", "offered AS option_id"), vectors, options, scoring, depth, orders)
+        history = offered.selectExpr("id", "offered AS option_id")
+        return best_matches_in_tiles(history, vectors, options, scoring, depth, orders)
 
     # Only fetched options are gathered, which bounds a seeker's set however long their history is.
     offered = spark.createDataFrame(pa.table({"offered": fetched["option_id"].unique()}))
@@ -107,7 +108,8 @@ def best_matches_in_tiles(
     def search(tile_seekers: pa.Table, tile_options: pa.Table) -> pa.Table:
         return pa.Table.from_batches(OptionBlock(tile_options, scoring).search(tile_seekers))
 
-    found = apply_to_tiles(seeker_tiles, option_tiles, F.expr("first_tile + row * n_cols + col"), search, MATCH_SCHEMA)
+    tile = F.expr("hash(pool) + row * n_cols + col")
+    found = apply_to_tiles(seeker_tiles, option_tiles, tile, search, MATCH_SCHEMA, within=["pool"])
     key = F.col("score") if scoring.decimals is None else F.rint(F.col("score") * 10.0**scoring.decimals)
     if orders is not None and "depth" in orders.columns:
         found, depth = found.join(orders.select("id", "depth").distinct(), "id"), F.col("depth")
@@ -115,21 +117,20 @@ def best_matches_in_tiles(
 
 
 def _single_grid(seekers: DataFrame, options: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds ``n_rows`` and ``n_cols``, the numbers of blocks, and the ``first_tile`` number."""
+    """A function that adds ``n_rows`` and ``n_cols``, the numbers of seeker blocks and of option blocks."""
     spark = options.sparkSession
     n_seekers, n_options = concurrently(spark, [seekers.count, options.count])
     block_size = Limits.of(spark).vectors_per_block
     n_cols = max(1, math.ceil(n_options / block_size))
     n_rows = max(math.ceil(n_seekers / block_size), parallelism(spark) // n_cols)
-    return lambda rows: rows.selectExpr("*", f"{n_rows}L AS n_rows", f"{n_cols}L AS n_cols", "0L AS first_tile")
+    return lambda rows: rows.selectExpr("*", f"{n_rows}L AS n_rows", f"{n_cols}L AS n_cols")
 
 
 def _grid_per_pool(seekers: DataFrame, options: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Like ``_single_grid``, with a grid of its own for each pool, so that a large pool gets more tiles."""
     n_blocks = F.ceil(F.count("*") / Limits.of(options.sparkSession).vectors_per_block)
     grids = seekers.groupBy("pool").agg(n_blocks.alias("n_rows"))
-    grids = grids.join(options.groupBy("pool").agg(n_blocks.alias("n_cols")), "pool")
-    grids = materialize(grids.selectExpr("*", "sum(n_rows * n_cols) OVER (ORDER BY pool) - n_rows * n_cols AS first_tile"))
+    grids = materialize(grids.join(options.groupBy("pool").agg(n_blocks.alias("n_cols")), "pool"))
     return lambda rows: join_lookup(rows, grids, "pool")
 
 

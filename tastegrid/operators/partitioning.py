@@ -4,7 +4,7 @@ Adaptive execution sizes partitions by their bytes, and would leave a matrix pro
 megabytes of vectors to a single core.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -20,10 +20,13 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), F.xxhash64(*unique_key))
 
 
-def apply_to_tiles(left: DataFrame, right: DataFrame, tile: Column, kernel: TileKernel, schema: str) -> DataFrame:
-    """Run ``kernel`` on the rows of both sides that share a ``tile`` number, which must bound their size.
+def apply_to_tiles(
+    left: DataFrame, right: DataFrame, tile: Column, kernel: TileKernel, schema: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Run ``kernel`` on the rows of both sides that share a ``tile`` number and the columns ``within``.
 
-    Tiles are dealt to the tasks in turn. Hashing would give some tasks several and others none.
+    These must bound the size of a tile. Tiles are dealt to the tasks in turn by their numbers,
+    since hashing would give some tasks several and others none.
     """
     n_tasks = parallelism(left.sparkSession)
 
@@ -33,6 +36,6 @@ def apply_to_tiles(left: DataFrame, right: DataFrame, tile: Column, kernel: Tile
     def dealt(side: DataFrame) -> GroupedData:
         numbered = side.withColumns({"tile": tile, "task": F.pmod(tile, F.lit(n_tasks)).cast("int")})
         # Fresh column identities let both sides descend from the same DataFrame.
-        return numbered.toDF(*numbered.columns).repartitionById(n_tasks, "task").groupBy("task", "tile")
+        return numbered.toDF(*numbered.columns).repartitionById(n_tasks, "task").groupBy("task", "tile", *within)
 
     return dealt(left).cogroup(dealt(right)).applyInArrow(if_both_present, schema)

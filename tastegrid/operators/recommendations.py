@@ -12,7 +12,7 @@ from tastegrid.operators.catalog import attach_titles, listed_ids, movie_genres
 from tastegrid.operators.joins import join_lookup, narrow_to
 from tastegrid.operators.leaderboards import leaders, movie_totals, standings
 from tastegrid.operators.matching import best_matches, best_matches_in_tiles
-from tastegrid.operators.ranking import rank_all, top_per_group
+from tastegrid.operators.ranking import rank_all, top_per_group, top_rows
 from tastegrid.operators.users import favourite_genres, unrated_by, user_ids
 from tastegrid.sources.schemas import GENRES
 from tastegrid.sources.workspace import materialize
@@ -65,10 +65,14 @@ def recommend_choices(model: FactorModel, movies: DataFrame, history: DataFrame,
     return lists.withColumnRenamed("predicted_rating", "score")
 
 
-def rank_unrated(model: FactorModel, movies: DataFrame, history: DataFrame, user_id: int) -> DataFrame:
-    """One user's full list: every unrated movie with its ``rank`` and ``predicted_rating``."""
-    scored = model.for_user(user_id).predict(unrated_by(movies, history, user_id))
-    return rank_all(scored.select("movie_id", "predicted_rating"), [F.desc("predicted_rating"), "movie_id"])
+def rank_unrated(
+    model: FactorModel, movies: DataFrame, history: DataFrame, user_id: int, n: int | None = None
+) -> DataFrame:
+    """One user's ``rank, movie_id, title, predicted_rating`` for their ``n`` best unrated movies, or for all."""
+    scored = attach_titles(model.for_user(user_id).predict(unrated_by(movies, history, user_id)), movies)
+    order = [F.desc("predicted_rating"), "movie_id"]
+    ranked = rank_all(scored, order) if n is None else top_rows(scored, order, n)
+    return ranked.select("rank", "movie_id", "title", "predicted_rating")
 
 
 def recommend_in_favourite_genre(model: FactorModel, movies: DataFrame, history: DataFrame, n: int) -> DataFrame:
@@ -102,16 +106,17 @@ def recommend_or_fall_back(
 
 
 def answer_requests(model: FactorModel, movies: DataFrame, history: DataFrame, requests: DataFrame) -> DataFrame:
-    """The lists for rows of ``request_id, user_id, n``. Each user is scored once, for their longest."""
+    """Titled lists for rows of ``request_id, user_id, n``. Each user is scored once, for their longest."""
     longest = requests.groupBy("user_id").agg(F.max("n").alias("n"))
     lists = recommend(model, movies, history, users=longest)
-    return join_lookup(requests, lists, "user_id").where(F.col("rank") <= F.col("n"))
+    answers = attach_titles(join_lookup(requests, lists, "user_id").where(F.col("rank") <= F.col("n")), movies)
+    return answers.select("request_id", "user_id", "rank", "movie_id", "title", "predicted_rating")
 
 
 def answer_requests_as_of(
     model: FactorModel, movies: DataFrame, history: DataFrame, feed: DataFrame, requests: DataFrame
 ) -> DataFrame:
-    """``answer_requests``, also leaving out movies whose rating had ``arrived_at`` before ``received_at``.
+    """Lists for requests that also leave out movies whose rating had ``arrived_at`` before ``received_at``.
 
     Each user is still scored once, for a list that is longer by the movies they have in ``feed``.
     Every request then strikes out the entries that were rated by its time. All requests are

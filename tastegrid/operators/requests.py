@@ -52,7 +52,7 @@ def require_known_users(checked: DataFrame, ratings: DataFrame, kind: str) -> Da
 def require_users_known_by_then(checked: DataFrame, ratings: DataFrame, feed: DataFrame) -> DataFrame:
     """Likewise for any kind, but a row of ``feed`` that arrived before the request also makes its user known."""
     rows = feed.select("user_id", "arrived_at").unionByName(ratings.select("user_id"), allowMissingColumns=True)
-    users = rows.groupBy("user_id").agg(F.bool_or(F.isnull("arrived_at")).alias("_always"), F.min("arrived_at").alias("_since"))
+    users = rows.groupBy("user_id").agg(F.expr("any(arrived_at IS NULL) _always"), F.expr("min(arrived_at) _since"))
     is_known = F.expr("coalesce(_always OR _since < received_at, false)")
     return _reject_users(join_lookup(checked, users, "user_id", "left"), ~is_known).select(*checked.columns)
 

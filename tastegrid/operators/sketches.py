@@ -9,12 +9,11 @@ from tastegrid.functions.ratings import is_complete
 from tastegrid.functions.times import is_calendar_time, utc_month
 from tastegrid.operators.catalog import genre_lookup
 from tastegrid.operators.joins import join_lookup
-from tastegrid.sources.schemas import GENRES
+from tastegrid.sources.schemas import GENRES, SIDES
 
 # 2^14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000
-SIDES = ("user", "movie")
 
 
 def distinct_raters(movies: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ def tune_model(
     return table_of(
         spark,
         "n_factors int, regularisation double, rmse double, mae double, mean_rmse double, is_best boolean",
-        [(t.settings.n_factors, t.settings.regularisation, t.rmse, t.mae, t.mean_rmse, t is best) for t in trials],
+        [(t.settings.n_factors, t.settings.regularisation, t.rmse, t.mae, best.mean_rmse, t is best) for t in trials],
     )
 
 

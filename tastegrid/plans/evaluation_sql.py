@@ -41,7 +41,8 @@ SELECT *, (row_number() OVER (ORDER BY rmse, predictor))::INT AS rank FROM (
 
 ERROR_BY_SEGMENT = f"""
 SELECT if(knows_user, if(knows_movie, 'both', 'user_only'), if(knows_movie, 'movie_only', 'neither')) AS coverage,
-       CASE WHEN n IS NULL THEN 'none' WHEN n < 20 THEN 'light' WHEN n < 100 THEN 'regular' ELSE 'heavy' END AS activity,
+       CASE WHEN n IS NULL THEN 'none' WHEN n < 20 THEN 'light'
+            WHEN n < 100 THEN 'regular' ELSE 'heavy' END AS activity,
        count(*) AS n_ratings, {ERRORS}, avg(predicted_rating - rating) AS mean_error
 FROM {scored(_TEST)} LEFT JOIN (SELECT user_id, count(*) AS n FROM {_BASE} GROUP BY user_id) USING (user_id)
 GROUP BY coverage, activity

@@ -10,6 +10,7 @@ from tastegrid.operators.leaderboards import TIERS, movie_averages, tiered
 from tastegrid.session import concurrently
 from tastegrid.sources import delimited
 from tastegrid.sources.delimited import RATING_DATASETS, ParsedLines
+from tastegrid.sources.filesystem import Location
 from tastegrid.sources.outputs import Outputs
 from tastegrid.sources.tables import read_table, read_tables, table_file
 from tastegrid.sources.workspace import materialize
@@ -20,9 +21,12 @@ TABLE_OF_DATASET = {"rating": "ratings", "base": "ratings_base", "test": "rating
 def import_files(spark: SparkSession, data_dir: str, files_dir: str, header: bool = False) -> DataFrame:
     """Fill a data folder from the four delivered text files, and report the rows loaded and set aside.
 
-    This is the first step for a service that so far has only the files.
+    This is the first step for a service that so far has only the files. It refuses a data folder
+    that already holds one of the tables.
     """
-    outputs = Outputs(spark, data_dir)
+    outputs, present = Outputs(spark, data_dir), Location(spark, data_dir).child_names()
+    if any(table_file(table) in present for table in TABLE_OF_DATASET.values()):
+        raise FileExistsError(f"{data_dir} already holds tables; import into a new folder")
 
     def load(dataset: str, table: str) -> DataFrame:
         stored = _store(outputs, delimited.read_dataset(spark, files_dir, dataset, header), dataset, table_file(table))
@@ -91,8 +95,7 @@ def export_json_records(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def _load_lines(outputs: Outputs, lines: DataFrame, dataset: str) -> DataFrame:
-    delimited.write_lines(lines, outputs.path("files"), dataset)
-    parsed = delimited.read_dataset(outputs.spark, outputs.path("files"), dataset)
+    parsed = delimited.read_dataset(outputs.spark, outputs.write_dataset(dataset, lines), dataset)
     return _store(outputs, parsed, dataset, name=dataset).accepted
 
 

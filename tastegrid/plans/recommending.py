@@ -37,13 +37,18 @@ def approx_recommend_all_users(
     return recommend(*_inputs(spark, data_dir, model), n, max_cosine=max_cosine)
 
 
+def recommend_for_user(
+    spark: SparkSession, data_dir: str, user_id: int = DEFAULT_USER_ID, n: int = 10, model: ModelChoice = ModelChoice()
+) -> DataFrame:
+    """The answer to a single call: one user's best unrated movies, with titles."""
+    return recommendations.rank_unrated(*_inputs(spark, data_dir, model), user_id, n)
+
+
 def rank_predictions(
     spark: SparkSession, data_dir: str, user_id: int = DEFAULT_USER_ID, model: ModelChoice = ModelChoice()
 ) -> DataFrame:
     """All of one user's unrated movies by predicted rating: the full list from which answers are cut."""
-    loaded, movies, ratings = _inputs(spark, data_dir, model)
-    ranked = attach_titles(recommendations.rank_unrated(loaded, movies, ratings, user_id), movies)
-    return ranked.select("rank", "movie_id", "title", "predicted_rating")
+    return recommendations.rank_unrated(*_inputs(spark, data_dir, model), user_id)
 
 
 def recommend_by_average(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

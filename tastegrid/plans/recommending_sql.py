@@ -16,6 +16,8 @@ SELECT (row_number() OVER (ORDER BY predicted_rating DESC, movie_id))::INT AS ra
 FROM {scored(f"(SELECT 1 AS user_id, movie_id FROM ({UNRATED_MOVIES}))")} JOIN {TITLES} USING (movie_id)
 """
 
+RECOMMEND_FOR_USER = f"SELECT * FROM ({RANK_PREDICTIONS}) WHERE rank <= 10"
+
 RECOMMEND_BY_AVERAGE = f"""
 WITH candidates AS (SELECT * FROM {unrated()} JOIN {MOVIE_MEANS} USING (movie_id))
 SELECT user_id, rank, movie_id, title, average_rating

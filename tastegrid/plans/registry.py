@@ -35,8 +35,13 @@ def model_save_load(
         for version in versions:
             save_model(published.model, ModelConfig(model_dir, name, float(version)))
         loaded = load_model(spark, model_dir, name)
-        facts = {"model_name": name, "model_version": loaded.config.model_version, "global_mean": loaded.model.global_mean}
-        return loaded.model.parameters().withColumns({column: F.lit(value) for column, value in facts.items()})
+        return loaded.model.parameters().withColumns(
+            {
+                "model_name": F.lit(name),
+                "model_version": F.lit(loaded.config.model_version),
+                "global_mean": F.lit(loaded.model.global_mean),
+            }
+        )
 
     saves = [partial(save_and_load, published) for published in published_models(spark, data_dir)]
     return reduce(DataFrame.unionByName, concurrently(spark, saves), table_of(spark, SAVED_SCHEMA))
@@ -50,9 +55,11 @@ def read_model_configs(spark: SparkSession, data_dir: str, output_dir: str | Non
     outputs = Outputs(spark, output_dir)
     parsed = materialize(registry.parse_configs(read_table(spark, data_dir, "model_configs")))
     outputs.write_table("quarantine", registry.unreadable(parsed))
-    configs = registry.readable(parsed).withColumn("created_iso", iso_timestamp(F.col("created_at")))
-    names = ["save_id", "created_at", "created_iso", "model_name", "model_version", "model_dir", "test_rmse", "test_mae"]
-    return outputs.write_json("configs", configs.select(*names))
+    created_iso = iso_timestamp(F.col("created_at")).alias("created_iso")
+    configs = registry.readable(parsed).select(
+        "save_id", "created_at", created_iso, "model_name", "model_version", "model_dir", "test_rmse", "test_mae"
+    )
+    return outputs.write_json("configs", configs)
 
 
 def upsert_model_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.models.published import ModelChoice
 from tastegrid.operators import requests as rules
-from tastegrid.operators.catalog import attach_titles, movie_list, titled_ratings
+from tastegrid.operators.catalog import movie_list, titled_ratings
 from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.leaderboards import TIERS, best_rated, movie_averages, tiered
 from tastegrid.operators.partitioning import spread
@@ -46,7 +46,8 @@ def start_service(
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with its effective parameters and its error, which is null if it is valid."""
     requests, ratings = read_tables(spark, data_dir, "requests", "ratings")
-    return rules.require_known_users(rules.check_parameters(rules.distinct_requests(requests)), ratings, rules.USER_RATINGS)
+    checked = rules.check_parameters(rules.distinct_requests(requests))
+    return rules.require_known_users(checked, ratings, rules.USER_RATINGS)
 
 
 def known_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +77,7 @@ def serve_recommendations(
     """Give each valid recommendation request a list of its own length. Writes ``answers`` and ``rejected``."""
     (movies, ratings), kind = read_tables(spark, data_dir, "movies", "ratings"), rules.RECOMMEND
     checked = _checked_requests(spark, data_dir, kind)
-    answers = attach_titles(answer_requests(model.load(spark, data_dir), movies, ratings, rules.accepted(checked)), movies)
-    answers = answers.select("request_id", "user_id", "rank", "movie_id", "title", "predicted_rating")
+    answers = answer_requests(model.load(spark, data_dir), movies, ratings, rules.accepted(checked))
     return _deliver(output_dir, rules.require_known_users(checked, ratings, kind), answers)
 
 

@@ -65,7 +65,8 @@ def best(rows: str, n: int | str, per: str = "user_id", order: str = "predicted_
 def ranked_averages(movies: str = "movies", ratings: str = "ratings") -> str:
     """Each distinct id and title that has a rating row, with its mean and its place by that mean."""
     return f"""(
-        SELECT (row_number() OVER (ORDER BY average_rating DESC NULLS LAST, movie_id, title NULLS FIRST))::INT AS rank, *
+        SELECT (row_number() OVER (ORDER BY average_rating DESC NULLS LAST, movie_id, title NULLS FIRST))::INT AS rank,
+               movie_id, title, average_rating
         FROM (
             SELECT movie_id, title, sum(rating)::DOUBLE / count(rating) AS average_rating
             FROM {movies} JOIN {ratings} USING (movie_id) GROUP BY movie_id, title

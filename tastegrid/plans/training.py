@@ -23,7 +23,7 @@ from tastegrid.operators.recommendations import recommend_with_titles
 from tastegrid.operators.splits import TEST_SHARE, hold_out_latest, split_by_pair
 from tastegrid.operators.users import rating_triples
 from tastegrid.session import concurrently
-from tastegrid.sources.delimited import write_dataset
+from tastegrid.sources.delimited import format_lines
 from tastegrid.sources.outputs import Outputs
 from tastegrid.sources.tables import read_table, read_tables
 from tastegrid.sources.workspace import materialize, new_folder
@@ -43,8 +43,8 @@ def split_per_user(
     """
     outputs = Outputs(spark, output_dir)
     rows = outputs.write_table("split", hold_out_latest(read_table(spark, data_dir, "ratings"), n_test, min_ratings))
-    sides = {side: rows.where(F.col("split") == side) for side in ("base", "test")}
-    concurrently(spark, [partial(write_dataset, sides[side], outputs.path("files"), side) for side in sides])
+    sides = {side: format_lines(rows.where(F.col("split") == side), side) for side in ("base", "test")}
+    concurrently(spark, [partial(outputs.write_dataset, side, lines) for side, lines in sides.items()])
     return rows
 
 
@@ -141,8 +141,9 @@ def retrain_model(
     old = model.find_or_import(spark, data_dir)
     training = rating_triples(base).unionByName(rating_triples(feed.dropDuplicates(["event_id"])))
     new = lifecycle.train_and_store(training, old.config.next_version(), settings, test)
-    before = old.model.predict(scorable(test)).withColumnRenamed("predicted_rating", "old_prediction")
-    return new.model.predict(before).withColumnRenamed("predicted_rating", "new_prediction")
+    return old.model.compare(new.model, scorable(test)).withColumnsRenamed(
+        {"predicted_rating": "old_prediction", "other_prediction": "new_prediction"}
+    )
 
 
 def fold_in_users(

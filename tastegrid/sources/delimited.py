@@ -75,22 +75,17 @@ def read_dataset_inferred(spark: SparkSession, files_dir: str, dataset: str) ->
 
 def read_lines(spark: SparkSession, files_dir: str, dataset: str) -> DataFrame:
     """The lines of a dataset's file, or folder of files, as undecoded bytes in ``raw_line``."""
-    lines = spark.read.text(_path(files_dir, dataset), lineSep="\n")
+    lines = spark.read.text(f"{files_dir}/{file_format(dataset).file_name}", lineSep="\n")
     return lines.select(F.col("value").cast("binary").alias("raw_line"))
 
 
-def write_lines(lines: DataFrame, files_dir: str, dataset: str) -> None:
-    """Lay ``raw_line`` out as the dataset's files, byte for byte."""
-    unchanged = lines.select(F.col("raw_line").cast("string"))
-    unchanged.write.mode("overwrite").text(_path(files_dir, dataset), lineSep="\n")
-
-
-def write_dataset(rows: DataFrame, files_dir: str, dataset: str) -> None:
-    """Write typed rows in the dataset's format, without a header. Nulls become empty fields."""
+def format_lines(rows: DataFrame, dataset: str) -> DataFrame:
+    """Typed rows as ``raw_line`` in the dataset's format. Nulls become empty fields."""
     layout = file_format(dataset)
     fields = F.array(*[F.col(name).cast("string") for name in layout.columns])
-    line = F.encode(F.array_join(fields, layout.separator, ""), layout.encoding)
-    write_lines(rows.select(line.alias("raw_line")), files_dir, dataset)
+    line = F.array_join(fields, layout.separator, "")
+    encoded = line.cast("binary") if layout.encoding == "UTF-8" else F.encode(line, layout.encoding)
+    return rows.select(encoded.alias("raw_line"))
 
 
 def parse_lines(lines: DataFrame, dataset: str) -> ParsedLines:
@@ -138,7 +133,10 @@ def _is_plain(layout: FileFormat) -> Column:
     """One pattern that passes most lines, whose numbers are too short to overflow, without checking each field."""
     separator = re.escape(layout.separator)
     forms = {"int": "[0-9]{1,9}", "bigint": "[0-9]{1,18}", "double": "[0-9]+", "string": f"[^{separator}]+"}
-    fields = [forms[kind] if name in layout.required else f"(?:{forms[kind]})?" for name, kind in layout.columns.items()]
+    fields = [
+        forms[data_type] if name in layout.required else f"(?:{forms[data_type]})?"
+        for name, data_type in layout.columns.items()
+    ]
     return _decoded(layout).rlike(rf"\A{separator.join(fields)}\z")
 
 
@@ -150,7 +148,8 @@ def _first_fault(layout: FileFormat) -> Column:
         if name in layout.required:
             reason = reason.when(text == "", f"{name} is missing")
         if data_type != "string":
-            reason = reason.when((text != "") & parse_field(text, data_type).isNull(), f"{name} is not a valid {data_type}")
+            is_invalid = (text != "") & parse_field(text, data_type).isNull()
+            reason = reason.when(is_invalid, f"{name} is not a valid {data_type}")
     return reason
 
 
@@ -168,7 +167,3 @@ def _decoded(layout: FileFormat) -> Column:
     if layout.encoding == "UTF-8":
         return F.make_valid_utf8(F.col("raw_line").cast("string"))
     return F.decode("raw_line", layout.encoding)
-
-
-def _path(files_dir: str, dataset: str) -> str:
-    return f"{files_dir}/{file_format(dataset).file_name}"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tastegrid.session import concurrently
+from tastegrid.sources.delimited import file_format
 from tastegrid.sources.keyed_table import KeyedTable
 from tastegrid.sources.workspace import new_folder
 
@@ -45,6 +46,12 @@ class Outputs:
     def read_json(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.json(self.path(name), schema, mode="FAILFAST", **JSON_FORMAT)
 
+    def write_dataset(self, dataset: str, lines: DataFrame) -> str:
+        """Lay ``raw_line`` out byte for byte as a dataset's text files, and return the folder of all datasets."""
+        unchanged = lines.select(lines["raw_line"].cast("string"))
+        unchanged.write.mode("overwrite").text(self.path(f"files/{file_format(dataset).file_name}"), lineSep="\n")
+        return self.path("files")
+
     def keyed_table(self, name: str, *keys: str) -> KeyedTable:
         """A result that is kept current by upserts."""
         return KeyedTable(self.spark, self.path(name), keys)

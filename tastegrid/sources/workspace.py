@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,7 @@ from tastegrid.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+logger = logging.getLogger(__name__)
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -33,18 +35,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return (_scope.get() or Location(spark, shared_folder(spark))).fresh(label).path
+    """An unused path in the shared folder, for results that the caller named no place for."""
+    path = Location(spark, shared_folder(spark)).fresh(label).path
+    logger.info("No folder was given for %s; using %s", label, path)
+    return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a Parquet table in the shared folder.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a Parquet table in the shared folder, and read it in ``spark`` or their session.
 
     Besides cutting lineage this shows Spark the true size of the result, so that a later join
     broadcasts it only if it really is below the session's broadcast threshold.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "table")
+    spark = spark or rows.sparkSession
+    path = (_scope.get() or Location(spark, shared_folder(spark))).fresh("table").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -62,7 +66,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Discard the tables materialized inside the block, so that a long-lived stream leaves none behind."""
+    """Discard the tables materialized inside the block, which must not be read after it."""
     with Location(spark, shared_folder(spark)).temporary_child("scratch") as folder:
         token = _scope.set(folder)
         try:

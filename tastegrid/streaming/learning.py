@@ -20,6 +20,7 @@ from tastegrid.operators.recommendations import replacement_lists, without_place
 from tastegrid.operators.users import rated_pairs, user_ids
 from tastegrid.session import concurrently
 from tastegrid.sources.outputs import Outputs
+from tastegrid.sources.schemas import SIDES
 from tastegrid.sources.tables import read_tables, table_of
 from tastegrid.streaming.runner import StreamOptions, distinct_stream, run_batches
 
@@ -46,7 +47,8 @@ def stream_model_error(
         by_day = model.load(spark, data_dir).score(events).groupBy(arrival_date().alias("arrival_date"))
         table.accumulate(by_day.agg(*error_totals(), n_unseen), version)
 
-    run_batches(distinct_stream(spark, data_dir, "rating_feed", options).where(is_complete()), track, outputs, options)
+    feed = distinct_stream(spark, data_dir, "rating_feed", options)
+    run_batches(feed.where(is_complete()), track, outputs, options)
     if not table.exists():
         return table_of(spark, DAILY_ERROR_SCHEMA)
     return table.read().select("arrival_date", "n_ratings", "n_unseen", *errors_of_totals())
@@ -83,7 +85,8 @@ def stream_periodic_retrain(
         so_far = spark.read.schema(new_events.schema).parquet(outputs.path("training_events"))
         publish(scorable(base).unionByName(scorable(so_far)))
 
-    run_batches(distinct_stream(spark, data_dir, "rating_feed", options).where(is_complete()), retrain, outputs, options)
+    feed = distinct_stream(spark, data_dir, "rating_feed", options)
+    run_batches(feed.where(is_complete()), retrain, outputs, options)
     latest = published() or publish(scorable(base))
     n_train = F.lit(latest.config.details.get("n_train")).cast("bigint")
     return latest.model.predict(scorable(test).withColumn("n_train", n_train))
@@ -107,8 +110,9 @@ def stream_online_recommendations(
     """
     outputs, (movies, ratings) = Outputs(spark, output_dir), read_tables(spark, data_dir, "movies", "ratings")
     start = model.load(spark, data_dir)
-    moved = {side: outputs.keyed_table(f"{side}_factors", f"{side}_id") for side in ("user", "movie")}
-    rated, lists = outputs.keyed_table("rated", "user_id", "movie_id"), outputs.keyed_table("recommendations", "user_id")
+    moved = {side: outputs.keyed_table(f"{side}_factors", f"{side}_id") for side in SIDES}
+    rated = outputs.keyed_table("rated", "user_id", "movie_id")
+    lists = outputs.keyed_table("recommendations", "user_id")
 
     def model_at(version: int) -> FactorModel:
         users, movie_terms = (table.overlay(start.side(side), version) for side, table in moved.items())
@@ -122,5 +126,6 @@ def stream_online_recommendations(
         fresh = replacement_lists(model_at(version), movies, history, user_ids(events), n)
         lists.upsert(attach_titles(fresh, movies).withColumn("batch", F.lit(version)), version)
 
-    run_batches(distinct_stream(spark, data_dir, "rating_feed", options).where(has_pair()), learn, outputs, options)
+    feed = distinct_stream(spark, data_dir, "rating_feed", options)
+    run_batches(feed.where(has_pair()), learn, outputs, options)
     return without_placeholders(lists.read()) if lists.exists() else table_of(spark, FRESH_LIST_SCHEMA)

@@ -38,7 +38,8 @@ def stream_ingest_ratings(
         }
     )
     outputs = Outputs(spark, output_dir)
-    run(events.writeStream.format("parquet").partitionBy("status").option("path", outputs.path("events")), outputs, options)
+    writer = events.writeStream.format("parquet").partitionBy("status").option("path", outputs.path("events"))
+    run(writer, outputs, options)
     stored = spark.read.schema(events.schema).parquet(outputs.path("events"))
     return stored.where("status = 'accepted'").drop("arrived_at", "reason", "status")
 
@@ -56,8 +57,8 @@ def stream_leaderboard(
         history.replace(movie_totals(ratings.dropna(subset="movie_id")))
 
     def publish(feed_totals: DataFrame, version: int) -> None:
-        both = history.read().withColumn("n_new", F.lit(0)).unionByName(feed_totals.selectExpr("*", "n_ratings AS n_new"))
-        totals = both.groupBy("movie_id").agg(*pooled_totals(), F.sum("n_new").alias("n_new"))
+        old, new = history.read().selectExpr("*", "0 AS n_new"), feed_totals.selectExpr("*", "n_ratings AS n_new")
+        totals = old.unionByName(new).groupBy("movie_id").agg(*pooled_totals(), F.sum("n_new").alias("n_new"))
         board.replace(full_ranking(movies, totals), version)
 
     feed = distinct_stream(spark, data_dir, "rating_feed", options)
@@ -115,10 +116,11 @@ def stream_trending_movies(
 
     Events whose own time is further from their arrival than the tolerance go to ``set_aside``. That
     test needs no watermark, so the lists do not depend on the order of delivery. A batch adds to
-    the stored ``daily_totals`` and ranks again only the windows that it touches.
+    the stored ``daily_totals`` and ranks again only the windows that its days span.
     """
     outputs = Outputs(spark, output_dir)
-    daily, lists = outputs.keyed_table("daily_totals", "day", "movie_id"), outputs.keyed_table("trending", "window_start")
+    daily = outputs.keyed_table("daily_totals", "day", "movie_id")
+    lists = outputs.keyed_table("trending", "window_start")
     rated_at = F.col("rated_at")
     reason = (
         F.when(F.isnull("movie_id") | F.isnull("rating") | rated_at.isNull(), "incomplete")
@@ -131,11 +133,13 @@ def stream_trending_movies(
         outputs.write_table(f"set_aside/batch={version}", events.where("reason IS NOT NULL"))
         usable = events.where("reason IS NULL").withColumn("day", utc_date(rated_at))
         daily.accumulate(usable.groupBy("day", "movie_id").agg(*rating_totals()), version)
-        touched = usable.select("day").distinct().select(windows_of_day)
+        first_day, last_day = usable.agg(F.min("day"), F.max("day")).first()
+        first_start = F.date_sub(F.lit(first_day), window_days - 1)
         totals = (
             daily.read(version)
+            .where(F.col("day") >= first_start)
             .select("*", windows_of_day)
-            .join(touched, "window_start", "left_semi")
+            .where(F.col("window_start").between(first_start, F.lit(last_day)))
             .groupBy("window_start", "movie_id")
             .agg(*pooled_totals())
         )

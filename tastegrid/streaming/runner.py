@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tastegrid.kernels.arrays import column
+from tastegrid.session import parallelism
 from tastegrid.sources.outputs import Outputs
 from tastegrid.sources.tables import stream_table
-from tastegrid.sources.workspace import new_folder, scratch_scope
+from tastegrid.sources.workspace import materialize, scratch_scope
 
 # For each table that can be streamed, the column that identifies a row and the time of its first receipt.
 STREAM_KEYS = {"rating_feed": ("event_id", "arrived_at"), "requests": ("request_id", "received_at")}
@@ -78,9 +79,7 @@ def run_batches(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            path = new_folder(spark, "batch")
-            batch.write.parquet(path)
-            rows = spark.read.schema(batch.schema).parquet(path)
+            rows = materialize(batch, spark)
             if not rows.isEmpty():
                 handle(rows, batch_id + 1)
 
@@ -100,9 +99,10 @@ def run(writer: DataStreamWriter, outputs: Outputs, options: StreamOptions) -> N
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    wanted = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:

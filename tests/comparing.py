@@ -30,7 +30,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any order and up to floating-point noise."""
     actual, expected = _canonical(actual), _canonical(expected)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.schema == expected.schema
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for name in actual.column_names:
         found, wanted = actual[name].combine_chunks(), expected[name].combine_chunks()

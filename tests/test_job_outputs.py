@@ -97,15 +97,17 @@ def test_the_command_line_leads_from_text_files_to_recommendations(spark, tmp_pa
         common = ["--data-dir", tmp_path / "data", "--result-dir", tmp_path, "--result-format", "json"]
         cli.run(spark, cli.build_parser().parse_args([str(argument) for argument in (*arguments, *common)]))
 
-    ratings = "".join(f"{user}\t{movie}\t{movie}\t0\n" for user in range(1, 9) for movie in range(1, 6) if user != movie)
-    for name in ("u.data", "ua.base", "ua.test"):
-        (tmp_path / name).write_text(ratings)
-    (tmp_path / "u.item").write_text("".join(f"{movie}|Café {movie}|||{'|0' * 19}\n" for movie in range(1, 6)), "latin-1")
+    ratings = [f"{user}\t{movie}\t{movie}\t0" for user in range(1, 9) for movie in range(1, 6) if user != movie]
+    catalog = [f"{movie}|Café {movie}|||{'|0' * 19}" for movie in range(1, 6)]
+    for name, lines in {"u.data": ratings, "ua.base": ratings, "ua.test": ratings, "u.item": catalog}.items():
+        (tmp_path / name).write_text("\n".join(lines), "latin-1")
 
     run("import_files", "--files-dir", tmp_path)
     assert {"name": "ratings_base", "n_rows": 35, "n_rejected": 0} in json_records(tmp_path / "result")
+    with pytest.raises(FileExistsError):
+        run("import_files", "--files-dir", tmp_path)
     run("load_or_train", "--model-dir", tmp_path / "models", "--n-factors", 2, "--iterations", 1)
-    run("rank_predictions", "--model-dir", tmp_path / "models", "--user-id", 5)
+    run("recommend_for_user", "--model-dir", tmp_path / "models", "--user-id", 5)
     (answer,) = json_records(tmp_path / "result")
     assert answer["title"] == "Café 5" and answer["predicted_rating"] > 3
 

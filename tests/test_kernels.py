@@ -55,5 +55,6 @@ def test_ridge_solutions_survive_cutting_condensing_and_packing(seed, n_rows, wi
         own = keys == row["id"]
         x, w = np.c_[np.ones(own.sum()), features[own]], weight[own]
         gram = x.T * w @ x + np.diag([2.0] + [0.5 + 0.1 * w.sum()] * width)
+        expected = np.linalg.solve(gram, x.T * w @ target[own])
         assert row["n_rows"] == w.sum()
-        np.testing.assert_allclose([row["bias"], *row["factors"]], np.linalg.solve(gram, x.T * w @ target[own]), atol=1e-9)
+        np.testing.assert_allclose([row["bias"], *row["factors"]], expected, atol=1e-9)

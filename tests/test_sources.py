@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tastegrid.sources.delimited import read_dataset, read_dataset_inferred, write_dataset
+from tastegrid.sources.delimited import format_lines, read_dataset, read_dataset_inferred
 from tastegrid.sources.keyed_table import MAX_CHANGE_PARTS, KeyedTable
+from tastegrid.sources.outputs import Outputs
 from tastegrid.sources.tables import check_table, read_table
 from tastegrid.sources.workspace import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
 from tests.comparing import assert_same_rows, rows_of
@@ -47,8 +48,8 @@ def test_inferred_types_follow_the_values(spark, tmp_path):
 
 def test_written_ratings_read_back_unchanged(spark, odd_dir, tmp_path):
     ratings = read_table(spark, odd_dir, "ratings")
-    write_dataset(ratings, str(tmp_path), "test")
-    assert_same_rows(read_dataset(spark, str(tmp_path), "test").accepted, ratings)
+    files_dir = Outputs(spark, str(tmp_path)).write_dataset("test", format_lines(ratings, "test"))
+    assert_same_rows(read_dataset(spark, files_dir, "test").accepted, ratings)
 
 
 def test_a_table_of_the_wrong_shape_is_named_with_its_faults(spark, tmp_path):

@@ -60,6 +60,18 @@ def test_a_replayed_batch_counts_once(spark, odd_dir, tmp_path, monkeypatch, job
     assert_matches_sql(deliver_in_two(spark, tmp_path, job, table, monkeypatch), odd_dir, sql)
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (ratings.stream_leaderboard, ratings_sql.STREAM_LEADERBOARD),
+        (ratings.stream_known_users, ratings_sql.STREAM_KNOWN_USERS),
+    ],
+    ids=["leaderboard", "known users"],
+)
+def test_running_totals_also_work_with_a_horizon(spark, odd_dir, job, sql):
+    assert_matches_sql(job(spark, odd_dir, options=StreamOptions(horizon="30 days")), odd_dir, sql)
+
+
 @pytest.mark.parametrize("horizon", [None, "30 days"])
 def test_each_event_is_stored_or_quarantined_once(spark, odd_dir, tmp_path, horizon):
     options = StreamOptions(horizon=horizon)
@@ -78,8 +90,8 @@ def test_a_stream_leaves_the_settings_of_its_session_alone(spark, odd_dir):
 
 
 def test_each_batch_publishes_one_model_trained_on_everything_so_far(spark, odd_dir, tmp_path, monkeypatch):
-    settings = TrainingSettings(n_factors=2, iterations=1)
-    result = deliver_in_two(spark, tmp_path, learning.stream_periodic_retrain, "rating_feed", monkeypatch, settings=settings)
+    job, settings = learning.stream_periodic_retrain, TrainingSettings(n_factors=2, iterations=1)
+    result = deliver_in_two(spark, tmp_path, job, "rating_feed", monkeypatch, settings=settings)
     base, feed = read_tables(spark, odd_dir, "ratings_base", "rating_feed")
     everything = base.unionByName(feed.distinct().select(*base.columns)).where(COMPLETE)
 

@@ -92,13 +92,14 @@ def test_the_stored_model_reproduces_the_first_recommendations(spark, small_dir,
 
 
 def test_retraining_replaces_the_model_with_its_next_version(spark, medium_dir, tmp_path):
+    before = evaluation.evaluate_model(spark, medium_dir).first()
     rows = training.retrain_model(spark, medium_dir, ModelChoice(model_dir=str(tmp_path))).toPandas()
     stored = load_model(spark, str(tmp_path), MODEL_IN_SERVICE)
     mean = pd.concat([complete(medium_dir, table).rating for table in ("ratings_base", EVENTS)]).mean()
 
     assert stored.config.model_version == 2.0
     assert stored.model.global_mean == pytest.approx(mean)
-    assert rmse(rows.old_prediction, rows.rating) == pytest.approx(evaluation.evaluate_model(spark, medium_dir).first().rmse)
+    assert rmse(rows.old_prediction, rows.rating) == pytest.approx(before.rmse)
     assert rmse(rows.new_prediction, rows.rating) == pytest.approx(stored.config.test_rmse)
     assert stored.config.test_rmse < MAX_ERROR_SHARE * rmse(mean, rows.rating)
 
@@ -151,7 +152,8 @@ def test_folded_in_users_are_the_exact_ridge_solution(spark, request, folder, tm
         data_dir,
         f"""SELECT user_id, rating - global_mean - bias AS target, factors
             FROM {EVENTS} JOIN movie_factors USING (movie_id) JOIN stored_models USING (model_name)
-            ANTI JOIN user_factors USING (model_name, user_id) WHERE model_name = '{MODEL_IN_SERVICE}' AND {COMPLETE}""",
+            ANTI JOIN user_factors USING (model_name, user_id)
+            WHERE model_name = '{MODEL_IN_SERVICE}' AND {COMPLETE}""",
     )
 
     assert fitted and {user.user_id for user in fitted} == set(events.user_id)
@@ -171,10 +173,12 @@ def test_the_choice_model_beats_popularity(spark, medium_dir):
     popular_hits = frame(
         medium_dir,
         f"""WITH pairs AS (SELECT DISTINCT user_id, movie_id FROM ratings_base WHERE user_id + movie_id IS NOT NULL),
-                 counted AS (FROM {unrated("pairs")} JOIN (SELECT movie_id, count(*) AS n FROM pairs GROUP BY 1) USING (movie_id))
+                 popularity AS (SELECT movie_id, count(*) AS n FROM pairs GROUP BY movie_id),
+                 counted AS (FROM {unrated("pairs")} JOIN popularity USING (movie_id))
             FROM {best("counted", 10, order="n DESC, movie_id")} SEMI JOIN ratings_test USING (user_id, movie_id)""",
     )
-    base, test = (frame(medium_dir, f"SELECT DISTINCT user_id, movie_id FROM ratings_{side}") for side in ("base", "test"))
+    base = frame(medium_dir, "SELECT DISTINCT user_id, movie_id FROM ratings_base")
+    test = frame(medium_dir, "SELECT DISTINCT user_id, movie_id FROM ratings_test")
 
     assert (lists.groupby("user_id").movie_id.nunique() == 10).all()
     assert lists.merge(base).empty
@@ -190,7 +194,8 @@ def test_catalog_entries_predict_mean_ratings(spark, medium_dir):
 
 def test_a_fold_is_predicted_without_its_own_ratings(spark, odd_dir, tmp_path):
     tables = odd_tables()
-    changed_dir = write_tables(tmp_path, {"movies": tables["movies"], "ratings": tables["ratings"] + [(1, 15, 1, 0)] * 99})
+    tables["ratings"] += [(1, 15, 1, 0)] * 99
+    changed_dir = write_tables(tmp_path, tables)
     before, after = (training.predict_new_movies(spark, folder) for folder in (odd_dir, changed_dir))
     moved = before.join(after, ["movie_id", "fold"]).where(before.predicted_average - after.predicted_average > 1e-9)
     assert {row.fold for row in moved.collect()} == {1, 2, 3, 4}
