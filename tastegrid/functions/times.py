@@ -23,6 +23,11 @@ def arrival_date() -> Column:
     return utc_date(F.unix_seconds("arrived_at"))
 
 
+def earliest_or_always(times: str) -> Column:
+    """Aggregate: the least of the times, where null stands for "always" and comes before all others."""
+    return F.when(F.every(F.isnotnull(times)), F.min(times))
+
+
 def utc_month(epoch_seconds: Column) -> Column:
     """The first day of the instant's month."""
     return F.trunc(utc_date(epoch_seconds), "month")

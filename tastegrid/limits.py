@@ -26,7 +26,7 @@ class Limits:
         entries_per_tile: Ratings, or movie pairs, that one task holds at a time.
     """
 
-    broadcast_bytes: int = 128 << 20
+    broadcast_bytes: int = 64 << 20
     vectors_per_block: int = 8192
     movies_per_block: int = 1024
     entries_per_tile: int = 4_000_000

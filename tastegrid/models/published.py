@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.models.factor_model import FactorModel, vector_length
-from tastegrid.models.store import MODEL_IN_SERVICE, ModelConfig, ModelTarget, StoredModel, load_model, save_model
+from tastegrid.models.store import MODEL_IN_SERVICE, ModelConfig, ModelTarget, StoredModel, load_model
 from tastegrid.sources.tables import read_table
 
 PREVIOUS_MODEL = "SVD_Model_20240301_120000"
@@ -36,11 +36,14 @@ class ModelChoice:
             raise LookupError(f"No model named {self.model_name!r} in {self.model_dir or data_dir}")
         return stored
 
-    def find_or_import(self, spark: SparkSession, data_dir: str) -> StoredModel:
-        """The model in its folder, where it can be replaced. If missing, the published one becomes version 1."""
+    def find_to_replace(self, spark: SparkSession, data_dir: str) -> StoredModel:
+        """The model, with a config in the model folder that its successor will go to.
+
+        If the folder lacks it, this is the published model as version 1, not yet saved there.
+        """
         config = ModelTarget(self.model_dir, self.model_name).config(spark)
         stored = load_model(spark, config.model_dir, config.model_name)
-        return stored or save_model(ModelChoice(self.model_name).load(spark, data_dir), config)
+        return stored or StoredModel(ModelChoice(self.model_name).load(spark, data_dir), config)
 
     def load(self, spark: SparkSession, data_dir: str) -> FactorModel:
         return self.find(spark, data_dir).model

@@ -92,9 +92,11 @@ class Neighbourhood:
 
     def _co_rating_sums(self) -> DataFrame:
         n_shards = _parts(self._n_values, self._n_blocks * self._limits.entries_per_tile)
-        baskets, block = self._baskets.withColumn("shard", bucket_of(n_shards, "user_id")), F.col("block")
-        left = baskets.withColumns({"low": block, "high": F.explode(F.sequence(block, F.lit(self._n_blocks - 1)))})
-        right = baskets.withColumns({"low": F.explode(F.sequence(F.lit(0), block)), "high": block})
+        # A basket travels only to the tiles in which its user has a partner basket.
+        own_blocks = self._baskets.groupBy("user_id").agg(F.collect_list("block").alias("partner"))
+        copies = join_lookup(self._baskets, own_blocks, "user_id", "left").withColumn("partner", F.explode("partner"))
+        copies = copies.selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        tile = F.expr("high * (high + 1L) DIV 2 + low") * n_shards + bucket_of(n_shards, "user_id")
         # With a single shard the sums are already final, so rare pairs need not leave the task.
         min_common = self._min_common if n_shards == 1 else 1
 
@@ -102,8 +104,7 @@ class Neighbourhood:
             return co_rating_sums(low, high, min_common, same_block=low["block"][0] == high["block"][0])
 
         schema = "movie_id bigint, similar_id bigint, dot double, n_common bigint"
-        tile = F.expr(f"(high * (high + 1L) DIV 2 + low) * {n_shards} + shard")
-        sums = apply_to_tiles(left, right, tile, multiply, schema)
+        sums = apply_to_tiles(copies.where("block = low"), copies.where("block = high"), tile, multiply, schema)
         if n_shards == 1:
             return sums
         return sums.groupBy("movie_id", "similar_id").agg(*[F.sum(name).alias(name) for name in ("dot", "n_common")])

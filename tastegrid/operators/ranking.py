@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.sources.workspace import cut_lineage
+from tastegrid.sources.workspace import materialize
 
 Order = Sequence[Column | str]
 
@@ -24,10 +24,10 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, n: int | C
 def rank_all(rows: DataFrame, order: Order) -> DataFrame:
     """All rows, numbered without passing through a single task.
 
-    The rows are range-sorted and checkpointed, which fixes the ranges. A row's rank is its place
+    The rows are range-sorted and stored, which fixes the ranges. A row's rank is its place
     in its range plus the sizes of the ranges before; that table has one row per partition.
     """
-    ranged = cut_lineage(
+    ranged = materialize(
         rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
     sizes = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))

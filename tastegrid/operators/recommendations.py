@@ -113,32 +113,24 @@ def answer_requests(model: FactorModel, movies: DataFrame, history: DataFrame, r
     return answers.select("request_id", "user_id", "rank", "movie_id", "title", "predicted_rating")
 
 
-def answer_requests_as_of(
-    model: FactorModel, movies: DataFrame, history: DataFrame, feed: DataFrame, requests: DataFrame
-) -> DataFrame:
-    """Lists for requests that also leave out movies whose rating had ``arrived_at`` before ``received_at``.
+def answer_requests_as_of(model: FactorModel, movies: DataFrame, history: DataFrame, requests: DataFrame) -> DataFrame:
+    """Lists for requests that leave out just the rows of a ``dated_history`` known before ``received_at``.
 
-    Each user is still scored once, for a list that is longer by the movies they have in ``feed``.
-    Every request then strikes out the entries that were rated by its time. All requests are
-    answered, also those of users without a history.
+    Each user is still scored once, for a list that is longer by their dated rows. Every request
+    then strikes out the entries that were known to be rated by its time.
     """
-    longest = materialize(requests.groupBy("user_id").agg(F.max("n").alias("n")))
-    arrivals = materialize(
-        narrow_to(feed.where(has_pair()), longest, "user_id")
-        .groupBy("user_id", "movie_id")
-        .agg(F.min("arrived_at").alias("rated_since"))
-    )
-    lengths = longest.join(arrivals.groupBy("user_id").count(), "user_id", "left")
-    lengths = lengths.selectExpr("user_id", "int(n + coalesce(count, 0)) AS n")
-    everyone = history.unionByName(longest.select("user_id"), allowMissingColumns=True)
-    never_rated = F.col("rated_since").isNull()
+    undated = F.col("known_since").isNull()
+    n_dated = history.groupBy("user_id").agg(F.count("known_since").alias("n_dated"))
+    longest = requests.groupBy("user_id").agg(F.max("n").alias("n"))
+    lengths = longest.join(n_dated, "user_id").selectExpr("user_id", "int(n + n_dated) AS n")
+    always_rated = history.withColumn("movie_id", F.when(undated, F.col("movie_id")))
     entries = (
-        recommend(model, movies, everyone, users=lengths)
+        recommend(model, movies, always_rated, users=lengths)
         .withColumnRenamed("rank", "position")
-        .join(arrivals, ["user_id", "movie_id"], "left")
-        .withColumn("best_rank", F.count_if(never_rated).over(Window.partitionBy("user_id").orderBy("position")))
+        .join(history.where(~undated), ["user_id", "movie_id"], "left")
+        .withColumn("best_rank", F.count_if(undated).over(Window.partitionBy("user_id").orderBy("position")))
     )
-    is_open = never_rated | (F.col("rated_since") >= F.col("received_at"))
+    is_open = undated | (F.col("known_since") >= F.col("received_at"))
     open_entries = join_lookup(requests, entries, "user_id").where(is_open & (F.col("best_rank") <= F.col("n")))
     return top_per_group(open_entries, ["request_id"], ["position"], F.col("n"))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.functions.times import earliest_or_always
 from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.leaderboards import TIERS
 from tastegrid.operators.users import rating_counts, user_ids
@@ -49,12 +50,11 @@ def require_known_users(checked: DataFrame, ratings: DataFrame, kind: str) -> Da
     return _reject_users(matched, (F.col("kind") == kind) & F.col("_known").isNull()).drop("_known")
 
 
-def require_users_known_by_then(checked: DataFrame, ratings: DataFrame, feed: DataFrame) -> DataFrame:
-    """Likewise for any kind, but a row of ``feed`` that arrived before the request also makes its user known."""
-    rows = feed.select("user_id", "arrived_at").unionByName(ratings.select("user_id"), allowMissingColumns=True)
-    users = rows.groupBy("user_id").agg(F.expr("any(arrived_at IS NULL) _always"), F.expr("min(arrived_at) _since"))
-    is_known = F.expr("coalesce(_always OR _since < received_at, false)")
-    return _reject_users(join_lookup(checked, users, "user_id", "left"), ~is_known).select(*checked.columns)
+def require_users_known_by_then(checked: DataFrame, history: DataFrame) -> DataFrame:
+    """Give an error to the so far valid requests received before any row of their user's ``dated_history``."""
+    users = history.groupBy("user_id").agg(earliest_or_always("known_since").alias("_since"))
+    matched = join_lookup(checked, users.withColumn("_known", F.lit(True)), "user_id", "left")
+    return _reject_users(matched, F.expr("_known IS NULL OR _since >= received_at")).select(*checked.columns)
 
 
 def addressed_to(requests: DataFrame, kind: str) -> DataFrame:

@@ -24,7 +24,7 @@ def import_files(spark: SparkSession, data_dir: str, files_dir: str, header: boo
     This is the first step for a service that so far has only the files. It refuses a data folder
     that already holds one of the tables.
     """
-    outputs, present = Outputs(spark, data_dir), Location(spark, data_dir).child_names()
+    outputs, present = Outputs(spark, data_dir), set(Location(spark, data_dir).child_names())
     if any(table_file(table) in present for table in TABLE_OF_DATASET.values()):
         raise FileExistsError(f"{data_dir} already holds tables; import into a new folder")
 
@@ -101,4 +101,4 @@ def _load_lines(outputs: Outputs, lines: DataFrame, dataset: str) -> DataFrame:
 
 def _store(outputs: Outputs, parsed: ParsedLines, dataset: str, name: str) -> ParsedLines:
     tables = {name: parsed.accepted, f"quarantine/dataset={dataset}": parsed.rejected}
-    return ParsedLines(*outputs.write_tables(tables).values())
+    return ParsedLines(*outputs.write_all(tables).values())

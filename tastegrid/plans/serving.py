@@ -28,7 +28,7 @@ def start_service(
 
     outputs, loaded = Outputs(spark, output_dir), model.load(spark, data_dir)
     movies, ratings = read_tables(spark, data_dir, "movies", "ratings")
-    published = outputs.write_tables(
+    published = outputs.write_all(
         {
             "movies": movie_list(movies),
             "ratings": rating_triples(ratings),
@@ -38,7 +38,7 @@ def start_service(
             "movie_factors": loaded.movies,
         }
     )
-    published |= outputs.write_tables({f"top_{n}": best_rated(published["average_ratings"], n) for n in TIERS})
+    published |= outputs.write_all({f"top_{n}": best_rated(published["average_ratings"], n) for n in TIERS})
     counts = [rows.agg(F.lit(name).alias("name"), F.count("*").alias("n_rows")) for name, rows in published.items()]
     return reduce(DataFrame.union, counts)
 
@@ -88,5 +88,4 @@ def _checked_requests(spark: SparkSession, data_dir: str, kind: str) -> DataFram
 
 def _deliver(output_dir: str | None, checked: DataFrame, answers: DataFrame) -> DataFrame:
     outputs = Outputs(answers.sparkSession, output_dir)
-    results = {"answers": answers, "rejected": rules.rejected(checked)}
-    return concurrently(outputs.spark, [partial(outputs.write_json, *result) for result in results.items()])[0]
+    return outputs.write_all({"answers": answers, "rejected": rules.rejected(checked)}, outputs.write_json)["answers"]

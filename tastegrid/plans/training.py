@@ -26,7 +26,7 @@ from tastegrid.session import concurrently
 from tastegrid.sources.delimited import format_lines
 from tastegrid.sources.outputs import Outputs
 from tastegrid.sources.tables import read_table, read_tables
-from tastegrid.sources.workspace import materialize, new_folder
+from tastegrid.sources.workspace import materialize
 
 
 def split_train_test(spark: SparkSession, data_dir: str, seed: int = 42, test_share: float = TEST_SHARE) -> DataFrame:
@@ -138,7 +138,9 @@ def retrain_model(
     Returns the test set with the predictions before and after.
     """
     base, feed, test = read_tables(spark, data_dir, "ratings_base", "rating_feed", "ratings_test")
-    old = model.find_or_import(spark, data_dir)
+    old = model.find_to_replace(spark, data_dir)
+    if old.parameters is None:
+        save_model(old.model, old.config)
     training = rating_triples(base).unionByName(rating_triples(feed.dropDuplicates(["event_id"])))
     new = lifecycle.train_and_store(training, old.config.next_version(), settings, test)
     return old.model.compare(new.model, scorable(test)).withColumnsRenamed(
@@ -150,11 +152,11 @@ def fold_in_users(
     spark: SparkSession, data_dir: str, model: ModelChoice = ModelChoice(), regularisation: float = 0.02
 ) -> DataFrame:
     """Fit the feed's users whom the model lacks, and store the model with them as its next version."""
-    old = model.find(spark, data_dir)
+    old = model.find_to_replace(spark, data_dir)
     events = read_table(spark, data_dir, "rating_feed").dropDuplicates(["event_id"])
     newcomers = materialize(fit_new_users(old.model, events, regularisation))
     extended = replace(old.model, users=old.model.users.unionByName(newcomers.drop("n_ratings")))
-    save_model(extended, replace(old.config.next_version(), model_dir=model.model_dir or new_folder(spark, "models")))
+    save_model(extended, old.config.next_version())
     return newcomers
 
 

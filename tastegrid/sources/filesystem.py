@@ -6,7 +6,6 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,9 +26,9 @@ class Location:
     def name(self) -> str:
         return self._hadoop_path.getName()
 
-    def fresh(self, label: str) -> Location:
+    def fresh(self, label: str) -> OwnLocation:
         """A child that no other run or attempt will use."""
-        return self / f"{label}-{uuid.uuid4().hex}"
+        return OwnLocation(self, label)
 
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
@@ -37,11 +36,11 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._file_system.getFileStatus(self._hadoop_path).isFile()
 
-    def child_names(self) -> list[str]:
-        """Names inside this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path)]
+    def child_names(self) -> Iterator[str]:
+        """Names inside this folder, fetched one by one from the greatest down; none if it does not exist."""
+        everything = Location(self.spark, re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", self.path)) / "*"
+        in_order = self._file_system.globStatus(everything._hadoop_path)
+        return (in_order[position].getPath().getName() for position in reversed(range(len(in_order))))
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
@@ -66,15 +65,15 @@ class Location:
         if not self._file_system.rename(draft._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not publish {target.path}")
 
-    @contextmanager
-    def temporary_child(self, label: str) -> Iterator[Location]:
-        """A newly made subfolder that is removed again when the block ends."""
-        child = self.fresh(label)
-        child.make_folder()
-        try:
-            yield child
-        finally:
-            self._file_system.delete(child._hadoop_path, True)
+
+class OwnLocation(Location):
+    """A location under a name that this run made up. Only such a one can be removed."""
+
+    def __init__(self, parent: Location, label: str) -> None:
+        super().__init__(parent.spark, f"{parent.path.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
 
 
 class Journal:
@@ -88,7 +87,7 @@ class Journal:
         """The highest record number, or the highest that is at most ``up_to``."""
         matches = (re.fullmatch(rf"{self._label}-(\d+)\.json", name) for name in self._folder.child_names())
         numbers = (int(match[1]) for match in matches if match)
-        return max((number for number in numbers if up_to is None or number <= up_to), default=None)
+        return next((number for number in numbers if up_to is None or number <= up_to), None)
 
     def read(self, number: int) -> dict:
         return json.loads((self._folder / self._file_name(number)).read_text())

@@ -1,5 +1,6 @@
 """A Parquet table that takes upserts without being rewritten."""
 
+from collections import deque
 from collections.abc import Sequence
 from functools import reduce
 
@@ -7,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastegrid.sources.filesystem import Journal, Location
+from tastegrid.sources.filesystem import Journal, Location, OwnLocation
 
 MAX_CHANGE_PARTS = 6
+KEPT_VERSIONS = 60
 
 
 class KeyedTable:
@@ -19,12 +21,17 @@ class KeyedTable:
     point therefore leaves the previous version readable, and an upsert costs only as much as its
     changes. A write that names a version which already exists does nothing, which lets a stream
     replay a batch safely. There must be one writer at a time, and keys must not be null.
+
+    So that a long-lived stream does not fill the disk, parts that this object wrote are removed
+    once none of the last ``KEPT_VERSIONS`` versions needs them.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
         self._spark = spark
         self._folder = Location(spark, path)
         self._versions = Journal(self._folder / "_versions", "version")
+        self._own_parts: dict[str, OwnLocation] = {}
+        self._recent_versions: deque[list[str]] = deque(maxlen=KEPT_VERSIONS)
         self.keys = list(keys)
 
     @property
@@ -79,10 +86,14 @@ class KeyedTable:
     def _commit(self, older_parts: list[str], rows: DataFrame, version: int | None) -> None:
         parts = [*older_parts, self._write_part(rows)]
         self._versions.add({"parts": parts, "schema": rows.schema.jsonValue()}, version)
+        self._recent_versions.append(parts)
+        for name in set(self._own_parts).difference(*self._recent_versions):
+            self._own_parts.pop(name).remove()
 
     def _write_part(self, rows: DataFrame) -> str:
         part = self._folder.fresh("rows")
         rows.write.parquet(part.path)
+        self._own_parts[part.name] = part
         return part.name
 
     def _resolve(self, parts: list[str], schema: StructType) -> DataFrame:

@@ -1,6 +1,6 @@
 """Where a job puts its results."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,8 @@ from tastegrid.sources.delimited import file_format
 from tastegrid.sources.keyed_table import KeyedTable
 from tastegrid.sources.workspace import new_folder
 
+Writer = Callable[[str, DataFrame], DataFrame]
+
 JSON_FORMAT = {"lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 
 
@@ -33,16 +35,16 @@ class Outputs:
         rows.write.parquet(self.path(name), mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
-    def write_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """``write_table`` for several independent tables at once."""
-        writes = [partial(self.write_table, name, rows) for name, rows in tables.items()]
-        return dict(zip(tables, concurrently(self.spark, writes)))
-
     def write_json(self, name: str, rows: DataFrame) -> DataFrame:
         """Write one UTF-8 JSON object per row, null fields included, and return the stored rows."""
         rows.write.json(self.path(name), mode="overwrite", ignoreNullFields=False, **JSON_FORMAT)
         return self.read_json(name, rows.schema)
 
+    def write_all(self, results: Mapping[str, DataFrame], write: Writer | None = None) -> dict[str, DataFrame]:
+        """Write several independent results at once, by default as tables, and return the stored rows."""
+        writes = [partial(write or self.write_table, name, rows) for name, rows in results.items()]
+        return dict(zip(results, concurrently(self.spark, writes)))
+
     def read_json(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.json(self.path(name), schema, mode="FAILFAST", **JSON_FORMAT)
 

@@ -67,9 +67,10 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Discard the tables materialized inside the block, which must not be read after it."""
-    with Location(spark, shared_folder(spark)).temporary_child("scratch") as folder:
-        token = _scope.set(folder)
-        try:
-            yield
-        finally:
-            _scope.reset(token)
+    folder = Location(spark, shared_folder(spark)).fresh("scratch")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()

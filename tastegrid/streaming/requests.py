@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastegrid.models.published import ModelChoice
 from tastegrid.operators import requests as rules
 from tastegrid.operators.recommendations import answer_requests_as_of
+from tastegrid.operators.users import dated_history, user_ids
 from tastegrid.sources.filesystem import Location
 from tastegrid.sources.outputs import Outputs
 from tastegrid.sources.schemas import ddl
@@ -37,10 +38,11 @@ def stream_serve_requests(
 
     def answer(requests: DataFrame, version: int) -> None:
         movies, ratings, feed = read_tables(spark, data_dir, "movies", "ratings", "rating_feed")
-        checked = materialize(rules.require_users_known_by_then(requests, ratings, feed))
-        outputs.write_json(f"rejected/batch={version}", rules.rejected(checked))
-        answers = answer_requests_as_of(model.load(spark, data_dir), movies, ratings, feed, rules.accepted(checked))
-        outputs.write_json(f"answers/batch={version}", answers.select(*ANSWER_COLUMNS))
+        history = materialize(dated_history(ratings, feed, user_ids(requests)))
+        checked = materialize(rules.require_users_known_by_then(requests, history))
+        answers = answer_requests_as_of(model.load(spark, data_dir), movies, history, rules.accepted(checked))
+        results = {"answers": answers.select(*ANSWER_COLUMNS), "rejected": rules.rejected(checked)}
+        outputs.write_all({f"{name}/batch={version}": rows for name, rows in results.items()}, outputs.write_json)
 
     Location(spark, outputs.path("answers")).make_folder()
     requests = rules.addressed_to(distinct_stream(spark, data_dir, "requests", options), rules.RECOMMEND)

@@ -17,29 +17,30 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_s
 from tests.settings import AS_IF_LARGE
 
 
-@pytest.fixture(scope="module")
-def user_vectors(spark, medium_dir) -> pd.DataFrame:
-    users = ModelChoice().vectors(spark, medium_dir, "user").toPandas()
+@pytest.fixture(params=["odd_dir", "medium_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def user_vectors(spark, data_dir) -> pd.DataFrame:
+    users = ModelChoice().vectors(spark, data_dir, "user").toPandas()
     return pd.DataFrame(np.stack(users.factors), users.user_id)
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "medium_dir"])
-def test_distinct_raters_are_close_to_the_true_numbers(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_distinct_raters_are_close_to_the_true_numbers(spark, data_dir):
     true = run_sql(data_dir, reports_sql.EXACT_DISTINCT_RATERS).to_pandas()
     both = true.merge(reports.approx_distinct_raters(spark, data_dir).toPandas(), "outer", ["genre", "period"])
     assert ((both.n_raters_x - both.n_raters_y).abs() <= np.maximum(2, 0.05 * both.n_raters_x)).all()
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "medium_dir"])
-def test_no_heavy_hitter_is_missed(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_no_heavy_hitter_is_missed(spark, data_dir):
     assert_matches_sql(reports.approx_heavy_hitters(spark, data_dir), data_dir, reports_sql.EXACT_HEAVY_HITTERS)
 
 
-def test_quantiles_are_values_of_nearly_the_right_rank(spark, medium_dir):
-    ratings = run_sql(medium_dir, f"FROM ratings WHERE {COMPLETE}").to_pandas()
-    estimates = reports.approx_activity_quantiles(spark, medium_dir).collect()
+def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
+    ratings = run_sql(data_dir, f"FROM ratings WHERE {COMPLETE}").to_pandas()
+    estimates = reports.approx_activity_quantiles(spark, data_dir).collect()
     assert len(estimates) == 4 * 7
     for measure, percent, estimate in estimates:
         side, statistic = measure.split("_")
@@ -48,23 +49,23 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, medium_dir):
         assert np.abs(ranks - percent / 100 * len(values)).min() <= 0.005 * len(values) + 1
 
 
-def test_approximate_lists_are_nearly_as_good_as_exact_ones(spark, medium_dir):
-    found = recommending.approx_recommend_all_users(spark, medium_dir)
-    exact, rows = recommending.recommend_all_users(spark, medium_dir).toPandas(), found.toPandas()
+def test_approximate_lists_are_nearly_as_good_as_exact_ones(spark, data_dir):
+    found = recommending.approx_recommend_all_users(spark, data_dir)
+    exact, rows = recommending.recommend_all_users(spark, data_dir).toPandas(), found.toPandas()
     tenth_best = exact.groupby("user_id").predicted_rating.min()
 
     assert len(rows.drop_duplicates(["user_id", "movie_id"])) == len(exact)
     assert (rows.predicted_rating >= rows.user_id.map(tenth_best)).mean() >= 0.9
-    assert found.join(read_table(spark, medium_dir, "ratings"), ["user_id", "movie_id"]).isEmpty()
-    assert_same_rows(found, ModelChoice().load(spark, medium_dir).predict(found.drop("predicted_rating")))
+    assert found.join(read_table(spark, data_dir, "ratings"), ["user_id", "movie_id"]).isEmpty()
+    assert_same_rows(found, ModelChoice().load(spark, data_dir).predict(found.drop("predicted_rating")))
 
 
-def test_similar_users_are_nearly_the_nearest(spark, medium_dir, user_vectors):
-    found = similarity.approx_similar_users(spark, medium_dir).toPandas()
-    units = user_vectors.div(np.linalg.norm(user_vectors, axis=1), axis=0)
+def test_similar_users_are_nearly_the_nearest(spark, data_dir, user_vectors):
+    found = similarity.approx_similar_users(spark, data_dir).toPandas()
+    units = user_vectors.div(np.linalg.norm(user_vectors, axis=1), axis=0).dropna()
     true_similarity = (units.loc[found.user_id].values * units.loc[found.similar_id].values).sum(axis=1)
 
-    np.testing.assert_allclose(found.similarity, true_similarity)
+    np.testing.assert_allclose(found.similarity, true_similarity, atol=1e-12)
     assert len(found.query("user_id != similar_id").drop_duplicates(["user_id", "similar_id"])) == 10 * len(units)
     assert found.similarity.mean() >= 0.9 * np.sort(units.values @ units.values.T)[:, -11:-1].mean()
 
@@ -78,8 +79,8 @@ def test_neighbour_lists_are_full_despite_copies_and_sparse_cells(session_with):
     assert lists[14] <= set(range(11))
 
 
-def test_segments_are_tight_and_settled(spark, medium_dir, user_vectors, tmp_path):
-    members = similarity.cluster_users(spark, medium_dir, str(tmp_path)).toPandas()
+def test_segments_are_tight_and_settled(spark, data_dir, user_vectors, tmp_path):
+    members = similarity.cluster_users(spark, data_dir, str(tmp_path)).toPandas()
     points = user_vectors.loc[members.user_id].values
     centres = pd.DataFrame(points).groupby(members.segment).mean()
     distances = ((points[:, None] - centres.values) ** 2).sum(axis=2)

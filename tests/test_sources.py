@@ -77,6 +77,16 @@ def test_totals_stay_right_through_replays_and_compaction(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= MAX_CHANGE_PARTS + 1
 
 
+def test_a_writer_removes_only_superseded_parts_of_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tastegrid.sources.keyed_table.KEPT_VERSIONS", 2)
+    KeyedTable(spark, str(tmp_path), ["id"]).replace(spark.range(9))
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for size in (1, 2, 3, 4):
+        table.replace(spark.range(size))
+    assert [table.read(version).count() for version in (0, 3, 4)] == [9, 3, 4]
+    assert len(list(tmp_path.glob("rows-*"))) == 3
+
+
 def test_a_failed_upsert_leaves_the_earlier_rows(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.replace(spark.range(3))

@@ -12,6 +12,8 @@ from tastegrid.models.published import ModelChoice
 from tastegrid.models.store import MODEL_IN_SERVICE, load_model
 from tastegrid.models.training import TrainingSettings, fit_ratings
 from tastegrid.models.updates import adjust
+from tastegrid.operators.recommendations import recommend
+from tastegrid.operators.users import rated_pairs, user_ids
 from tastegrid.plans.shared_sql import COMPLETE
 from tastegrid.sources.tables import read_table, read_tables
 from tastegrid.streaming import learning, learning_sql, ratings, ratings_sql, requests, requests_sql, runner
@@ -108,10 +110,20 @@ def test_online_lists_survive_a_crash_and_hold_nothing_rated(spark, odd_dir, tmp
         assert lists.join(history, ["user_id", "movie_id"]).isEmpty()
 
 
+def adjusted(model: FactorModel, events) -> FactorModel:
+    moved = adjust(model, events, user_inertia=10.0, movie_inertia=50.0).parameters()
+    parameters = model.parameters().join(moved, ["side", "id"], "left_anti").unionByName(moved)
+    return FactorModel.of_parameters(model.global_mean, model.n_factors, parameters)
+
+
+def test_online_lists_are_the_best_under_the_adjusted_model(spark, odd_dir):
+    movies, history, feed = read_tables(spark, odd_dir, "movies", "ratings", "rating_feed")
+    model, fed = adjusted(ModelChoice().load(spark, odd_dir), feed.distinct()), rated_pairs(feed)
+    expected = recommend(model, movies, rated_pairs(history).union(fed), users=user_ids(fed))
+    assert_same_rows(learning.stream_online_recommendations(spark, odd_dir).drop("title", "batch"), expected)
+
+
 def test_adjusting_to_early_events_improves_the_prediction_of_later_ones(spark, medium_dir):
     model, feed = ModelChoice().load(spark, medium_dir), read_table(spark, medium_dir, "rating_feed").distinct()
     early, late = feed.where("arrived_at < '2024-06-21'"), feed.where("arrived_at >= '2024-06-21'")
-    moved = adjust(model, early, user_inertia=10.0, movie_inertia=50.0).parameters()
-    parameters = model.parameters().join(moved, ["side", "id"], "left_anti").unionByName(moved)
-    adjusted = FactorModel.of_parameters(model.global_mean, model.n_factors, parameters)
-    assert measure(adjusted, late).first().rmse < measure(model, late).first().rmse
+    assert measure(adjusted(model, early), late).first().rmse < measure(model, late).first().rmse

@@ -54,6 +54,40 @@ def test_fitting_by_broadcast_and_by_joins_gives_the_same_model(session_with, od
     assert_same_rows(by_joins, usual)
 
 
+def ridge_solutions(
+    rows: pd.DataFrame, key: str, others: pd.DataFrame, mean: float, unrated_weight: float
+) -> pd.DataFrame:
+    """One side's least-squares ``[bias, factors]`` under the default penalties, solved id by id."""
+    solutions, n_factors = {}, others.shape[1] - 1
+    for own_id, own in rows.groupby(key):
+        terms = others.loc[own[others.index.name]].values
+        x, target = np.c_[np.full(len(own), not unrated_weight), terms[:, 1:]], own.rating - mean - terms[:, 0]
+        gram = x.T @ x + np.diag([5.0] + [0.1 * len(own)] * n_factors)
+        gram[1:, 1:] += unrated_weight * others.values[:, 1:].T @ others.values[:, 1:]
+        solutions[own_id] = np.linalg.solve(gram, x.T @ target)
+    return pd.DataFrame(solutions).T
+
+
+@pytest.mark.parametrize(
+    ("fit", "sql", "unrated_weight"),
+    [
+        (fit_ratings, f"FROM ratings WHERE {COMPLETE}", 0.0),
+        (fit_choices, f"FROM (SELECT DISTINCT user_id, movie_id, 1 AS rating FROM ratings) WHERE {COMPLETE}", 0.3),
+    ],
+    ids=["ratings", "choices"],
+)
+def test_an_iteration_solves_both_sides_exactly(spark, odd_dir, fit, sql, unrated_weight):
+    def table(side):
+        rows = side.toArrow().to_pandas().set_index(side.columns[0]).sort_index()
+        return pd.DataFrame(np.c_[rows.bias, np.stack(rows.factors)], rows.index)
+
+    rows, ratings = frame(odd_dir, sql), read_table(spark, odd_dir, "ratings")
+    before, after = (fit(ratings, TrainingSettings(n_factors=3, iterations=count)) for count in (1, 2))
+    for key, fitted, fixed in (("movie_id", after.movies, before.users), ("user_id", after.users, after.movies)):
+        expected = ridge_solutions(rows, key, table(fixed), after.global_mean, unrated_weight)
+        np.testing.assert_allclose(table(fitted), expected, atol=1e-9)
+
+
 def test_settings_must_be_positive():
     with pytest.raises(ValueError, match="positive"):
         TrainingSettings(regularisation=0)
@@ -114,6 +148,15 @@ def test_every_fold_is_predicted_well(spark, medium_dir, tmp_path):
         assert errors[fold] < MAX_ERROR_SHARE * rmse(rows[rows.fold != fold].rating.mean(), tested.rating)
 
 
+def test_no_odd_row_is_predicted_by_a_model_that_saw_it(spark, odd_dir):
+    settings = TrainingSettings(n_factors=2, iterations=1)
+    folds = evaluation.cross_validate_model(spark, odd_dir, settings=settings)
+    split = training.train_evaluate_store(spark, odd_dir, settings=settings)
+    for rows, held_out in ((folds, "fold = 3"), (split, "split = 'test'")):
+        on_the_rest, tested = fit_ratings(rows.where(f"NOT {held_out}"), settings), rows.where(held_out)
+        assert_same_rows(tested, on_the_rest.predict(tested.drop("predicted_rating")))
+
+
 def test_tuning_stores_the_setting_with_the_least_error(spark, medium_dir, tmp_path):
     trials = evaluation.tune_model(spark, medium_dir, ModelTarget(str(tmp_path))).collect()
     (winner,) = [trial for trial in trials if trial.is_best]
