@@ -13,6 +13,7 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import SparkSession
 
 from tastegrid.jobs import JOBS
+from tastegrid.models.published import ModelNotFoundError
 from tastegrid.session import start_session
 from tastegrid.sources.outputs import Outputs
 from tastegrid.sources.workspace import scratch_scope
@@ -23,7 +24,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tastegrid").setLevel(logging.INFO)
     with start_session(f"tastegrid {options.job}") as spark, scratch_scope(spark):
-        run(spark, options)
+        try:
+            run(spark, options)
+        except (ValueError, ModelNotFoundError, FileExistsError) as refusal:
+            raise SystemExit(f"tastegrid {options.job}: {refusal}") from refusal
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -13,6 +13,10 @@ from tastegrid.sources.tables import read_table
 PREVIOUS_MODEL = "SVD_Model_20240301_120000"
 
 
+class ModelNotFoundError(LookupError):
+    """No complete model has the name that a job asked for."""
+
+
 @dataclass(frozen=True)
 class ModelChoice:
     """Which model a job uses.
@@ -26,14 +30,14 @@ class ModelChoice:
     model_dir: str | None = None
 
     def find(self, spark: SparkSession, data_dir: str) -> StoredModel:
-        """The model with its config. Raises ``LookupError`` if there is none of that name."""
+        """The model with its config. Raises ``ModelNotFoundError`` if there is none of that name."""
         if self.model_dir:
             stored = load_model(spark, self.model_dir, self.model_name)
         else:
             entry = read_table(spark, data_dir, "stored_models").where(F.col("model_name") == self.model_name).first()
             stored = entry and _from_tables(spark, data_dir, entry)
         if not stored:
-            raise LookupError(f"No model named {self.model_name!r} in {self.model_dir or data_dir}")
+            raise ModelNotFoundError(f"No model named {self.model_name!r} in {self.model_dir or data_dir}")
         return stored
 
     def find_to_replace(self, spark: SparkSession, data_dir: str) -> StoredModel:

@@ -18,7 +18,7 @@ from tastegrid.kernels.selection import OptionBlock, Scoring
 from tastegrid.limits import Limits
 from tastegrid.operators.joins import fetch_if_small, join_lookup
 from tastegrid.operators.partitioning import apply_to_tiles, spread
-from tastegrid.operators.ranking import top_per_group
+from tastegrid.operators.ranking import check_list_length, top_per_group
 from tastegrid.session import concurrently, parallelism
 from tastegrid.sources.workspace import materialize
 
@@ -135,6 +135,7 @@ def _grid_per_pool(seekers: DataFrame, options: DataFrame) -> Callable[[DataFram
 
 
 def _seekers(ids: DataFrame, vectors: DataFrame, orders: DataFrame | None, depth: int) -> DataFrame:
+    check_list_length(depth)
     ordered = ids if orders is None else ids.join(orders, "id")
     return _with_default(_with_default(ordered, "depth", depth), "pool", 0).join(vectors, "id", "left")
 

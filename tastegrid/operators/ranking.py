@@ -1,6 +1,7 @@
 """Numbering rows from 1 in a given order. Each function adds the column ``rank``."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,9 +11,16 @@ from tastegrid.sources.workspace import materialize
 Order = Sequence[Column | str]
 
 
+def check_list_length(n: int) -> None:
+    if n < 1:
+        raise ValueError(f"A list must have a length of at least 1, not {n}")
+
+
 def top_rows(rows: DataFrame, order: Order, n: int) -> DataFrame:
     """The first ``n`` rows. Each task keeps its own best ``n``, and only the winners are numbered."""
-    return rows.orderBy(*order).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    check_list_length(n)
+    winners = rows.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+    return winners.withColumn("rank", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, n: int | Column) -> DataFrame:
@@ -25,12 +33,12 @@ def rank_all(rows: DataFrame, order: Order) -> DataFrame:
     """All rows, numbered without passing through a single task.
 
     The rows are range-sorted and stored, which fixes the ranges. A row's rank is its place
-    in its range plus the sizes of the ranges before; that table has one row per partition.
+    in its range plus the sizes of the ranges before, of which there is one per partition.
     """
     ranged = materialize(
         rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    sizes = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
-    last_rank = F.sum("size").over(Window.orderBy("_range"))
-    shifts = sizes.select("_range", (last_rank - F.col("last_place")).alias("_shift"))
-    return ranged.join(F.broadcast(shifts), "_range").select(*rows.columns, F.expr("int(_place + _shift) AS rank"))
+    ranges = sorted(ranged.groupBy("_range").agg(F.count("*").alias("size"), F.max("_place").alias("last")).collect())
+    last_ranks = accumulate(part.size for part in ranges)
+    shifts = ", ".join(f"{part['_range']}, {rank - part.last}L" for part, rank in zip(ranges, last_ranks))
+    return ranged.select(*rows.columns, F.expr(f"int(_place + map({shifts or '0, 0L'})[_range]) AS rank"))

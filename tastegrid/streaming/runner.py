@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tastegrid.kernels.arrays import column
-from tastegrid.session import parallelism
+from tastegrid.session import apply_defaults, parallelism
 from tastegrid.sources.outputs import Outputs
 from tastegrid.sources.tables import stream_table
 from tastegrid.sources.workspace import materialize, scratch_scope
@@ -99,10 +99,7 @@ def run(writer: DataStreamWriter, outputs: Outputs, options: StreamOptions) -> N
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    wanted = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
-    unset = [name for name in wanted if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, wanted[name])
+    unset = apply_defaults(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))})
     try:
         yield
     finally:

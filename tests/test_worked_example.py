@@ -80,6 +80,11 @@ def test_a_list_is_shorter_when_candidates_run_out(movies, ratings, model):
     assert rows_of(found) == [(1, 1, 3, 5.0), (1, 2, 4, 3.5), (1, 3, 5, 3.5)]
 
 
+def test_a_list_cannot_be_asked_to_be_empty(movies, ratings, model):
+    with pytest.raises(ValueError, match="at least 1"):
+        recommend(model, movies, ratings, 0)
+
+
 def test_each_user_may_have_their_own_list_length(spark, movies, ratings, model):
     found = recommend(model, movies, ratings, users=spark.sql("VALUES (1L, 2), (3, 1) AS t(user_id, n)"))
     assert rows_of(found, "user_id", "movie_id") == [(1, 3), (1, 4), (3, 3)]
