@@ -87,7 +87,8 @@ def _fit(
     spark = pairs.sparkSession
     limits, totals = Limits.of(spark), cut_lineage(totals)
     n_movies, n_rows, rating_sum = totals.agg(F.count("*"), *pooled_totals()).first()
-    mean = 0.0 if unrated_weight else rating_sum / n_rows if n_rows else MIDDLE_OF_SCALE
+    mean_rating = rating_sum / n_rows if n_rows else MIDDLE_OF_SCALE
+    mean = 0.0 if unrated_weight else mean_rating
 
     equation_width = max(settings.n_factors for settings in candidates) + 2
     if 0 < n_movies <= limits.broadcast_rows(numbers_per_row=equation_width**2):

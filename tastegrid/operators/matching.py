@@ -5,7 +5,7 @@ products inside tasks and only the winners become rows, so seekers times options
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -87,23 +87,16 @@ def best_matches_in_tiles(
     blocks is one tile that yields short lists, and a window merges the lists of a seeker. A
     non-null ``option_id`` in ``history`` must be among the options.
     """
-    is_pooled, options = "pool" in options.columns, _with_default(options, "pool", 0)
+    place = _place_in_pool_grids if "pool" in options.columns else _place_in_one_grid
     seekers = _seekers(history.select("id").distinct(), vectors, orders, depth)
-    with_grid = (_grid_per_pool if is_pooled else _single_grid)(seekers, options)
-    own_column = bucket_of(F.col("n_cols"), "option_id")
-    options = with_grid(options).withColumn("col", own_column)
-    if is_pooled:
-        placed_history = join_lookup(history, options.select("option_id", "pool", "col"), "option_id")
-    else:
-        placed_history = with_grid(history).withColumns({"pool": F.lit(0), "col": own_column})
+    seekers, options, history = place(seekers, options, history)
 
-    seen = placed_history.groupBy("id", "pool", "col").agg(F.collect_set("option_id").alias("seen"))
-    seeker_tiles = (
-        with_grid(seekers)
-        .withColumns({"row": bucket_of(F.col("n_rows"), "id"), "col": every_bucket(F.col("n_cols"))})
-        .join(seen, ["id", "pool", "col"], "left")
-    )
-    option_tiles = options.withColumn("row", every_bucket(F.col("n_rows")))
+    n_rows, n_cols = F.col("n_rows"), F.col("n_cols")
+    own_row, own_col = bucket_of(n_rows, "id"), bucket_of(n_cols, "option_id")
+    seen = history.groupBy("id", "pool", own_col.alias("col")).agg(F.collect_set("option_id").alias("seen"))
+    seeker_tiles = seekers.withColumns({"row": own_row, "col": every_bucket(n_cols)})
+    seeker_tiles = seeker_tiles.join(seen, ["id", "pool", "col"], "left")
+    option_tiles = options.withColumns({"row": every_bucket(n_rows), "col": own_col})
 
     def search(tile_seekers: pa.Table, tile_options: pa.Table) -> pa.Table:
         return pa.Table.from_batches(OptionBlock(tile_options, scoring).search(tile_seekers))
@@ -116,22 +109,31 @@ def best_matches_in_tiles(
     return top_per_group(found, ["id"], [key.desc(), "option_id"], depth).select("id", "rank", "option_id", "score")
 
 
-def _single_grid(seekers: DataFrame, options: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds ``n_rows`` and ``n_cols``, the numbers of seeker blocks and of option blocks."""
+def _place_in_one_grid(seekers: DataFrame, options: DataFrame, history: DataFrame) -> list[DataFrame]:
+    """Give all three a ``pool`` and its ``n_rows`` and ``n_cols``, the numbers of seeker and of option blocks."""
     spark = options.sparkSession
     n_seekers, n_options = concurrently(spark, [seekers.count, options.count])
     block_size = Limits.of(spark).vectors_per_block
     n_cols = max(1, math.ceil(n_options / block_size))
-    n_rows = max(math.ceil(n_seekers / block_size), parallelism(spark) // n_cols)
-    return lambda rows: rows.selectExpr("*", f"{n_rows}L AS n_rows", f"{n_cols}L AS n_cols")
+    n_rows = max(1, math.ceil(n_seekers / block_size), parallelism(spark) // n_cols)
+
+    # The smaller side may sit in a single partition, yet it is the one that gets copied most.
+    if n_seekers < n_options:
+        seekers = spread(seekers, "id")
+    else:
+        options = spread(options, "option_id")
+    grid = {"pool": F.lit(0), "n_rows": F.lit(n_rows).cast("bigint"), "n_cols": F.lit(n_cols).cast("bigint")}
+    return [rows.withColumns(grid) for rows in (seekers, options, history)]
 
 
-def _grid_per_pool(seekers: DataFrame, options: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Like ``_single_grid``, with a grid of its own for each pool, so that a large pool gets more tiles."""
+def _place_in_pool_grids(seekers: DataFrame, options: DataFrame, history: DataFrame) -> list[DataFrame]:
+    """Likewise, but each pool has a grid of its own, so that a large pool gets more tiles."""
     n_blocks = F.ceil(F.count("*") / Limits.of(options.sparkSession).vectors_per_block)
     grids = seekers.groupBy("pool").agg(n_blocks.alias("n_rows"))
     grids = materialize(grids.join(options.groupBy("pool").agg(n_blocks.alias("n_cols")), "pool"))
-    return lambda rows: join_lookup(rows, grids, "pool")
+    options = join_lookup(options, grids, "pool")
+    history = join_lookup(history, options.select("option_id", "pool", "n_cols"), "option_id")
+    return [join_lookup(seekers, grids, "pool"), spread(options, "option_id"), history]
 
 
 def _seekers(ids: DataFrame, vectors: DataFrame, orders: DataFrame | None, depth: int) -> DataFrame:
