@@ -4,9 +4,10 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-from tastegrid.kernels.arrays import column, flattened, matrix, owners_of, work_slices
+from tastegrid.kernels.arrays import column, flattened, matrix, order_of, owners_of, work_slices
 from tastegrid.kernels.least_squares import Equations, Penalty
 
 Baskets = Iterable[pa.RecordBatch]
@@ -34,57 +35,60 @@ class Objective:
         return Penalty(bias=PINNED_BIAS, factors_per_row=self.regularisation, background=background)
 
 
-class _FixedMovies:
-    """Turns batches of ``user_id`` with arrays of ``movie_id, rating, weight`` into equations."""
+class _Portion:
+    """Rows of ``user_id`` with arrays of ``movie_id, rating, weight``, as equations for either side."""
 
-    def __init__(self, movies: pa.Table, objective: Objective) -> None:
-        movies = movies.sort_by("id")
-        self.ids, self._bias = column(movies, "id"), column(movies, "bias")
-        self._factors = matrix(movies, "factors", objective.n_factors)
-        self._mean = objective.mean
-        self.user_penalty = objective.penalty(self._factors.T @ self._factors)
+    def __init__(self, baskets: pa.RecordBatch, movie_ids: pd.Index, mean: float) -> None:
+        self._movie_ids, sizes = flattened(baskets, "movie_id")
+        self._movie_slots, self._user_slots = movie_ids.get_indexer(self._movie_ids), owners_of(sizes)
+        self._user_ids = column(baskets, "user_id")[self._user_slots]
+        self._target, self._weight = flattened(baskets, "rating")[0] - mean, flattened(baskets, "weight")[0]
 
-    def user_equations(self, baskets: pa.RecordBatch) -> Equations:
-        rated, sizes = flattened(baskets, "movie_id")
-        slots = np.searchsorted(self.ids, rated)
-        target = flattened(baskets, "rating")[0] - self._mean - self._bias[slots]
-        raters = np.repeat(column(baskets, "user_id"), sizes)
-        return Equations.of(raters, self._factors[slots], target, flattened(baskets, "weight")[0])
+    def of_users(self, movies: np.ndarray) -> Equations:
+        return self._against(movies, self._movie_slots, self._user_ids, slice(None))
 
-    def movie_equations(self, baskets: pa.RecordBatch, users: np.ndarray) -> Equations:
-        rated, sizes = flattened(baskets, "movie_id")
-        by_movie = np.argsort(rated)
-        raters = users[owners_of(sizes)[by_movie]]
-        target = flattened(baskets, "rating")[0][by_movie] - self._mean - raters[:, 0]
-        return Equations.of(rated[by_movie], raters[:, 1:], target, flattened(baskets, "weight")[0][by_movie])
+    def of_movies(self, users: np.ndarray) -> Equations:
+        return self._against(users, self._user_slots, self._movie_ids, order_of(self._movie_slots))
+
+    def _against(self, others: np.ndarray, slots: np.ndarray, keys: np.ndarray, order: np.ndarray | slice) -> Equations:
+        """``others`` has a row ``[bias, factors]`` for each slot of the side that is held fixed."""
+        rows = np.column_stack((np.ones(len(others)), others[:, 1:], -others[:, 0])).take(slots[order], axis=0)
+        rows[:, -1] += self._target[order]
+        return Equations.weighted(keys[order], rows, self._weight[order])
 
 
 def user_solutions(batches: Baskets, movies: pa.Table, objective: Objective) -> Iterator[pa.RecordBatch]:
     """The best bias and factors of each user."""
-    fixed = _FixedMovies(movies, objective)
-    for baskets in _in_portions(batches, objective):
-        yield fixed.user_equations(baskets).solution_batch(fixed.user_penalty)
+    terms, penalty = _held_fixed(movies, objective)
+    return (portion.of_users(terms).solution_batch(penalty) for portion in _portions(batches, movies, objective))
 
 
 def movie_equations(batches: Baskets, movies: pa.Table, objective: Objective) -> Iterator[Equations]:
     """Fit the users, and yield what they say about each movie in condensed form."""
-    fixed, held = _FixedMovies(movies, objective), []
-    all_users = np.empty((0, objective.n_factors))
-    for baskets in _in_portions(batches, objective):
-        users = fixed.user_equations(baskets).solve(fixed.user_penalty)
-        held = [Equations.merge(*held, fixed.movie_equations(baskets, users).condensed()).condensed()]
+    terms, penalty = _held_fixed(movies, objective)
+    held, all_users = [], np.empty((0, objective.n_factors))
+    for portion in _portions(batches, movies, objective):
+        users = portion.of_users(terms).solve(penalty)
+        held = [Equations.merge(*held, portion.of_movies(users).condensed()).condensed()]
         if objective.unrated_weight:
             all_users = np.linalg.qr(np.vstack((all_users, users[:, 1:])), mode="r")
     if len(all_users):
         # The pull toward 0 that these users exert is the same few rows for every movie.
         pull = np.pad(np.sqrt(objective.unrated_weight) * all_users, ((0, 0), (1, 1)))
-        unrated = Equations(fixed.ids, np.full(len(fixed.ids), len(pull)), np.tile(pull, (len(fixed.ids), 1)))
+        unrated = Equations(column(movies, "id"), np.full(len(movies), len(pull)), np.tile(pull, (len(movies), 1)))
         held = [Equations.merge(*held, unrated).condensed()]
     yield from held
 
 
-def _in_portions(batches: Baskets, objective: Objective) -> Iterator[pa.RecordBatch]:
+def _held_fixed(movies: pa.Table, objective: Objective) -> tuple[np.ndarray, Penalty]:
+    factors = matrix(movies, "factors", objective.n_factors)
+    return np.column_stack((column(movies, "bias"), factors)), objective.penalty(factors.T @ factors)
+
+
+def _portions(batches: Baskets, movies: pa.Table, objective: Objective) -> Iterator[_Portion]:
     """Cut the batches so that their equations stay small, however long the vectors and the histories."""
+    movie_ids = pd.Index(column(movies, "id"))
     for batch in batches:
         cells = flattened(batch, "movie_id")[1] * (objective.n_factors + 2)
-        yield from (batch[portion] for portion in work_slices(cells, EQUATION_CELLS_PER_PORTION))
+        for cut in work_slices(cells, EQUATION_CELLS_PER_PORTION):
+            yield _Portion(batch[cut], movie_ids, objective.mean)

@@ -64,6 +64,11 @@ def numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, positions
 
 
+def order_of(slots: np.ndarray) -> np.ndarray:
+    """The stable order of small non-negative numbers. A narrow type lets NumPy sort them by radix."""
+    return np.argsort(slots.astype(np.min_scalar_type(slots.max(initial=0))), kind="stable")
+
+
 def locate(sorted_ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of ``wanted`` occur in ``sorted_ids``, and at what positions."""
     positions = np.searchsorted(sorted_ids, wanted).clip(max=len(sorted_ids) - 1)

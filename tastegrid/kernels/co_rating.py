@@ -8,6 +8,7 @@ from tastegrid.kernels.arrays import (
     flattened,
     locate,
     numbered,
+    order_of,
     owners_of,
     places_in_runs,
     spans,
@@ -28,7 +29,7 @@ def co_rating_sums(left: pa.Table, right: pa.Table, min_common: int, same_block:
     dots = np.zeros(len(left_ids) * len(right_ids))
     counts = np.zeros(len(dots), np.int64)
 
-    by_movie = np.argsort(left_slots.astype(np.min_scalar_type(len(left_ids))), kind="stable")
+    by_movie = order_of(left_slots)
     raters, right_starts = owners_of(left_sizes)[by_movie], starts_of(right_sizes)
     for part in work_slices(right_sizes[raters]):
         entries, sizes = by_movie[part], right_sizes[raters[part]]

@@ -41,7 +41,11 @@ class Equations:
     @staticmethod
     def of(keys: np.ndarray, features: np.ndarray, target: np.ndarray, weight: np.ndarray) -> Equations:
         """Equations of observations in which equal keys are adjacent."""
-        rows = np.column_stack((np.ones(len(keys)), features, target))
+        return Equations.weighted(keys, np.column_stack((np.ones(len(keys)), features, target)), weight)
+
+    @staticmethod
+    def weighted(keys: np.ndarray, rows: np.ndarray, weight: np.ndarray) -> Equations:
+        """Likewise for finished rows, which are scaled in place."""
         rows *= np.sqrt(weight)[:, None]
         return Equations._of_rows(keys, rows)
 
@@ -93,7 +97,7 @@ class Equations:
         diagonals[:, 0] = penalty.bias + penalty.bias_per_row * weights
         solutions = np.empty_like(diagonals)
         for runs, stack in self._stacks(np.arange(len(self.ids))):
-            solutions[runs] = _ridge(stack[..., :-1], stack[..., -1:], diagonals[runs], penalty.background)[..., 0]
+            solutions[runs] = _ridge(stack, diagonals[runs], penalty.background)[..., 0]
         return solutions
 
     def solution_batch(self, penalty: Penalty) -> pa.RecordBatch:
@@ -127,15 +131,16 @@ def whole_runs(parts: Iterable[Equations]) -> Iterator[Equations]:
     yield from held
 
 
-def _ridge(x: np.ndarray, y: np.ndarray, diagonal: np.ndarray, background: np.ndarray | None) -> np.ndarray:
-    n_rows, n_unknowns = x.shape[1:]
-    transposed = x.transpose(0, 2, 1)
+def _ridge(stack: np.ndarray, diagonal: np.ndarray, background: np.ndarray | None) -> np.ndarray:
+    n_rows, n_unknowns = stack.shape[1], diagonal.shape[1]
     if n_rows < n_unknowns and background is None:
         # With fewer rows than unknowns the dual form is the smaller system.
-        scaled = transposed / diagonal[..., None]
+        x, y = stack[..., :-1], stack[..., -1:]
+        scaled = x.transpose(0, 2, 1) / diagonal[..., None]
         return scaled @ np.linalg.solve(x @ scaled + np.eye(n_rows), y)
-    gram = transposed @ x
+    products = stack.transpose(0, 2, 1) @ stack
+    gram, moments = products[:, :-1, :-1], products[:, :-1, -1:]
     gram[:, range(n_unknowns), range(n_unknowns)] += diagonal
     if background is not None:
         gram[:, 1:, 1:] += background
-    return np.linalg.solve(gram, transposed @ y)
+    return np.linalg.solve(gram, moments)

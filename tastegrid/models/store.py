@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 from tastegrid.models.factor_model import FactorModel
 from tastegrid.sources.filesystem import Journal, Location
-from tastegrid.sources.workspace import new_folder
+from tastegrid.sources.outputs import Outputs
 
 # The name under which the service looks for its model, and the prefix of names made from a time.
 MODEL_IN_SERVICE = "SVD_Model_20240601_120000"
@@ -60,7 +60,7 @@ class ModelTarget:
     """Where a job stores the model that it trains.
 
     Attributes:
-        model_dir: Model folder. Without one, a new folder is taken in the shared folder.
+        model_dir: Model folder. Without one, it is ``models`` in the job's output folder.
         model_name: Name of the model. An empty one is made from the time.
         model_version: Version recorded in the config.
     """
@@ -69,8 +69,9 @@ class ModelTarget:
     model_name: str = MODEL_IN_SERVICE
     model_version: float = 1.0
 
-    def config(self, spark: SparkSession) -> ModelConfig:
-        return ModelConfig(self.model_dir or new_folder(spark, "models"), self.model_name, self.model_version)
+    def config(self, spark: SparkSession, output_dir: str | None = None) -> ModelConfig:
+        model_dir = self.model_dir or Outputs(spark, output_dir).path("models")
+        return ModelConfig(model_dir, self.model_name, self.model_version)
 
 
 @dataclass(frozen=True)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.ratings import is_complete
 from tastegrid.functions.times import is_calendar_time, utc_month
-from tastegrid.operators.catalog import genre_lookup
+from tastegrid.operators.catalog import movie_genres
 from tastegrid.operators.joins import join_lookup
-from tastegrid.sources.schemas import GENRES, SIDES
+from tastegrid.sources.schemas import SIDES
 
 # 2^14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -19,25 +19,18 @@ QUANTILE_ACCURACY = 10_000
 def distinct_raters(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Estimated number of different users per genre, for each UTC month and for the period ``all``.
 
-    Each month keeps one HyperLogLog sketch per genre side by side, so ratings are not multiplied
-    by their genres, and the totals are unions of the monthly sketches.
+    Ratings are reduced to one HyperLogLog sketch per genre and month, and the totals are their unions.
     """
     rated_at = F.col("rated_at")
     dated = ratings.where(F.col("user_id").isNotNull() & is_calendar_time(rated_at))
-    sketches = [
-        F.expr(f"hll_sketch_agg(if(getbit(genre_bits, {bit}) = 1, user_id, NULL), {DISTINCT_SKETCH_BITS})").alias(genre)
-        for bit, genre in enumerate(GENRES)
-    ]
     periods = F.array(F.substring(F.col("month").cast("string"), 1, len("yyyy-MM")), F.lit("all"))
     return (
-        join_lookup(dated, genre_lookup(movies), "movie_id")
-        .groupBy(utc_month(rated_at).alias("month"))
-        .agg(*sketches)
-        .unpivot("month", list(GENRES), "genre", "sketch")
+        join_lookup(dated.withColumn("month", utc_month(rated_at)), movie_genres(movies), "movie_id")
+        .groupBy("month", "genre")
+        .agg(F.hll_sketch_agg("user_id", DISTINCT_SKETCH_BITS).alias("sketch"))
         .withColumn("period", F.explode(periods))
         .groupBy("genre", "period")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_raters"))
-        .where(F.col("n_raters") > 0)
     )
 
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.hashing import bucket_of, uniform_draw
 from tastegrid.functions.ratings import is_complete
+from tastegrid.session import parallelism
 
 TEST_SHARE = 0.25
-LANES_PER_USER = 1024
+LANES_PER_TASK = 4
 
 
 def split_by_pair(ratings: DataFrame, seed: int, test_share: float = TEST_SHARE) -> DataFrame:
@@ -31,6 +32,7 @@ def hold_out_latest(ratings: DataFrame, n_test: int, min_ratings: int) -> DataFr
     A user's rows are first ranked in many lanes. Only each lane's leaders then meet in one group;
     the rest cannot be among the latest and stay in their lanes, however active the user is.
     """
+    n_lanes = LANES_PER_TASK * parallelism(ratings.sparkSession)
     latest_first = [F.desc_nulls_last("rated_at"), F.desc("movie_id"), F.desc("rating")]
     lane = Window.partitionBy("user_id", "lane").orderBy(*latest_first)
     is_leader = F.row_number().over(lane) <= max(n_test, min_ratings)
@@ -38,7 +40,7 @@ def hold_out_latest(ratings: DataFrame, n_test: int, min_ratings: int) -> DataFr
     is_test = F.col("lane").isNull() & (F.row_number().over(lane) <= n_test) & (lane_size >= min_ratings)
     return (
         ratings.where(is_complete())
-        .withColumn("lane", bucket_of(LANES_PER_USER, F.spark_partition_id()))
+        .withColumn("lane", bucket_of(n_lanes, "movie_id", "rated_at", F.spark_partition_id()))
         .withColumn("lane", F.when(~is_leader, F.col("lane")))
         .withColumn("split", F.when(is_test, "test").otherwise("base"))
         .drop("lane")

@@ -82,9 +82,9 @@ def train_evaluate_store(
 
     Returns every usable row with its side and prediction, and writes the others to ``incomplete``.
     """
-    base = read_table(spark, data_dir, "ratings_base")
-    Outputs(spark, output_dir).write_table("incomplete", base.where(~is_complete()))
-    stored = lifecycle.train_and_store(base, target.config(spark), settings)
+    outputs, base = Outputs(spark, output_dir), read_table(spark, data_dir, "ratings_base")
+    outputs.write_table("incomplete", base.where(~is_complete()))
+    stored = lifecycle.train_and_store(base, target.config(spark, outputs.folder), settings)
     return stored.model.predict(split_by_pair(rating_triples(base), settings.seed))
 
 
@@ -121,10 +121,11 @@ def train_and_recommend(
     A restart finds the stored model and goes straight to the recommendations.
     """
     base, movies, ratings = read_tables(spark, data_dir, "ratings_base", "movies", "ratings")
-    stored, _ = lifecycle.load_or_train(base, target.config(spark), settings)
+    outputs = Outputs(spark, output_dir)
+    stored, _ = lifecycle.load_or_train(base, target.config(spark, outputs.folder), settings)
     titled = recommend_with_titles(stored.model, movies, ratings, n)
     test_rmse = F.lit(stored.config.test_rmse).cast("double")
-    return Outputs(spark, output_dir).write_table("recommendations", titled.withColumn("test_rmse", test_rmse))
+    return outputs.write_table("recommendations", titled.withColumn("test_rmse", test_rmse))
 
 
 def retrain_model(

@@ -54,7 +54,7 @@ class KeyedTable:
         return rows.join(stored, self.keys, "left_anti").unionByName(stored)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the whole content."""
+        """Make ``rows`` the whole content. ``replace(read())`` folds all changes into the base."""
         if not self._has(version):
             self._commit([], rows, version)
 

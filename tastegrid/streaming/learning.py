@@ -68,13 +68,14 @@ def stream_periodic_retrain(
     folder. Returns the test set with the predictions of the last published model.
     """
     outputs, (base, test) = Outputs(spark, output_dir), read_tables(spark, data_dir, "ratings_base", "ratings_test")
-    first_config = replace(target, model_dir=target.model_dir or outputs.path("models")).config(spark)
+    first_config = target.config(spark, outputs.folder)
 
     def published() -> StoredModel | None:
         return load_model(spark, first_config.model_dir, first_config.model_name)
 
     def publish(training: DataFrame) -> StoredModel:
         current, n_train = published(), training.count()
+        # The training set only grows, so an equal count means that this batch is being replayed.
         if current and current.config.details.get("n_train") == n_train:
             return current
         config = current.config.next_version() if current else first_config

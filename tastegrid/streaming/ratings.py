@@ -61,10 +61,10 @@ def stream_leaderboard(
         totals = old.unionByName(new).groupBy("movie_id").agg(*pooled_totals(), F.sum("n_new").alias("n_new"))
         board.replace(full_ranking(movies, totals), version)
 
+    if not board.exists():
+        publish(history.read().limit(0), version=0)
     feed = distinct_stream(spark, data_dir, "rating_feed", options)
     run_batches(movie_totals(feed), publish, outputs, options, output_mode="complete")
-    if not board.exists():
-        publish(history.read().limit(0), 0)
     return board.read().select("movie_id", "title", "n_ratings", "n_new", "average_rating", "rank")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.splits import hold_out_latest
 from tastegrid.plans import leaderboards, lookups, recommending, similarity, training
+from tastegrid.sources.workspace import cut_lineage
 from tests.comparing import rows_of
 from tests.settings import NO_BROADCASTS
 
@@ -65,7 +66,7 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(session_with,
 
 def test_a_hot_users_copies_never_meet_in_one_task(session_with):
     rows = session_with({"spark.sql.adaptive.coalescePartitions.enabled": False}).range(0, 20_000, 1, 40)
-    copies = rows.selectExpr("1 + id DIV 99999 AS user_id", "2L AS movie_id", "3 AS rating", "4L AS rated_at")
+    copies = cut_lineage(rows.selectExpr("1L AS user_id", "2L AS movie_id", "3 AS rating", "4L AS rated_at"))
     split = hold_out_latest(copies, n_test=10, min_ratings=20)
     assert rows_of(split.groupBy("split").count()) == [("base", 19_990), ("test", 10)]
     assert max(row["count"] for row in split.groupBy(F.spark_partition_id(), "split").count().collect()) < 10_000

@@ -120,9 +120,11 @@ def test_the_stored_errors_are_those_of_the_returned_test_rows(spark, medium_dir
 
 
 def test_the_stored_model_reproduces_the_first_recommendations(spark, small_dir, tmp_path):
-    first = training.train_and_recommend(spark, small_dir, target=ModelTarget(str(tmp_path)))
-    again = recommending.recommend_all_users(spark, small_dir, model=ModelChoice(model_dir=str(tmp_path)))
+    first = training.train_and_recommend(spark, small_dir, str(tmp_path)).toArrow()
+    again = recommending.recommend_all_users(spark, small_dir, model=ModelChoice(model_dir=f"{tmp_path}/models"))
     assert_same_rows(first.drop("test_rmse"), again)
+    assert_same_rows(training.train_and_recommend(spark, small_dir, str(tmp_path)), first)
+    assert len(list(tmp_path.glob("models/*/parameters-*"))) == 1
 
 
 def test_retraining_replaces_the_model_with_its_next_version(spark, medium_dir, tmp_path):
