@@ -8,12 +8,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.ratings import MAX_RATING, MIN_RATING, clip_rating, is_complete, is_like
+from tastegrid.functions.ratings import MAX_RATING, MIN_RATING, average_rating, clip_rating, is_complete, is_like
 from tastegrid.models.factor_model import FactorModel
 from tastegrid.operators.catalog import listed_ids
 from tastegrid.operators.joins import join_lookup, narrow_to
+from tastegrid.operators.leaderboards import movie_totals, overall_mean
 from tastegrid.operators.ranking import top_rows
-from tastegrid.operators.users import rating_counts, rating_triples, user_ids
+from tastegrid.operators.users import rating_counts, rating_triples
 from tastegrid.sources.workspace import materialize
 
 BINS_PER_STAR = 4
@@ -66,10 +67,11 @@ def measure(model: FactorModel, holdout: DataFrame) -> DataFrame:
 def rank_predictors(models: Mapping[str, FactorModel], training: DataFrame, holdout: DataFrame) -> DataFrame:
     """The errors of the named models and of the overall, movie and user means of ``training``, best first."""
     training = scorable(training)
-    movie_means = materialize(training.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean")))
+    totals = materialize(movie_totals(training))
+    movie_means = totals.select("movie_id", average_rating().alias("movie_mean"))
     user_means = training.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
     rows = join_lookup(join_lookup(scorable(holdout), user_means, "user_id", "left"), movie_means, "movie_id", "left")
-    rows = rows.withColumn("overall_mean", F.lit(training.agg(F.avg("rating")).first()[0]).cast("double"))
+    rows = rows.withColumn("overall_mean", overall_mean(totals))
 
     means = {name: clip_rating(F.coalesce(name, "overall_mean")) for name in MEAN_PREDICTORS}
     entries = [F.struct(F.lit(name), F.count("*"), rmse(value), mae(value)) for name, value in means.items()]
@@ -117,25 +119,28 @@ def calibration(model: FactorModel, holdout: DataFrame) -> DataFrame:
 
 
 def reachable_likes(movies: DataFrame, training: DataFrame, holdout: DataFrame) -> DataFrame:
-    """The distinct liked pairs of ``holdout`` that a list made from ``training`` could contain."""
+    """The distinct liked pairs of ``holdout`` whose movie is listed and that ``training`` lacks."""
     pair = ["user_id", "movie_id"]
     likes = narrow_to(holdout.where(is_like()), listed_ids(movies), "movie_id").selectExpr(*pair, "false AS seen")
     both = likes.unionByName(training.selectExpr(*pair, "true AS seen"))
-    unseen = both.groupBy(*pair).agg(F.bool_or("seen").alias("seen")).where(~F.col("seen")).select(*pair)
-    return narrow_to(unseen, user_ids(training), "user_id")
+    return both.groupBy(*pair).agg(F.bool_or("seen").alias("seen")).where(~F.col("seen")).select(*pair)
 
 
 def list_accuracy(lists: DataFrame, relevant: DataFrame, n: int) -> DataFrame:
-    """Precision, recall and NDCG of lists of length ``n``, for each user with a ``relevant`` pair."""
+    """Precision, recall and NDCG of lists of length ``n``, for each user with a list and a ``relevant`` pair."""
     ideal_gains = F.lit(list(accumulate(1 / math.log2(rank + 1) for rank in range(1, n + 1))))
+    hit_rank = F.when(F.col("is_relevant"), F.col("rank"))
     per_user = (
-        relevant.join(lists, ["user_id", "movie_id"], "left")
+        relevant.withColumn("is_relevant", F.lit(True))
+        .join(lists, ["user_id", "movie_id"], "full")
         .groupBy("user_id")
         .agg(
-            F.count("*").alias("n_relevant"),
-            F.count("rank").cast("int").alias("hits"),
-            F.expr("coalesce(sum(1 / log2(rank + 1)), 0)").alias("gain"),
+            F.count("is_relevant").alias("n_relevant"),
+            F.count(hit_rank).cast("int").alias("hits"),
+            F.coalesce(F.sum(1 / F.log2(hit_rank + 1)), F.lit(0.0)).alias("gain"),
+            F.count("rank").alias("n_listed"),
         )
+        .where("n_relevant > 0 AND n_listed > 0")
     )
     ideal_gain = F.element_at(ideal_gains, F.least("n_relevant", F.lit(n)).cast("int"))
     return per_user.withColumns(
@@ -144,7 +149,7 @@ def list_accuracy(lists: DataFrame, relevant: DataFrame, n: int) -> DataFrame:
             f"recall_at_{n}": F.col("hits") / F.col("n_relevant"),
             f"ndcg_at_{n}": F.col("gain") / ideal_gain,
         }
-    ).drop("gain")
+    ).drop("gain", "n_listed")
 
 
 def _error(prediction: Column | str) -> Column:

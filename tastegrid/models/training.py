@@ -57,7 +57,7 @@ class TrainingSettings:
 def pair_means(ratings: DataFrame) -> DataFrame:
     """Each pair's mean ``rating`` with its row count as ``weight``: the same least squares, in fewer rows."""
     pairs = ratings.where(is_complete()).groupBy("user_id", "movie_id")
-    return pairs.agg(F.avg("rating").alias("rating"), F.count("*").alias("weight"))
+    return pairs.agg(F.avg("rating").cast("double").alias("rating"), F.count("*").alias("weight"))
 
 
 def fit_ratings(ratings: DataFrame, settings: TrainingSettings = TrainingSettings()) -> FactorModel:
@@ -87,7 +87,7 @@ def _fit(
     spark = pairs.sparkSession
     limits, totals = Limits.of(spark), cut_lineage(totals)
     n_movies, n_rows, rating_sum = totals.agg(F.count("*"), *pooled_totals()).first()
-    mean_rating = rating_sum / n_rows if n_rows else MIDDLE_OF_SCALE
+    mean_rating = float(rating_sum / n_rows) if n_rows else MIDDLE_OF_SCALE
     mean = 0.0 if unrated_weight else mean_rating
 
     equation_width = max(settings.n_factors for settings in candidates) + 2

@@ -23,6 +23,11 @@ def movie_totals(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("movie_id").agg(*rating_totals())
 
 
+def overall_mean(totals: DataFrame) -> Column:
+    """The mean of all ratings behind ``movie_totals``, as a scalar subquery."""
+    return totals.agg(*pooled_totals()).select(average_rating()).scalar()
+
+
 def movie_averages(movies: DataFrame, ratings: DataFrame, min_ratings: int = 0) -> DataFrame:
     """The ``average_rating`` of each distinct id and title. Movies that share a title stay apart."""
     totals = movie_totals(ratings).where(F.col("n_ratings") >= min_ratings)
@@ -59,8 +64,7 @@ def leaders(movies: DataFrame, totals: DataFrame, n: int) -> DataFrame:
 def best_rated_damped(movies: DataFrame, ratings: DataFrame, n: int, damping: float) -> DataFrame:
     """The best movies after each is given ``damping`` extra votes at the overall mean."""
     totals = materialize(movie_totals(ratings))
-    overall_mean = totals.agg(*pooled_totals()).select(average_rating()).scalar()
-    damped = (F.col("rating_sum") + damping * overall_mean) / (F.col("n_ratings") + damping)
+    damped = (F.col("rating_sum") + damping * overall_mean(totals)) / (F.col("n_ratings") + damping)
     entries = standings(movies, totals).withColumn("damped_rating", damped)
     board = top_rows(entries, [F.desc("damped_rating"), "movie_id"], n)
     return board.select("rank", "movie_id", "title", "n_ratings", "average_rating", "damped_rating")

@@ -46,13 +46,14 @@ def best_matches(
         orders: Restricts the seekers to its ``id``. Its ``depth``, if any, sets each one's list
             length, and its ``pool``, if any, the pool of options that each one searches.
     """
+    check_list_length(depth)
     spark = options.sparkSession
-    fetched = fetch_if_small(_with_default(options, "pool", 0), Limits.of(spark).broadcast_rows(scoring.width))
+    fetched = fetch_if_small(_with_defaults(options, pool=0), Limits.of(spark).broadcast_rows(scoring.width))
     if fetched is None:
         options = materialize(options)
         offered = join_lookup(history, options.selectExpr("option_id", "option_id AS offered"), "option_id", "left")
-        history = offered.selectExpr("id", "offered AS option_id")
-        return best_matches_in_tiles(history, vectors, options, scoring, depth, orders)
+        seekers = _seekers(history.select("id").distinct(), vectors, orders)
+        return best_matches_in_tiles(seekers, options, offered.selectExpr("id", "offered AS option_id"), scoring, depth)
 
     # Only fetched options are gathered, which bounds a seeker's set however long their history is.
     offered = spark.createDataFrame(pa.table({"offered": fetched["option_id"].unique()}))
@@ -70,26 +71,29 @@ def best_matches(
             for pool, block in blocks.items():
                 yield from block.search(batch.filter(column(batch, "pool") == pool))
 
-    return spread(_seekers(seen, vectors, orders, depth), "id").mapInArrow(search, MATCH_SCHEMA)
+    seekers = _with_defaults(_seekers(seen, vectors, orders), depth=depth, pool=0)
+    return spread(seekers, "id").mapInArrow(search, MATCH_SCHEMA)
 
 
 def best_matches_in_tiles(
-    history: DataFrame,
-    vectors: DataFrame,
-    options: DataFrame,
-    scoring: Scoring,
-    depth: int,
-    orders: DataFrame | None = None,
+    seekers: DataFrame, options: DataFrame, history: DataFrame, scoring: Scoring, depth: int
 ) -> DataFrame:
-    """``best_matches`` for any number of options. Here ``orders`` may name several pools per seeker.
+    """The result of ``best_matches`` for any number of options.
 
     Within each pool, seekers and options are hashed into blocks of a bounded size. Every pair of
-    blocks is one tile that yields short lists, and a window merges the lists of a seeker. A
-    non-null ``option_id`` in ``history`` must be among the options.
+    blocks is one tile that yields short lists, and a window merges the lists of a seeker.
+
+    Args:
+        seekers: ``id, bias, factors`` and optionally ``depth``; with pools, one row per ``pool`` to search.
+        options: ``option_id, bias, factors`` and optionally ``pool``.
+        history: ``id, option_id`` pairs to leave out. Each ``option_id`` is among the options, or null.
+        scoring: How a seeker and an option make a score.
+        depth: The length of the lists.
     """
+    check_list_length(depth)
+    own_depths = seekers.select("id", "depth").distinct() if "depth" in seekers.columns else None
     place = _place_in_pool_grids if "pool" in options.columns else _place_in_one_grid
-    seekers = _seekers(history.select("id").distinct(), vectors, orders, depth)
-    seekers, options, history = place(seekers, options, history)
+    seekers, options, history = place(_with_defaults(seekers, depth=depth), options, history)
 
     n_rows, n_cols = F.col("n_rows"), F.col("n_cols")
     own_row, own_col = bucket_of(n_rows, "id"), bucket_of(n_cols, "option_id")
@@ -104,8 +108,8 @@ def best_matches_in_tiles(
     tile = F.expr("hash(pool) + row * n_cols + col")
     found = apply_to_tiles(seeker_tiles, option_tiles, tile, search, MATCH_SCHEMA, within=["pool"])
     key = F.col("score") if scoring.decimals is None else F.rint(F.col("score") * 10.0**scoring.decimals)
-    if orders is not None and "depth" in orders.columns:
-        found, depth = found.join(orders.select("id", "depth").distinct(), "id"), F.col("depth")
+    if own_depths is not None:
+        found, depth = found.join(own_depths, "id"), F.col("depth")
     return top_per_group(found, ["id"], [key.desc(), "option_id"], depth).select("id", "rank", "option_id", "score")
 
 
@@ -136,11 +140,9 @@ def _place_in_pool_grids(seekers: DataFrame, options: DataFrame, history: DataFr
     return [join_lookup(seekers, grids, "pool"), spread(options, "option_id"), history]
 
 
-def _seekers(ids: DataFrame, vectors: DataFrame, orders: DataFrame | None, depth: int) -> DataFrame:
-    check_list_length(depth)
-    ordered = ids if orders is None else ids.join(orders, "id")
-    return _with_default(_with_default(ordered, "depth", depth), "pool", 0).join(vectors, "id", "left")
+def _seekers(ids: DataFrame, vectors: DataFrame, orders: DataFrame | None) -> DataFrame:
+    return (ids if orders is None else ids.join(orders, "id")).join(vectors, "id", "left")
 
 
-def _with_default(rows: DataFrame, name: str, value: int) -> DataFrame:
-    return rows if name in rows.columns else rows.withColumn(name, F.lit(value))
+def _with_defaults(rows: DataFrame, **defaults: int) -> DataFrame:
+    return rows.withColumns({name: F.lit(value) for name, value in defaults.items() if name not in rows.columns})

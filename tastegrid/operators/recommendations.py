@@ -38,7 +38,7 @@ def recommend(
         users = materialize(users)
         history = narrow_to(history, users, "user_id")
         orders = users.withColumnsRenamed({"user_id": "id", "n": "depth"})
-    candidates = listed_ids(movies).join(model.movies, "movie_id", "left")
+    candidates = _candidates(model, movies)
     return _search(history, model.users, candidates, replace(_scoring(model), max_cosine=max_cosine), n, orders)
 
 
@@ -60,7 +60,7 @@ def without_placeholders(stored_lists: DataFrame) -> DataFrame:
 
 def recommend_choices(model: FactorModel, movies: DataFrame, history: DataFrame, n: int) -> DataFrame:
     """``recommend`` for a model of choices, whose ``score`` is no rating and is not clipped."""
-    candidates = listed_ids(movies).join(model.movies, "movie_id", "left")
+    candidates = _candidates(model, movies)
     lists = _search(history.where(has_pair()), model.users, candidates, Scoring(model.n_factors), n)
     return lists.withColumnRenamed("predicted_rating", "score")
 
@@ -137,19 +137,21 @@ def answer_requests_as_of(model: FactorModel, movies: DataFrame, history: DataFr
 
 def best_audiences(model: FactorModel, movies: DataFrame, history: DataFrame, n: int) -> DataFrame:
     """For each listed movie, the ``n`` users who have not rated it and would rate it highest."""
-    listed = listed_ids(movies).toDF("id")
-    raters = history.where(has_pair()).selectExpr("movie_id AS id", "user_id AS option_id")
+    users = materialize(user_ids(history))
     matches = best_matches_in_tiles(
-        history=raters.unionByName(listed, allowMissingColumns=True),
-        vectors=model.movies.withColumnRenamed("movie_id", "id"),
-        options=user_ids(history).join(model.users, "user_id", "left").withColumnRenamed("user_id", "option_id"),
+        seekers=_candidates(model, movies).withColumnRenamed("movie_id", "id"),
+        options=users.join(model.users, "user_id", "left").withColumnRenamed("user_id", "option_id"),
+        history=history.where(has_pair()).selectExpr("movie_id AS id", "user_id AS option_id"),
         scoring=_scoring(model),
         depth=n,
-        orders=listed,
     )
     return matches.toDF("movie_id", "rank", "user_id", "predicted_rating")
 
 
+def _candidates(model: FactorModel, movies: DataFrame) -> DataFrame:
+    return listed_ids(movies).join(model.movies, "movie_id", "left")
+
+
 def _scoring(model: FactorModel) -> Scoring:
     return Scoring(model.n_factors, offset=model.global_mean, bounds=(MIN_RATING, MAX_RATING))
 
@@ -163,9 +165,9 @@ def _search(
     orders: DataFrame | None = None,
 ) -> DataFrame:
     matches = best_matches(
-        history=history.where(F.col("user_id").isNotNull()).selectExpr("user_id AS id", "movie_id AS option_id"),
+        history=history.dropna(subset="user_id").selectExpr("bigint(user_id) AS id", "bigint(movie_id) AS option_id"),
         vectors=user_terms.withColumnRenamed("user_id", "id"),
-        options=candidates.withColumnRenamed("movie_id", "option_id"),
+        options=candidates.withColumn("option_id", F.col("movie_id").cast("bigint")).drop("movie_id"),
         scoring=scoring,
         depth=n,
         orders=orders,

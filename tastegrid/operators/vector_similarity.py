@@ -33,15 +33,15 @@ def nearest_approximately(vectors: DataFrame, n: int, n_probes: int) -> DataFram
     no_history = points.select("id", F.lit(None).cast("bigint").alias("option_id"))
     probes = best_matches(no_history, points, _as_options(landmarks), scoring, n_probes)
     probes = materialize(probes.selectExpr("id", "rank", "option_id AS pool"))
+    homes = probes.where("rank = 1")
 
     # Of many equal vectors only those with the smallest ids can appear in anyone's list.
-    cells = probes.where("rank = 1").join(points.select("id", F.xxhash64("factors").alias("fingerprint")), "id")
+    cells = homes.join(points.select("id", F.xxhash64("factors").alias("fingerprint")), "id")
     eligible = materialize(top_per_group(cells, ["pool", "fingerprint"], ["id"], n + 1).select("id", "pool"))
     residents = points.join(eligible, "id")
-    found = materialize(
-        best_matches_in_tiles(_themselves(points), points, _as_options(residents), scoring, n, probes.drop("rank"))
-    )
-    lacking = points.select("id").join(found.where(F.col("rank") == min(n, n_points - 1)), "id", "left_anti")
+    visitors = points.join(probes.drop("rank"), "id")
+    found = materialize(best_matches_in_tiles(visitors, _as_options(residents), _themselves(eligible), scoring, n))
+    lacking = homes.select("id").join(found.where(F.col("rank") == min(n, n_points - 1)), "id", "left_anti")
     if not lacking.isEmpty():
         redone = best_matches(_themselves(lacking), points, _as_options(residents.drop("pool")), scoring, n)
         found = found.join(lacking, "id", "left_anti").unionByName(redone)

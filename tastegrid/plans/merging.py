@@ -1,4 +1,4 @@
-"""Bringing stored tables up to date. The first run builds each table; every run applies the delivery."""
+"""Bringing keyed tables up to date. The first run builds each table; every run applies the delivery."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +16,15 @@ from tastegrid.sources.tables import read_tables
 def merge_rating_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the feed into ``current_ratings``, which holds each user's current rating of each movie.
 
-    A late event never displaces a newer rating. Rows that lack an id or a rating go to ``incomplete``.
+    A late event never displaces a newer rating. Rows that lack an id or a rating are set aside in
+    ``incomplete_history`` and ``incomplete_events``.
     """
     outputs, (history, feed) = Outputs(spark, output_dir), read_tables(spark, data_dir, "ratings", "rating_feed")
-    outputs.write_table("incomplete", feed.unionByName(history, allowMissingColumns=True).where(~is_complete()))
     table = outputs.keyed_table("current_ratings", *merges.PAIR)
     if not table.exists():
+        outputs.write_table("incomplete_history", history.where(~is_complete()))
         table.replace(merges.current_ratings(history))
+    outputs.keyed_table("incomplete_events", "event_id").upsert(feed.where(~is_complete()).distinct())
     table.upsert(merges.rating_changes(table.read(), feed))
     source = F.when(F.col("event_id").isNull(), "history").otherwise("feed")
     return table.read().select("user_id", "movie_id", "rating", "rated_at", source.alias("source"))
@@ -32,7 +34,7 @@ def merge_catalog_delivery(spark: SparkSession, data_dir: str, output_dir: str |
     """Upsert a delivered catalog file into the lookup ``titles``. Malformed lines go to ``quarantine``."""
     outputs, (movies, lines) = Outputs(spark, output_dir), read_tables(spark, data_dir, "movies", "movie_lines")
     delivery = parse_lines(lines, "movies")
-    outputs.write_table("quarantine", delivery.rejected)
+    outputs.keyed_table("quarantine", "line_id").upsert(delivery.rejected)
     table = outputs.keyed_table("titles", "movie_id")
     if not table.exists():
         table.replace(merges.initial_titles(movies))
@@ -43,7 +45,10 @@ def merge_catalog_delivery(spark: SparkSession, data_dir: str, output_dir: str |
 def refresh_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: ModelChoice = ModelChoice(), n: int = 10
 ) -> DataFrame:
-    """Replace the stored ``recommendations`` of just the users in the feed, leaving out what they have rated."""
+    """Replace the stored ``recommendations`` of just the users in the feed, leaving out what they have rated.
+
+    The feed must hold all ratings that the history does not hold yet.
+    """
     movies, ratings, feed = read_tables(spark, data_dir, "movies", "ratings", "rating_feed")
     loaded, table = model.load(spark, data_dir), Outputs(spark, output_dir).keyed_table("recommendations", "user_id")
     if not table.exists():

@@ -9,6 +9,7 @@ import pytest
 from tastegrid import cli
 from tastegrid.jobs import JOBS
 from tastegrid.plans import ingestion, merging, merging_sql, recommending, registry, registry_sql, serving, training
+from tastegrid.sources.keyed_table import KeyedTable
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.tables import UNKNOWN_USER, odd_tables, write_tables
 
@@ -92,6 +93,15 @@ def test_separate_deliveries_add_up_to_the_whole(spark, odd_dir, tmp_path, job,
     assert_matches_sql(result, odd_dir, sql)
 
 
+def test_rows_set_aside_by_a_merge_outlast_later_deliveries(spark, odd_dir, tmp_path):
+    tables = odd_tables()
+    for data_dir in (odd_dir, write_tables(tmp_path / "later", tables | {"rating_feed": tables["rating_feed"][:50]})):
+        merging.merge_rating_feed(spark, data_dir, str(tmp_path))
+    events = KeyedTable(spark, f"{tmp_path}/incomplete_events", ["event_id"]).read()
+    assert events.count() == len({event for event in tables["rating_feed"] if None in event[1:4]})
+    assert len(pd.read_parquet(tmp_path / "incomplete_history")) == sum(None in row[:3] for row in tables["ratings"])
+
+
 def test_the_command_line_leads_from_text_files_to_recommendations(spark, tmp_path):
     def run(*arguments: object) -> None:
         common = ["--data-dir", tmp_path / "data", "--result-dir", tmp_path, "--result-format", "json"]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.models.evaluation import measure
 from tastegrid.models.factor_model import FactorModel
+from tastegrid.models.training import TrainingSettings, fit_ratings
 from tastegrid.operators.catalog import attach_titles, titled_ratings
 from tastegrid.operators.leaderboards import best_rated, movie_averages
 from tastegrid.operators.ranking import rank_all
@@ -14,6 +15,7 @@ from tastegrid.operators.users import ratings_of, unrated_by
 from tastegrid.plans.leaderboards import top_movies
 from tastegrid.plans.lookups import all_movies, distinct_user_ids
 from tests.comparing import rows_of
+from tests.settings import NO_BROADCASTS
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +92,15 @@ def test_each_user_may_have_their_own_list_length(spark, movies, ratings, model)
     assert rows_of(found, "user_id", "movie_id") == [(1, 3), (1, 4), (3, 3)]
 
 
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def test_tables_of_your_own_may_have_narrower_ids_and_fractional_stars(session_with, settings):
+    session = session_with(settings)
+    own = session.sql("VALUES (1, 1, 4.5), (1, 2, 0.5), (2, 2, 1.5), (2, 3, 3.0) AS t(user_id, movie_id, rating)")
+    fitted = fit_ratings(own, TrainingSettings(n_factors=2, iterations=1))
+    found = recommend(fitted, session.range(1, 4).toDF("movie_id"), own)
+    assert rows_of(found, "user_id", "movie_id") == [(1, 3), (2, 1)]
+
+
 def test_a_movie_without_a_mean_is_not_recommended_by_average(movies, ratings):
     assert rows_of(recommend_best_rated(movies, ratings, 10).where("user_id = 1")) == [(1, 1, 3, 5.0), (1, 2, 5, 2.0)]
 
