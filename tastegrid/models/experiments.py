@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.models.evaluation import mae, rmse
-from tastegrid.models.factor_model import FactorModel
+from tastegrid.models.factor_model import FactorModel, predict_with_both
 from tastegrid.models.training import TrainingSettings, fit_ratings, fit_ratings_each
 from tastegrid.operators.splits import assign_folds, split_by_pair
 from tastegrid.operators.users import rating_triples
@@ -65,17 +65,16 @@ def backtest(ratings: DataFrame, months: Sequence[date], settings: TrainingSetti
         next_month = (month + timedelta(days=31)).replace(day=1)
         tested = rating_triples(rows.where(~is_before[position] & (rated_at < _epoch_seconds(next_month))))
         was_trained = F.lit(n_train[position] > 0)
-        return fresh.compare(models[0], tested).agg(
+        return predict_with_both(models[0], fresh, tested).agg(
             F.lit(month).alias("month_start"),
             F.lit(n_train[position]).cast("bigint").alias("n_train"),
             F.count("*").alias("n_test"),
             F.when(was_trained, rmse(F.lit(fresh.global_mean))).alias("mean_rmse"),
-            F.when(was_trained, rmse()).alias("fresh_rmse"),
-            F.when(F.lit(n_train[0] > 0), rmse("other_prediction")).alias("stale_rmse"),
+            F.when(was_trained, rmse("new_prediction")).alias("fresh_rmse"),
+            F.when(F.lit(n_train[0] > 0), rmse("old_prediction")).alias("stale_rmse"),
         )
 
-    replayed = concurrently(rows.sparkSession, [partial(replay, position) for position in range(len(months))])
-    return reduce(DataFrame.unionByName, replayed)
+    return reduce(DataFrame.unionByName, map(replay, range(len(months))))
 
 
 def _epoch_seconds(day: date) -> int:

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.ratings import clip_rating
 from tastegrid.functions.vectors import dot_product
 from tastegrid.operators.joins import join_lookup
 from tastegrid.sources.schemas import SIDES
-from tastegrid.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -60,24 +59,18 @@ class FactorModel:
         that the model lacks, and then count as 0.
         """
         for side in SIDES:
-            pairs = join_lookup(pairs, self._terms(side), f"{side}_id", "left")
-        scored = pairs.withColumn("raw_score", self._raw_score())
-        return scored.withColumn("predicted_rating", clip_rating(F.col("raw_score")))
-
-    def compare(self, other: FactorModel, pairs: DataFrame) -> DataFrame:
-        """``predict``, plus the ``other_prediction`` of a second model, for the same two joins of ``pairs``."""
-        users, movies = (self._terms(side).join(other._terms(side, "other_"), f"{side}_id", "full") for side in SIDES)
-        rows = join_lookup(join_lookup(pairs, users, "user_id", "left"), materialize(movies), "movie_id", "left")
-        scores = {"predicted_rating": self._raw_score(), "other_prediction": other._raw_score("other_")}
-        return rows.withColumns(scores).select(*pairs.columns, *[clip_rating(F.col(n)).alias(n) for n in scores])
-
-    def _terms(self, side: str, prefix: str = "") -> DataFrame:
-        return self.side(side).selectExpr(f"{side}_id", f"bias {prefix}{side}_bias", f"factors {prefix}{side}_factors")
-
-    def _raw_score(self, prefix: str = "") -> Column:
-        biases = F.expr(f"coalesce({prefix}user_bias, 0) + coalesce({prefix}movie_bias, 0)")
-        taste = dot_product(f"{prefix}user_factors", f"{prefix}movie_factors", self.n_factors)
-        return biases + self.global_mean + F.coalesce(taste, F.lit(0.0))
+            terms = self.side(side).selectExpr(f"{side}_id", f"bias AS {side}_bias", f"factors AS {side}_factors")
+            pairs = join_lookup(pairs, terms, f"{side}_id", "left")
+        taste = F.coalesce(dot_product("user_factors", "movie_factors", self.n_factors), F.lit(0.0))
+        raw_score = F.expr("coalesce(user_bias, 0) + coalesce(movie_bias, 0)") + self.global_mean + taste
+        return pairs.withColumn("raw_score", raw_score).withColumn("predicted_rating", clip_rating(F.col("raw_score")))
+
+
+def predict_with_both(old: FactorModel, new: FactorModel, pairs: DataFrame) -> DataFrame:
+    """Add ``old_prediction`` and ``new_prediction``."""
+    once = old.predict(pairs).withColumnRenamed("predicted_rating", "old_prediction")
+    # Without the hint both models' joins would share a shuffle, in which a hot user could not be split.
+    return new.predict(once.hint("rebalance")).withColumnRenamed("predicted_rating", "new_prediction")
 
 
 def vector_length(side: DataFrame) -> int:

@@ -15,6 +15,7 @@ from tastegrid.models import lifecycle
 from tastegrid.models.biases import damped_biases
 from tastegrid.models.cold_start import predict_from_catalog
 from tastegrid.models.evaluation import scorable
+from tastegrid.models.factor_model import predict_with_both
 from tastegrid.models.published import ModelChoice
 from tastegrid.models.store import ModelTarget, save_model
 from tastegrid.models.training import TrainingSettings
@@ -144,9 +145,7 @@ def retrain_model(
         save_model(old.model, old.config)
     training = rating_triples(base).unionByName(rating_triples(feed.dropDuplicates(["event_id"])))
     new = lifecycle.train_and_store(training, old.config.next_version(), settings, test)
-    return old.model.compare(new.model, scorable(test)).withColumnsRenamed(
-        {"predicted_rating": "old_prediction", "other_prediction": "new_prediction"}
-    )
+    return predict_with_both(old.model, new.model, scorable(test))
 
 
 def fold_in_users(
