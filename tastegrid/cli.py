@@ -3,9 +3,9 @@
 A job's options are its function's parameters. A parameter that is a dataclass gives one option per field.
 """
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import is_dataclass
 from typing import Any, get_args, get_origin
@@ -30,12 +30,14 @@ def main(argv: Sequence[str] | None = None) -> None:
             raise SystemExit(f"tastegrid {options.job}: {refusal}") from refusal
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tastegrid", description="Ratings analytics and movie recommendations.")
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tastegrid", description="Ratings analytics and movie recommendations.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description, formatter_class=RawDescriptionHelpFormatter
+        )
         _add_options(command, job)
         command.add_argument("--result-dir", help="write the result to the subfolder 'result' instead of printing it")
         command.add_argument("--result-format", choices=("parquet", "json"), default="parquet")
@@ -43,7 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run(spark: SparkSession, options: argparse.Namespace) -> None:
+def run(spark: SparkSession, options: Namespace) -> None:
     job = JOBS[options.job]
     result = job(spark, **_arguments(job, options))
     if options.result_dir is None:
@@ -59,11 +61,11 @@ def _parameters(function: Callable) -> Iterator[inspect.Parameter]:
     return (parameter for parameter in parameters if parameter.annotation is not SparkSession)
 
 
-def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
+def _add_options(command: ArgumentParser, function: Callable) -> None:
     for parameter in _parameters(function):
         flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
         if is_dataclass(kind):
-            _add_options(command, kind)
+            _add_options(command.add_argument_group(parameter.name, inspect.getdoc(kind)), kind)
         elif kind is bool:
             command.add_argument(flag, action="store_true")
         else:
@@ -78,7 +80,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
             )
 
 
-def _arguments(function: Callable, options: argparse.Namespace) -> dict[str, Any]:
+def _arguments(function: Callable, options: Namespace) -> dict[str, Any]:
     arguments = {}
     for parameter in _parameters(function):
         kind = parameter.annotation

@@ -2,17 +2,17 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.ratings import MAX_RATING, MIN_RATING, has_pair
 from tastegrid.kernels.selection import Scoring
 from tastegrid.models.factor_model import FactorModel
 from tastegrid.operators.catalog import attach_titles, listed_ids, movie_genres
-from tastegrid.operators.joins import join_lookup, narrow_to
+from tastegrid.operators.joins import narrow_to
 from tastegrid.operators.leaderboards import leaders, movie_totals, standings
 from tastegrid.operators.matching import best_matches, best_matches_in_tiles
-from tastegrid.operators.ranking import rank_all, top_per_group, top_rows
+from tastegrid.operators.ranking import rank_all, top_rows
 from tastegrid.operators.users import favourite_genres, unrated_by, user_ids
 from tastegrid.sources.schemas import GENRES
 from tastegrid.sources.workspace import materialize
@@ -105,36 +105,6 @@ def recommend_or_fall_back(
     return personal.withColumn("source", F.lit("model")).unionByName(general.withColumn("source", F.lit("average")))
 
 
-def answer_requests(model: FactorModel, movies: DataFrame, history: DataFrame, requests: DataFrame) -> DataFrame:
-    """Titled lists for rows of ``request_id, user_id, n``. Each user is scored once, for their longest."""
-    longest = requests.groupBy("user_id").agg(F.max("n").alias("n"))
-    lists = recommend(model, movies, history, users=longest)
-    answers = attach_titles(join_lookup(requests, lists, "user_id").where(F.col("rank") <= F.col("n")), movies)
-    return answers.select("request_id", "user_id", "rank", "movie_id", "title", "predicted_rating")
-
-
-def answer_requests_as_of(model: FactorModel, movies: DataFrame, history: DataFrame, requests: DataFrame) -> DataFrame:
-    """Lists for requests that leave out just the rows of a ``dated_history`` known before ``received_at``.
-
-    Each user is still scored once, for a list that is longer by their dated rows. Every request
-    then strikes out the entries that were known to be rated by its time.
-    """
-    undated = F.col("known_since").isNull()
-    n_dated = history.groupBy("user_id").agg(F.count("known_since").alias("n_dated"))
-    longest = requests.groupBy("user_id").agg(F.max("n").alias("n"))
-    lengths = longest.join(n_dated, "user_id").selectExpr("user_id", "int(n + n_dated) AS n")
-    always_rated = history.withColumn("movie_id", F.when(undated, F.col("movie_id")))
-    entries = (
-        recommend(model, movies, always_rated, users=lengths)
-        .withColumnRenamed("rank", "position")
-        .join(history.where(~undated), ["user_id", "movie_id"], "left")
-        .withColumn("best_rank", F.count_if(undated).over(Window.partitionBy("user_id").orderBy("position")))
-    )
-    is_open = undated | (F.col("known_since") >= F.col("received_at"))
-    open_entries = join_lookup(requests, entries, "user_id").where(is_open & (F.col("best_rank") <= F.col("n")))
-    return top_per_group(open_entries, ["request_id"], ["position"], F.col("n"))
-
-
 def best_audiences(model: FactorModel, movies: DataFrame, history: DataFrame, n: int) -> DataFrame:
     """For each listed movie, the ``n`` users who have not rated it and would rate it highest."""
     users = materialize(user_ids(history))

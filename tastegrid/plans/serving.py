@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tastegrid.models.published import ModelChoice
 from tastegrid.operators import requests as rules
+from tastegrid.operators.answers import answer_requests
 from tastegrid.operators.catalog import movie_list, titled_ratings
 from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.leaderboards import TIERS, best_rated, movie_averages, tiered
 from tastegrid.operators.partitioning import spread
-from tastegrid.operators.recommendations import answer_requests
 from tastegrid.operators.users import rating_triples
 from tastegrid.session import concurrently
 from tastegrid.sources.outputs import Outputs

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.models.published import ModelChoice
 from tastegrid.operators import requests as rules
-from tastegrid.operators.recommendations import answer_requests_as_of
+from tastegrid.operators.answers import answer_requests_as_of
 from tastegrid.operators.users import dated_history, user_ids
 from tastegrid.sources.filesystem import Location
 from tastegrid.sources.outputs import Outputs
