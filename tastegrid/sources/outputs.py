@@ -8,19 +8,21 @@ from pyspark.sql.types import StructType
 
 from tastegrid.session import concurrently
 from tastegrid.sources.delimited import file_format
+from tastegrid.sources.filesystem import Location
 from tastegrid.sources.keyed_table import KeyedTable
 from tastegrid.sources.workspace import new_folder
 
 Writer = Callable[[str, DataFrame], DataFrame]
 
+CLAIMS_FOLDER = "_results"
 JSON_FORMAT = {"lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 
 
 class Outputs:
     """The named results of a job, each in its own subfolder of the output folder.
 
-    Writing a name again replaces that result, so a rerun never doubles rows. Nothing else in the
-    output folder is touched. Without an output folder a new one is taken in the shared folder.
+    Writing a name again replaces that result, so a rerun never doubles rows. A folder that no job
+    wrote is never replaced. Without an output folder a new one is taken in the shared folder.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None) -> None:
@@ -30,14 +32,23 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The path of a result that may be replaced. Raises ``FileExistsError`` if something else is in its place."""
+        folder, top_name = Location(self.spark, self.folder), name.partition("/")[0]
+        marker = folder / CLAIMS_FOLDER / top_name
+        if (folder / top_name).exists() and not marker.exists():
+            raise FileExistsError(f"{self.path(top_name)} is not the result of an earlier run, and is left as it is")
+        marker.make_folder()
+        return self.path(name)
+
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write Parquet and return the stored rows."""
-        rows.write.parquet(self.path(name), mode="overwrite")
+        rows.write.parquet(self.claim(name), mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def write_json(self, name: str, rows: DataFrame) -> DataFrame:
         """Write one UTF-8 JSON object per row, null fields included, and return the stored rows."""
-        rows.write.json(self.path(name), mode="overwrite", ignoreNullFields=False, **JSON_FORMAT)
+        rows.write.json(self.claim(name), mode="overwrite", ignoreNullFields=False, **JSON_FORMAT)
         return self.read_json(name, rows.schema)
 
     def write_all(self, results: Mapping[str, DataFrame], write: Writer | None = None) -> dict[str, DataFrame]:
@@ -51,7 +62,7 @@ class Outputs:
     def write_dataset(self, dataset: str, lines: DataFrame) -> str:
         """Lay ``raw_line`` out byte for byte as a dataset's text files, and return the folder of all datasets."""
         unchanged = lines.select(lines["raw_line"].cast("string"))
-        unchanged.write.mode("overwrite").text(self.path(f"files/{file_format(dataset).file_name}"), lineSep="\n")
+        unchanged.write.mode("overwrite").text(self.claim(f"files/{file_format(dataset).file_name}"), lineSep="\n")
         return self.path("files")
 
     def keyed_table(self, name: str, *keys: str) -> KeyedTable:

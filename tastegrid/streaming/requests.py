@@ -44,7 +44,7 @@ def stream_serve_requests(
         results = {"answers": answers.select(*ANSWER_COLUMNS), "rejected": rules.rejected(checked)}
         outputs.write_all({f"{name}/batch={version}": rows for name, rows in results.items()}, outputs.write_json)
 
-    Location(spark, outputs.path("answers")).make_folder()
+    Location(spark, outputs.claim("answers")).make_folder()
     requests = rules.addressed_to(distinct_stream(spark, data_dir, "requests", options), rules.RECOMMEND)
     run_batches(rules.check_parameters(requests), answer, outputs, options)
     return outputs.read_json("answers", ddl(ANSWER_COLUMNS)).select(*ANSWER_COLUMNS)

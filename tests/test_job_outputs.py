@@ -54,6 +54,15 @@ def test_every_line_is_either_loaded_or_quarantined_with_a_reason(spark, odd_dir
     assert reasons.notna().all() and reasons.nunique() >= 3
 
 
+def test_a_folder_that_no_job_wrote_is_never_replaced(spark, odd_dir, tmp_path):
+    own_file = tmp_path / "records" / "notes.txt"
+    own_file.parent.mkdir()
+    own_file.write_text("keep me")
+    with pytest.raises(FileExistsError, match="records"):
+        ingestion.export_json_records(spark, odd_dir, str(tmp_path))
+    assert own_file.read_text() == "keep me"
+
+
 def test_lines_of_an_unknown_dataset_fail_the_load(spark, tmp_path):
     with pytest.raises(ValueError, match="'extra'"):
         ingestion.ingest_rating_files(spark, write_tables(tmp_path, {"rating_lines": [(1, "extra", "1\t2\t3\t4")]}))
