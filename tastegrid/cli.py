@@ -20,6 +20,7 @@ from tastegrid.sources.workspace import scratch_scope
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job in a session of its own, and remove its intermediate tables afterwards."""
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tastegrid").setLevel(logging.INFO)
@@ -31,6 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """A parser with one subcommand per job."""
     parser = ArgumentParser(prog="tastegrid", description="Ratings analytics and movie recommendations.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in JOBS.items():
@@ -46,6 +48,7 @@ def build_parser() -> ArgumentParser:
 
 
 def run(spark: SparkSession, options: Namespace) -> None:
+    """Run the chosen job, and print or write its result."""
     job = JOBS[options.job]
     result = job(spark, **_arguments(job, options))
     if options.result_dir is None:
@@ -63,7 +66,8 @@ def _parameters(function: Callable) -> Iterator[inspect.Parameter]:
 
 def _add_options(command: ArgumentParser, function: Callable) -> None:
     for parameter in _parameters(function):
-        flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
+        flag = "--" + parameter.name.replace("_", "-")
+        kind = parameter.annotation
         if is_dataclass(kind):
             _add_options(command.add_argument_group(parameter.name, inspect.getdoc(kind)), kind)
         elif kind is bool:

@@ -26,10 +26,12 @@ def is_complete() -> Column:
 
 
 def is_on_scale() -> Column:
+    """The rating is one of the allowed numbers of stars."""
     return F.col("rating").between(MIN_RATING, MAX_RATING)
 
 
 def is_like() -> Column:
+    """The row shows that its user liked its movie."""
     return has_pair() & (F.col("rating") >= LIKED_RATING)
 
 

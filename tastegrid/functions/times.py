@@ -15,6 +15,7 @@ def is_calendar_time(epoch_seconds: Column) -> Column:
 
 
 def utc_date(epoch_seconds: Column) -> Column:
+    """The instant's day."""
     return F.date_from_unix_date(F.floor(epoch_seconds / SECONDS_PER_DAY).try_cast("int"))
 
 

@@ -21,6 +21,7 @@ def squared_distance(left: str, right: str, length: int) -> Column:
 
 
 def is_nonzero(vector: Column | str) -> Column:
+    """The vector has a direction, so its cosine with another is defined."""
     return F.exists(vector, lambda entry: entry != 0)
 
 

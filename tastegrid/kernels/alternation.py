@@ -40,9 +40,11 @@ class _Portion:
 
     def __init__(self, baskets: pa.RecordBatch, movie_ids: pd.Index, mean: float) -> None:
         self._movie_ids, sizes = flattened(baskets, "movie_id")
-        self._movie_slots, self._user_slots = movie_ids.get_indexer(self._movie_ids), owners_of(sizes)
+        self._movie_slots = movie_ids.get_indexer(self._movie_ids)
+        self._user_slots = owners_of(sizes)
         self._user_ids = column(baskets, "user_id")[self._user_slots]
-        self._target, self._weight = flattened(baskets, "rating")[0] - mean, flattened(baskets, "weight")[0]
+        self._target = flattened(baskets, "rating")[0] - mean
+        self._weight = flattened(baskets, "weight")[0]
 
     def of_users(self, movies: np.ndarray) -> Equations:
         return self._against(movies, self._movie_slots, self._user_ids, slice(None))

@@ -13,6 +13,7 @@ WORK_CELLS = 1 << 19
 
 
 def column(rows: Rows, name: str) -> np.ndarray:
+    """A scalar column as an array. Nulls become NaN."""
     return _contiguous(rows, name).to_numpy(zero_copy_only=False)
 
 

@@ -30,7 +30,8 @@ def co_rating_sums(left: pa.Table, right: pa.Table, min_common: int, same_block:
     counts = np.zeros(len(dots), np.int64)
 
     by_movie = order_of(left_slots)
-    raters, right_starts = owners_of(left_sizes)[by_movie], starts_of(right_sizes)
+    raters = owners_of(left_sizes)[by_movie]
+    right_starts = starts_of(right_sizes)
     for part in work_slices(right_sizes[raters]):
         entries, sizes = by_movie[part], right_sizes[raters[part]]
         partners = spans(right_starts[raters[part]], sizes)
@@ -54,7 +55,8 @@ def neighbour_means(questions: pa.Table, similarities: pa.Table, max_neighbours:
     ``questions`` holds ``user_id, movie_id`` once for every ``movie_ids, values`` basket of the user.
     """
     questions = questions.sort_by([("movie_id", "ascending"), ("user_id", "ascending")])
-    users, movies = column(questions, "user_id"), column(questions, "movie_id")
+    users = column(questions, "user_id")
+    movies = column(questions, "movie_id")
     is_first = np.r_[True, (users[1:] != users[:-1]) | (movies[1:] != movies[:-1])]
 
     # Each similarity row is numbered by preference, so that one integer sort orders the neighbours.
@@ -67,7 +69,8 @@ def neighbour_means(questions: pa.Table, similarities: pa.Table, max_neighbours:
 
     has_target, target_slots = locate(targets, movies)
     baskets = questions.filter(has_target)
-    (rated, sizes), (values, _) = flattened(baskets, "movie_ids"), flattened(baskets, "values")
+    rated, sizes = flattened(baskets, "movie_ids")
+    values, _ = flattened(baskets, "values")
     is_partner, partner_slots = locate(partners, rated)
     basket = owners_of(sizes)[is_partner]
     choice = preference[target_slots[basket], partner_slots]

@@ -63,7 +63,8 @@ class Equations:
 
     @staticmethod
     def unpack(batch: pa.RecordBatch, n_features: int) -> Equations:
-        blobs, width = batch.column("equations").to_pylist(), n_features + 2
+        blobs = batch.column("equations").to_pylist()
+        width = n_features + 2
         rows = np.frombuffer(b"".join(blobs)).reshape(-1, width)
         return Equations(column(batch, "id"), np.fromiter(map(len, blobs), np.int64) // rows[0].nbytes, rows)
 
@@ -82,7 +83,8 @@ class Equations:
         """
         width = self.rows.shape[1]
         sizes = np.minimum(self.sizes, width)
-        rows, starts = self.rows[spans(starts_of(self.sizes), sizes)], starts_of(sizes)
+        rows = self.rows[spans(starts_of(self.sizes), sizes)]
+        starts = starts_of(sizes)
         for runs, stack in self._stacks(np.flatnonzero(self.sizes > width)):
             rows[spans(starts[runs], sizes[runs])] = np.linalg.qr(stack, mode="r").reshape(-1, width)
         return Equations(self.ids, sizes, rows)
@@ -92,7 +94,8 @@ class Equations:
 
     def solve(self, penalty: Penalty) -> np.ndarray:
         """One row ``[bias, factors]`` for each id."""
-        n_unknowns, weights = self.rows.shape[1] - 1, self.total_weights()
+        n_unknowns = self.rows.shape[1] - 1
+        weights = self.total_weights()
         diagonals = np.repeat((penalty.factors + penalty.factors_per_row * weights)[:, None], n_unknowns, axis=1)
         diagonals[:, 0] = penalty.bias + penalty.bias_per_row * weights
         solutions = np.empty_like(diagonals)
@@ -102,7 +105,8 @@ class Equations:
 
     def solution_batch(self, penalty: Penalty) -> pa.RecordBatch:
         """One row of ``SOLUTION_SCHEMA`` for each id."""
-        solutions, n_rows = self.solve(penalty), np.rint(self.total_weights()).astype(np.int64)
+        solutions = self.solve(penalty)
+        n_rows = np.rint(self.total_weights()).astype(np.int64)
         return pa.record_batch(
             {"id": self.ids, "n_rows": n_rows, "bias": solutions[:, 0], "factors": vector_column(solutions[:, 1:])}
         )

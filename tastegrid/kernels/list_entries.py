@@ -11,8 +11,11 @@ from tastegrid.kernels.arrays import column, flattened, owners_of, starts_of
 def pick_in_turn(pools: pa.RecordBatch, n: int, penalty: float) -> Iterator[pa.RecordBatch]:
     """Yield every user's next pick, ``n`` times; a pick lowers all entries that share a genre with it."""
     ids, sizes = flattened(pools, "movie_id")
-    scores, genres = flattened(pools, "predicted_rating")[0], flattened(pools, "genre_bits")[0]
-    owner, starts, adjusted = owners_of(sizes), starts_of(sizes), scores.copy()
+    scores = flattened(pools, "predicted_rating")[0]
+    genres = flattened(pools, "genre_bits")[0]
+    owner = owners_of(sizes)
+    starts = starts_of(sizes)
+    adjusted = scores.copy()
     for turn in range(1, n + 1):
         # Pools are in id order, so the first of a user's best entries has the smallest id.
         best = np.flatnonzero(adjusted == np.maximum.reduceat(adjusted, starts)[owner])
@@ -32,15 +35,20 @@ def pick_in_turn(pools: pa.RecordBatch, n: int, penalty: float) -> Iterator[pa.R
 
 def closest_liked(lists: pa.RecordBatch, ids: np.ndarray, factors: np.ndarray) -> pa.RecordBatch:
     """For every entry, the movie in ``liked`` with the greatest dot product. ``ids`` and ``liked`` are sorted."""
-    (shown, n_shown), (liked, n_liked) = flattened(lists, "movie_id"), flattened(lists, "liked")
-    shown_slots, liked_slots = np.searchsorted(ids, shown).clip(max=len(ids) - 1), np.searchsorted(ids, liked)
-    because, affinity = np.zeros(len(shown), np.int64), np.zeros(len(shown))
-    shown_starts, liked_starts = starts_of(n_shown), starts_of(n_liked)
+    shown, n_shown = flattened(lists, "movie_id")
+    liked, n_liked = flattened(lists, "liked")
+    shown_slots = np.searchsorted(ids, shown).clip(max=len(ids) - 1)
+    liked_slots = np.searchsorted(ids, liked)
+    because = np.zeros(len(shown), np.int64)
+    affinity = np.zeros(len(shown))
+    shown_starts = starts_of(n_shown)
+    liked_starts = starts_of(n_liked)
     for user in np.flatnonzero(n_liked):
         entries = slice(shown_starts[user], shown_starts[user] + n_shown[user])
         reasons = liked_slots[liked_starts[user] : liked_starts[user] + n_liked[user]]
         products = factors[shown_slots[entries]] @ factors[reasons].T
-        because[entries], affinity[entries] = ids[reasons[products.argmax(axis=1)]], products.max(axis=1)
+        because[entries] = ids[reasons[products.argmax(axis=1)]]
+        affinity[entries] = products.max(axis=1)
     unexplained = (ids[shown_slots] != shown) | np.repeat(n_liked == 0, n_shown)
     return pa.record_batch(
         {

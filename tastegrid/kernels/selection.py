@@ -44,6 +44,8 @@ class Scoring:
 
 @dataclass(frozen=True)
 class Vectors:
+    """Seekers or options as arrays, with zeros for missing terms."""
+
     ids: np.ndarray
     bias: np.ndarray
     factors: np.ndarray
@@ -70,15 +72,18 @@ class OptionBlock:
     def __init__(self, rows: Rows, scoring: Scoring) -> None:
         self._scoring = scoring
         self._all = Vectors.of(rows.sort_by("option_id"), "option_id", scoring)
-        bias, lengths = self._all.bias, np.linalg.norm(self._all.factors, axis=1)
+        bias = self._all.bias
+        lengths = np.linalg.norm(self._all.factors, axis=1)
         by_promise = np.argsort(-(bias + lengths * lengths.mean()), kind="stable")
         shortlist, rest = np.split(by_promise, [0 if scoring.cosine else int(len(bias) * SHORTLIST_SHARE)])
-        self._shortlist, self._rest = self._all.take(np.sort(shortlist)), self._all.take(rest)
+        self._shortlist = self._all.take(np.sort(shortlist))
+        self._rest = self._all.take(rest)
 
         # Of the rest, only options that no other beats in both bias and length set the bound.
         rest = rest[np.lexsort((-bias[rest], -lengths[rest]))]
         unbeaten = rest[np.unique(np.maximum.accumulate(bias[rest]), return_index=True)[1]]
-        self._bound_bias, self._bound_reach = bias[unbeaten], lengths[unbeaten] * scoring.max_cosine
+        self._bound_bias = bias[unbeaten]
+        self._bound_reach = lengths[unbeaten] * scoring.max_cosine
 
     def search(self, seekers: Rows) -> Iterator[pa.RecordBatch]:
         """Yield ``id, rank, option_id, score`` for rows of ``id, bias, factors, depth, seen``."""

@@ -51,6 +51,7 @@ def error_totals() -> list[Column]:
 
 
 def errors_of_totals() -> list[Column]:
+    """The ``rmse`` and ``mae`` behind ``error_totals``."""
     return [F.expr("sqrt(squared_error_sum / n_ratings) AS rmse"), F.expr("absolute_error_sum / n_ratings AS mae")]
 
 
@@ -83,7 +84,8 @@ def rank_predictors(models: Mapping[str, FactorModel], training: DataFrame, hold
 
 def errors_by_segment(model: FactorModel, training: DataFrame, holdout: DataFrame) -> DataFrame:
     """Errors by ``coverage``, the ids of a pair that the model knows, and by the user's ``activity``."""
-    knows_user, knows_movie = F.col("user_bias").isNotNull(), F.col("movie_bias").isNotNull()
+    knows_user = F.col("user_bias").isNotNull()
+    knows_movie = F.col("movie_bias").isNotNull()
     coverage = (
         F.when(knows_user & knows_movie, "both")
         .when(knows_user, "user_only")

@@ -20,7 +20,8 @@ def train_and_store(
     """
     if holdout is None:
         rows = split_by_pair(ratings, settings.seed)
-        ratings, holdout = rows.where("split = 'train'"), rows.where("split = 'test'")
+        ratings = rows.where("split = 'train'")
+        holdout = rows.where("split = 'test'")
     model = fit_ratings(ratings, settings)
     errors = measure(model, holdout).first()
     details = {**config.details, **asdict(settings)}

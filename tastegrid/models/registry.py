@@ -23,7 +23,8 @@ def parse_configs(saves: DataFrame) -> DataFrame:
     Fields are read as variants so that their JSON type can be checked: a number is no name, and a
     quoted number is no version.
     """
-    text, schema = F.col("config_json"), ", ".join(f"{name} variant" for name in ["created_at", *IDENTITY, *NUMBERS])
+    text = F.col("config_json")
+    schema = ", ".join(f"{name} variant" for name in ["created_at", *IDENTITY, *NUMBERS])
     parsed = saves.withColumn("fields", F.from_json(text, schema, STRICT_JSON)).withColumns(
         {
             "created_at": parse_iso_timestamp(json_string(F.col("fields.created_at"))),
@@ -41,10 +42,12 @@ def parse_configs(saves: DataFrame) -> DataFrame:
 
 
 def readable(parsed: DataFrame) -> DataFrame:
+    """The parsed configs that can be used."""
     return parsed.where(F.col("reason").isNull()).drop("reason", "config_json")
 
 
 def unreadable(parsed: DataFrame) -> DataFrame:
+    """The other configs, as they were handed in and with their ``reason``."""
     return parsed.where(F.col("reason").isNotNull()).select("save_id", "config_json", "reason")
 
 

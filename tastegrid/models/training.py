@@ -92,7 +92,8 @@ def _fit(
 
     equation_width = max(settings.n_factors for settings in candidates) + 2
     if 0 < n_movies <= limits.broadcast_rows(numbers_per_row=equation_width**2):
-        alternate, arranged = _alternate_by_broadcast, _baskets(pairs, limits.task_count(spark, n_rows))
+        alternate = _alternate_by_broadcast
+        arranged = _baskets(pairs, limits.task_count(spark, n_rows))
     else:
         alternate, arranged = _alternate_by_joins, pairs
 

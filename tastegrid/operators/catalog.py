@@ -15,6 +15,7 @@ def movie_list(movies: DataFrame) -> DataFrame:
 
 
 def listed_ids(movies: DataFrame) -> DataFrame:
+    """Each ``movie_id`` of the catalog once."""
     return movies.select("movie_id").distinct()
 
 

@@ -53,7 +53,8 @@ def explain(lists: DataFrame, model: FactorModel, history: DataFrame) -> DataFra
     shared = spark.sparkContext.broadcast(fetched.sort_by("movie_id"))
 
     def find_reasons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, factors = column(shared.value, "movie_id"), matrix(shared.value, "factors", width)
+        ids = column(shared.value, "movie_id")
+        factors = matrix(shared.value, "factors", width)
         for batch in batches:
             yield closest_liked(batch, ids, factors)
 

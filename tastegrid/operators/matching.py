@@ -96,7 +96,8 @@ def best_matches_in_tiles(
     seekers, options, history = place(_with_defaults(seekers, depth=depth), options, history)
 
     n_rows, n_cols = F.col("n_rows"), F.col("n_cols")
-    own_row, own_col = bucket_of(n_rows, "id"), bucket_of(n_cols, "option_id")
+    own_row = bucket_of(n_rows, "id")
+    own_col = bucket_of(n_cols, "option_id")
     seen = history.groupBy("id", "pool", own_col.alias("col")).agg(F.collect_set("option_id").alias("seen"))
     seeker_tiles = seekers.withColumns({"row": own_row, "col": every_bucket(n_cols)})
     seeker_tiles = seeker_tiles.join(seen, ["id", "pool", "col"], "left")

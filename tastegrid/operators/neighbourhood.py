@@ -66,7 +66,8 @@ class Neighbourhood:
         A pair without neighbours gets the overall mean. A task takes the similarities of one
         stripe of movies; a stripe that is asked about often is shared among several tasks.
         """
-        per_tile, n_shares = self._limits.entries_per_tile, F.col("n_shares")
+        per_tile = self._limits.entries_per_tile
+        n_shares = F.col("n_shares")
         n_stripes = max(_parts(self._n_movies**2, per_tile), parallelism(pairs.sparkSession))
         stripe = bucket_of(n_stripes, "movie_id")
         pairs = materialize(spread(pairs, "user_id", "movie_id"))

@@ -12,6 +12,7 @@ Order = Sequence[Column | str]
 
 
 def check_list_length(n: int) -> None:
+    """Raise ``ValueError`` unless ``n`` is positive."""
     if n < 1:
         raise ValueError(f"A list must have a length of at least 1, not {n}")
 

@@ -55,7 +55,8 @@ def walk_scores(ratings: DataFrame, user_id: int, steps: int, restart: float) ->
     In each step users divide their mass equally among the movies they like, and movies divide
     theirs among the users who like them. A share ``restart`` returns to the starting user.
     """
-    is_start, n_likes = F.col("user_id") == user_id, F.count("*").alias("n_likes")
+    is_start = F.col("user_id") == user_id
+    n_likes = F.count("*").alias("n_likes")
     edges = materialize(ratings.where(is_like()).select("user_id", "movie_id").distinct())
     movies = cut_lineage(edges.groupBy("movie_id").agg(n_likes, F.count_if(is_start).alias("own")))
     n_movies, n_edges, n_own = movies.agg(F.count("*"), F.sum("n_likes"), F.sum("own")).first()

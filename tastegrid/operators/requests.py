@@ -63,10 +63,12 @@ def addressed_to(requests: DataFrame, kind: str) -> DataFrame:
 
 
 def accepted(checked: DataFrame) -> DataFrame:
+    """The checked requests without an error."""
     return checked.where(F.col("error").isNull())
 
 
 def rejected(checked: DataFrame) -> DataFrame:
+    """The checked requests with an error."""
     return checked.where(F.col("error").isNotNull())
 
 

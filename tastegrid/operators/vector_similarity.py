@@ -28,7 +28,8 @@ def nearest_approximately(vectors: DataFrame, n: int, n_probes: int) -> DataFram
     are searched exactly, so every list is full.
     """
     points = _points(vectors)
-    scoring, n_points = Scoring(vector_length(vectors), cosine=True), points.count()
+    scoring = Scoring(vector_length(vectors), cosine=True)
+    n_points = points.count()
     landmarks = points.orderBy(F.xxhash64("id"), "id").limit(math.isqrt(n_points))
     no_history = points.select("id", F.lit(None).cast("bigint").alias("option_id"))
     probes = best_matches(no_history, points, _as_options(landmarks), scoring, n_probes)

@@ -36,7 +36,8 @@ def evaluate_model(
     """
     stored = model.find(spark, data_dir)
     measured = materialize(evaluation.measure(stored.model, read_table(spark, data_dir, "ratings_test")))
-    errors, model_dir = measured.first(), model.model_dir or Outputs(spark, output_dir).path("models")
+    errors = measured.first()
+    model_dir = model.model_dir or Outputs(spark, output_dir).path("models")
     config = replace(stored.config, model_dir=model_dir, test_rmse=errors.rmse, test_mae=errors.mae)
     save_config(spark, config, stored.parameters)
     return measured.select(F.lit(model.model_name).alias("model_name"), "*")
@@ -74,7 +75,8 @@ def cross_validate_model(
     settings: TrainingSettings = TrainingSettings(),
 ) -> DataFrame:
     """Predict every base rating by a model that never saw it. Writes ``predictions`` and ``fold_errors``."""
-    outputs, base = Outputs(spark, output_dir), read_table(spark, data_dir, "ratings_base")
+    outputs = Outputs(spark, output_dir)
+    base = read_table(spark, data_dir, "ratings_base")
     predictions = outputs.write_table("predictions", experiments.cross_predict(base, n_folds, settings))
     outputs.write_table("fold_errors", predictions.groupBy("fold").agg(*evaluation.error_measures()))
     return predictions

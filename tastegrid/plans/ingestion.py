@@ -24,7 +24,8 @@ def import_files(spark: SparkSession, data_dir: str, files_dir: str, header: boo
     This is the first step for a service that so far has only the files. It refuses a data folder
     that already holds one of the tables.
     """
-    outputs, present = Outputs(spark, data_dir), set(Location(spark, data_dir).child_names())
+    outputs = Outputs(spark, data_dir)
+    present = set(Location(spark, data_dir).child_names())
     if any(table_file(table) in present for table in TABLE_OF_DATASET.values()):
         raise FileExistsError(f"{data_dir} already holds tables; import into a new folder")
 
@@ -41,7 +42,8 @@ def ingest_rating_files(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Writes ``files``, the tables ``rating``, ``base`` and ``test``, and ``quarantine``.
     """
-    outputs, lines = Outputs(spark, output_dir), read_table(spark, data_dir, "rating_lines")
+    outputs = Outputs(spark, output_dir)
+    lines = read_table(spark, data_dir, "rating_lines")
     stray = lines.where(~F.col("dataset").isin(*RATING_DATASETS)).select("dataset").first()
     if stray:
         raise ValueError(f"Unknown rating dataset {stray.dataset!r}; expected one of {', '.join(RATING_DATASETS)}")

@@ -19,7 +19,8 @@ def merge_rating_feed(spark: SparkSession, data_dir: str, output_dir: str | None
     A late event never displaces a newer rating. Rows that lack an id or a rating are set aside in
     ``incomplete_history`` and ``incomplete_events``.
     """
-    outputs, (history, feed) = Outputs(spark, output_dir), read_tables(spark, data_dir, "ratings", "rating_feed")
+    outputs = Outputs(spark, output_dir)
+    history, feed = read_tables(spark, data_dir, "ratings", "rating_feed")
     table = outputs.keyed_table("current_ratings", *merges.PAIR)
     if not table.exists():
         outputs.write_table("incomplete_history", history.where(~is_complete()))
@@ -32,7 +33,8 @@ def merge_rating_feed(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def merge_catalog_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert a delivered catalog file into the lookup ``titles``. Malformed lines go to ``quarantine``."""
-    outputs, (movies, lines) = Outputs(spark, output_dir), read_tables(spark, data_dir, "movies", "movie_lines")
+    outputs = Outputs(spark, output_dir)
+    movies, lines = read_tables(spark, data_dir, "movies", "movie_lines")
     delivery = parse_lines(lines, "movies")
     outputs.keyed_table("quarantine", "line_id").upsert(delivery.rejected)
     table = outputs.keyed_table("titles", "movie_id")
@@ -50,7 +52,8 @@ def refresh_recommendations(
     The feed must hold all ratings that the history does not hold yet.
     """
     movies, ratings, feed = read_tables(spark, data_dir, "movies", "ratings", "rating_feed")
-    loaded, table = model.load(spark, data_dir), Outputs(spark, output_dir).keyed_table("recommendations", "user_id")
+    loaded = model.load(spark, data_dir)
+    table = Outputs(spark, output_dir).keyed_table("recommendations", "user_id")
     if not table.exists():
         table.replace(recommend(loaded, movies, ratings, n).withColumn("refreshed", F.lit(False)))
     history = rating_triples(ratings).unionByName(rating_triples(feed))

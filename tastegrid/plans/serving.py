@@ -26,7 +26,8 @@ def start_service(
     inputs = ["movies", "ratings", *([] if model.model_dir else ["stored_models", "user_factors", "movie_factors"])]
     concurrently(spark, [partial(check_table, spark, data_dir, name) for name in inputs])
 
-    outputs, loaded = Outputs(spark, output_dir), model.load(spark, data_dir)
+    outputs = Outputs(spark, output_dir)
+    loaded = model.load(spark, data_dir)
     movies, ratings = read_tables(spark, data_dir, "movies", "ratings")
     published = outputs.write_all(
         {
@@ -65,7 +66,8 @@ def serve_top_movies(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def serve_user_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Deliver the ratings of each validly requested user, once. Writes ``answers`` and ``rejected``."""
-    ratings, kind = read_table(spark, data_dir, "ratings"), rules.USER_RATINGS
+    ratings = read_table(spark, data_dir, "ratings")
+    kind = rules.USER_RATINGS
     checked = materialize(rules.require_known_users(_checked_requests(spark, data_dir, kind), ratings, kind))
     wanted = rules.accepted(checked).groupBy("user_id").agg(F.count("*").alias("n_requests"))
     return _deliver(output_dir, checked, join_lookup(rating_triples(ratings), wanted, "user_id"))
@@ -75,7 +77,8 @@ def serve_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: ModelChoice = ModelChoice()
 ) -> DataFrame:
     """Give each valid recommendation request a list of its own length. Writes ``answers`` and ``rejected``."""
-    (movies, ratings), kind = read_tables(spark, data_dir, "movies", "ratings"), rules.RECOMMEND
+    movies, ratings = read_tables(spark, data_dir, "movies", "ratings")
+    kind = rules.RECOMMEND
     checked = _checked_requests(spark, data_dir, kind)
     answers = answer_requests(model.load(spark, data_dir), movies, ratings, rules.accepted(checked))
     return _deliver(output_dir, rules.require_known_users(checked, ratings, kind), answers)

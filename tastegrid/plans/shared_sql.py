@@ -27,6 +27,7 @@ ARRIVAL_SECONDS = "floor(epoch_us(arrived_at) / 1e6)::BIGINT"
 
 
 def day_of(epoch_seconds: str) -> str:
+    """The UTC date of an expression in epoch seconds."""
     return f"(DATE '1970-01-01' + floor({epoch_seconds} / 86400)::INT)"
 
 
@@ -75,4 +76,5 @@ def ranked_averages(movies: str = "movies", ratings: str = "ratings") -> str:
 
 
 def tiers_of(ranked: str) -> str:
+    """The ranked rows once for each leaderboard size that holds them."""
     return f"SELECT * FROM (SELECT unnest([10, 20, 50, 100]) AS tier, * FROM {ranked}) WHERE rank <= tier"

@@ -47,6 +47,7 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
 
 
 def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 

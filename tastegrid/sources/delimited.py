@@ -51,6 +51,7 @@ class ParsedLines:
 
 
 def file_format(dataset: str) -> FileFormat:
+    """How the named dataset is stored. Raises ``ValueError`` for an unknown name."""
     if dataset not in DATASETS:
         raise ValueError(f"Unknown dataset {dataset!r}; expected one of {', '.join(DATASETS)}")
     return DATASETS[dataset]
@@ -122,7 +123,8 @@ def _parse(lines: DataFrame, layout: FileFormat) -> ParsedLines:
         for position, (name, data_type) in enumerate(layout.columns.items())
         if name in layout.column_names
     ]
-    split, reason = _with_fields(lines, layout), F.when(~_is_plain(layout), _first_fault(layout))
+    split = _with_fields(lines, layout)
+    reason = F.when(~_is_plain(layout), _first_fault(layout))
     return ParsedLines(
         accepted=split.where(reason.isNull()).select(*carried, *values),
         rejected=split.where(reason.isNotNull()).select(*carried, "raw_line", reason.alias("reason")),

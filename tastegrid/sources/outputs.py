@@ -34,7 +34,8 @@ class Outputs:
 
     def claim(self, name: str) -> str:
         """The path of a result that may be replaced. Raises ``FileExistsError`` if something else is in its place."""
-        folder, top_name = Location(self.spark, self.folder), name.partition("/")[0]
+        folder = Location(self.spark, self.folder)
+        top_name = name.partition("/")[0]
         marker = folder / CLAIMS_FOLDER / top_name
         if (folder / top_name).exists() and not marker.exists():
             raise FileExistsError(f"{self.path(top_name)} is not the result of an earlier run, and is left as it is")

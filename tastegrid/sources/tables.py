@@ -15,6 +15,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """``read_table`` for each name."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
@@ -48,6 +49,7 @@ def table_of(spark: SparkSession, schema: str, rows: Sequence[tuple] = ()) -> Da
 
 
 def table_file(name: str) -> str:
+    """The name of a table inside a data folder."""
     return f"{name}.parquet"
 
 

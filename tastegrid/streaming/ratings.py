@@ -51,13 +51,16 @@ def stream_leaderboard(
 
     The history is summed once. After that a batch costs one row per movie, whatever the history's size.
     """
-    outputs, (movies, ratings) = Outputs(spark, output_dir), read_tables(spark, data_dir, "movies", "ratings")
-    history, board = outputs.keyed_table("history_totals", "movie_id"), outputs.keyed_table("leaderboard", "movie_id")
+    outputs = Outputs(spark, output_dir)
+    movies, ratings = read_tables(spark, data_dir, "movies", "ratings")
+    history = outputs.keyed_table("history_totals", "movie_id")
+    board = outputs.keyed_table("leaderboard", "movie_id")
     if not history.exists():
         history.replace(movie_totals(ratings.dropna(subset="movie_id")))
 
     def publish(feed_totals: DataFrame, version: int) -> None:
-        old, new = history.read().selectExpr("*", "0 AS n_new"), feed_totals.selectExpr("*", "n_ratings AS n_new")
+        old = history.read().selectExpr("*", "0 AS n_new")
+        new = feed_totals.selectExpr("*", "n_ratings AS n_new")
         totals = old.unionByName(new).groupBy("movie_id").agg(*pooled_totals(), F.sum("n_new").alias("n_new"))
         board.replace(full_ranking(movies, totals), version)
 
