@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tastegrid.llm.kernels.words import run_starts, scramble
+from tastegrid.llm.kernels.words import at_every_byte, run_starts, scramble
 
 PLACE_BITS = 15
 PLACES = np.arange(1 << PLACE_BITS, dtype=np.uint64)
@@ -24,8 +24,8 @@ class SuffixArray:
     @staticmethod
     def build(text: bytes, positions: np.ndarray, depth: int) -> SuffixArray:
         """Sort the suffixes at ``positions``. Of those that agree to full depth, the first in the text stays."""
-        roughly_sorted = positions[np.argsort(_at_every_byte(text, ">u8")[positions].astype(np.uint64))]
-        heads = _at_every_byte(text, f"S{depth}")[roughly_sorted]
+        roughly_sorted = positions[np.argsort(at_every_byte(text, ">u8")[positions].astype(np.uint64))]
+        heads = at_every_byte(text, f"S{depth}")[roughly_sorted]
         order = np.argsort(heads, kind="stable")
         return SuffixArray(text, np.minimum.reduceat(roughly_sorted[order], run_starts(heads[order])), depth)
 
@@ -45,7 +45,7 @@ class SuffixArray:
     def _interleave(self, other: SuffixArray) -> tuple[np.ndarray, np.ndarray]:
         """The first bytes of both arrays' suffixes, and their order. A stable sort of two runs is a linear merge."""
         positions = np.concatenate([self.positions, other.positions + len(self.text)])
-        heads = _at_every_byte(self.text + other.text, f"S{self.depth}")[positions]
+        heads = at_every_byte(self.text + other.text, f"S{self.depth}")[positions]
         return heads, np.argsort(heads, kind="stable")
 
 
@@ -58,7 +58,7 @@ def cut_fragments(text: bytes, depth: int) -> tuple[np.ndarray, np.ndarray, np.n
     """
     runs = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool))]
     for offset in range(0, len(text) - depth + 1, len(PLACES) - depth + 1):
-        hashes, width = scramble(_at_every_byte(text[offset : offset + len(PLACES)], "<u8")), 8
+        hashes, width = scramble(at_every_byte(text[offset : offset + len(PLACES)], "<u8")), 8
         while 6 * width <= depth:
             hashes = hashes[:-width] * np.uint64(0x9E3779B97F4A7C15 + 2 * width) + hashes[width:]
             width *= 2
@@ -72,10 +72,6 @@ def cut_fragments(text: bytes, depth: int) -> tuple[np.ndarray, np.ndarray, np.n
     return tuple(map(np.concatenate, zip(*runs)))
 
 
-def _at_every_byte(text: bytes, kind: str) -> np.ndarray:
-    return np.ndarray(len(text) - np.dtype(kind).itemsize + 1, kind, text, strides=(1,))
-
-
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:

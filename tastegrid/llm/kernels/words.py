@@ -45,10 +45,26 @@ class Words:
         own_starts = starts - np.repeat(text_starts, counts)
         return Words(encoded.dictionary, encoded.indices.to_numpy(), own_starts, sizes, counts)
 
-    def vocabulary_hashes(self, prefix_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of every distinct word, or of its first bytes."""
-        words = self.vocabulary.to_numpy(zero_copy_only=False)
-        return np.array([xxh3_64_intdigest(word[:prefix_bytes]) for word in words], np.uint64)
+    def vocabulary_hashes(self) -> np.ndarray:
+        """A 64-bit hash of every distinct word."""
+        return np.fromiter(map(xxh3_64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False)), np.uint64)
+
+    def stem_hashes(self, n_bytes: int) -> np.ndarray:
+        """A 64-bit hash of the first ``n_bytes``, at most seven, of every distinct word."""
+        _, offsets, letters = self.vocabulary.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(self.vocabulary) + 1)
+        heads = at_every_byte(bytes(letters) + bytes(8), "<u8")[offsets[:-1]]
+        unused_bits = 64 - 8 * np.minimum(np.diff(offsets), n_bytes).astype(np.uint64)
+        return scramble(heads << unused_bits | n_bytes)
+
+    def by_text(self, values: np.ndarray) -> list[np.ndarray]:
+        """Cut one value per word into one array per text."""
+        return np.split(values, np.cumsum(self.counts)[:-1])
+
+
+def at_every_byte(text: bytes, kind: str) -> np.ndarray:
+    """The value of NumPy type ``kind`` that starts at each byte, without copying."""
+    return np.ndarray(len(text) - np.dtype(kind).itemsize + 1, kind, text, strides=(1,))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -66,14 +82,3 @@ def run_starts(*sorted_keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys begins."""
     differs = np.logical_or.reduce([keys[1:] != keys[:-1] for keys in sorted_keys])
     return np.flatnonzero(np.append(len(sorted_keys[0]) > 0, differs))
-
-
-def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Unite the half-open spans that overlap or touch, and put them in order."""
-    merged = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-        else:
-            merged.append((start, end))
-    return merged

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tastegrid.llm.kernels.suffix_arrays import MAX_DEPTH, MIN_DEPTH, cut_fragments
 from tastegrid.llm.suffix_index import PLACE, SuffixIndex
 from tastegrid.llm.tables import materialize_step, spare_name
-from tastegrid.llm.texts import SPANS, map_texts, text_outside, utf8
+from tastegrid.llm.texts import SPANS, map_texts, struct_lists, text_outside, utf8
 from tastegrid.operators.joins import join_lookup, narrow_to
 from tastegrid.sources.filesystem import Location
 from tastegrid.sources.workspace import materialize, shared_folder
@@ -138,8 +138,8 @@ def _cuts(min_bytes: int) -> Column:
 
 def _cut_texts(min_bytes: int, texts: list[bytes]) -> pa.Array:
     cuts = [cut_fragments(text, min_bytes) for text in texts]
-    fields = pa.StructArray.from_arrays(map(np.concatenate, zip(*cuts)), ["route", "start", "n_windows", "periodic"])
-    return pa.ListArray.from_arrays(np.cumsum([0, *(len(routes) for routes, *_ in cuts)]), fields)
+    fields = dict(zip(["route", "start", "n_windows", "periodic"], map(np.concatenate, zip(*cuts))))
+    return struct_lists([len(routes) for routes, *_ in cuts], **fields)
 
 
 def _united(runs: Column) -> Column:

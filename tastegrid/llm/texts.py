@@ -27,20 +27,28 @@ def map_texts(
     text: Column | str,
     *more: Column | str,
     slice_bytes: int = SLICE_BYTES,
+    once: bool = False,
 ) -> Column:
     """One value per row, computed by ``kernel`` for about ``slice_bytes`` of whole texts at a time.
 
-    The kernel gets a list of UTF-8 texts, and a list of values for each column in ``more``.
+    The kernel gets a list of UTF-8 texts, and a list of values for each column in ``more``. ``once``
+    keeps Spark from computing the result a second time inside another Python function that reads it.
     """
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(*columns: pa.Array) -> pa.Array:
-        sizes = pc.binary_length(columns[0]).to_numpy().astype(np.int64) + 1
-        parts = work_slices(sizes, slice_bytes)
+        sizes = [pc.binary_length(column).to_numpy() for column in columns if column.type == columns[0].type]
+        parts = work_slices(np.sum(sizes, axis=0) + 1, slice_bytes)
         results = (kernel(*[column[part].to_pylist() for column in columns]) for part in parts)
         return pa.chunked_array([pa.array(result, arrow_type) for result in results], arrow_type).combine_chunks()
 
-    return F.arrow_udf(apply, result_type)(utf8(text), *more)
+    function = F.arrow_udf(apply, result_type)
+    return (function.asNondeterministic() if once else function)(utf8(text), *more)
+
+
+def struct_lists(sizes: Sequence[int], **fields: np.ndarray) -> pa.Array:
+    """A column of lists of these sizes, whose structs have the given fields."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), pa.StructArray.from_arrays(fields.values(), fields))
 
 
 def bytes_outside(text: str, spans: str) -> Column:
