@@ -1,16 +1,89 @@
 """Each operator applied to its whole table, as a function of a session and a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegrid.llm.byte_bpe import ByteBpe
+from tastegrid.llm.chat import rotate_perspectives
+from tastegrid.llm.decontamination import find_overlap
+from tastegrid.llm.labelled import is_held_out
+from tastegrid.llm.licenses import scan_licenses
+from tastegrid.llm.near_duplicates import near_duplicate_classes
+from tastegrid.llm.neighbours import nearest_neighbours
+from tastegrid.llm.quality import KEEP_FROM, QualityClassifier
 from tastegrid.llm.repeated_passages import find_repeats
 from tastegrid.llm.tables import read_corpus_table
 from tastegrid.llm.texts import bytes_outside, utf8
+from tastegrid.llm.toxicity import DEFAULT_THRESHOLD, ToxicityClassifier, flag_toxic, language_thresholds
+from tastegrid.llm.web_pages import extract_main_text
+from tastegrid.sources.workspace import materialize
+
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class of near duplicates and whether it is the one of them to keep."""
+    classes = near_duplicate_classes(_texts(spark, data_dir))
+    return classes.withColumn("keep", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is toxic, and whether that passes the threshold of its language."""
+    docs, labels = read_corpus_table(spark, data_dir, "documents"), _training_labels(spark, data_dir, "toxic")
+    scores = materialize(docs.select("doc_id", "lang", ToxicityClassifier.fit(docs, labels).score().alias("score")))
+    flagged = flag_toxic(scores, materialize(language_thresholds(scores, labels)))
+    return flagged.select(*_verdict(DEFAULT_THRESHOLD), "lang", "threshold", "flagged")
+
+
+def vantage_neighbours(spark: SparkSession, data_dir: str, k: int = 5, one_query_in: int = 50) -> DataFrame:
+    """The ``k`` nearest embeddings of each one whose id is a multiple of ``one_query_in``."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % one_query_in == 0), vectors, k)
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation rendered from the side of each participant, with the spans to train on."""
+    return rotate_perspectives(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, its number of tokens, and digests of the ids and of what they decode to."""
+    tokenizer = corpus_tokenizer(tokenizer_dir)
+    encoded = _texts(spark, data_dir).select("doc_id", tokenizer.encode("text").alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        _digest_of_list(F.col("ids").cast("array<string>")).alias("ids_sha256"),
+        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words lie in windows of benchmark items, and the byte spans to remove."""
+    found = find_overlap(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "overlap.*").select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        _digest_of_list(F.col("item_ids")).alias("items_sha256"),
+        "contaminated",
+        "byte_spans",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is of good quality."""
+    score = corpus_quality_classifier(spark, data_dir).score()
+    return _texts(spark, data_dir).withColumn("score", score).select(*_verdict(KEEP_FROM))
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much of it repeats 100-byte strings that start earlier, and a digest of the rest."""
-    found = find_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    found = find_repeats(_texts(spark, data_dir))
     return found.withColumn("kept", bytes_outside("text", "repeats")).select(
         "doc_id",
         F.length(utf8("text")).cast("bigint").alias("n_bytes"),
@@ -18,3 +91,43 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("repeats").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the licenses and rights notices that it names, and where."""
+    scanned = _texts(spark, data_dir).select("doc_id", F.inline_outer(F.array(scan_licenses("text"))))
+    return scanned.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+
+
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, the text of its article."""
+    pages = extract_main_text(read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def corpus_quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
+    """The classifier fitted to the folder's labelled documents that are not held out."""
+    return QualityClassifier.fit(_texts(spark, data_dir), _training_labels(spark, data_dir, "quality"))
+
+
+def corpus_tokenizer(tokenizer_dir: str | None = None) -> ByteBpe:
+    """The multilingual vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return ByteBpe.from_rank_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def _training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.where(~is_held_out()).select("doc_id", F.col(name).alias("label"))
+
+
+def _verdict(threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")]
+
+
+def _digest_of_list(strings: Column) -> Column:
+    return F.sha2(F.array_join(strings, ","), 256)
