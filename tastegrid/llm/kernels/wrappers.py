@@ -46,7 +46,8 @@ def dump(wrapper: Part, max_parts: int) -> str:
     """A wrapper as JSON, without the inside of furniture, and without its rarest parts beyond ``max_parts``."""
     everything = [wrapper]
     for part in everything:
-        part.parts = [] if part.is_furniture else _shortened(part.parts)
+        if part.label != REPEATED:
+            part.parts = [] if part.is_furniture else _shortened(part.parts)
         everything += part.parts
     too_rare = sorted(part.n_seen for part in everything)[-max_parts - 1] if len(everything) > max_parts else 0
 
