@@ -31,7 +31,7 @@ class TreeSettings:
         shard_numbers: Vector components in one shard, and in one block of queries.
     """
 
-    relaxation: float = 5.0
+    relaxation: float = 2.0
     leaf_size: int = 128
     shard_numbers: int = 2 << 20
 
