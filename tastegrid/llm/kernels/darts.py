@@ -8,8 +8,8 @@ from dataclasses import dataclass
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from tastegrid.kernels.arrays import owners_of, spans, starts_of, work_slices
-from tastegrid.llm.kernels.words import Words, run_starts, scramble
+from tastegrid.kernels.arrays import owners_of, run_starts, spans, starts_of, work_slices
+from tastegrid.llm.kernels.words import Words, scramble
 
 DARTS_AT_ONCE = 1 << 15
 FEATURES_AT_ONCE = 1024

@@ -2,8 +2,7 @@
 
 import numpy as np
 
-from tastegrid.kernels.arrays import starts_of
-from tastegrid.llm.kernels.words import run_starts
+from tastegrid.kernels.arrays import run_starts, starts_of
 
 
 class BitVector:

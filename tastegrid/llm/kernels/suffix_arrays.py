@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tastegrid.llm.kernels.words import at_every_byte, run_starts, scramble
+from tastegrid.kernels.arrays import run_starts
+from tastegrid.llm.kernels.words import at_every_byte, scramble
 
 PLACE_BITS = 15
 PLACES = np.arange(1 << PLACE_BITS, dtype=np.uint64)
@@ -42,6 +43,13 @@ class SuffixArray:
         positions = np.concatenate([self.positions, other.positions + len(self.text)])
         return SuffixArray(self.text + other.text, positions[order], self.depth)
 
+    def compacted(self) -> SuffixArray:
+        """The same suffixes, over only those bytes of the text that they reach."""
+        n_opened = np.cumsum(np.bincount(self.positions, minlength=len(self.text)), dtype=np.int32)
+        is_reached = n_opened > np.pad(n_opened, (self.depth, 0))[: len(n_opened)]
+        text = np.frombuffer(self.text, np.uint8)[is_reached].tobytes()
+        return SuffixArray(text, np.cumsum(is_reached, dtype=np.int32)[self.positions] - 1, self.depth)
+
     def _interleave(self, other: SuffixArray) -> tuple[np.ndarray, np.ndarray]:
         """The first bytes of both arrays' suffixes, and their order. A stable sort of two runs is a linear merge."""
         positions = np.concatenate([self.positions, other.positions + len(self.text)])
@@ -49,19 +57,27 @@ class SuffixArray:
         return heads, np.argsort(heads, kind="stable")
 
 
-def cut_fragments(text: bytes, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchor_widths(depth: int) -> list[int]:
+    """Ever longer anchors, from about a third of a window up to all of it."""
+    widths = [max(MIN_DEPTH, depth // 3)]
+    while widths[-1] < depth:
+        widths.append(depth - (depth - widths[-1]) // 5)
+    return widths
+
+
+def cut_fragments(text: bytes, depth: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Divide the ``depth``-byte windows of a text into runs with one route: ``route, start, n_windows, periodic``.
 
-    A window's route is the smallest hash of its substrings of about a third its length. It depends
-    on the window's bytes alone, so equal windows have equal routes, and it seldom changes from one
-    window to the next. Only a ``periodic`` run holds that substring twice, and so may hold a window twice.
+    A window's route is the smallest hash of its substrings of ``anchor`` bytes. It depends on the
+    window's bytes alone, so equal windows have equal routes, and it seldom changes from one window
+    to the next. Only a ``periodic`` run holds that substring twice, and so may hold a window twice.
     """
     runs = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool))]
     for offset in range(0, len(text) - depth + 1, len(PLACES) - depth + 1):
         hashes, width = scramble(at_every_byte(text[offset : offset + len(PLACES)], "<u8")), 8
-        while 6 * width <= depth:
-            hashes = hashes[:-width] * np.uint64(0x9E3779B97F4A7C15 + 2 * width) + hashes[width:]
-            width *= 2
+        while step := min(width, anchor - width):
+            hashes = hashes[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * width) + hashes[step:]
+            width += step
         smallest = _sliding_minimum(hashes >> PLACE_BITS << PLACE_BITS | PLACES[: len(hashes)], depth - width + 1)
         changes = run_starts(smallest)
         routes = hashes[smallest[changes] & PLACES[-1]].view(np.int64)

@@ -64,7 +64,7 @@ class Words:
 
 def at_every_byte(text: bytes, kind: str) -> np.ndarray:
     """The value of NumPy type ``kind`` that starts at each byte, without copying."""
-    return np.ndarray(len(text) - np.dtype(kind).itemsize + 1, kind, text, strides=(1,))
+    return np.ndarray(max(0, len(text) - np.dtype(kind).itemsize + 1), kind, text, strides=(1,))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -76,9 +76,3 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values *= np.uint64(0x94D049BB133111EB)
     values ^= values >> 31
     return values
-
-
-def run_starts(*sorted_keys: np.ndarray) -> np.ndarray:
-    """Where each run of equal keys begins."""
-    differs = np.logical_or.reduce([keys[1:] != keys[:-1] for keys in sorted_keys])
-    return np.flatnonzero(np.append(len(sorted_keys[0]) > 0, differs))

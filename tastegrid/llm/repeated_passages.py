@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.llm.kernels.suffix_arrays import MAX_DEPTH, MIN_DEPTH, cut_fragments
+from tastegrid.llm.kernels.suffix_arrays import MAX_DEPTH, MIN_DEPTH, anchor_widths, cut_fragments
 from tastegrid.llm.suffix_index import PLACE, SuffixIndex
 from tastegrid.llm.tables import materialize_step, spare_name
 from tastegrid.llm.texts import SPANS, map_texts, struct_lists, text_outside, utf8
@@ -25,7 +25,7 @@ CUTS = "array<struct<route: bigint, start: int, n_windows: int, periodic: boolea
 
 
 def find_repeats(
-    docs: DataFrame, min_bytes: int = 100, n_batches: int = 4, windows_per_shard: int = 300_000, into: str = "repeats"
+    docs: DataFrame, min_bytes: int = 100, n_batches: int = 3, windows_per_shard: int = 300_000, into: str = "repeats"
 ) -> DataFrame:
     """Add to ``doc_id, text`` the maximal byte spans covered by windows that also start earlier, as column ``into``.
 
@@ -50,27 +50,16 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
 
 def all_fragments(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     """Every fragment of ``doc_id, text``, for a ``SuffixIndex`` that later deliveries will be added to."""
-    return _with_bytes(_texts(docs).withColumn("cuts", _cuts(min_bytes)), min_bytes)
+    return _cut_again(_whole_texts(docs), min_bytes, anchor_widths(min_bytes)[0])
 
 
 def _repeated_windows(docs: DataFrame, min_bytes: int, n_batches: int, windows_per_shard: int) -> DataFrame:
     spark = docs.sparkSession
-    fragments = materialize_step(spark, lambda: _fragments_that_may_repeat(_texts(docs), min_bytes))
-    n_windows = (F.length("bytes") - (min_bytes - 1)).alias("n_windows")
-    fragments, copies = _set_copies_aside(fragments, n_windows)
-    repeats = [copies]
-
-    # A line or passage of many documents gives one route countless surroundings. Its windows travel singly.
-    loads = fragments.groupBy("route").agg(F.sum(n_windows).alias("load"))
-    crowded = materialize(loads.where(F.col("load") > windows_per_shard // 4).select("route"))
-    if not crowded.isEmpty():
-        windows = _single_windows(narrow_to(fragments, crowded, "route"), min_bytes)
-        windows, copies = _set_copies_aside(windows, n_windows)
-        fragments = join_lookup(fragments, crowded, "route", "left_anti").unionByName(windows)
-        repeats.append(copies)
+    fragments = materialize_step(spark, lambda: _fragments_that_may_repeat(_whole_texts(docs), min_bytes))
+    fragments, repeats = _relieve_crowded_routes(fragments, min_bytes, windows_per_shard // 4)
 
     shares = [number / n_batches for number in range(1, n_batches + 1)]
-    total, last_ids = fragments.agg(F.sum(n_windows), F.percentile_approx("doc_id", shares)).first()
+    total, last_ids = fragments.agg(F.sum(_n_windows(min_bytes)), F.percentile_approx("doc_id", shares)).first()
     batch = sum((F.when(F.col("doc_id") > last, 1).otherwise(0) for last in (last_ids or [])[:-1]), F.lit(0))
     folder = Location(spark, shared_folder(spark)).fresh("suffix-index")
     try:
@@ -85,38 +74,49 @@ def _fragments_that_may_repeat(texts: DataFrame, min_bytes: int) -> DataFrame:
     """Leave out the fragments whose route occurs once in the corpus: nothing can match their windows."""
 
     def shared_cuts() -> DataFrame:
-        stored = materialize(texts.select("doc_id", "variant", _cuts(min_bytes).alias("cuts")))
+        stored = materialize(texts.select("doc_id", "variant", _cuts(min_bytes, anchor_widths(min_bytes)[0])))
         cuts = stored.select("doc_id", "variant", F.inline("cuts"))
         uses = cuts.groupBy("route").agg(F.sum(F.col("periodic").cast("int") + 1).alias("uses"))
         shared = narrow_to(cuts, materialize(uses.where("uses > 1").select("route")), "route")
         cut = F.struct("route", "start", "n_windows")
         return shared.groupBy("doc_id", "variant").agg(F.collect_set(cut).alias("cuts"))
 
-    return _with_bytes(_join_documents(texts, materialize_step(texts.sparkSession, shared_cuts), "inner"), min_bytes)
+    return _cut_out(_join_documents(texts, materialize_step(texts.sparkSession, shared_cuts), "inner"), min_bytes)
 
 
-def _set_copies_aside(fragments: DataFrame, n_windows: Column) -> tuple[DataFrame, DataFrame]:
-    """The first of each set of equal fragments, found by a combining aggregation, and the windows of all the others."""
-    earliest = fragments.groupBy("route", "bytes").agg(F.min(F.struct(*PLACE)).alias("place"))
-    firsts = materialize(earliest.select("place.*", "route", "bytes"))
-    places = fragments.select(F.struct(*PLACE).alias("place"), n_windows)
-    copies = places.join(firsts.select(F.struct(*PLACE).alias("place")), "place", "left_anti")
-    return firsts, copies.select("place.*", "n_windows")
+def _relieve_crowded_routes(fragments: DataFrame, min_bytes: int, max_load: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Fragments of which no route has more than ``max_load`` windows, and the repeated windows set aside on the way.
 
-
-def _single_windows(fragments: DataFrame, min_bytes: int) -> DataFrame:
-    shifted = fragments.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("bytes") - min_bytes)))
-    window = F.substring("bytes", F.col("shift") + 1, min_bytes)
-    start = F.col("start") + F.col("shift")
-    return shifted.withColumns({"start": start, "route": F.xxhash64(window), "bytes": window}).drop("shift")
+    A route is crowded by a text with many copies, which one fragment can stand for, or by a common
+    passage in countless surroundings, which longer anchors tell apart.
+    """
+    relieved, repeats = [], []
+    for attempt, anchor in enumerate(anchor_widths(min_bytes)):
+        loads = fragments.groupBy("route").agg(F.sum(_n_windows(min_bytes)).alias("load"))
+        crowded = materialize(loads.where(F.col("load") > max_load).select("route"))
+        if crowded.isEmpty():
+            break
+        relieved.append(join_lookup(fragments, crowded, "route", "left_anti"))
+        crowd = narrow_to(fragments, crowded, "route")
+        crowd = materialize(_cut_again(crowd, min_bytes, anchor)) if attempt else crowd
+        place = F.struct(*PLACE).alias("place")
+        firsts = materialize(crowd.groupBy("route", "bytes").agg(F.min(place).alias("place")))
+        copies = crowd.select(place, _n_windows(min_bytes)).join(firsts.select("place"), "place", "left_anti")
+        fragments = firsts.select("place.*", "route", "bytes")
+        repeats.append(copies.select("place.*", "n_windows"))
+    return reduce(DataFrame.unionByName, relieved, fragments), repeats
+
+
+def _n_windows(min_bytes: int) -> Column:
+    return (F.length("bytes") - (min_bytes - 1)).alias("n_windows")
 
 
 def _document_key() -> list[Column]:
     return [F.col("doc_id").cast("bigint"), F.hash(utf8("text")).alias("variant")]
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(*_document_key(), "text")
+def _whole_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(*_document_key(), F.lit(0).alias("start"), utf8("text").alias("bytes"))
 
 
 def _join_documents(rows: DataFrame, facts: DataFrame, how: str) -> DataFrame:
@@ -124,20 +124,29 @@ def _join_documents(rows: DataFrame, facts: DataFrame, how: str) -> DataFrame:
     return rows.join(renamed, F.expr("doc_id <=> of_id AND variant = of_variant"), how).drop("of_id", "of_variant")
 
 
-def _with_bytes(texts: DataFrame, min_bytes: int) -> DataFrame:
-    cuts = texts.select("doc_id", "variant", utf8("text").alias("content"), "cuts").select("*", F.inline("cuts"))
-    piece = F.substring("content", F.col("start") + 1, F.col("n_windows") + (min_bytes - 1))
-    return cuts.select(*PLACE, "route", piece.alias("bytes"))
+def _cut_again(pieces: DataFrame, min_bytes: int, anchor: int) -> DataFrame:
+    return _cut_out(pieces.select(*PLACE, "bytes", _cuts(min_bytes, anchor)), min_bytes)
+
+
+def _cut_out(pieces: DataFrame, min_bytes: int) -> DataFrame:
+    """One fragment for each of the ``cuts`` of a piece of text."""
+
+    def fragment(cut: Column) -> Column:
+        content = F.substring("bytes", cut["start"] + 1, cut["n_windows"] + (min_bytes - 1))
+        start = F.col("start") + cut["start"]
+        return F.struct(cut["route"].alias("route"), content.alias("bytes"), start.alias("start"))
+
+    return pieces.select("doc_id", "variant", F.inline(F.transform("cuts", fragment)))
 
 
-def _cuts(min_bytes: int) -> Column:
+def _cuts(min_bytes: int, anchor: int) -> Column:
     if not MIN_DEPTH <= min_bytes <= MAX_DEPTH:
         raise ValueError(f"min_bytes must lie between {MIN_DEPTH} and {MAX_DEPTH}, not {min_bytes}")
-    return map_texts(partial(_cut_texts, min_bytes), CUTS, "text")
+    return map_texts(partial(_cut_texts, min_bytes, anchor), CUTS, F.col("bytes").cast("string")).alias("cuts")
 
 
-def _cut_texts(min_bytes: int, texts: list[bytes]) -> pa.Array:
-    cuts = [cut_fragments(text, min_bytes) for text in texts]
+def _cut_texts(min_bytes: int, anchor: int, texts: list[bytes]) -> pa.Array:
+    cuts = [cut_fragments(text, min_bytes, anchor) for text in texts]
     fields = dict(zip(["route", "start", "n_windows", "periodic"], map(np.concatenate, zip(*cuts))))
     return struct_lists([len(routes) for routes, *_ in cuts], **fields)
 

@@ -7,9 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.kernels.arrays import column, owners_of, spans, starts_of
+from tastegrid.kernels.arrays import column, run_starts, spans, starts_of
 from tastegrid.llm.kernels.suffix_arrays import SuffixArray
-from tastegrid.llm.kernels.words import run_starts
 from tastegrid.session import parallelism
 from tastegrid.sources.filesystem import Journal, Location, OwnLocation
 from tastegrid.sources.tables import table_of
@@ -53,9 +52,9 @@ class SuffixIndex:
     def add(self, fragments: DataFrame) -> DataFrame:
         """Index a batch, and return its runs of repeated windows as ``doc_id, variant, start, n_windows``.
 
-        ``fragments`` has ``doc_id, variant, start, route, bytes``. A window is repeated if it is in
-        an earlier batch, or at an earlier place in this one. The batch gets a suffix array, which
-        is merge-scanned against every level and then carried upwards like a bit in a counter.
+        ``fragments`` has ``doc_id, variant, start, route, bytes``, and equal rows count once. A window is
+        repeated if it is in an earlier batch, or at an earlier place in this one. The batch gets a suffix
+        array, which is merge-scanned against every level and then carried upwards like a bit in a counter.
         """
         levels = self.levels()
         free_level = min(set(range(len(levels) + 1)) - set(levels))
@@ -88,12 +87,13 @@ def _add_to_shard(free_level: int, depth: int, batch: pa.Table, stored: pa.Table
     }
     carried, repeats = [levels[level] for level in sorted(levels) if level < free_level], []
     if len(batch):
-        batch = batch.sort_by([(name, "ascending") for name in PLACE], null_placement="at_start")
+        distinct = batch.group_by(batch.column_names, use_threads=False).aggregate([])
+        batch = distinct.sort_by([(name, "ascending") for name in PLACE], null_placement="at_start")
         pieces = batch["bytes"].to_pylist()
         sizes = np.array([len(piece) for piece in pieces])
         new = SuffixArray.build(b"".join(pieces), spans(starts_of(sizes), sizes - depth + 1), depth)
         new = reduce(SuffixArray.without_matches_in, levels.values(), new)
-        carried, repeats = [new, *carried], _windows_left_out(new, batch, sizes)
+        carried, repeats = [new.compacted(), *carried], _windows_left_out(new, batch, sizes)
     merged = reduce(SuffixArray.merge, carried) if carried else SuffixArray(b"", np.empty(0, int), depth)
     run = pa.struct({"doc_id": pa.int64(), "variant": pa.int32(), "start": pa.int32(), "n_windows": pa.int32()})
     return pa.table(
@@ -114,7 +114,7 @@ def _windows_left_out(new: SuffixArray, batch: pa.Table, sizes: np.ndarray) -> p
     left_out[new.positions] = False
     positions = np.flatnonzero(left_out)
     firsts = run_starts(positions - np.arange(len(positions)))
-    owners = owners_of(sizes)[positions[firsts]]
+    owners = np.searchsorted(starts_of(sizes), positions[firsts], "right") - 1
     starts = column(batch, "start")[owners] + positions[firsts] - starts_of(sizes)[owners]
     document = [batch[name].take(owners).combine_chunks() for name in ("doc_id", "variant")]
     n_windows = np.diff(firsts, append=len(positions))
