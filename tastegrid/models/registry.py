@@ -51,18 +51,11 @@ def unreadable(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("save_id", "config_json", "reason")
 
 
-def registry_changes(registry: DataFrame | None, configs: DataFrame) -> DataFrame:
-    """The new registry rows of models that were saved since their stored row. The last save wins.
-
-    Save ids rise, so saves up to the greatest one in the registry have been counted and are skipped.
-    """
-    latest = ["save_id", "created_at", *NUMBERS]
-    saves = configs.select(*IDENTITY, *latest, F.lit(1).alias("n_saves"))
-    counted_up_to = None if registry is None else registry.agg(F.max("save_id")).first()[0]
-    if counted_up_to is not None:
-        saves = saves.where(F.col("save_id") > counted_up_to)
-        saves = saves.unionByName(registry.join(saves.select(*IDENTITY).distinct(), IDENTITY, "left_semi"))
-    merged = saves.groupBy(*IDENTITY).agg(F.max(F.struct(*latest)).alias("latest"), F.sum("n_saves").alias("n_saves"))
+def registry_changes(saves: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The registry rows of the models that were ``delivered``, from all their ``saves``. The greatest save id wins."""
+    touched = saves.join(delivered.select(*IDENTITY).distinct(), IDENTITY, "left_semi")
+    latest = F.max(F.struct("save_id", "created_at", *NUMBERS)).alias("latest")
+    merged = touched.groupBy(*IDENTITY).agg(latest, F.count("*").alias("n_saves"))
     return merged.select(*IDENTITY, "latest.*", "n_saves")
 
 

@@ -29,24 +29,25 @@ def rating_changes(stored: DataFrame, feed: DataFrame) -> DataFrame:
 
 def initial_titles(movies: DataFrame) -> DataFrame:
     """The title lookup as the catalog gives it. ``catalog_title`` remembers that starting point."""
-    return title_lookup(movies).withColumns({"outcome": F.lit("unchanged"), "catalog_title": F.col("title")})
+    unchanged = ["'unchanged' AS outcome", "title AS catalog_title", "bigint(NULL) AS line_id"]
+    return title_lookup(movies).selectExpr("*", *unchanged)
 
 
 def title_changes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The titles that rows of ``line_id, movie_id, title`` add or alter; an id's last line wins.
+    """The titles that rows of ``line_id, movie_id, title`` set; an id's greatest line of all deliveries wins.
 
-    ``outcome`` compares with the catalog, so it does not depend on how often a delivery is applied.
+    ``outcome`` compares with the catalog, so neither the order nor the number of deliveries matters.
     """
-    last_lines = delivery.groupBy("movie_id").agg(F.max_by("title", "line_id").alias("title"))
-    compared = last_lines.join(stored.withColumnRenamed("title", "stored_title"), "movie_id", "left")
-    title, is_new = F.col("title"), F.col("outcome").isNull()
+    last = F.max(F.struct("line_id", "title")).alias("last")
+    standing = stored.drop("title").withColumnRenamed("line_id", "standing")
+    compared = delivery.groupBy("movie_id").agg(last).select("movie_id", "last.*").join(standing, "movie_id", "left")
     outcome = (
-        F.when(is_new | (F.col("outcome") == "inserted"), "inserted")
-        .when(title.eqNullSafe(F.col("catalog_title")), "unchanged")
+        F.when(F.col("outcome").isNull() | (F.col("outcome") == "inserted"), "inserted")
+        .when(F.col("title").eqNullSafe(F.col("catalog_title")), "unchanged")
         .otherwise("updated")
     )
-    changed = compared.where(is_new | ~title.eqNullSafe(F.col("stored_title")))
-    return changed.withColumn("outcome", outcome).select(*stored.columns)
+    newer = compared.where("standing IS NULL OR line_id > standing")
+    return newer.withColumn("outcome", outcome).select(*stored.columns)
 
 
 def _precedence() -> Column:

@@ -7,7 +7,7 @@ from tastegrid.functions.ratings import is_complete
 from tastegrid.models.published import ModelChoice
 from tastegrid.operators import merges
 from tastegrid.operators.recommendations import recommend, replacement_lists, without_placeholders
-from tastegrid.operators.users import rating_triples, user_ids
+from tastegrid.operators.users import rated_pairs, user_ids
 from tastegrid.sources.delimited import parse_lines
 from tastegrid.sources.outputs import Outputs
 from tastegrid.sources.tables import read_tables
@@ -49,13 +49,16 @@ def refresh_recommendations(
 ) -> DataFrame:
     """Replace the stored ``recommendations`` of just the users in the feed, leaving out what they have rated.
 
-    The feed must hold all ratings that the history does not hold yet.
+    The pairs of every feed so far are kept in ``rated``, so a feed need not repeat earlier ones.
     """
     movies, ratings, feed = read_tables(spark, data_dir, "movies", "ratings", "rating_feed")
     loaded = model.load(spark, data_dir)
-    table = Outputs(spark, output_dir).keyed_table("recommendations", "user_id")
+    outputs = Outputs(spark, output_dir)
+    table, rated = outputs.keyed_table("recommendations", "user_id"), outputs.keyed_table("rated", *merges.PAIR)
     if not table.exists():
         table.replace(recommend(loaded, movies, ratings, n).withColumn("refreshed", F.lit(False)))
-    history = rating_triples(ratings).unionByName(rating_triples(feed))
+    rated.upsert(rated_pairs(feed))
+    # An event without a movie is no pair, but it makes its user known.
+    history = rated.read().union(ratings.select(*rated.keys)).union(feed.select(*rated.keys).where("movie_id IS NULL"))
     table.upsert(replacement_lists(loaded, movies, history, user_ids(feed), n).withColumn("refreshed", F.lit(True)))
     return without_placeholders(table.read())

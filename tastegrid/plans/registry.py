@@ -63,9 +63,14 @@ def read_model_configs(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def upsert_model_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the last config of each model in the keyed table ``registry``, and tell which models can be loaded."""
-    saves, stored_models = read_tables(spark, data_dir, "model_configs", "stored_models")
-    table = Outputs(spark, output_dir).keyed_table("registry", *registry.IDENTITY)
-    configs = registry.readable(materialize(registry.parse_configs(saves).drop("config_json")))
-    table.upsert(registry.registry_changes(table.read() if table.exists() else None, configs))
+    """Keep the last config of each model in the keyed table ``registry``, and tell which models can be loaded.
+
+    Every readable save is kept once in ``saves``, so deliveries may overlap and come in any order.
+    """
+    outputs = Outputs(spark, output_dir)
+    configs, stored_models = read_tables(spark, data_dir, "model_configs", "stored_models")
+    saves, table = outputs.keyed_table("saves", "save_id"), outputs.keyed_table("registry", *registry.IDENTITY)
+    delivered = registry.readable(materialize(registry.parse_configs(configs).drop("config_json")))
+    saves.upsert(delivered)
+    table.upsert(registry.registry_changes(saves.read(), delivered))
     return registry.with_loadable(table.read(), stored_models)
