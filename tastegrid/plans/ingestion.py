@@ -1,5 +1,6 @@
 """From delivered text files to tables, and from tables to JSON records."""
 
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,14 @@ from tastegrid.sources.workspace import materialize
 TABLE_OF_DATASET = {"rating": "ratings", "base": "ratings_base", "test": "ratings_test", "items": "movies"}
 
 
-def import_files(spark: SparkSession, data_dir: str, files_dir: str, header: bool = False) -> DataFrame:
+def import_files(
+    spark: SparkSession, data_dir: str, files_dir: str, header: bool = False, infer_types: bool = False
+) -> DataFrame:
     """Fill a data folder from the four delivered text files, and report the rows loaded and set aside.
 
     This is the first step for a service that so far has only the files. It refuses a data folder
-    that already holds one of the tables.
+    that already holds one of the tables. ``infer_types`` loads files that have drifted from the declared
+    types, such as half stars; the operators take such tables, but the jobs expect the declared types.
     """
     outputs = Outputs(spark, data_dir)
     present = set(Location(spark, data_dir).child_names())
@@ -30,7 +34,8 @@ def import_files(spark: SparkSession, data_dir: str, files_dir: str, header: boo
         raise FileExistsError(f"{data_dir} already holds tables; import into a new folder")
 
     def load(dataset: str, table: str) -> DataFrame:
-        stored = _store(outputs, delimited.read_dataset(spark, files_dir, dataset, header), dataset, table_file(table))
+        parsed = delimited.read_dataset(spark, files_dir, dataset, header, infer_types)
+        stored = _store(outputs, parsed, dataset, table_file(table))
         counted = stored.accepted.agg(F.lit(table).alias("name"), F.count("*").alias("n_rows"))
         return counted.withColumn("n_rejected", stored.rejected.agg(F.count("*")).scalar())
 
@@ -97,8 +102,12 @@ def export_json_records(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def _load_lines(outputs: Outputs, lines: DataFrame, dataset: str) -> DataFrame:
-    parsed = delimited.read_dataset(outputs.spark, outputs.write_dataset(dataset, lines), dataset)
-    return _store(outputs, parsed, dataset, name=dataset).accepted
+    # A line with a byte-order mark bypasses the files, where its fate would depend on its position.
+    is_marked = delimited.has_byte_order_mark()
+    from_files = delimited.read_lines(outputs.spark, outputs.write_dataset(dataset, lines.where(~is_marked)), dataset)
+    parsed = delimited.parse_lines(from_files, dataset)
+    marked = delimited.parse_lines(lines.where(is_marked).select(F.col("raw_line").cast("binary")), dataset)
+    return _store(outputs, replace(parsed, rejected=parsed.rejected.union(marked.rejected)), dataset, dataset).accepted
 
 
 def _store(outputs: Outputs, parsed: ParsedLines, dataset: str, name: str) -> ParsedLines:

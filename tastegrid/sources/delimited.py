@@ -5,6 +5,7 @@ are therefore read as lines and split by column expressions instead of by a leni
 """
 
 import re
+from codecs import BOM_UTF8
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,21 +58,24 @@ def file_format(dataset: str) -> FileFormat:
     return DATASETS[dataset]
 
 
-def read_dataset(spark: SparkSession, files_dir: str, dataset: str, header: bool = False) -> ParsedLines:
+def read_dataset(
+    spark: SparkSession, files_dir: str, dataset: str, header: bool = False, infer_types: bool = False
+) -> ParsedLines:
     """Read a dataset by name under its declared schema.
 
     With ``header``, lines that start with the first column's name are skipped instead of rejected.
+    With ``infer_types``, columns get the types that their values call for, at the price of a second pass.
     """
-    lines = read_lines(spark, files_dir, dataset)
-    return parse_lines(_without_headers(lines, file_format(dataset)) if header else lines, dataset)
+    layout, lines = file_format(dataset), read_lines(spark, files_dir, dataset)
+    if infer_types:
+        found = infer_column_types(lines, dataset).select("column_name", "inferred_type").take(len(layout.columns))
+        layout = replace(layout, columns={**layout.columns, **dict(found)})
+    return _parse(_without_headers(lines, layout) if header else lines, layout)
 
 
-def read_dataset_inferred(spark: SparkSession, files_dir: str, dataset: str) -> DataFrame:
-    """Read a dataset with the column types that its values call for, at the price of a second pass."""
-    layout = file_format(dataset)
-    lines = _without_headers(read_lines(spark, files_dir, dataset), layout)
-    found = infer_column_types(lines, dataset).select("column_name", "inferred_type").take(len(layout.columns))
-    return _parse(lines, replace(layout, columns={**layout.columns, **dict(found)})).accepted
+def has_byte_order_mark() -> Column:
+    """Whether ``raw_line`` starts with the mark that a text reader drops from the first line of a file."""
+    return F.col("raw_line").cast("binary").substr(1, len(BOM_UTF8)) == F.lit(BOM_UTF8)
 
 
 def read_lines(spark: SparkSession, files_dir: str, dataset: str) -> DataFrame:
