@@ -25,6 +25,14 @@ GENERATED_NAME_PREFIX = "SVD_Model_"
 PARAMETER_SCHEMA = "id bigint, bias double, factors array<double>, side string"
 FACTORS_TABLE = "factors"
 SUMMARY_FILE = "summary.json"
+CONFIG_COLUMNS = {
+    "created_at": "string",
+    "model_name": "string",
+    "model_version": "double",
+    "model_dir": "string",
+    "test_rmse": "double",
+    "test_mae": "double",
+}
 
 
 @dataclass
@@ -98,8 +106,15 @@ def save_parameters(model: FactorModel, config: ModelConfig) -> str:
     return target.name
 
 
-def save_config(spark: SparkSession, config: ModelConfig, parameters: str | None) -> None:
-    """Make ``config`` the model's current one."""
+def read_parameters(spark: SparkSession, config: ModelConfig, parameters: str) -> FactorModel:
+    """The model that ``save_parameters`` wrote, whether or not a config names it yet."""
+    return _read_parameters(_folder(spark, config.model_dir, config.model_name) / parameters)
+
+
+def save_config(spark: SparkSession, config: ModelConfig, parameters: str) -> None:
+    """Make ``config`` the model's current one. It must name parameters, or it would hide those stored before."""
+    if not parameters:
+        raise ValueError(f"The config of {config.model_name} names no parameters")
     configs = Journal(_folder(spark, config.model_dir, config.model_name), "config")
     configs.add({**config.to_record(), "parameters": parameters})
 

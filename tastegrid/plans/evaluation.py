@@ -5,18 +5,17 @@ from dataclasses import asdict, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tastegrid.models import evaluation, experiments
 from tastegrid.models.published import ModelChoice, published_models
-from tastegrid.models.store import ModelTarget, save_config, save_model
+from tastegrid.models.store import CONFIG_COLUMNS, ModelTarget, save_config, save_model
 from tastegrid.models.training import TrainingSettings
 from tastegrid.operators.catalog import attach_titles
 from tastegrid.operators.recommendations import recommend
 from tastegrid.operators.users import rated_pairs, user_ids
 from tastegrid.sources.outputs import Outputs
+from tastegrid.sources.schemas import ddl
 from tastegrid.sources.tables import read_table, read_tables, table_of
-from tastegrid.sources.workspace import materialize
 
 
 def score_pairs(spark: SparkSession, data_dir: str, model: ModelChoice = ModelChoice()) -> DataFrame:
@@ -32,15 +31,18 @@ def evaluate_model(
     """Measure the model's RMSE and MAE on the test set and record them in its config.
 
     A model from a model folder has its config updated there. For one from the tables, which are
-    never written to, the config goes to ``models`` in the output folder.
+    never written to, it is written as the JSON record ``evaluated_config``, apart from any stored model.
     """
     stored = model.find(spark, data_dir)
-    measured = materialize(evaluation.measure(stored.model, read_table(spark, data_dir, "ratings_test")))
-    errors = measured.first()
-    model_dir = model.model_dir or Outputs(spark, output_dir).path("models")
-    config = replace(stored.config, model_dir=model_dir, test_rmse=errors.rmse, test_mae=errors.mae)
-    save_config(spark, config, stored.parameters)
-    return measured.select(F.lit(model.model_name).alias("model_name"), "*")
+    errors = evaluation.measure(stored.model, read_table(spark, data_dir, "ratings_test")).first()
+    config = replace(stored.config, test_rmse=errors.rmse, test_mae=errors.mae)
+    if stored.parameters:
+        save_config(spark, config, stored.parameters)
+    else:
+        record = tuple(config.to_record()[name] for name in CONFIG_COLUMNS)
+        Outputs(spark, output_dir).write_json("evaluated_config", table_of(spark, ddl(CONFIG_COLUMNS), [record]))
+    schema = "model_name string, n_ratings bigint, rmse double, mae double"
+    return table_of(spark, schema, [(model.model_name, *errors)])
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:

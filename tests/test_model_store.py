@@ -12,7 +12,7 @@ from tastegrid.models.published import ModelChoice
 from tastegrid.models.store import ModelConfig, ModelTarget, load_model, save_config, save_model, save_parameters
 from tastegrid.models.training import TrainingSettings
 from tastegrid.plans.evaluation import evaluate_model
-from tastegrid.plans.training import load_or_train
+from tastegrid.plans.training import load_or_train, train_evaluate_store
 from tests.comparing import assert_same_rows
 
 QUICK = TrainingSettings(n_factors=2, iterations=1)
@@ -83,3 +83,12 @@ def test_evaluating_a_stored_model_records_its_errors(spark, odd_dir, model, tmp
     errors = evaluate_model(spark, odd_dir, model=ModelChoice("m", str(tmp_path))).first()
     config = load_model(spark, str(tmp_path), "m").config
     assert (config.model_version, config.test_rmse, config.test_mae) == (3.0, errors.rmse, errors.mae)
+
+
+def test_evaluating_the_published_model_leaves_a_trained_one_loadable(spark, odd_dir, tmp_path):
+    train_evaluate_store(spark, odd_dir, str(tmp_path), settings=QUICK)
+    errors = evaluate_model(spark, odd_dir, str(tmp_path)).first()
+    assert not load_or_train(spark, odd_dir, ModelTarget(f"{tmp_path}/models"), QUICK).first().trained
+    assert spark.read.json(f"{tmp_path}/evaluated_config").first().test_rmse == errors.rmse
+    with pytest.raises(ValueError, match="names no parameters"):
+        save_config(spark, ModelConfig(str(tmp_path), "m"), None)
