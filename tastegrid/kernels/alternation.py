@@ -66,20 +66,29 @@ def user_solutions(batches: Baskets, movies: pa.Table, objective: Objective) ->
 
 
 def movie_equations(batches: Baskets, movies: pa.Table, objective: Objective) -> Iterator[Equations]:
-    """Fit the users, and yield what they say about each movie in condensed form."""
+    """Fit the users, and yield what they say about each movie in condensed form, whenever much has gathered."""
+    held = []
+    for equations in _uncondensed_equations(batches, movies, objective):
+        held = [Equations.merge(*held, equations.condensed()).condensed()]
+        if held[0].rows.size >= EQUATION_CELLS_PER_PORTION:
+            yield held.pop()
+    yield from held
+
+
+def _uncondensed_equations(batches: Baskets, movies: pa.Table, objective: Objective) -> Iterator[Equations]:
     terms, penalty = _held_fixed(movies, objective)
-    held, all_users = [], np.empty((0, objective.n_factors))
+    all_users = np.empty((0, objective.n_factors))
     for portion in _portions(batches, movies, objective):
         users = portion.of_users(terms).solve(penalty)
-        held = [Equations.merge(*held, portion.of_movies(users).condensed()).condensed()]
+        yield portion.of_movies(users)
         if objective.unrated_weight:
             all_users = np.linalg.qr(np.vstack((all_users, users[:, 1:])), mode="r")
     if len(all_users):
         # The pull toward 0 that these users exert is the same few rows for every movie.
         pull = np.pad(np.sqrt(objective.unrated_weight) * all_users, ((0, 0), (1, 1)))
-        unrated = Equations(column(movies, "id"), np.full(len(movies), len(pull)), np.tile(pull, (len(movies), 1)))
-        held = [Equations.merge(*held, unrated).condensed()]
-    yield from held
+        for part in work_slices(np.full(len(movies), pull.size), EQUATION_CELLS_PER_PORTION):
+            ids = column(movies, "id")[part]
+            yield Equations(ids, np.full(len(ids), len(pull)), np.tile(pull, (len(ids), 1)))
 
 
 def _held_fixed(movies: pa.Table, objective: Objective) -> tuple[np.ndarray, Penalty]:

@@ -2,19 +2,21 @@
 
 from dataclasses import asdict, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from tastegrid.models.evaluation import measure
-from tastegrid.models.store import ModelConfig, StoredModel, load_model, save_model
+from tastegrid.models.evaluation import error_measures, scorable
+from tastegrid.models.factor_model import FactorModel
+from tastegrid.models.store import ModelConfig, StoredModel, load_model, read_parameters, save_config, save_parameters
 from tastegrid.models.training import TrainingSettings, fit_ratings
 from tastegrid.operators.splits import split_by_pair
 from tastegrid.sources.filesystem import Location
+from tastegrid.sources.workspace import materialize
 
 
 def train_and_store(
     ratings: DataFrame, config: ModelConfig, settings: TrainingSettings, holdout: DataFrame | None = None
 ) -> StoredModel:
-    """Fit a model, measure it and only then store it, so that its config carries the errors.
+    """Fit a model, measure it and only then let it load, so that its config carries the errors.
 
     Without a ``holdout``, a random quarter of the rated pairs is kept out of training to measure on.
     """
@@ -22,10 +24,18 @@ def train_and_store(
         rows = split_by_pair(ratings, settings.seed)
         ratings = rows.where("split = 'train'")
         holdout = rows.where("split = 'test'")
-    model = fit_ratings(ratings, settings)
-    errors = measure(model, holdout).first()
-    details = {**config.details, **asdict(settings)}
-    return save_model(model, replace(config, test_rmse=errors.rmse, test_mae=errors.mae, details=details))
+    draft = _draft(ratings, config, settings)
+    return _publish(draft, draft.model.predict(scorable(holdout)))
+
+
+def train_store_and_predict(
+    ratings: DataFrame, config: ModelConfig, settings: TrainingSettings, rows: DataFrame, is_held_out: Column | str
+) -> DataFrame:
+    """``train_and_store``, returning ``rows`` with their predictions. The held-out ones among them give the errors."""
+    draft = _draft(ratings, config, settings)
+    predictions = materialize(draft.model.predict(rows))
+    _publish(draft, predictions.where(is_held_out))
+    return predictions
 
 
 def load_or_train(
@@ -36,3 +46,23 @@ def load_or_train(
     Location(spark, config.model_dir).make_folder()
     stored = load_model(spark, config.model_dir, config.model_name)
     return (stored, False) if stored else (train_and_store(ratings, config, settings), True)
+
+
+def _draft(ratings: DataFrame, config: ModelConfig, settings: TrainingSettings) -> StoredModel:
+    """Fit a model straight into its model folder, where nothing loads it until it is published."""
+    parameters = None
+
+    def keep(model: FactorModel) -> FactorModel:
+        nonlocal parameters
+        parameters = save_parameters(model, config)
+        return read_parameters(ratings.sparkSession, config, parameters)
+
+    model = fit_ratings(ratings, settings, keep)
+    return StoredModel(model, replace(config, details={**config.details, **asdict(settings)}), parameters)
+
+
+def _publish(draft: StoredModel, held_out: DataFrame) -> StoredModel:
+    errors = held_out.agg(*error_measures()).first()
+    config = replace(draft.config, test_rmse=errors.rmse, test_mae=errors.mae)
+    save_config(held_out.sparkSession, config, draft.parameters)
+    return replace(draft, config=config)

@@ -5,7 +5,7 @@ Here biases are fitted with the factors, and a movie's equations are condensed w
 live, so a movie that everyone has rated costs no more shuffle than any other.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,9 +23,10 @@ from tastegrid.limits import Limits
 from tastegrid.models.factor_model import FactorModel
 from tastegrid.models.ridge import ridge_by_key, solve_condensed
 from tastegrid.operators.joins import join_lookup
-from tastegrid.operators.leaderboards import movie_totals
 from tastegrid.session import concurrently
-from tastegrid.sources.workspace import cut_lineage, materialize, materialize_all
+from tastegrid.sources.workspace import materialize, materialize_all
+
+Keeper = Callable[[FactorModel], FactorModel]
 
 INITIAL_FACTOR_RANGE = 0.35
 CHOICE_UNRATED_WEIGHT = 0.3
@@ -60,14 +61,24 @@ def pair_means(ratings: DataFrame) -> DataFrame:
     return pairs.agg(F.avg("rating").cast("double").alias("rating"), F.count("*").alias("weight"))
 
 
-def fit_ratings(ratings: DataFrame, settings: TrainingSettings = TrainingSettings()) -> FactorModel:
-    """Fit a model to the complete rows of ``ratings``. Without any, it predicts the middle of the scale."""
-    return fit_ratings_each(ratings, [settings])[0]
+def keep_in_shared_folder(model: FactorModel) -> FactorModel:
+    """Compute both tables of a model once."""
+    return FactorModel(model.global_mean, model.n_factors, *materialize_all(model.users, model.movies))
+
+
+def fit_ratings(
+    ratings: DataFrame, settings: TrainingSettings = TrainingSettings(), keep: Keeper = keep_in_shared_folder
+) -> FactorModel:
+    """Fit a model to the complete rows of ``ratings``. Without any, it predicts the middle of the scale.
+
+    ``keep`` writes the model, as the last step of the fit, and returns it as stored.
+    """
+    return _fit(pair_means(ratings), [settings], unrated_weight=0.0, keep=keep)[0]
 
 
 def fit_ratings_each(ratings: DataFrame, candidates: Sequence[TrainingSettings]) -> list[FactorModel]:
     """Fit one model for each of the settings, arranging the ratings only once."""
-    return _fit(pair_means(ratings), movie_totals(ratings.where(is_complete())), candidates, unrated_weight=0.0)
+    return _fit(pair_means(ratings), candidates, unrated_weight=0.0)
 
 
 def fit_choices(ratings: DataFrame, settings: TrainingSettings = TrainingSettings()) -> FactorModel:
@@ -77,23 +88,27 @@ def fit_choices(ratings: DataFrame, settings: TrainingSettings = TrainingSetting
     2008). The pull toward 0 is summed in closed form, so unrated pairs are never listed.
     """
     chosen = ratings.where(has_pair()).selectExpr("user_id", "movie_id", "1 AS rating", "1 AS weight")
-    return _fit(chosen.distinct(), movie_totals(chosen), [settings], CHOICE_UNRATED_WEIGHT)[0]
+    return _fit(chosen.distinct(), [settings], CHOICE_UNRATED_WEIGHT)[0]
 
 
 def _fit(
-    pairs: DataFrame, totals: DataFrame, candidates: Sequence[TrainingSettings], unrated_weight: float
+    pairs: DataFrame,
+    candidates: Sequence[TrainingSettings],
+    unrated_weight: float,
+    keep: Keeper = keep_in_shared_folder,
 ) -> list[FactorModel]:
-    """Fit distinct ``user_id, movie_id, rating, weight`` rows, given the ``movie_totals`` behind them."""
+    """Fit distinct ``user_id, movie_id, rating, weight`` rows, which are computed once."""
     spark = pairs.sparkSession
-    limits, totals = Limits.of(spark), cut_lineage(totals)
+    limits, pairs = Limits.of(spark), materialize(pairs)
+    sums = F.expr("sum(weight) AS n_ratings"), F.expr("sum(rating * weight) AS rating_sum")
+    totals = pairs.groupBy("movie_id").agg(*sums)
     n_movies, n_rows, rating_sum = totals.agg(F.count("*"), *pooled_totals()).first()
     mean_rating = float(rating_sum / n_rows) if n_rows else MIDDLE_OF_SCALE
     mean = 0.0 if unrated_weight else mean_rating
 
-    equation_width = max(settings.n_factors for settings in candidates) + 2
-    if 0 < n_movies <= limits.broadcast_rows(numbers_per_row=equation_width**2):
-        alternate = _alternate_by_broadcast
-        arranged = _baskets(pairs, limits.task_count(spark, n_rows))
+    numbers_per_movie = max(settings.n_factors for settings in candidates) + 1
+    if 0 < n_movies <= limits.broadcast_rows(numbers_per_movie):
+        alternate, arranged = _alternate_by_broadcast, _baskets(pairs, limits.task_count(spark, n_rows)).persist()
     else:
         alternate, arranged = _alternate_by_joins, pairs
 
@@ -101,10 +116,8 @@ def _fit(
         objective = Objective(settings.n_factors, mean, settings.regularisation, settings.bias_damping, unrated_weight)
         start = _starting_movies(totals, objective, settings.seed)
         users, movies = alternate(arranged, start, objective, settings.iterations if n_movies else 0)
-        users, movies = materialize_all(_as_side(users, "user_id"), _as_side(movies, "movie_id"))
-        return FactorModel(mean, settings.n_factors, users, movies)
+        return keep(FactorModel(mean, settings.n_factors, _as_side(users, "user_id"), _as_side(movies, "movie_id")))
 
-    arranged.persist()
     try:
         return concurrently(spark, [partial(fit_one, settings) for settings in candidates])
     finally:

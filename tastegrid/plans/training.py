@@ -69,7 +69,7 @@ def fit_model(
 ) -> DataFrame:
     """Fit and store a model on the whole ready-made base set, and predict the ready-made test set."""
     base, test = read_tables(spark, data_dir, "ratings_base", "ratings_test")
-    return lifecycle.train_and_store(base, target.config(spark), settings, test).model.predict(scorable(test))
+    return lifecycle.train_store_and_predict(base, target.config(spark), settings, scorable(test), is_held_out="true")
 
 
 def train_evaluate_store(
@@ -86,8 +86,8 @@ def train_evaluate_store(
     outputs = Outputs(spark, output_dir)
     base = read_table(spark, data_dir, "ratings_base")
     outputs.write_table("incomplete", base.where(~is_complete()))
-    stored = lifecycle.train_and_store(base, target.config(spark, outputs.folder), settings)
-    return stored.model.predict(split_by_pair(rating_triples(base), settings.seed))
+    rows, config = split_by_pair(rating_triples(base), settings.seed), target.config(spark, outputs.folder)
+    return lifecycle.train_store_and_predict(rows.where("split = 'train'"), config, settings, rows, "split = 'test'")
 
 
 def load_or_train(

@@ -88,6 +88,15 @@ def test_an_iteration_solves_both_sides_exactly(spark, odd_dir, fit, sql, unrate
         np.testing.assert_allclose(table(fitted), expected, atol=1e-9)
 
 
+def test_long_vectors_are_still_broadcast_and_flushing_changes_nothing(session_with, odd_dir, monkeypatch):
+    ratings = read_table(session_with({"spark.tastegrid.broadcast_bytes": 100_000}), odd_dir, "ratings")
+    settings = TrainingSettings(n_factors=100, iterations=1)
+    monkeypatch.setattr("tastegrid.models.training._alternate_by_joins", None)
+    at_once = fit_ratings(ratings, settings).parameters()
+    monkeypatch.setattr("tastegrid.kernels.alternation.EQUATION_CELLS_PER_PORTION", 5000)
+    assert_same_rows(fit_ratings(ratings, settings).parameters(), at_once)
+
+
 def test_settings_must_be_positive():
     with pytest.raises(ValueError, match="positive"):
         TrainingSettings(regularisation=0)
