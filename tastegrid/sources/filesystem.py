@@ -36,6 +36,10 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._file_system.getFileStatus(self._hadoop_path).isFile()
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def child_names(self) -> Iterator[str]:
         """Names inside this folder, fetched one by one from the greatest down; none if it does not exist."""
         everything = Location(self.spark, re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", self.path)) / "*"

@@ -64,7 +64,7 @@ class KeyedTable:
             return
         parts = self._record()["parts"] if self.exists() else []
         if len(parts) > MAX_CHANGE_PARTS:
-            parts = [parts[0], self._write_part(self._resolve(parts[1:], rows.schema).hint("rebalance"))]
+            parts = self._compact(parts, rows.schema)
         self._commit(parts, rows, version)
 
     def accumulate(self, increments: DataFrame, version: int | None = None) -> None:
@@ -74,6 +74,16 @@ class KeyedTable:
         sums = [F.sum(name).alias(name) for name in increments.columns if name not in self.keys]
         self.upsert(increments.groupBy(*self.keys).agg(*sums), version)
 
+    def _compact(self, parts: list[str], schema: StructType) -> list[str]:
+        """Merge the newest parts, back to the oldest that is no larger than all after it together.
+
+        A large part, the base included, is thus rewritten only once the changes have grown to its size.
+        """
+        sizes = [(self._folder / name).size() for name in parts]
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        first = next(outgrown, len(parts) - 2)
+        return [*parts[:first], self._write_part(self._resolve(parts[first:], schema).orderBy(*self.keys))]
+
     def _has(self, version: int | None) -> bool:
         return version is not None and (current := self.version) is not None and version <= current
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tastegrid.sources.delimited import format_lines, read_dataset, read_dataset_inferred
+from tastegrid.sources.delimited import format_lines, read_dataset
 from tastegrid.sources.keyed_table import MAX_CHANGE_PARTS, KeyedTable
 from tastegrid.sources.outputs import Outputs
 from tastegrid.sources.tables import check_table, read_table
@@ -41,7 +41,7 @@ def test_a_header_is_skipped_only_on_request_and_broken_bytes_are_kept(spark, tm
 
 def test_inferred_types_follow_the_values(spark, tmp_path):
     (tmp_path / "ua.base").write_text("1\t4294967296\t3.5\t\n2\t3\t4\t\n")
-    rows = read_dataset_inferred(spark, str(tmp_path), "base")
+    rows = read_dataset(spark, str(tmp_path), "base", infer_types=True).accepted
     assert rows.dtypes == [("user_id", "int"), ("movie_id", "bigint"), ("rating", "double"), ("rated_at", "string")]
     assert rows_of(rows) == [(1, 2**32, 3.5, None), (2, 3, 4.0, None)]
 
@@ -77,6 +77,17 @@ def test_totals_stay_right_through_replays_and_compaction(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= MAX_CHANGE_PARTS + 1
 
 
+@pytest.mark.parametrize(("n_rows", "is_rewritten"), [(3, True), (50_000, False)])
+def test_the_base_is_rewritten_only_once_the_changes_outgrow_it(spark, tmp_path, n_rows, is_rewritten):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(0, n_rows, 1, 1))
+    base_files = set(table.read().inputFiles())
+    for key in range(MAX_CHANGE_PARTS + 1):
+        table.upsert(spark.range(-key - 1, -key, 1, 1))
+    assert table.read().count() == n_rows + MAX_CHANGE_PARTS + 1
+    assert base_files.isdisjoint(table.read().inputFiles()) == is_rewritten
+
+
 def test_a_writer_removes_only_superseded_parts_of_its_own(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tastegrid.sources.keyed_table.KEPT_VERSIONS", 2)
     KeyedTable(spark, str(tmp_path), ["id"]).replace(spark.range(9))
