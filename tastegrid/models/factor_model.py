@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -48,6 +49,10 @@ class FactorModel:
         """The model reduced to one user, whose single row is read by a pushed-down filter and broadcast."""
         return replace(self, users=F.broadcast(self.users.where(F.col("user_id") == user_id)))
 
+    def for_users(self, narrow: Callable[[DataFrame], DataFrame]) -> FactorModel:
+        """The model reduced to the users that a ``narrower`` keeps, so that no join shuffles the other vectors."""
+        return replace(self, users=narrow(self.users))
+
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_rating`` to rows with a ``user_id`` and a ``movie_id``. No row is dropped."""
         return self.score(pairs).select(*pairs.columns, "predicted_rating")

@@ -1,9 +1,15 @@
 """Joins that stay balanced when one id holds a large share of the rows, and size checks for broadcasts."""
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.sources.workspace import materialize
+
+MAX_PUSHED_KEYS = 1000
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one integer ``key`` may be very frequent, to a table about those keys.
@@ -22,6 +28,19 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return join_lookup(rows, wanted.select(key), key, "left_semi")
 
 
+def narrower(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """``narrow_to`` for large stored tables, at a cost that follows the number of integer keys ``wanted``.
+
+    A few keys become a filter, with which a scan skips the other row groups of a table that is clustered
+    by ``key``. More are stored, so that Spark sees whether it can broadcast them and shuffle nothing.
+    """
+    keys = materialize(wanted.select(key).dropna().distinct())
+    few = fetch_if_small(keys, MAX_PUSHED_KEYS)
+    if few is None:
+        return lambda rows: narrow_to(rows, keys, key)
+    return lambda rows: rows.where(f"{key} IN ({', '.join(map(str, few[key].to_pylist())) or 'NULL'})")
+
+
 def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """The rows, for broadcasting to Python tasks; ``None`` if there are more than ``max_rows``."""
     table = rows.limit(max_rows + 1).toArrow()

@@ -57,9 +57,9 @@ def require_users_known_by_then(checked: DataFrame, history: DataFrame) -> DataF
     return _reject_users(matched, F.expr("_known IS NULL OR _since >= received_at")).select(*checked.columns)
 
 
-def addressed_to(requests: DataFrame, kind: str) -> DataFrame:
-    """The requests of one kind, and those of no known kind, which every serving job reports as rejected."""
-    return requests.where((F.col("kind") == kind) | _has_unknown_kind())
+def is_addressed_to(kind: str) -> Column:
+    """Whether a request is of this kind, or of no known kind, which every serving job reports as rejected."""
+    return (F.col("kind") == kind) | _has_unknown_kind()
 
 
 def accepted(checked: DataFrame) -> DataFrame:

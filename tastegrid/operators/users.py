@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastegrid.functions.ratings import average_rating, has_pair, is_complete, rating_totals
 from tastegrid.functions.times import earliest_or_always
 from tastegrid.operators.catalog import genre_lookup, listed_ids
-from tastegrid.operators.joins import join_lookup, narrow_to
+from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.leaderboards import movie_totals
 from tastegrid.operators.ranking import top_per_group
 from tastegrid.sources.workspace import materialize
@@ -32,14 +32,24 @@ def rating_counts(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count("*").alias("n_ratings"))
 
 
-def dated_history(ratings: DataFrame, feed: DataFrame, users: DataFrame) -> DataFrame:
-    """The distinct ``user_id, movie_id`` of ``users``, each with the time that it has been ``known_since``.
+def clustered_by_user(rows: DataFrame) -> DataFrame:
+    """The rows in an order for storing, so that a look-up reads little. A hot user still spans several tasks."""
+    return rows.orderBy("user_id", "movie_id")
+
+
+def seen_movies(ratings: DataFrame) -> DataFrame:
+    """The distinct ``user_id, movie_id``, clustered by user. A null movie stays, as it shows that a user exists."""
+    return clustered_by_user(ratings.select("user_id", "movie_id").dropna(subset="user_id").distinct())
+
+
+def dated_history(ratings: DataFrame, feed: DataFrame) -> DataFrame:
+    """The distinct ``user_id, movie_id``, each with the time that it has been ``known_since``.
 
     That is the first arrival in ``feed``, or null for a row of ``ratings``, which was always known.
     """
     pair = ["user_id", "movie_id"]
     rows = feed.select(*pair, "arrived_at").unionByName(ratings.select(*pair), allowMissingColumns=True)
-    return narrow_to(rows, users, "user_id").groupBy(*pair).agg(earliest_or_always("arrived_at").alias("known_since"))
+    return rows.groupBy(*pair).agg(earliest_or_always("arrived_at").alias("known_since"))
 
 
 def ratings_of(ratings: DataFrame, user_id: int) -> DataFrame:

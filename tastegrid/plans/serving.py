@@ -9,10 +9,10 @@ from tastegrid.models.published import ModelChoice
 from tastegrid.operators import requests as rules
 from tastegrid.operators.answers import answer_requests
 from tastegrid.operators.catalog import movie_list, titled_ratings
-from tastegrid.operators.joins import join_lookup
+from tastegrid.operators.joins import join_lookup, narrower
 from tastegrid.operators.leaderboards import TIERS, best_rated, movie_averages, tiered
 from tastegrid.operators.partitioning import spread
-from tastegrid.operators.users import rating_triples
+from tastegrid.operators.users import clustered_by_user, rating_triples
 from tastegrid.session import concurrently
 from tastegrid.sources.outputs import Outputs
 from tastegrid.sources.tables import check_table, read_table, read_tables
@@ -32,7 +32,7 @@ def start_service(
     published = outputs.write_all(
         {
             "movies": movie_list(movies),
-            "ratings": rating_triples(ratings),
+            "ratings": clustered_by_user(rating_triples(ratings)),
             "movie_ratings": titled_ratings(movies, ratings),
             "average_ratings": movie_averages(movies, ratings),
             "user_factors": loaded.users,
@@ -56,19 +56,35 @@ def known_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.user_existence(*read_tables(spark, data_dir, "requests", "ratings"))
 
 
-def serve_top_movies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give each valid request for top movies the leaderboard of its size. Writes ``answers`` and ``rejected``."""
+def serve_top_movies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, service_dir: str | None = None
+) -> DataFrame:
+    """Give each valid request for top movies the leaderboard of its size. Writes ``answers`` and ``rejected``.
+
+    With ``service_dir``, the output folder of ``start_service``, the lists come from there and no rating is read.
+    """
     checked = _checked_requests(spark, data_dir, rules.TOP_MOVIES)
-    boards = tiered(movie_averages(*read_tables(spark, data_dir, "movies", "ratings")))
+    if service_dir:
+        boards = tiered(Outputs(spark, service_dir).read_table(f"top_{max(TIERS)}"))
+    else:
+        boards = tiered(movie_averages(*read_tables(spark, data_dir, "movies", "ratings")))
     answers = spread(rules.accepted(checked), "request_id").join(F.broadcast(boards), F.col("n") == F.col("tier"))
     return _deliver(output_dir, checked, answers.select("request_id", "rank", "movie_id", "title", "average_rating"))
 
 
-def serve_user_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Deliver the ratings of each validly requested user, once. Writes ``answers`` and ``rejected``."""
-    ratings = read_table(spark, data_dir, "ratings")
-    kind = rules.USER_RATINGS
-    checked = materialize(rules.require_known_users(_checked_requests(spark, data_dir, kind), ratings, kind))
+def serve_user_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, service_dir: str | None = None
+) -> DataFrame:
+    """Deliver the ratings of each validly requested user, once. Writes ``answers`` and ``rejected``.
+
+    With ``service_dir``, the output folder of ``start_service``, they are looked up in its clustered table.
+    """
+    checked = _checked_requests(spark, data_dir, rules.USER_RATINGS)
+    if service_dir:
+        ratings = narrower(checked, "user_id")(Outputs(spark, service_dir).read_table("ratings"))
+    else:
+        ratings = read_table(spark, data_dir, "ratings")
+    checked = materialize(rules.require_known_users(checked, ratings, rules.USER_RATINGS))
     wanted = rules.accepted(checked).groupBy("user_id").agg(F.count("*").alias("n_requests"))
     return _deliver(output_dir, checked, join_lookup(rating_triples(ratings), wanted, "user_id"))
 
@@ -85,7 +101,7 @@ def serve_recommendations(
 
 
 def _checked_requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    requests = rules.addressed_to(read_table(spark, data_dir, "requests"), kind)
+    requests = read_table(spark, data_dir, "requests").where(rules.is_addressed_to(kind))
     return rules.check_parameters(rules.distinct_requests(requests))
 
 

@@ -57,6 +57,9 @@ class Outputs:
         writes = [partial(write or self.write_table, name, rows) for name, rows in results.items()]
         return dict(zip(results, concurrently(self.spark, writes)))
 
+    def read_table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
+
     def read_json(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.json(self.path(name), schema, mode="FAILFAST", **JSON_FORMAT)
 

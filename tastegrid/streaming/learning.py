@@ -16,13 +16,14 @@ from tastegrid.models.store import ModelTarget, StoredModel, load_model
 from tastegrid.models.training import TrainingSettings
 from tastegrid.models.updates import adjust
 from tastegrid.operators.catalog import attach_titles
+from tastegrid.operators.joins import narrower
 from tastegrid.operators.recommendations import replacement_lists, without_placeholders
 from tastegrid.operators.users import rated_pairs, user_ids
 from tastegrid.session import concurrently
 from tastegrid.sources.outputs import Outputs
 from tastegrid.sources.schemas import SIDES
-from tastegrid.sources.tables import read_tables, table_of
-from tastegrid.streaming.runner import StreamOptions, distinct_stream, run_batches
+from tastegrid.sources.tables import read_table, read_tables, table_of
+from tastegrid.streaming.runner import StreamOptions, distinct_stream, run_batches, stored_history
 
 DAILY_ERROR_SCHEMA = "arrival_date date, n_ratings bigint, n_unseen bigint, rmse double, mae double"
 FRESH_LIST_SCHEMA = "user_id bigint, rank int, movie_id bigint, predicted_rating double, title string, batch int"
@@ -44,11 +45,11 @@ def stream_model_error(
 
     def track(events: DataFrame, version: int) -> None:
         n_unseen = F.count_if(F.isnull("user_bias") | F.isnull("movie_bias")).alias("n_unseen")
-        by_day = model.load(spark, data_dir).score(events).groupBy(arrival_date().alias("arrival_date"))
+        loaded = model.load(spark, data_dir).for_users(narrower(events, "user_id"))
+        by_day = loaded.score(events).groupBy(arrival_date().alias("arrival_date"))
         table.accumulate(by_day.agg(*error_totals(), n_unseen), version)
 
-    feed = distinct_stream(spark, data_dir, "rating_feed", options)
-    run_batches(feed.where(is_complete()), track, outputs, options)
+    run_batches(distinct_stream(spark, data_dir, "rating_feed", options, is_complete()), track, outputs, options)
     if not table.exists():
         return table_of(spark, DAILY_ERROR_SCHEMA)
     return table.read().select("arrival_date", "n_ratings", "n_unseen", *errors_of_totals())
@@ -87,8 +88,7 @@ def stream_periodic_retrain(
         so_far = spark.read.schema(new_events.schema).parquet(outputs.path("training_events"))
         publish(scorable(base).unionByName(scorable(so_far)))
 
-    feed = distinct_stream(spark, data_dir, "rating_feed", options)
-    run_batches(feed.where(is_complete()), retrain, outputs, options)
+    run_batches(distinct_stream(spark, data_dir, "rating_feed", options, is_complete()), retrain, outputs, options)
     latest = published() or publish(scorable(base))
     n_train = F.lit(latest.config.details.get("n_train")).cast("bigint")
     return latest.model.predict(scorable(test).withColumn("n_train", n_train))
@@ -111,7 +111,7 @@ def stream_online_recommendations(
     every user who has rated since the stream began, with the ``batch`` that made it.
     """
     outputs = Outputs(spark, output_dir)
-    movies, ratings = read_tables(spark, data_dir, "movies", "ratings")
+    movies, seen = read_table(spark, data_dir, "movies"), stored_history(outputs, data_dir)
     start = model.load(spark, data_dir)
     moved = {side: outputs.keyed_table(f"{side}_factors", f"{side}_id") for side in SIDES}
     rated = outputs.keyed_table("rated", "user_id", "movie_id")
@@ -122,13 +122,13 @@ def stream_online_recommendations(
         return replace(start, users=users, movies=movie_terms)
 
     def learn(events: DataFrame, version: int) -> None:
-        changes = adjust(model_at(version - 1), events, user_inertia, movie_inertia)
+        of_raters = narrower(events, "user_id")
+        changes = adjust(model_at(version - 1).for_users(of_raters), events, user_inertia, movie_inertia)
         upserts = [(moved["user"], changes.users), (moved["movie"], changes.movies), (rated, rated_pairs(events))]
         concurrently(spark, [partial(table.upsert, rows, version) for table, rows in upserts])
-        history = ratings.select(*rated.keys).unionByName(rated.read(version))
-        fresh = replacement_lists(model_at(version), movies, history, user_ids(events), n)
+        history = of_raters(seen.unionByName(rated.read(version)))
+        fresh = replacement_lists(replace(model_at(version), users=changes.users), movies, history, user_ids(events), n)
         lists.upsert(attach_titles(fresh, movies).withColumn("batch", F.lit(version)), version)
 
-    feed = distinct_stream(spark, data_dir, "rating_feed", options)
-    run_batches(feed.where(has_pair()), learn, outputs, options)
+    run_batches(distinct_stream(spark, data_dir, "rating_feed", options, has_pair()), learn, outputs, options)
     return without_placeholders(lists.read()) if lists.exists() else table_of(spark, FRESH_LIST_SCHEMA)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.ratings import average_rating, is_on_scale, pooled_totals, rating_totals
 from tastegrid.functions.times import SECONDS_PER_DAY, arrival_date, utc_date
+from tastegrid.operators.joins import narrower
 from tastegrid.operators.leaderboards import full_ranking, movie_totals
 from tastegrid.operators.ranking import top_per_group
 from tastegrid.operators.users import rating_counts
@@ -78,8 +79,9 @@ def stream_known_users(
     outputs = Outputs(spark, output_dir)
     table = outputs.keyed_table("known_users", "user_id")
     if not table.exists():
+        counts = rating_counts(read_table(spark, data_dir, "ratings")).orderBy("user_id")
         table.replace(
-            rating_counts(read_table(spark, data_dir, "ratings")).selectExpr(
+            counts.selectExpr(
                 "user_id",
                 "n_ratings AS n_history",
                 "0L AS n_events",
@@ -89,12 +91,12 @@ def stream_known_users(
         )
 
     def upsert(changed: DataFrame, version: int) -> None:
-        merged = table.read(version=0).select("user_id", "n_history").join(changed, "user_id", "right")
-        table.upsert(merged.fillna({"n_history": 0}), version)
+        before = narrower(changed, "user_id")(table.read())
+        merged = changed.join(before.select("user_id", "n_history"), "user_id", "left").fillna({"n_history": 0})
+        table.upsert(merged.select(*before.columns), version)
 
     activity = (
-        distinct_stream(spark, data_dir, "rating_feed", options)
-        .dropna(subset="user_id")
+        distinct_stream(spark, data_dir, "rating_feed", options, "user_id IS NOT NULL")
         .groupBy("user_id")
         .agg(
             F.count("*").alias("n_events"),

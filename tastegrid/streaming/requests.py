@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tastegrid.models.published import ModelChoice
 from tastegrid.operators import requests as rules
 from tastegrid.operators.answers import answer_requests_as_of
-from tastegrid.operators.users import dated_history, user_ids
+from tastegrid.operators.joins import narrower
+from tastegrid.operators.users import dated_history
 from tastegrid.sources.filesystem import Location
 from tastegrid.sources.outputs import Outputs
 from tastegrid.sources.schemas import ddl
 from tastegrid.sources.tables import read_tables
 from tastegrid.sources.workspace import materialize
-from tastegrid.streaming.runner import StreamOptions, distinct_stream, run_batches
+from tastegrid.streaming.runner import StreamOptions, distinct_stream, run_batches, stored_history
 
 ANSWER_COLUMNS = {
     "request_id": "bigint",
@@ -32,19 +33,23 @@ def stream_serve_requests(
     """Answer a stream of recommendation requests, leaving out what the user had rated by the time they asked.
 
     Each batch adds its own partition of JSON records to ``answers`` and ``rejected``; a batch that
-    comes again replaces them. The tables and the model are looked up anew for every batch.
+    comes again replaces them. The history is stored once, clustered by user. The feed, the catalog
+    and the model are looked up anew for every batch, and only the askers' rows leave a scan.
     """
     outputs = Outputs(spark, output_dir)
+    seen = stored_history(outputs, data_dir)
 
     def answer(requests: DataFrame, version: int) -> None:
-        movies, ratings, feed = read_tables(spark, data_dir, "movies", "ratings", "rating_feed")
-        history = materialize(dated_history(ratings, feed, user_ids(requests)))
+        movies, feed = read_tables(spark, data_dir, "movies", "rating_feed")
+        of_askers = narrower(requests, "user_id")
+        history = materialize(dated_history(of_askers(seen), of_askers(feed)))
         checked = materialize(rules.require_users_known_by_then(requests, history))
-        answers = answer_requests_as_of(model.load(spark, data_dir), movies, history, rules.accepted(checked))
+        loaded = model.load(spark, data_dir).for_users(of_askers)
+        answers = answer_requests_as_of(loaded, movies, history, rules.accepted(checked))
         results = {"answers": answers.select(*ANSWER_COLUMNS), "rejected": rules.rejected(checked)}
         outputs.write_all({f"{name}/batch={version}": rows for name, rows in results.items()}, outputs.write_json)
 
     Location(spark, outputs.claim("answers")).make_folder()
-    requests = rules.addressed_to(distinct_stream(spark, data_dir, "requests", options), rules.RECOMMEND)
+    requests = distinct_stream(spark, data_dir, "requests", options, rules.is_addressed_to(rules.RECOMMEND))
     run_batches(rules.check_parameters(requests), answer, outputs, options)
     return outputs.read_json("answers", ddl(ANSWER_COLUMNS)).select(*ANSWER_COLUMNS)

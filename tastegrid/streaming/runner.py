@@ -6,17 +6,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tastegrid.kernels.arrays import column
+from tastegrid.operators.users import seen_movies
 from tastegrid.session import apply_defaults, parallelism
 from tastegrid.sources.outputs import Outputs
-from tastegrid.sources.tables import stream_table
+from tastegrid.sources.tables import read_table, stream_table
 from tastegrid.sources.workspace import materialize, scratch_scope
 
-# For each table that can be streamed, the column that identifies a row and the time of its first receipt.
-STREAM_KEYS = {"rating_feed": ("event_id", "arrived_at"), "requests": ("request_id", "received_at")}
+# For each table that can be streamed, the column that identifies a row.
+STREAM_KEYS = {"rating_feed": "event_id", "requests": "request_id"}
 
 # Unless the session says otherwise, state is kept on disk and checkpointed as a log of changes.
 STATE_SETTINGS = {
@@ -36,30 +37,37 @@ class StreamOptions:
         follow: Keep running and wait for new files, instead of stopping once all present are done.
         interval: How often to look for new files when following.
         files_per_batch: The most files in one batch.
-        horizon: How late a row may be delivered, such as '30 days'. Older ids are then forgotten,
-            and older rows dropped. Without one, every id is remembered and nothing is dropped.
     """
 
     follow: bool = False
     interval: str = "1 minute"
     files_per_batch: int | None = None
-    horizon: str | None = None
 
 
-def distinct_stream(spark: SparkSession, data_dir: str, table: str, options: StreamOptions) -> DataFrame:
-    """The table as a stream in which each id occurs once, however often it is delivered."""
-    key, received = STREAM_KEYS[table]
+def distinct_stream(
+    spark: SparkSession, data_dir: str, table: str, options: StreamOptions, condition: Column | str = "true"
+) -> DataFrame:
+    """The rows that meet ``condition`` as a stream in which each id occurs once, however late or often it comes.
+
+    Copies are equal, so the condition goes to the scan and no state is kept for the rows that fail it.
+    """
+    key = STREAM_KEYS[table]
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(np.unique(column(batch, key), return_index=True)[1])
 
     # Streaming de-duplication has no map-side step, so a flood of copies is thinned before its shuffle.
-    rows = stream_table(spark, data_dir, table, options.files_per_batch)
-    rows = rows.mapInArrow(thin, rows.schema)
-    if options.horizon:
-        return rows.withWatermark(received, options.horizon).dropDuplicates([key, received])
-    return rows.dropDuplicates([key])
+    rows = stream_table(spark, data_dir, table, options.files_per_batch).where(condition)
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates([key])
+
+
+def stored_history(outputs: Outputs, data_dir: str) -> DataFrame:
+    """The ``seen_movies`` of the rating history, which only a stream's first start reads and stores as ``history``."""
+    table = outputs.keyed_table("history", "user_id")
+    if not table.exists():
+        table.replace(seen_movies(read_table(outputs.spark, data_dir, "ratings")))
+    return table.read()
 
 
 def run_batches(

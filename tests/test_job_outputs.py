@@ -10,8 +10,8 @@ from tastegrid import cli
 from tastegrid.jobs import JOBS
 from tastegrid.plans import ingestion, merging, merging_sql, recommending, registry, registry_sql, serving, training
 from tastegrid.sources.keyed_table import KeyedTable
-from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.tables import UNKNOWN_USER, odd_tables, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.tables import FEED_ONLY_USER, FEED_START, UNKNOWN_USER, odd_tables, write_tables
 
 
 def json_records(folder: Path) -> list[dict]:
@@ -86,22 +86,53 @@ def test_the_new_split_is_written_as_tab_separated_files(spark, odd_dir, tmp_pat
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "order", "sql"),
+    ("job", "table", "sql"),
     [
-        (merging.merge_rating_feed, "rating_feed", reversed, merging_sql.MERGE_RATING_FEED),
-        (merging.merge_catalog_delivery, "movie_lines", sorted, merging_sql.MERGE_CATALOG_DELIVERY),
-        (registry.upsert_model_registry, "model_configs", sorted, registry_sql.UPSERT_MODEL_REGISTRY),
+        (merging.merge_rating_feed, "rating_feed", merging_sql.MERGE_RATING_FEED),
+        (merging.merge_catalog_delivery, "movie_lines", merging_sql.MERGE_CATALOG_DELIVERY),
+        (registry.upsert_model_registry, "model_configs", registry_sql.UPSERT_MODEL_REGISTRY),
     ],
     ids=["ratings", "titles", "registry"],
 )
-def test_separate_deliveries_add_up_to_the_whole(spark, odd_dir, tmp_path, job, table, order, sql):
+@pytest.mark.parametrize("order", [list, reversed], ids=["oldest first", "newest first"])
+def test_separate_and_replayed_deliveries_add_up_to_the_whole(spark, odd_dir, tmp_path, job, table, order, sql):
     rows = list(order(odd_tables()[table]))
-    for number, delivery in enumerate([rows[:1], rows[1:23], rows[23:]]):
+    for number, delivery in enumerate([rows[:1], rows[1:23], rows[20:], rows[:1]]):
         data_dir = write_tables(tmp_path / f"delivery-{number}", odd_tables() | {table: delivery})
         result = job(spark, data_dir, str(tmp_path / "output"))
     assert_matches_sql(result, odd_dir, sql)
 
 
+def test_a_line_that_repeats_the_title_still_outranks_older_lines(spark, tmp_path):
+    for line_id, title in [(1, "Same"), (3, "Same"), (2, "Stale")]:
+        tables = {"movies": [], "movie_lines": [(line_id, f"7|{title}|||{'|0' * 19}".encode())]}
+        titles = merging.merge_catalog_delivery(spark, write_tables(tmp_path / str(line_id), tables), str(tmp_path))
+    assert rows_of(titles) == [(7, "Same", "inserted")]
+
+
+def test_a_movie_rated_in_an_earlier_feed_is_not_recommended_again(spark, tmp_path):
+    rated = [None]
+    for number in range(3):
+        tables = odd_tables() | {"rating_feed": [(number, FEED_ONLY_USER, rated[-1], 5, 0, FEED_START)]}
+        lists = merging.refresh_recommendations(spark, write_tables(tmp_path / str(number), tables), str(tmp_path))
+        offered = [movie for _, movie in rows_of(lists.where(f"user_id = {FEED_ONLY_USER}"), "rank", "movie_id")]
+        assert len(offered) == 10 and not set(offered) & set(rated)
+        rated.append(offered[0])
+
+
+def test_a_byte_order_mark_is_a_fault_on_any_line(spark, tmp_path):
+    lines = [(number, "rating", "\N{BYTE ORDER MARK}" * (number != 1) + f"{number}\t2\t3\t4") for number in range(3)]
+    loaded = ingestion.ingest_rating_files(spark, write_tables(tmp_path, {"rating_lines": lines}), str(tmp_path))
+    assert rows_of(loaded, "user_id") == [(1,)] and len(pd.read_parquet(tmp_path / "quarantine")) == 2
+
+
+def test_requests_are_served_from_what_the_start_published(spark, odd_dir, tmp_path):
+    serving.start_service(spark, odd_dir, f"{tmp_path}/service")
+    only_requests = write_tables(tmp_path, {"requests": odd_tables()["requests"]})
+    for job in (serving.serve_top_movies, serving.serve_user_ratings):
+        assert_same_rows(job(spark, only_requests, service_dir=f"{tmp_path}/service"), job(spark, odd_dir))
+
+
 def test_rows_set_aside_by_a_merge_outlast_later_deliveries(spark, odd_dir, tmp_path):
     tables = odd_tables()
     for data_dir in (odd_dir, write_tables(tmp_path / "later", tables | {"rating_feed": tables["rating_feed"][:50]})):

@@ -15,9 +15,9 @@ from tastegrid.models.updates import adjust
 from tastegrid.operators.recommendations import recommend
 from tastegrid.operators.users import rated_pairs, user_ids
 from tastegrid.plans.shared_sql import COMPLETE
+from tastegrid.sources.outputs import Outputs
 from tastegrid.sources.tables import read_table, read_tables
 from tastegrid.streaming import learning, learning_sql, ratings, ratings_sql, requests, requests_sql, runner
-from tastegrid.streaming.runner import StreamOptions
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.tables import add_file, odd_tables, write_tables
 
@@ -62,22 +62,8 @@ def test_a_replayed_batch_counts_once(spark, odd_dir, tmp_path, monkeypatch, job
     assert_matches_sql(deliver_in_two(spark, tmp_path, job, table, monkeypatch), odd_dir, sql)
 
 
-@pytest.mark.parametrize(
-    ("job", "sql"),
-    [
-        (ratings.stream_leaderboard, ratings_sql.STREAM_LEADERBOARD),
-        (ratings.stream_known_users, ratings_sql.STREAM_KNOWN_USERS),
-    ],
-    ids=["leaderboard", "known users"],
-)
-def test_running_totals_also_work_with_a_horizon(spark, odd_dir, job, sql):
-    assert_matches_sql(job(spark, odd_dir, options=StreamOptions(horizon="30 days")), odd_dir, sql)
-
-
-@pytest.mark.parametrize("horizon", [None, "30 days"])
-def test_each_event_is_stored_or_quarantined_once(spark, odd_dir, tmp_path, horizon):
-    options = StreamOptions(horizon=horizon)
-    accepted = deliver_in_two(spark, tmp_path, ratings.stream_ingest_ratings, "rating_feed", options=options)
+def test_each_event_is_stored_or_quarantined_once_however_late(spark, odd_dir, tmp_path):
+    accepted = deliver_in_two(spark, tmp_path, ratings.stream_ingest_ratings, "rating_feed")
     stored = spark.read.parquet(f"{tmp_path}/output/events").toPandas()
 
     assert_matches_sql(accepted, odd_dir, ratings_sql.STREAM_INGEST_RATINGS)
@@ -85,6 +71,18 @@ def test_each_event_is_stored_or_quarantined_once(spark, odd_dir, tmp_path, hori
     assert ((stored.status == "quarantined") == stored.reason.notna()).all()
 
 
+def test_rows_that_a_stream_does_not_want_reach_neither_python_nor_its_state(spark, odd_dir, capsys):
+    stream = runner.distinct_stream(spark, odd_dir, "requests", runner.StreamOptions(), "kind = 'recommend'")
+    stream.explain("formatted")
+    top_down = capsys.readouterr().out
+    assert top_down.index("StreamingDeduplicate") < top_down.index("MapInArrow") < top_down.index("Filter")
+
+
+def test_the_history_is_read_only_by_the_first_start(spark, odd_dir, tmp_path):
+    outputs = Outputs(spark, str(tmp_path))
+    assert_same_rows(runner.stored_history(outputs, odd_dir), runner.stored_history(outputs, f"{tmp_path}/no tables"))
+
+
 def test_a_stream_leaves_the_settings_of_its_session_alone(spark, odd_dir):
     before = spark.conf.getAll
     ratings.stream_ingest_ratings(spark, odd_dir)
