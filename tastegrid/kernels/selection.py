@@ -30,8 +30,7 @@ class Scoring:
     """A score is ``offset`` + both biases + the dot product of both vectors, clamped to ``bounds``.
 
     ``cosine`` scales the vectors to length 1 first. With ``decimals``, scores that agree to that
-    many places tie. ``max_cosine`` is the closest alignment assumed between a seeker and an option
-    outside the shortlist: 1 keeps the search exact, and less trades recall for speed.
+    many places tie.
     """
 
     width: int
@@ -39,7 +38,6 @@ class Scoring:
     bounds: tuple[float, float] = (-np.inf, np.inf)
     cosine: bool = False
     decimals: int | None = None
-    max_cosine: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -83,7 +81,7 @@ class OptionBlock:
         rest = rest[np.lexsort((-bias[rest], -lengths[rest]))]
         unbeaten = rest[np.unique(np.maximum.accumulate(bias[rest]), return_index=True)[1]]
         self._bound_bias = bias[unbeaten]
-        self._bound_reach = lengths[unbeaten] * scoring.max_cosine
+        self._bound_reach = lengths[unbeaten]
 
     def search(self, seekers: Rows) -> Iterator[pa.RecordBatch]:
         """Yield ``id, rank, option_id, score`` for rows of ``id, bias, factors, depth, seen``."""

@@ -17,7 +17,7 @@ MIN_ROWS_PER_TASK = 100_000
 
 @dataclass(frozen=True)
 class Limits:
-    """Each field can be set on the session as ``spark.tastegrid.<field>``. None changes an exact result.
+    """Each field can be set on the session as ``spark.tastegrid.<field>``. None changes a result.
 
     Attributes:
         broadcast_bytes: The most that is sent to every task.

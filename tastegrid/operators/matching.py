@@ -71,8 +71,9 @@ def best_matches(
             for pool, block in blocks.items():
                 yield from block.search(batch.filter(column(batch, "pool") == pool))
 
-    seekers = _with_defaults(_seekers(seen, vectors, orders), depth=depth, pool=0)
-    return spread(seekers, "id").mapInArrow(search, MATCH_SCHEMA)
+    # The one shuffle of the vectors serves the join and also deals the seekers to all cores.
+    dealt = vectors.repartition(parallelism(spark), "id").hint("merge")
+    return _with_defaults(_seekers(seen, dealt, orders), depth=depth, pool=0).mapInArrow(search, MATCH_SCHEMA)
 
 
 def best_matches_in_tiles(
@@ -110,8 +111,11 @@ def best_matches_in_tiles(
     found = apply_to_tiles(seeker_tiles, option_tiles, tile, search, MATCH_SCHEMA, within=["pool"])
     key = F.col("score") if scoring.decimals is None else F.rint(F.col("score") * 10.0**scoring.decimals)
     if own_depths is not None:
-        found, depth = found.join(own_depths, "id"), F.col("depth")
-    return top_per_group(found, ["id"], [key.desc(), "option_id"], depth).select("id", "rank", "option_id", "score")
+        depth = own_depths.agg(F.max("depth")).first()[0] or depth
+    merged = top_per_group(found, ["id"], [key.desc(), "option_id"], depth)
+    if own_depths is not None:
+        merged = merged.join(own_depths, "id").where("rank <= depth")
+    return merged.select("id", "rank", "option_id", "score")
 
 
 def _place_in_one_grid(seekers: DataFrame, options: DataFrame, history: DataFrame) -> list[DataFrame]:

@@ -1,45 +1,68 @@
 """Lists of unrated movies for users. Every user with a row in ``history`` gets one."""
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.functions.ratings import MAX_RATING, MIN_RATING, has_pair
-from tastegrid.kernels.selection import Scoring
+from tastegrid.functions.ratings import MAX_RATING, MIN_RATING, clip_rating, has_pair
+from tastegrid.functions.vectors import dot_product
+from tastegrid.kernels.selection import NOISE_MARGIN, SHORTLIST_SHARE, Scoring
 from tastegrid.models.factor_model import FactorModel
 from tastegrid.operators.catalog import attach_titles, listed_ids, movie_genres
-from tastegrid.operators.joins import narrow_to
-from tastegrid.operators.leaderboards import leaders, movie_totals, standings
+from tastegrid.operators.joins import join_lookup, narrow_to
+from tastegrid.operators.leaderboards import full_ranking, leaders, movie_totals
 from tastegrid.operators.matching import best_matches, best_matches_in_tiles
-from tastegrid.operators.ranking import rank_all, top_rows
+from tastegrid.operators.ranking import check_list_length, rank_all, top_rows
 from tastegrid.operators.users import favourite_genres, unrated_by, user_ids
 from tastegrid.sources.schemas import GENRES
 from tastegrid.sources.workspace import materialize
 
+# Movies outside a shortlist are bounded by the greatest bias in each of so many classes of vector length.
+LENGTH_CLASSES = 32
+
 
 def recommend(
-    model: FactorModel,
-    movies: DataFrame,
-    history: DataFrame,
-    n: int = 10,
-    users: DataFrame | None = None,
-    max_cosine: float = 1.0,
+    model: FactorModel, movies: DataFrame, history: DataFrame, n: int = 10, users: DataFrame | None = None
 ) -> DataFrame:
     """Each user's ``n`` best unrated movies as ``user_id, rank, movie_id, predicted_rating``.
 
     Scores are clipped before they are ranked, and ties go to the smaller movie id. Users and
     movies that the model lacks take part without their terms. ``users`` restricts the job to its
-    distinct ``user_id`` values and may give each its own ``n``. A ``max_cosine`` below 1 skips
-    movies that could only enter a list by matching the user's taste more closely than that.
+    distinct ``user_id`` values and may give each its own ``n``.
     """
     orders = None
     if users is not None:
         users = materialize(users)
         history = narrow_to(history, users, "user_id")
         orders = users.withColumnsRenamed({"user_id": "id", "n": "depth"})
-    candidates = _candidates(model, movies)
-    return _search(history, model.users, candidates, replace(_scoring(model), max_cosine=max_cosine), n, orders)
+    return _search(history, model.users, _candidates(model, movies), _scoring(model), n, orders)
+
+
+def recommend_from_shortlist(
+    model: FactorModel, movies: DataFrame, history: DataFrame, n: int, max_cosine: float
+) -> DataFrame:
+    """``recommend``, scoring for most users only the movies with the largest biases and the longest vectors.
+
+    A user gets the whole catalog searched if some other movie could enter their list by matching their
+    taste with a cosine of ``max_cosine``. Shortlist and bound are those of the whole catalog and both
+    searches are exact, so no size limit has a say in the lists.
+    """
+    sizes = [F.coalesce("bias", F.lit(0.0)).alias("bias"), _length(model).alias("length")]
+    candidates = materialize(_candidates(model, movies).select("movie_id", "factors", *sizes))
+    n_movies, typical, longest = candidates.selectExpr("count(*)", "float(avg(length))", "max(length)").first()
+    ranked = rank_all(candidates, [(F.col("bias") + F.col("length") * F.lit(typical)).desc(), "movie_id"])
+    is_shortlisted = F.col("rank") <= max(n, n_movies * SHORTLIST_SHARE)
+    lists = materialize(_search(history, model.users, ranked.where(is_shortlisted).drop("rank"), _scoring(model), n))
+
+    length_class = F.ceil(F.try_divide("length", F.lit(longest)) * LENGTH_CLASSES)
+    greatest = F.array(F.max("bias"), F.max("length")).alias("greatest")
+    limits = ranked.where(~is_shortlisted).groupBy(length_class).agg(greatest).agg(F.collect_list("greatest")).scalar()
+    reach = F.array_max(F.transform("limits", lambda most: most[0] + max_cosine * F.col("length") * most[1]))
+    last = lists.where(F.col("rank") == n).join(model.users, "user_id", "left")
+    last = last.select("user_id", "predicted_rating", *sizes, limits.alias("limits"))
+    rival = clip_rating(model.global_mean + F.col("bias") + reach + NOISE_MARGIN)
+    settled = materialize(last.where(F.col("predicted_rating") > rival).select("user_id"))
+    others = join_lookup(history, settled, "user_id", "left_anti")
+    return narrow_to(lists, settled, "user_id").union(recommend(model, movies, others, n))
 
 
 def recommend_with_titles(model: FactorModel, movies: DataFrame, history: DataFrame, n: int = 10) -> DataFrame:
@@ -85,12 +108,22 @@ def recommend_in_favourite_genre(model: FactorModel, movies: DataFrame, history:
 
 
 def recommend_best_rated(movies: DataFrame, history: DataFrame, n: int) -> DataFrame:
-    """Each user's ``n`` unrated movies with the highest ``average_rating``; needs no trained model."""
-    means = standings(movies, movie_totals(history))
-    candidates = means.selectExpr("movie_id", "average_rating AS bias", "CAST(NULL AS array<double>) AS factors")
-    no_user_terms = candidates.limit(0).withColumnRenamed("movie_id", "user_id")
-    lists = _search(history, no_user_terms, candidates, Scoring(width=0), n)
-    return lists.withColumnRenamed("predicted_rating", "average_rating")
+    """Each user's ``n`` unrated movies with the highest ``average_rating``; needs no trained model.
+
+    All users share one ranking. A list is read off the gaps between the places of the user's own
+    movies in it, so the work follows the number of ratings and not users times movies.
+    """
+    check_list_length(n)
+    board = full_ranking(movies, movie_totals(history)).selectExpr("rank AS place", "movie_id", "average_rating")
+    rated = join_lookup(history.dropna(subset="user_id").select("user_id", "movie_id"), board, "movie_id", "left")
+    taken = rated.selectExpr("user_id", "explode(array(0, coalesce(place, 0))) AS taken").distinct()
+    in_order = Window.partitionBy("user_id").orderBy("taken")
+    n_before = F.col("taken") + 1 - F.row_number().over(in_order)
+    n_used = F.least(n - n_before, F.lead("taken").over(in_order) - F.col("taken") - 1)
+    gaps = taken.withColumns({"n_before": n_before, "n_used": n_used}).where("n_used > 0")
+    picks = gaps.selectExpr("*", "explode(sequence(1, n_used)) AS step")
+    picks = picks.selectExpr("user_id", "n_before + step AS rank", "taken + step AS place")
+    return join_lookup(picks, board, "place").drop("place")
 
 
 def recommend_or_fall_back(
@@ -122,6 +155,10 @@ def _candidates(model: FactorModel, movies: DataFrame) -> DataFrame:
     return listed_ids(movies).join(model.movies, "movie_id", "left")
 
 
+def _length(model: FactorModel) -> Column:
+    return F.coalesce(F.sqrt(dot_product("factors", "factors", model.n_factors)), F.lit(0.0))
+
+
 def _scoring(model: FactorModel) -> Scoring:
     return Scoring(model.n_factors, offset=model.global_mean, bounds=(MIN_RATING, MAX_RATING))
 

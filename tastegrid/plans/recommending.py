@@ -34,7 +34,7 @@ def approx_recommend_all_users(
 
     The rest is searched only where a movie in it could win with a cosine of ``max_cosine`` to the user.
     """
-    return recommend(*_inputs(spark, data_dir, model), n, max_cosine=max_cosine)
+    return recommendations.recommend_from_shortlist(*_inputs(spark, data_dir, model), n, max_cosine)
 
 
 def recommend_for_user(

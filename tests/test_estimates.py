@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -60,6 +61,13 @@ def test_approximate_lists_are_nearly_as_good_as_exact_ones(spark, data_dir):
     assert_same_rows(found, ModelChoice().load(spark, data_dir).predict(found.drop("predicted_rating")))
 
 
+def test_no_size_limit_changes_the_approximate_lists(spark, session_with, odd_dir):
+    job = partial(recommending.approx_recommend_all_users, data_dir=odd_dir, n=2, max_cosine=0.1)
+    found = rows_of(job(spark), "user_id", "rank", "movie_id")
+    assert found == rows_of(job(session_with(AS_IF_LARGE)), "user_id", "rank", "movie_id")
+    assert found != rows_of(recommending.recommend_all_users(spark, odd_dir, n=2), "user_id", "rank", "movie_id")
+
+
 def test_similar_users_are_nearly_the_nearest(spark, data_dir, user_vectors):
     found = similarity.approx_similar_users(spark, data_dir).toPandas()
     units = user_vectors.div(np.linalg.norm(user_vectors, axis=1), axis=0).dropna()
