@@ -1,9 +1,16 @@
-"""Sparse products between blocks of users' rating baskets."""
+"""Sparse products between blocks of users' rating baskets.
+
+Pairs of movies never leave a task one by one. They travel in *strips*: one row for a movie and a
+block of partners, with an array for each property of the pairs.
+"""
+
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 from tastegrid.kernels.arrays import (
+    Rows,
     column,
     flattened,
     locate,
@@ -11,21 +18,31 @@ from tastegrid.kernels.arrays import (
     order_of,
     owners_of,
     places_in_runs,
+    run_starts,
     spans,
     starts_of,
     work_slices,
 )
 
+STRIP = ["movie_id", "block"]
+SUMS_SCHEMA = (
+    "movie_id bigint, block bigint, similar_id array<bigint>, dot array<double>, n_common array<bigint>, "
+    "norms array<double>"
+)
+SIMILARITY_SCHEMA = (
+    "movie_id bigint, block bigint, similar_id array<bigint>, n_common array<bigint>, similarity array<double>"
+)
+
 
-def co_rating_sums(left: pa.Table, right: pa.Table, min_common: int, same_block: bool) -> pa.Table:
-    """Dot product and number of common users for the movies of two blocks.
+def co_rating_sums(left: pa.Table, right: pa.Table, min_common: int) -> pa.Table:
+    """For the pairs of movies of two blocks, both ways: dot product, common users and the product of both norms.
 
-    Both tables have one ``user_id, movie_ids, values`` row per user. Within one block each pair of
-    movies is returned once, with the smaller id first.
+    Both tables have one ``user_id, block, movie_ids, values, norms`` row per user.
     """
+    left_block, right_block = left["block"][0].as_py(), right["block"][0].as_py()
     _, in_left, in_right = np.intersect1d(column(left, "user_id"), column(right, "user_id"), True, True)
-    left_ids, left_slots, left_values, left_sizes = _entries(left.take(in_left))
-    right_ids, right_slots, right_values, right_sizes = _entries(right.take(in_right))
+    left_ids, left_norms, left_slots, left_values, left_sizes = _entries(left.take(in_left))
+    right_ids, right_norms, right_slots, right_values, right_sizes = _entries(right.take(in_right))
     dots = np.zeros(len(left_ids) * len(right_ids))
     counts = np.zeros(len(dots), np.int64)
 
@@ -41,57 +58,113 @@ def co_rating_sums(left: pa.Table, right: pa.Table, min_common: int, same_block:
         dots[touched] += np.bincount(cells, np.repeat(left_values[entries], sizes) * right_values[partners])
         counts[touched] += np.bincount(cells)
 
-    common = (counts >= min_common).reshape(len(left_ids), len(right_ids))
-    row, col = np.nonzero(np.triu(common, 1) if same_block else common)
-    cells = row * len(right_ids) + col
-    return pa.table(
-        {"movie_id": left_ids[row], "similar_id": right_ids[col], "dot": dots[cells], "n_common": counts[cells]}
-    )
+    common = (counts >= min_common).reshape(len(left_ids), len(right_ids)) & (left_ids[:, None] != right_ids)
+
+    def pairs(row: np.ndarray, col: np.ndarray, movies: np.ndarray, block: int, partners: np.ndarray) -> pa.Table:
+        cells = row * len(right_ids) + col
+        sums = {"dot": dots[cells], "n_common": counts[cells], "norms": left_norms[row] * right_norms[col]}
+        return pa.table({"movie_id": movies, "block": np.full(len(cells), block), "similar_id": partners, **sums})
+
+    row, col = np.nonzero(common)
+    forth = pairs(row, col, left_ids[row], right_block, right_ids[col])
+    if left_block == right_block:
+        return forth
+    col, row = np.nonzero(common.T)
+    return pa.concat_tables([forth, pairs(row, col, right_ids[col], left_block, left_ids[row])])
+
 
+def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The ``co_rating_sums`` over all shards, from the strips of each in sorted order."""
+    key, held = [*STRIP, "similar_id"], []
+    for batch in batches:
+        pairs = pa.concat_tables([*held, _unpacked(batch)])
+        sums = pairs.group_by(key, use_threads=False).aggregate([("dot", "sum"), ("n_common", "sum"), ("norms", "max")])
+        sums = sums.rename_columns(pairs.column_names).sort_by([(name, "ascending") for name in key])
+        unfinished = _strip_starts(sums)[-1]
+        held = [sums[unfinished:]]
+        yield sums[:unfinished]
+    yield from held
 
-def neighbour_means(questions: pa.Table, similarities: pa.Table, max_neighbours: int, decimals: int) -> pa.Table:
-    """Similarity-weighted mean of each user's values for the movies most like the one asked about.
 
-    ``questions`` holds ``user_id, movie_id`` once for every ``movie_ids, values`` basket of the user.
+def similarities(sums: pa.Table, min_common: int, n_best: int | None, decimals: int) -> pa.Table:
+    """Strips of the positive cosines with enough common users; with ``n_best``, only so many of each strip."""
+    sums = sums.filter((column(sums, "n_common") >= min_common) & (column(sums, "dot") > 0))
+    cosines = column(sums, "dot") / column(sums, "norms")
+    pairs = sums.drop_columns(["dot", "norms"]).append_column("similarity", pa.array(cosines))
+    if n_best:
+        # Partners are in id order and the sort is stable, so ties go to the smaller id.
+        strips = owners_of(np.diff(_strip_starts(pairs), append=len(pairs)))
+        pairs = pairs.take(np.lexsort((-np.rint(cosines * 10.0**decimals), strips))[places_in_runs(strips) <= n_best])
+    return packed(pairs)
+
+
+def packed(pairs: pa.Table) -> pa.Table:
+    """Pairs as strips. Those of one strip must be adjacent."""
+    firsts = _strip_starts(pairs)
+    offsets = np.append(firsts, len(pairs))
+    lists = {name: pa.ListArray.from_arrays(offsets, column(pairs, name)) for name in pairs.column_names[len(STRIP) :]}
+    return pa.table({name: column(pairs, name)[firsts] for name in STRIP} | lists)
+
+
+def neighbour_means(baskets: pa.Table, strips: pa.Table, max_neighbours: int, decimals: int) -> pa.Table:
+    """Similarity-weighted mean of each user's values for the movies most like each one that is ``asked`` about.
+
+    ``baskets`` holds each ``user_id, movie_ids, values`` basket once, with the user's list of questions.
     """
-    questions = questions.sort_by([("movie_id", "ascending"), ("user_id", "ascending")])
-    users = column(questions, "user_id")
-    movies = column(questions, "movie_id")
-    is_first = np.r_[True, (users[1:] != users[:-1]) | (movies[1:] != movies[:-1])]
-
-    # Each similarity row is numbered by preference, so that one integer sort orders the neighbours.
-    targets, row = numbered(column(similarities, "movie_id"))
-    partners, col = numbered(column(similarities, "similar_id"))
-    weights = column(similarities, "similarity")
-    by_preference = np.lexsort((col, -np.rint(weights * 10.0**decimals)))
-    preference = np.full((len(targets), len(partners)), -1, np.int32)
+    # Each similarity is numbered by preference, so that one integer sort orders the neighbours.
+    pairs = _unpacked(strips.select([*STRIP, "similar_id", "similarity"]))
+    targets, row = numbered(column(pairs, "movie_id"))
+    partners, col = numbered(column(pairs, "similar_id"))
+    by_preference = np.lexsort((col, -np.rint(column(pairs, "similarity") * 10.0**decimals)))
+    weights = column(pairs, "similarity")[by_preference]
+    preference = np.full((len(targets), len(partners) + 1), -1, np.int32)
     preference[row[by_preference], col[by_preference]] = np.arange(len(weights))
 
-    has_target, target_slots = locate(targets, movies)
-    baskets = questions.filter(has_target)
-    rated, sizes = flattened(baskets, "movie_ids")
-    values, _ = flattened(baskets, "values")
-    is_partner, partner_slots = locate(partners, rated)
-    basket = owners_of(sizes)[is_partner]
-    choice = preference[target_slots[basket], partner_slots]
-    question = (np.cumsum(is_first) - 1)[has_target][basket]
-
-    usable = np.flatnonzero(choice >= 0)
-    ranked = usable[np.argsort(question[usable] * len(weights) + choice[usable])]
-    kept = ranked[places_in_runs(question[ranked]) <= max_neighbours]
-    answered, position = numbered(question[kept])
-    weight = weights[by_preference[choice[kept]]]
+    baskets = baskets.sort_by("user_id")
+    firsts = run_starts(column(baskets, "user_id"))
+    (rated, basket_sizes), (values, _) = flattened(baskets, "movie_ids"), flattened(baskets, "values")
+    is_partner, slots = locate(partners, rated)
+    partner_slots = np.full(len(rated), len(partners))
+    partner_slots[is_partner] = slots
+    asked, n_asked = flattened(baskets.select(["asked"]).take(firsts), "asked")
+    has_target, target_slots = locate(targets, asked)
+    askers = owners_of(n_asked)[has_target]
+    starts, sizes = starts_of(basket_sizes)[firsts][askers], np.add.reduceat(basket_sizes, firsts)[askers]
+
+    totals = np.zeros((3, len(askers)))
+    for part in work_slices(sizes):
+        question, entries = owners_of(sizes[part]), spans(starts[part], sizes[part])
+        choice = preference[target_slots[part][question], partner_slots[entries]]
+        usable = np.flatnonzero(choice >= 0)
+        ranked = usable[np.argsort(question[usable] * len(weights) + choice[usable])]
+        kept = ranked[places_in_runs(question[ranked]) <= max_neighbours]
+        terms = (None, weights[choice[kept]], weights[choice[kept]] * values[entries[kept]])
+        totals[:, part] = [np.bincount(question[kept], term, len(sizes[part])) for term in terms]
+    answered = totals[0] > 0
+    n_neighbours, weight_sums, value_sums = totals[:, answered]
     return pa.table(
         {
-            "user_id": users[is_first][answered],
-            "movie_id": movies[is_first][answered],
-            "n_neighbours": np.bincount(position).astype(np.int32),
-            "neighbour_mean": np.bincount(position, weight * values[is_partner][kept]) / np.bincount(position, weight),
+            "user_id": column(baskets, "user_id")[firsts][askers[answered]],
+            "movie_id": targets[target_slots[answered]],
+            "n_neighbours": n_neighbours.astype(np.int32),
+            "neighbour_mean": value_sums / weight_sums,
         }
     )
 
 
-def _entries(baskets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _strip_starts(pairs: pa.Table) -> np.ndarray:
+    return run_starts(*(column(pairs, name) for name in STRIP))
+
+
+def _unpacked(strips: Rows) -> pa.Table:
+    owners = owners_of(flattened(strips, "similar_id")[1])
+    properties = {name: flattened(strips, name)[0] for name in strips.column_names[len(STRIP) :]}
+    return pa.table({name: column(strips, name)[owners] for name in STRIP} | properties)
+
+
+def _entries(baskets: pa.Table) -> tuple[np.ndarray, ...]:
     movie_ids, sizes = flattened(baskets, "movie_ids")
     ids, slots = numbered(movie_ids)
-    return ids, slots, flattened(baskets, "values")[0], sizes
+    norms = np.empty(len(ids))
+    norms[slots] = flattened(baskets, "norms")[0]
+    return ids, norms, slots, flattened(baskets, "values")[0], sizes

@@ -1,6 +1,8 @@
 """Item-based collaborative filtering: movies are alike if the same people rate them alike."""
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,11 +11,20 @@ from pyspark.sql import functions as F
 from tastegrid.functions.hashing import bucket_of, every_bucket
 from tastegrid.functions.ratings import clip_rating, is_complete
 from tastegrid.functions.vectors import SIMILARITY_DECIMALS, similarity_order
-from tastegrid.kernels.co_rating import co_rating_sums, neighbour_means
+from tastegrid.kernels.co_rating import (
+    SIMILARITY_SCHEMA,
+    STRIP,
+    SUMS_SCHEMA,
+    add_up,
+    co_rating_sums,
+    neighbour_means,
+    packed,
+    similarities,
+)
 from tastegrid.limits import Limits
 from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.partitioning import apply_to_tiles, spread
-from tastegrid.operators.ranking import top_per_group
+from tastegrid.operators.ranking import check_list_length, top_per_group
 from tastegrid.session import parallelism
 from tastegrid.sources.workspace import materialize
 
@@ -23,66 +34,82 @@ class Neighbourhood:
 
     Joining ratings to themselves would emit the square of every user's history. Instead movies
     are hashed into blocks and users into shards; a task multiplies two blocks for one shard and
-    emits one sum per pair of movies. Every user counts in full, and no task outgrows its limit.
+    emits one packed strip per movie. Every user counts in full, and no task outgrows its limit.
     """
 
     def __init__(self, ratings: DataFrame, min_common: int) -> None:
         self._limits = Limits.of(ratings.sparkSession)
-        self._min_common = min_common
+        self._min_common = max(1, min_common)
         self._complete = ratings.where(is_complete())
         values = materialize(self._complete.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("value")))
-        self._movies = materialize(
+        movies = materialize(
             values.groupBy("movie_id").agg(F.expr("sqrt(sum(value * value)) AS norm"), F.count("*").alias("n_users"))
         )
-        self._n_movies, self._n_values = self._movies.selectExpr("count(*)", "coalesce(sum(n_users), 0)").first()
+        self._n_movies, self._n_values = movies.selectExpr("count(*)", "coalesce(sum(n_users), 0)").first()
         self._n_blocks = _parts(self._n_movies, self._limits.movies_per_block)
+        arrays = ["basket.movie_id AS movie_ids", "basket.value AS values", "basket.norm AS norms"]
         self._baskets = materialize(
-            values.withColumn("block", bucket_of(self._n_blocks, "movie_id"))
+            join_lookup(values, movies, "movie_id")
+            .withColumn("block", bucket_of(self._n_blocks, "movie_id"))
             .repartition(self._limits.task_count(ratings.sparkSession, self._n_values), "user_id", "block")
             .groupBy("user_id", "block")
-            .agg(F.collect_list(F.struct("movie_id", "value")).alias("basket"), F.count("*").alias("size"))
-            .selectExpr("user_id", "block", "size", "basket.movie_id AS movie_ids", "basket.value AS values")
+            .agg(F.collect_list(F.struct("movie_id", "value", "norm")).alias("basket"), F.count("*").alias("size"))
+            .selectExpr("user_id", "block", "size", *arrays)
         )
 
-    def similarities(self) -> DataFrame:
-        """``movie_id, similar_id, n_common, similarity``, both ways, where positive and widely enough shared."""
-        sums = self._co_rating_sums().where((F.col("n_common") >= self._min_common) & (F.col("dot") > 0))
-        for key in ("movie_id", "similar_id"):
-            sums = join_lookup(sums, self._movies.select("movie_id", "norm").toDF(key, f"{key}_norm"), key, "left")
-        return sums.selectExpr(
-            "stack(2, movie_id, similar_id, similar_id, movie_id) AS (movie_id, similar_id)",
-            "n_common",
-            "dot / (movie_id_norm * similar_id_norm) AS similarity",
-        )
+    def strips(self, n_best: int | None = None) -> DataFrame:
+        """Per ``movie_id`` and ``block`` of partners, arrays of ``similar_id, n_common, similarity``.
+
+        They hold the similarities that are positive and widely enough shared, or only the ``n_best`` of them.
+        """
+        n_shards = _parts(self._n_values, self._n_blocks * self._limits.entries_per_tile)
+        # A basket travels only to the tiles in which its user has a partner basket.
+        own_blocks = self._baskets.groupBy("user_id").agg(F.collect_list("block").alias("partner"))
+        copies = join_lookup(self._baskets, own_blocks, "user_id", "left").withColumn("partner", F.explode("partner"))
+        copies = copies.selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        tile = F.expr("high * (high + 1L) DIV 2 + low") * n_shards + bucket_of(n_shards, "user_id")
+        in_tiles = partial(apply_to_tiles, copies.where("block = low"), copies.where("block = high"), tile)
+        finish = partial(similarities, min_common=self._min_common, n_best=n_best, decimals=SIMILARITY_DECIMALS)
+        if n_shards == 1:
+            multiply = partial(co_rating_sums, min_common=self._min_common)
+            return in_tiles(lambda low, high: finish(multiply(low, high)), SIMILARITY_SCHEMA)
+
+        def finish_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for sums in add_up(batches):
+                yield from finish(sums).to_batches()
+
+        of_shards = in_tiles(lambda low, high: packed(co_rating_sums(low, high, min_common=1)), SUMS_SCHEMA)
+        return of_shards.repartition(*STRIP).sortWithinPartitions(*STRIP).mapInArrow(finish_all, SIMILARITY_SCHEMA)
 
     def most_similar(self, n: int) -> DataFrame:
-        """Each movie's ``n`` best ``similarities``, with their ``rank``."""
-        order = [similarity_order(F.col("similarity")).desc(), "similar_id"]
-        return top_per_group(self.similarities(), ["movie_id"], order, n)
+        """Each movie's ``n`` best partners as ``movie_id, similar_id, n_common, similarity, rank``."""
+        check_list_length(n)
+        winners = self.strips(n).select("movie_id", F.inline(F.arrays_zip("similar_id", "n_common", "similarity")))
+        return top_per_group(winners, ["movie_id"], [similarity_order(F.col("similarity")).desc(), "similar_id"], n)
 
     def predict(self, pairs: DataFrame, max_neighbours: int) -> DataFrame:
         """Predict distinct ``user_id, movie_id`` pairs from the user's ratings of the most similar movies.
 
-        A pair without neighbours gets the overall mean. A task takes the similarities of one
-        stripe of movies; a stripe that is asked about often is shared among several tasks.
+        A pair without neighbours gets the overall mean. A task takes the similarities of one stripe
+        of movies, and each asker's baskets once with all their questions on that stripe. So a heavy
+        user is split by movie, and a stripe that many users ask about is shared among several tasks.
         """
         per_tile = self._limits.entries_per_tile
         n_shares = F.col("n_shares")
         n_stripes = max(_parts(self._n_movies**2, per_tile), parallelism(pairs.sparkSession))
-        stripe = bucket_of(n_stripes, "movie_id")
+        stripe = bucket_of(n_stripes, "movie_id").alias("stripe")
         pairs = materialize(spread(pairs, "user_id", "movie_id"))
-        questions = join_lookup(pairs, self._baskets, "user_id").withColumn("stripe", stripe)
-        shares = materialize(questions.groupBy("stripe").agg(F.ceil(F.sum("size") / per_tile).alias("n_shares")))
+        asked = pairs.groupBy("user_id", stripe).agg(F.collect_list("movie_id").alias("asked"))
+        questions = join_lookup(asked, self._baskets.drop("norms"), "user_id")
+        # Shares are planned half full, since users are dealt to them by a hash.
+        shares = materialize(questions.groupBy("stripe").agg(F.ceil(2 * F.sum("size") / per_tile).alias("n_shares")))
         questions = join_lookup(questions, shares, "stripe").withColumn("share", bucket_of(n_shares, "user_id"))
-        similarities = join_lookup(self.similarities().withColumn("stripe", stripe), shares, "stripe").select(
-            "stripe", every_bucket(n_shares).alias("share"), "movie_id", "similar_id", "similarity"
-        )
-
-        def answer(tile_questions: pa.Table, tile_similarities: pa.Table) -> pa.Table:
-            return neighbour_means(tile_questions, tile_similarities, max_neighbours, SIMILARITY_DECIMALS)
+        strips = join_lookup(self.strips().select(*STRIP, "similar_id", "similarity", stripe), shares, "stripe")
+        strips = strips.withColumn("share", every_bucket(n_shares))
 
+        answer = partial(neighbour_means, max_neighbours=max_neighbours, decimals=SIMILARITY_DECIMALS)
         schema = "user_id bigint, movie_id bigint, n_neighbours int, neighbour_mean double"
-        answers = apply_to_tiles(questions, similarities, F.expr(f"share * {n_stripes}L + stripe"), answer, schema)
+        answers = apply_to_tiles(questions, strips, F.expr(f"share * {n_stripes}L + stripe"), answer, schema)
         overall_mean = F.lit(self._complete.agg(F.avg("rating")).first()[0])
         return pairs.join(answers, ["user_id", "movie_id"], "left").select(
             "user_id",
@@ -91,25 +118,6 @@ class Neighbourhood:
             clip_rating(F.coalesce("neighbour_mean", overall_mean)).alias("predicted_rating"),
         )
 
-    def _co_rating_sums(self) -> DataFrame:
-        n_shards = _parts(self._n_values, self._n_blocks * self._limits.entries_per_tile)
-        # A basket travels only to the tiles in which its user has a partner basket.
-        own_blocks = self._baskets.groupBy("user_id").agg(F.collect_list("block").alias("partner"))
-        copies = join_lookup(self._baskets, own_blocks, "user_id", "left").withColumn("partner", F.explode("partner"))
-        copies = copies.selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
-        tile = F.expr("high * (high + 1L) DIV 2 + low") * n_shards + bucket_of(n_shards, "user_id")
-        # With a single shard the sums are already final, so rare pairs need not leave the task.
-        min_common = self._min_common if n_shards == 1 else 1
-
-        def multiply(low: pa.Table, high: pa.Table) -> pa.Table:
-            return co_rating_sums(low, high, min_common, same_block=low["block"][0] == high["block"][0])
-
-        schema = "movie_id bigint, similar_id bigint, dot double, n_common bigint"
-        sums = apply_to_tiles(copies.where("block = low"), copies.where("block = high"), tile, multiply, schema)
-        if n_shards == 1:
-            return sums
-        return sums.groupBy("movie_id", "similar_id").agg(*[F.sum(name).alias(name) for name in ("dot", "n_common")])
-
 
 def _parts(total: int, part_size: int) -> int:
     return max(1, math.ceil(total / part_size))
