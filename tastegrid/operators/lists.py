@@ -14,6 +14,7 @@ from tastegrid.limits import Limits
 from tastegrid.models.factor_model import FactorModel
 from tastegrid.operators.catalog import genre_lookup, listed_ids
 from tastegrid.operators.joins import fetch_if_small, join_lookup
+from tastegrid.sources.workspace import materialize
 
 PICK_SCHEMA = "user_id bigint, rank int, movie_id bigint, predicted_rating double, adjusted_score double"
 REASON_SCHEMA = "user_id bigint, rank int, movie_id bigint, because_id bigint, affinity double"
@@ -86,13 +87,18 @@ def overlap(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _explain_by_joins(lists: DataFrame, model: FactorModel, likes: DataFrame) -> DataFrame:
-    """For a model too large to broadcast: each like meets the few entries of its user's list."""
-    shown = join_lookup(lists, model.movies.select("movie_id", "factors"), "movie_id", "left")
+def affinities(lists: DataFrame, model: FactorModel, likes: DataFrame) -> DataFrame:
+    """Each like beside the few entries of its user's list. The join is inner, so a hot user can be split."""
+    shown = join_lookup(lists, model.movies.select("movie_id", "factors"), "movie_id")
     liked = join_lookup(likes.distinct(), model.movies, "movie_id")
     liked = liked.selectExpr("user_id", "movie_id AS because_id", "factors AS liked_factors")
-    affinity = dot_product("factors", "liked_factors", model.n_factors)
-    scored = join_lookup(shown, liked, "user_id", "left").withColumn("affinity", affinity)
-    reason = F.when(F.col("affinity").isNotNull(), F.struct(-F.col("affinity"), "because_id", "affinity"))
-    best = scored.groupBy("user_id", "rank", "movie_id").agg(F.min(reason).alias("best"))
-    return best.select("user_id", "rank", "movie_id", "best.because_id", "best.affinity")
+    affinity = dot_product("factors", "liked_factors", model.n_factors).alias("affinity")
+    return join_lookup(liked, shown, "user_id").select("user_id", "rank", "because_id", affinity)
+
+
+def _explain_by_joins(lists: DataFrame, model: FactorModel, likes: DataFrame) -> DataFrame:
+    """``explain`` for a model that is too large to broadcast."""
+    lists = materialize(lists.select("user_id", "rank", "movie_id"))
+    reason = F.min(F.struct(-F.col("affinity"), "because_id", "affinity")).alias("best")
+    reasons = affinities(lists, model, likes).groupBy("user_id", "rank").agg(reason)
+    return lists.join(reasons, ["user_id", "rank"], "left").select(*lists.columns, "best.because_id", "best.affinity")

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.hashing import bucket_of, uniform_draw
 from tastegrid.functions.ratings import is_complete
+from tastegrid.operators.joins import join_lookup
+from tastegrid.operators.ranking import top_per_group
 from tastegrid.session import parallelism
+from tastegrid.sources.workspace import materialize
 
 TEST_SHARE = 0.25
 LANES_PER_TASK = 4
@@ -29,20 +32,35 @@ def assign_folds(ratings: DataFrame, n_folds: int, seed: int) -> DataFrame:
 def hold_out_latest(ratings: DataFrame, n_test: int, min_ratings: int) -> DataFrame:
     """Add ``split``: ``test`` for the ``n_test`` latest rows of users with ``min_ratings``, else ``base``.
 
-    A user's rows are first ranked in many lanes. Only each lane's leaders then meet in one group;
-    the rest cannot be among the latest and stay in their lanes, however active the user is.
+    Every task passes on only a user's few latest rows, from which the last test row is found. All rows
+    are then compared with it, so the history is shuffled at most once and never ranked as a whole.
     """
-    n_lanes = LANES_PER_TASK * parallelism(ratings.sparkSession)
+    rows, recency = ratings.where(is_complete()), F.struct("rated_at", "movie_id", "rating")
     latest_first = [F.desc_nulls_last("rated_at"), F.desc("movie_id"), F.desc("rating")]
-    lane = Window.partitionBy("user_id", "lane").orderBy(*latest_first)
-    is_leader = F.row_number().over(lane) <= max(n_test, min_ratings)
-    lane_size = F.count("*").over(lane.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    is_test = F.col("lane").isNull() & (F.row_number().over(lane) <= n_test) & (lane_size >= min_ratings)
+    latest = top_per_group(rows, ["user_id"], latest_first, max(n_test + 1, min_ratings))
+    newest = latest.groupBy("user_id").agg(F.sort_array(F.collect_list(recency), asc=False).alias("newest"))
+    last = F.get("newest", n_test - 1)
+    n_tied_tests = F.when(F.get("newest", n_test) == last, n_test + 1 - F.array_position("newest", last))
+    cuts = newest.where(F.size("newest") >= min_ratings).select(
+        "user_id", F.array_min(F.slice("newest", 1, n_test)).alias("cut"), n_tied_tests.alias("n_tied_tests")
+    )
+
+    compared = join_lookup(rows, materialize(cuts), "user_id", "left")
+    # An equality would become a join key of one branch, and the two could not share their shuffle.
+    is_divided = recency.between(F.col("cut"), F.col("cut")) & F.col("n_tied_tests").isNotNull()
+    clear = compared.where(~is_divided).withColumn("is_test", recency >= F.col("cut"))
+    marked = clear.unionByName(_divide_ties(compared.where(is_divided)))
+    return marked.select(*ratings.columns, F.when(F.col("is_test"), "test").otherwise("base").alias("split"))
+
+
+def _divide_ties(tied: DataFrame) -> DataFrame:
+    """Set ``is_test`` on ``n_tied_tests`` of a user's equal rows. Only the first few of each lane ever meet."""
+    n_lanes = LANES_PER_TASK * parallelism(tied.sparkSession)
+    is_first = F.row_number().over(Window.partitionBy("user_id", "lane").orderBy("movie_id")) <= F.col("n_tied_tests")
     return (
-        ratings.where(is_complete())
-        .withColumn("lane", bucket_of(n_lanes, "movie_id", "rated_at", F.spark_partition_id()))
-        .withColumn("lane", F.when(~is_leader, F.col("lane")))
-        .withColumn("split", F.when(is_test, "test").otherwise("base"))
+        tied.withColumn("lane", bucket_of(n_lanes, F.spark_partition_id()))
+        .withColumn("lane", F.when(~is_first, F.col("lane")))
+        .withColumn("is_test", F.col("lane").isNull() & is_first)
         .drop("lane")
     )
 

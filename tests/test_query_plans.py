@@ -1,15 +1,29 @@
 """The physical plans keep the properties that let them scale."""
 
+from dataclasses import replace
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.joins import join_lookup
+from tastegrid.models.published import ModelChoice
+from tastegrid.operators import neighbourhood
+from tastegrid.operators.joins import MAX_PUSHED_KEYS, join_lookup, narrower
+from tastegrid.operators.lists import affinities
 from tastegrid.operators.splits import hold_out_latest
 from tastegrid.plans import leaderboards, lookups, recommending, similarity, training
+from tastegrid.sources.tables import read_table
 from tastegrid.sources.workspace import cut_lineage
 from tests.comparing import rows_of
-from tests.settings import NO_BROADCASTS
+from tests.settings import NO_BROADCASTS, TINY_TASKS
+
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10kb",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10kb",
+    "spark.sql.shuffle.partitions": 32,
+}
 
 
 @pytest.fixture
@@ -51,13 +65,7 @@ def test_every_join_has_a_key(spark, odd_dir, plan_of, job):
 
 
 def test_a_hot_key_is_split_even_between_aggregations_on_that_key(session_with, plan_of):
-    small_partitions = {
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10kb",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10kb",
-        "spark.sql.shuffle.partitions": 32,
-    }
-    rows = session_with(NO_BROADCASTS | small_partitions).range(0, 60_000, 1, 8)
+    rows = session_with(NO_BROADCASTS | SMALL_PARTITIONS).range(0, 60_000, 1, 8)
     rows = rows.selectExpr("if(id % 3 = 0, 7, id) AS key", "xxhash64(id) AS value")
     totals = join_lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.max("count"), F.max("value"))
     assert len(totals.collect()) == 40_000
@@ -70,3 +78,45 @@ def test_a_hot_users_copies_never_meet_in_one_task(session_with):
     split = hold_out_latest(copies, n_test=10, min_ratings=20)
     assert rows_of(split.groupBy("split").count()) == [("base", 19_990), ("test", 10)]
     assert max(row["count"] for row in split.groupBy(F.spark_partition_id(), "split").count().collect()) < 10_000
+
+
+def test_holding_out_thins_before_it_ranks_and_shuffles_the_history_once(session_with, odd_dir, plan_of):
+    session = session_with(NO_BROADCASTS | {"spark.sql.adaptive.enabled": False})
+    plan = plan_of(hold_out_latest(read_table(session, odd_dir, "ratings"), n_test=10, min_ratings=20))
+    assert plan.count("ratings.parquet") == 1 and "ReusedExchange" in plan
+
+
+def test_recommending_by_average_runs_no_python(spark, odd_dir, plan_of):
+    assert "Arrow" not in plan_of(recommending.recommend_by_average(spark, odd_dir))
+
+
+def test_a_batch_looks_up_its_users_vectors_without_shuffling_the_others(spark, odd_dir, plan_of):
+    model = ModelChoice().load(spark, odd_dir)
+    few, many = (narrower(spark.range(1, n).toDF("user_id"), "user_id") for n in (4, MAX_PUSHED_KEYS + 2))
+    assert rows_of(model.for_users(few).users) == rows_of(model.users.where("user_id IN (1, 2, 3)"))
+    assert "In(user_id" in plan_of(model.for_users(few).users)
+    assert "hashpartitioning" not in plan_of(model.for_users(many).users)
+
+
+def test_a_hot_users_likes_are_split_when_explaining(session_with, odd_dir, plan_of):
+    session = session_with(NO_BROADCASTS | SMALL_PARTITIONS | {"spark.sql.adaptive.coalescePartitions.enabled": False})
+    movies = session.range(0, 20_000, 1, 8).selectExpr("id AS movie_id", "array(double(xxhash64(id))) AS factors")
+    model = replace(ModelChoice().load(session, odd_dir), n_factors=1, movies=movies)
+    likes = movies.selectExpr("if(movie_id % 2 = 0, 7, movie_id) AS user_id", "movie_id")
+    pairs = affinities(movies.selectExpr("movie_id AS user_id", "1 AS rank", "movie_id"), model, likes)
+    assert len(pairs.collect()) == 20_000 and "skew=true" in plan_of(pairs)
+
+
+def test_a_tile_emits_only_each_movies_best_partners(session_with, odd_dir):
+    strips = neighbourhood.Neighbourhood(read_table(session_with(TINY_TASKS), odd_dir, "ratings"), 1).strips(n_best=2)
+    rows = strips.collect()
+    assert max(len(row.similar_id) for row in rows) == 2 and len({row[:2] for row in rows}) == len(rows)
+
+
+def test_a_heavy_users_questions_keep_every_group_within_the_limit(session_with):
+    heavy = session_with(TINY_TASKS).range(80).selectExpr("1L AS user_id", "id AS movie_id", "3 AS rating")
+    with patch.object(neighbourhood, "apply_to_tiles", wraps=neighbourhood.apply_to_tiles) as tiles:
+        predictions = neighbourhood.Neighbourhood(heavy, 1).predict(heavy.drop("rating"), max_neighbours=5)
+    questions, _, tile, *_ = tiles.call_args.args
+    assert max(row[1] for row in questions.groupBy(tile).sum("size").collect()) <= 90
+    assert rows_of(predictions) == [(1, movie, 5, 3.0) for movie in range(80)]
