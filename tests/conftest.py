@@ -41,15 +41,26 @@ def session_with(spark: SparkSession) -> Callable[[dict], SparkSession]:
     return make
 
 
+def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample data folder {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Large enough for a model to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
