@@ -18,6 +18,7 @@ PIECE_BYTES = 1024
 SHORT_BYTES = 64
 COMPRESSION_LEVEL = 3
 CALIBRATION_FOLDS = 3
+N_FEATURES = 4
 KEEP_FROM = 0.3
 
 
@@ -42,11 +43,12 @@ class QualityClassifier:
         """
         sample = draw_sample(docs, labels, bound)
         texts, folds = np.array(sample.texts, object), np.arange(len(sample.texts)) % CALIBRATION_FOLDS
-        features = np.empty((len(texts), 3))
+        features = np.empty((len(texts), N_FEATURES))
         for fold in np.unique(folds):
             dictionaries = _dictionaries(texts[folds != fold], sample.labels[folds != fold], dictionary_bytes)
             features[folds == fold] = _features(dictionaries, texts[folds == fold])
-        weights = fit_logistic(features, sample.labels) + [sample.prior_shift, 0, 0]
+        weights = fit_logistic(features, sample.labels)
+        weights[0] += sample.prior_shift
         return QualityClassifier(_dictionaries(texts, sample.labels, dictionary_bytes), weights)
 
     def score(self, text: Column | str = "text") -> Column:
@@ -59,14 +61,18 @@ class QualityClassifier:
 
 
 def _features(dictionaries: list[bytes], texts: list[bytes]) -> np.ndarray:
-    """Per text: 1, how far its length can be trusted, and the bytes per byte that the good dictionary saves."""
+    """Per text: 1, how far its length can be trusted, and the bytes per byte that the good dictionary saves or costs.
+
+    Saving and cost get a slope each, since the kinds of bad text lie far apart while good text lies close together.
+    """
     bad, good = (
         zstandard.ZstdCompressor(COMPRESSION_LEVEL, dictionary, write_dict_id=False).compress
         for dictionary in map(zstandard.ZstdCompressionDict, dictionaries)
     )
     saved = np.array([sum(len(bad(piece)) - len(good(piece)) for piece in _pieces(text)) for text in texts])
     sizes = np.array([len(text) for text in texts])
-    return np.column_stack([np.ones(len(texts)), sizes / (sizes + SHORT_BYTES), saved / (sizes + SHORT_BYTES)])
+    shares = np.array([sizes, saved.clip(min=0), saved.clip(max=0)]) / (sizes + SHORT_BYTES)
+    return np.column_stack([np.ones(len(texts)), *shares])
 
 
 def _dictionaries(texts: np.ndarray, labels: np.ndarray, n_bytes: int) -> list[bytes]:
