@@ -6,22 +6,22 @@ A job's options are its function's parameters. A parameter that is a dataclass g
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import is_dataclass
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
-from tastegrid.jobs import JOBS
+from tastegrid.jobs import JOBS, Job
 from tastegrid.models.published import ModelNotFoundError
 from tastegrid.session import start_session
 from tastegrid.sources.outputs import Outputs
 from tastegrid.sources.workspace import scratch_scope
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job in a session of its own, and remove its intermediate tables afterwards."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tastegrid").setLevel(logging.INFO)
     with start_session(f"tastegrid {options.job}") as spark, scratch_scope(spark):
@@ -31,15 +31,16 @@ def main(argv: Sequence[str] | None = None) -> None:
             raise SystemExit(f"tastegrid {options.job}: {refusal}") from refusal
 
 
-def build_parser() -> ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = ArgumentParser(prog="tastegrid", description="Ratings analytics and movie recommendations.")
+    parser = ArgumentParser(prog="tastegrid", description="Run one job over a data folder.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description, formatter_class=RawDescriptionHelpFormatter
         )
+        command.set_defaults(function=job)
         _add_options(command, job)
         command.add_argument("--result-dir", help="write the result to the subfolder 'result' instead of printing it")
         command.add_argument("--result-format", choices=("parquet", "json"), default="parquet")
@@ -49,8 +50,7 @@ def build_parser() -> ArgumentParser:
 
 def run(spark: SparkSession, options: Namespace) -> None:
     """Run the chosen job, and print or write its result."""
-    job = JOBS[options.job]
-    result = job(spark, **_arguments(job, options))
+    result = options.function(spark, **_arguments(options.function, options))
     if options.result_dir is None:
         result.show(options.show, truncate=60)
     elif options.result_format == "json":
