@@ -19,6 +19,8 @@ TOKEN = re.compile(
     | <[!?/][^>]*+(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+# Python refuses to read a number of thousands of digits.
+ENDLESS_REFERENCE = re.compile("&#[0-9]{600,};?")
 ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S+))?""")
 
 # Tags that neither start nor end a block of text.
@@ -117,6 +119,7 @@ def read_page(html: str) -> Part:
     """The blocks of a page that have text, with references decoded and white space collapsed."""
     page = Part("page ")
     enclosing, pieces, n_linked, in_link = _OpenElements(page), [], 0, False
+    html = ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
     tokens = [None] * TOKEN.groups + TOKEN.split(html) + [None, "/", page.label, "", ""]
     for closing, tag, attributes, text in zip(*(tokens[first :: TOKEN.groups + 1] for first in range(1, 5))):
         tag = tag and tag.lower()

@@ -1,7 +1,9 @@
 """Wrapper inference and article extraction. All pages are made up for the tests, and some are broken on purpose."""
 
 import random
+import re
 from functools import reduce
+from html import unescape
 
 import pytest
 from hypothesis import given, settings
@@ -10,6 +12,7 @@ from hypothesis import strategies as st
 from tastegrid.llm.kernels.articles import main_text
 from tastegrid.llm.kernels.markup import read_page
 from tastegrid.llm.kernels.wrappers import dump, expression, generalise, load
+from tastegrid.llm.queries import html_main_text
 from tastegrid.llm.web_pages import extract_main_text, infer_wrappers
 from tests.comparing import rows_of
 from tests.llm.corpus import prose, table, with_columns_named
@@ -71,8 +74,9 @@ def test_mismatches_become_slots_options_and_repetitions(pages, expected):
         ("</div><nav>menu</nav><p>cut <a href='", "cut"),
         ("<nav>menu</nav><article></article><footer>end</footer>", ""),
         ("<div>" * 5000 + "deep" + "</div>" * 5000, "deep"),
+        (f"&#{'9' * 5000};&#xD800;", "\N{REPLACEMENT CHARACTER}" * 2),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_a_single_page_is_its_own_wrapper(html, expected):
     assert main_text(read_page(html), read_page(html)) == expected
@@ -93,6 +97,14 @@ def test_articles_are_found_on_every_site_and_odd_rows_stay(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def test_the_sample_pages_give_the_text_of_their_article_element(spark, medium_dir):
+    expected = []
+    for page_id, html in rows_of(spark.read.parquet(f"{medium_dir}/pages.parquet"), "page_id", "html"):
+        article = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
+        expected.append((page_id, " ".join(unescape(re.sub("<[^>]*>", " ", article)).split())))
+    assert rows_of(html_main_text(spark, medium_dir), "page_id", "text") == expected
+
+
 def test_only_the_site_shows_what_is_template_on_a_page_without_hints():
     html, article = page("bare", 1)
     assert main_text(read_page(html), read_page(html)) != article
