@@ -127,7 +127,7 @@ def stream_online_recommendations(
         upserts = [(moved["user"], changes.users), (moved["movie"], changes.movies), (rated, rated_pairs(events))]
         concurrently(spark, [partial(table.upsert, rows, version) for table, rows in upserts])
         history = of_raters(seen.unionByName(rated.read(version)))
-        fresh = replacement_lists(replace(model_at(version), users=changes.users), movies, history, user_ids(events), n)
+        fresh = replacement_lists(model_at(version).for_users(of_raters), movies, history, user_ids(events), n)
         lists.upsert(attach_titles(fresh, movies).withColumn("batch", F.lit(version)), version)
 
     run_batches(distinct_stream(spark, data_dir, "rating_feed", options, has_pair()), learn, outputs, options)

@@ -19,7 +19,7 @@ from tastegrid.sources.outputs import Outputs
 from tastegrid.sources.tables import read_table, read_tables
 from tastegrid.streaming import learning, learning_sql, ratings, ratings_sql, requests, requests_sql, runner
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.tables import add_file, odd_tables, write_tables
+from tests.tables import FEED_START, UNLISTED_MOVIES, add_file, odd_tables, write_tables
 
 
 def deliver_in_two(spark, folder: Path, job, table: str, monkeypatch=None, **options):
@@ -121,6 +121,13 @@ def test_online_lists_are_the_best_under_the_adjusted_model(spark, odd_dir):
     assert_same_rows(learning.stream_online_recommendations(spark, odd_dir).drop("title", "batch"), expected)
 
 
+def test_an_event_without_stars_leaves_its_users_taste_as_it_was(spark, tmp_path):
+    data_dir = write_tables(tmp_path, odd_tables() | {"rating_feed": [(1, 5, UNLISTED_MOVIES[0], None, 0, FEED_START)]})
+    expected = recommend(ModelChoice().load(spark, data_dir), *read_tables(spark, data_dir, "movies", "ratings"))
+    lists = learning.stream_online_recommendations(spark, data_dir)
+    assert_same_rows(lists.drop("title", "batch"), expected.where("user_id = 5"))
+
+
 def test_adjusting_to_early_events_improves_the_prediction_of_later_ones(spark, medium_dir):
     model, feed = ModelChoice().load(spark, medium_dir), read_table(spark, medium_dir, "rating_feed").distinct()
     early, late = feed.where("arrived_at < '2024-06-21'"), feed.where("arrived_at >= '2024-06-21'")
