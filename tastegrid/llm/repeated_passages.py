@@ -19,9 +19,11 @@ from tastegrid.llm.tables import materialize_step, spare_name
 from tastegrid.llm.texts import SPANS, map_texts, struct_lists, text_outside, utf8
 from tastegrid.operators.joins import join_lookup, narrow_to
 from tastegrid.sources.filesystem import Location
+from tastegrid.sources.tables import table_of
 from tastegrid.sources.workspace import materialize, shared_folder
 
 CUTS = "array<struct<route: bigint, start: int, n_windows: int, periodic: boolean>>"
+RUNS = "doc_id bigint, variant int, start int, n_windows int, anchor int, is_spared boolean"
 
 
 def find_repeats(
@@ -35,8 +37,9 @@ def find_repeats(
     through. ``n_batches`` and ``windows_per_shard`` never change the result.
     """
     runs = materialize_step(docs.sparkSession, lambda: _repeated_windows(docs, min_bytes, n_batches, windows_per_shard))
-    covered = F.struct("start", (F.col("start") + F.col("n_windows") + (min_bytes - 1)).alias("end"))
-    found = runs.groupBy("doc_id", "variant").agg(F.sort_array(F.collect_set(covered)).alias("runs"))
+    covered = F.struct("start", (F.col("start") + F.col("n_windows") + (min_bytes - 1)).alias("end"), "anchor")
+    listed, spared = F.collect_set(covered), F.collect_set(F.when(F.col("is_spared"), covered))
+    found = runs.groupBy("doc_id", "variant").agg(F.sort_array(F.array_except(listed, spared)).alias("runs"))
     spans = found.select("doc_id", "variant", _united(F.col("runs")).alias("spans"))
     rows = _join_documents(docs.select(F.struct("*").alias("row"), *_document_key()), spans, "left")
     return rows.select(F.col("row").withField(into, F.coalesce("spans", F.array())).alias("row")).select("row.*")
@@ -54,6 +57,7 @@ def all_fragments(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
 
 
 def _repeated_windows(docs: DataFrame, min_bytes: int, n_batches: int, windows_per_shard: int) -> DataFrame:
+    """Runs of windows that are repeated, unless the same run of the same ``anchor`` also ``is_spared``."""
     spark = docs.sparkSession
     fragments = materialize_step(spark, lambda: _fragments_that_may_repeat(_whole_texts(docs), min_bytes))
     fragments, repeats = _relieve_crowded_routes(fragments, min_bytes, windows_per_shard // 4)
@@ -67,7 +71,7 @@ def _repeated_windows(docs: DataFrame, min_bytes: int, n_batches: int, windows_p
         repeats += [index.add(fragments.where(batch == number)) for number in range(n_batches)]
     finally:
         folder.remove()
-    return reduce(DataFrame.unionByName, repeats)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), repeats, table_of(spark, RUNS))
 
 
 def _fragments_that_may_repeat(texts: DataFrame, min_bytes: int) -> DataFrame:
@@ -85,10 +89,11 @@ def _fragments_that_may_repeat(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _relieve_crowded_routes(fragments: DataFrame, min_bytes: int, max_load: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Fragments of which no route has more than ``max_load`` windows, and the repeated windows set aside on the way.
+    """Fragments of which no route has more than ``max_load`` windows, and the runs set aside on the way.
 
     A route is crowded by a text with many copies, which one fragment can stand for, or by a common
-    passage in countless surroundings, which longer anchors tell apart.
+    passage in countless surroundings, which longer anchors tell apart. Every fragment of a crowd is set
+    aside as repeated, and the first of each content is spared again and goes on.
     """
     relieved, repeats = [], []
     for attempt, anchor in enumerate(anchor_widths(min_bytes)):
@@ -99,11 +104,10 @@ def _relieve_crowded_routes(fragments: DataFrame, min_bytes: int, max_load: int)
         relieved.append(join_lookup(fragments, crowded, "route", "left_anti"))
         crowd = narrow_to(fragments, crowded, "route")
         crowd = materialize(_cut_again(crowd, min_bytes, anchor)) if attempt else crowd
-        place = F.struct(*PLACE).alias("place")
-        firsts = materialize(crowd.groupBy("route", "bytes").agg(F.min(place).alias("place")))
-        copies = crowd.select(place, _n_windows(min_bytes)).join(firsts.select("place"), "place", "left_anti")
-        fragments = firsts.select("place.*", "route", "bytes")
-        repeats.append(copies.select("place.*", "n_windows"))
+        firsts = crowd.groupBy("route", "bytes").agg(F.min(F.struct(*PLACE)).alias("place"))
+        fragments = materialize(firsts.select("place.*", "route", "bytes"))
+        run = [*PLACE, _n_windows(min_bytes), F.lit(anchor).alias("anchor")]
+        repeats += [crowd.select(*run), fragments.select(*run, F.lit(True).alias("is_spared"))]
     return reduce(DataFrame.unionByName, relieved, fragments), repeats
 
 

@@ -52,7 +52,7 @@ def spans_by_brute_force(docs: list[tuple], size: int) -> dict[tuple, list[tuple
     return spans
 
 
-@pytest.mark.parametrize("settings", [{}, {"n_batches": 5, "windows_per_shard": 200}], ids=["default", "crowded"])
+@pytest.mark.parametrize("settings", [{}, {"n_batches": 4, "windows_per_shard": 200}], ids=["default", "crowded"])
 def test_spans_are_those_of_brute_force(spark, settings):
     docs = DOCS if not settings else [doc for doc in DOCS if doc[0] != 4]
     found, expected = find_repeats(table(spark, docs), **settings).collect(), spans_by_brute_force(docs, 100)
