@@ -85,9 +85,10 @@ def train_evaluate_store(
     """
     outputs = Outputs(spark, output_dir)
     base = read_table(spark, data_dir, "ratings_base")
-    outputs.write_table("incomplete", base.where(~is_complete()))
     rows, config = split_by_pair(rating_triples(base), settings.seed), target.config(spark, outputs.folder)
-    return lifecycle.train_store_and_predict(rows.where("split = 'train'"), config, settings, rows, "split = 'test'")
+    training = rows.where("split = 'train'")
+    train = partial(lifecycle.train_store_and_predict, training, config, settings, rows, "split = 'test'")
+    return concurrently(spark, [train, partial(outputs.write_table, "incomplete", base.where(~is_complete()))])[0]
 
 
 def load_or_train(
