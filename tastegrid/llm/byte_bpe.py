@@ -22,6 +22,8 @@ from sentencepiece import SentencePieceProcessor
 
 from tastegrid.llm.texts import map_texts
 
+SLICE_BYTES = 3 << 20
+
 # Cuts a text into the pre-tokens that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -58,18 +60,25 @@ class ByteBpe:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text. Null is empty, no token is special, and invalid UTF-8 is read as U+FFFD."""
-        return map_texts(self._encode_texts, "array<int>", text, slice_bytes=3 << 20, once=True)
+        return map_texts(self._encode_texts, "array<int>", text, slice_bytes=SLICE_BYTES, once=True)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for; null if the array is null or holds a null or an unknown id."""
-        known_ids, tokens = self._ids, self._tokens
+        return F.arrow_udf(self._decode_lists, "binary")(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` of a text and the bytes ``decoded`` from them, from one Python worker, not two."""
+
+        def there_and_back(texts: list[bytes]) -> pa.Array:
+            ids = self._encode_texts(texts)
+            return pa.StructArray.from_arrays([ids, self._decode_lists(ids)], ["ids", "decoded"])
 
-        def decode_lists(lists: pa.Array) -> pa.Array:
-            pieces = tokens.take(pc.index_in(lists.values, known_ids))
-            joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, pieces), b"")
-            return pc.if_else(lists.is_valid(), joined, None)
+        return map_texts(there_and_back, "struct<ids: array<int>, decoded: binary>", text, slice_bytes=SLICE_BYTES)
 
-        return F.arrow_udf(decode_lists, "binary")(ids)
+    def _decode_lists(self, lists: pa.Array) -> pa.Array:
+        pieces = self._tokens.take(pc.index_in(lists.values, self._ids))
+        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, pieces), b"")
+        return pc.if_else(lists.is_valid(), joined, None)
 
     def _encode_texts(self, texts: list[bytes]) -> pa.Array:
         """Each distinct pre-token is encoded once. One that is a token itself is never split."""

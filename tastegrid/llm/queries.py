@@ -51,13 +51,12 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of tokens, and digests of the ids and of what they decode to."""
-    tokenizer = corpus_tokenizer(tokenizer_dir)
-    encoded = _texts(spark, data_dir).select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
+    encoded = _texts(spark, data_dir).select("doc_id", corpus_tokenizer(tokenizer_dir).round_trip("text").alias("trip"))
+    return encoded.select("doc_id", "trip.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         _digest_of_list(F.col("ids").cast("array<string>")).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

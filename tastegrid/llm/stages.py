@@ -40,11 +40,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Per row ``doc_id, token_ids, n_tokens`` and whether the text ``round_trips`` through them. Null is empty."""
-    tokenizer = corpus_tokenizer()
-    encoded = docs.select("doc_id", F.md5(utf8("text")).alias("digest"), tokenizer.encode("text").alias("token_ids"))
-    round_trips = F.md5(tokenizer.decode("token_ids")) == F.col("digest")
-    n_tokens = F.size("token_ids").cast("bigint")
-    return encoded.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), round_trips.alias("round_trips"))
+    trip = corpus_tokenizer().round_trip("text").alias("trip")
+    return docs.select("doc_id", utf8("text").alias("original"), trip).selectExpr(
+        "doc_id",
+        "trip.ids AS token_ids",
+        "bigint(size(trip.ids)) AS n_tokens",
+        "trip.decoded = original AS round_trips",
+    )
 
 
 def run_stages(spark: SparkSession, data_dir: str, stages: Sequence[Stage]) -> DataFrame:

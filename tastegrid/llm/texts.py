@@ -5,12 +5,16 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tastegrid.kernels.arrays import work_slices
+from tastegrid.session import apply_defaults
+
+# Texts are large rows. At Spark's default of 64 MB, the batches in flight would outweigh a kernel's own memory.
+BATCH_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
 
 SLICE_BYTES = 1 << 20
 SPANS = "array<struct<start: int, end: int>>"
@@ -33,7 +37,9 @@ def map_texts(
 
     The kernel gets a list of UTF-8 texts, and a list of values for each column in ``more``. ``once``
     keeps Spark from computing the result a second time inside another Python function that reads it.
+    Unless the session has its own, it is given the ``BATCH_DEFAULTS``.
     """
+    apply_defaults(SparkSession.active(), BATCH_DEFAULTS)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(*columns: pa.Array) -> pa.Array:
