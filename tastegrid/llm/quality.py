@@ -13,7 +13,7 @@ from tastegrid.llm.labelled import CLASSES, SampleBound, draw_sample
 from tastegrid.llm.texts import map_texts
 
 # A long text soon serves as its own dictionary. In pieces of this size, all of it depends on the trained ones.
-PIECE_BYTES = 1024
+PIECE_BYTES = 256
 # A text of this size says little: half of its score comes from the share of good texts.
 SHORT_BYTES = 64
 COMPRESSION_LEVEL = 3
@@ -34,7 +34,7 @@ class QualityClassifier:
         docs: DataFrame,
         labels: DataFrame,
         bound: SampleBound = SampleBound(texts=1500, n_bytes=8 << 20),
-        dictionary_bytes: int = 32 << 10,
+        dictionary_bytes: int = 96 << 10,
     ) -> QualityClassifier:
         """Learn from a sample of ``doc_id, text`` and ``doc_id, label``, where 1 is good.
 

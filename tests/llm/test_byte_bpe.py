@@ -15,7 +15,7 @@ from tests.comparing import rows_of
 from tests.llm.corpus import plan_of, prose, table
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
-ODD_CHARACTERS = "ab's 1\t\n\r\0\x1c\x1f\x85\xa0 ​▁⁇﻿́ß漢字٣😀<|>"
+ODD_CHARACTERS = "ab's 1\t\n\r\0\x1c\x1f\x85\xa0\u2028\u200b\ufeff\u0301▁⁇ß漢字٣😀<|>"
 TEXTS = [
     *[None, "", " ", "  leading and trailing  ", "It's WE'LL\r\n\r\n  x", "<|endoftext|> <unk> <s>", "ﬁ Ａ ½"],
     *["a" * 5001, " " * 3000, "=" * 777, prose(1, 30_000), "same", "same"],
