@@ -24,12 +24,14 @@ class Limits:
         vectors_per_block: Seekers, and options, in one tile of a top-k search.
         movies_per_block: Movies along each side of a tile of co-rating sums.
         entries_per_tile: Ratings, or movie pairs, that one task holds at a time.
+        file_bytes_per_task: Stored input behind one task, where heavy work is dealt out.
     """
 
     broadcast_bytes: int = 64 << 20
     vectors_per_block: int = 8192
     movies_per_block: int = 1024
     entries_per_tile: int = 4_000_000
+    file_bytes_per_task: int = 128 << 20
 
     @staticmethod
     def of(spark: SparkSession) -> Limits:

@@ -17,7 +17,7 @@ from tastegrid.kernels.arrays import column
 from tastegrid.kernels.selection import OptionBlock, Scoring
 from tastegrid.limits import Limits
 from tastegrid.operators.joins import fetch_if_small, join_lookup
-from tastegrid.operators.partitioning import apply_to_tiles, spread
+from tastegrid.operators.partitioning import apply_to_tiles, spread, tasks_for
 from tastegrid.operators.ranking import check_list_length, top_per_group
 from tastegrid.session import concurrently, parallelism
 from tastegrid.sources.workspace import materialize
@@ -72,7 +72,7 @@ def best_matches(
                 yield from block.search(batch.filter(column(batch, "pool") == pool))
 
     # The one shuffle of the vectors serves the join and also deals the seekers to all cores.
-    dealt = vectors.repartition(parallelism(spark), "id").hint("merge")
+    dealt = vectors.repartition(tasks_for(vectors), "id").hint("merge")
     return _with_defaults(_seekers(seen, dealt, orders), depth=depth, pool=0).mapInArrow(search, MATCH_SCHEMA)
 
 

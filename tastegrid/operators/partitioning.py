@@ -4,20 +4,29 @@ Adaptive execution sizes partitions by their bytes, and would leave a matrix pro
 megabytes of vectors to a single core.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tastegrid.limits import Limits
 from tastegrid.session import parallelism
 
 TileKernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 
+def tasks_for(*tables: DataFrame) -> int:
+    """One task for each core, and more once the files behind ``tables`` outgrow them. No job is run to find out."""
+    spark = tables[0].sparkSession
+    by_size = math.ceil(sum(map(_file_bytes, tables)) / Limits.of(spark).file_bytes_per_task)
+    return max(parallelism(spark), by_size)
+
+
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """Divide the rows evenly among all cores."""
-    return rows.repartition(parallelism(rows.sparkSession), F.xxhash64(*unique_key))
+    """Divide the rows evenly among the ``tasks_for`` them."""
+    return rows.repartition(tasks_for(rows), F.xxhash64(*unique_key))
 
 
 def apply_to_tiles(
@@ -28,7 +37,7 @@ def apply_to_tiles(
     These must bound the size of a tile. Tiles are dealt to the tasks in turn by their numbers,
     since hashing would give some tasks several and others none.
     """
-    n_tasks = parallelism(left.sparkSession)
+    n_tasks = tasks_for(left, right)
 
     def if_both_present(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
         return kernel(left_rows, right_rows) if len(left_rows) and len(right_rows) else pa.table({})
@@ -39,3 +48,11 @@ def apply_to_tiles(
         return numbered.toDF(*numbered.columns).repartitionById(n_tasks, "task").groupBy("task", "tile", *within)
 
     return dealt(left).cogroup(dealt(right)).applyInArrow(if_both_present, schema)
+
+
+def _file_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` come from. Spark's own estimate would multiply the sides of every join."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(place) for place in range(leaves.size()))
+    tables = (source.relation() for source in sources if source.nodeName() == "LogicalRelation")
+    return sum(table.sizeInBytes() for table in tables if table.getClass().getSimpleName() == "HadoopFsRelation")
