@@ -23,6 +23,7 @@ from tastegrid.kernels.arrays import (
     starts_of,
     work_slices,
 )
+from tastegrid.kernels.bundles import unbundled
 
 STRIP = ["movie_id", "block"]
 SUMS_SCHEMA = (
@@ -34,15 +35,16 @@ SIMILARITY_SCHEMA = (
 )
 
 
-def co_rating_sums(left: pa.Table, right: pa.Table, min_common: int) -> pa.Table:
+def co_rating_sums(bundles: pa.Table, min_common: int) -> pa.Table:
     """For the pairs of movies of two blocks, both ways: dot product, common users and the product of both norms.
 
-    Both tables have one ``user_id, block, movie_ids, values, norms`` row per user.
+    ``bundles`` holds ``tile_bundles`` of these two blocks, each together with its counterpart.
     """
-    left_block, right_block = left["block"][0].as_py(), right["block"][0].as_py()
-    _, in_left, in_right = np.intersect1d(column(left, "user_id"), column(right, "user_id"), True, True)
-    left_ids, left_norms, left_slots, left_values, left_sizes = _entries(left.take(in_left))
-    right_ids, right_norms, right_slots, right_values, right_sizes = _entries(right.take(in_right))
+    blocks = column(bundles, "block")
+    left_block, right_block = blocks.min(), blocks.max()
+    sides = {block: _entries(bundles.filter(blocks == block).sort_by("first_user")) for block in np.unique(blocks)}
+    left_ids, left_norms, left_slots, left_values, left_sizes = sides[left_block]
+    right_ids, right_norms, right_slots, right_values, right_sizes = sides[right_block]
     dots = np.zeros(len(left_ids) * len(right_ids))
     counts = np.zeros(len(dots), np.int64)
 
@@ -162,9 +164,8 @@ def _unpacked(strips: Rows) -> pa.Table:
     return pa.table({name: column(strips, name)[owners] for name in STRIP} | properties)
 
 
-def _entries(baskets: pa.Table) -> tuple[np.ndarray, ...]:
-    movie_ids, sizes = flattened(baskets, "movie_ids")
-    ids, slots = numbered(movie_ids)
+def _entries(bundles: pa.Table) -> tuple[np.ndarray, ...]:
+    ids, slots, values, sizes = unbundled(bundles)
     norms = np.empty(len(ids))
-    norms[slots] = flattened(baskets, "norms")[0]
-    return ids, norms, slots, flattened(baskets, "values")[0], sizes
+    norms[np.searchsorted(ids, flattened(bundles, "movie_ids")[0])] = flattened(bundles, "norms")[0]
+    return ids, norms, slots, values, sizes

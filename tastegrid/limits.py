@@ -25,6 +25,7 @@ class Limits:
         movies_per_block: Movies along each side of a tile of co-rating sums.
         entries_per_tile: Ratings, or movie pairs, that one task holds at a time.
         file_bytes_per_task: Stored input behind one task, where heavy work is dealt out.
+        rows_per_part: Rows that one task groups or sorts, where a large table is worked on in parts.
     """
 
     broadcast_bytes: int = 64 << 20
@@ -32,6 +33,7 @@ class Limits:
     movies_per_block: int = 1024
     entries_per_tile: int = 4_000_000
     file_bytes_per_task: int = 128 << 20
+    rows_per_part: int = 500_000
 
     @staticmethod
     def of(spark: SparkSession) -> Limits:
@@ -45,3 +47,9 @@ class Limits:
         """Partitions for rows that are passed over many times: all cores, unless there is too little to share."""
         busy_cores = min(parallelism(spark), math.ceil(n_rows / MIN_ROWS_PER_TASK))
         return max(1, busy_cores, math.ceil(n_rows / self.entries_per_tile))
+
+
+def part_count(spark: SparkSession, n_rows: int, part_size: int) -> int:
+    """The fewest parts of about ``part_size`` rows at most that keep the present cores busy."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK))
+    return max(1, busy_cores, math.ceil(n_rows / part_size))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tastegrid.functions.hashing import bucket_of, every_bucket
 from tastegrid.functions.ratings import clip_rating, is_complete
 from tastegrid.functions.vectors import SIMILARITY_DECIMALS, similarity_order
+from tastegrid.kernels.bundles import TILE_BUNDLE_SCHEMA, tile_bundles
 from tastegrid.kernels.co_rating import (
     SIMILARITY_SCHEMA,
     STRIP,
@@ -21,9 +22,9 @@ from tastegrid.kernels.co_rating import (
     packed,
     similarities,
 )
-from tastegrid.limits import Limits
+from tastegrid.limits import Limits, part_count
 from tastegrid.operators.joins import join_lookup
-from tastegrid.operators.partitioning import apply_to_tiles, spread
+from tastegrid.operators.partitioning import apply_to_each_tile, apply_to_tiles, spread
 from tastegrid.operators.ranking import check_list_length, top_per_group
 from tastegrid.session import parallelism
 from tastegrid.sources.workspace import materialize
@@ -35,6 +36,7 @@ class Neighbourhood:
     Joining ratings to themselves would emit the square of every user's history. Instead movies
     are hashed into blocks and users into shards; a task multiplies two blocks for one shard and
     emits one packed strip per movie. Every user counts in full, and no task outgrows its limit.
+    A movie with fewer than ``min_common`` raters can be in no pair, and takes no place in a block.
     """
 
     def __init__(self, ratings: DataFrame, min_common: int) -> None:
@@ -45,17 +47,12 @@ class Neighbourhood:
         movies = materialize(
             values.groupBy("movie_id").agg(F.expr("sqrt(sum(value * value)) AS norm"), F.count("*").alias("n_users"))
         )
+        movies = movies.where(F.col("n_users") >= self._min_common)
         self._n_movies, self._n_values = movies.selectExpr("count(*)", "coalesce(sum(n_users), 0)").first()
         self._n_blocks = _parts(self._n_movies, self._limits.movies_per_block)
-        arrays = ["basket.movie_id AS movie_ids", "basket.value AS values", "basket.norm AS norms"]
-        self._baskets = materialize(
-            join_lookup(values, movies, "movie_id")
-            .withColumn("block", bucket_of(self._n_blocks, "movie_id"))
-            .repartition(self._limits.task_count(ratings.sparkSession, self._n_values), "user_id", "block")
-            .groupBy("user_id", "block")
-            .agg(F.collect_list(F.struct("movie_id", "value", "norm")).alias("basket"), F.count("*").alias("size"))
-            .selectExpr("user_id", "block", "size", *arrays)
-        )
+        part_size = min(self._limits.rows_per_part, self._limits.entries_per_tile)
+        self._n_user_parts = part_count(ratings.sparkSession, self._n_values, part_size)
+        self._values = join_lookup(values, movies.drop("n_users"), "movie_id")
 
     def strips(self, n_best: int | None = None) -> DataFrame:
         """Per ``movie_id`` and ``block`` of partners, arrays of ``similar_id, n_common, similarity``.
@@ -63,22 +60,21 @@ class Neighbourhood:
         They hold the similarities that are positive and widely enough shared, or only the ``n_best`` of them.
         """
         n_shards = _parts(self._n_values, self._n_blocks * self._limits.entries_per_tile)
-        # A basket travels only to the tiles in which its user has a partner basket.
-        own_blocks = self._baskets.groupBy("user_id").agg(F.collect_list("block").alias("partner"))
-        copies = join_lookup(self._baskets, own_blocks, "user_id", "left").withColumn("partner", F.explode("partner"))
-        copies = copies.selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
-        tile = F.expr("high * (high + 1L) DIV 2 + low") * n_shards + bucket_of(n_shards, "user_id")
-        in_tiles = partial(apply_to_tiles, copies.where("block = low"), copies.where("block = high"), tile)
+        entries = self._values.repartition(self._n_user_parts, "user_id")
+        entries = entries.withColumn("block", bucket_of(self._n_blocks, "movie_id"))
+        blocks = F.expr("greatest(block, partner) * (greatest(block, partner) + 1) DIV 2 + least(block, partner)")
+        tile = blocks * n_shards + bucket_of(n_shards, "first_user")
+        in_tiles = partial(apply_to_each_tile, entries.mapInArrow(tile_bundles, TILE_BUNDLE_SCHEMA), tile)
         finish = partial(similarities, min_common=self._min_common, n_best=n_best, decimals=SIMILARITY_DECIMALS)
         if n_shards == 1:
             multiply = partial(co_rating_sums, min_common=self._min_common)
-            return in_tiles(lambda low, high: finish(multiply(low, high)), SIMILARITY_SCHEMA)
+            return in_tiles(lambda bundles: finish(multiply(bundles)), SIMILARITY_SCHEMA)
 
         def finish_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for sums in add_up(batches):
                 yield from finish(sums).to_batches()
 
-        of_shards = in_tiles(lambda low, high: packed(co_rating_sums(low, high, min_common=1)), SUMS_SCHEMA)
+        of_shards = in_tiles(lambda bundles: packed(co_rating_sums(bundles, min_common=1)), SUMS_SCHEMA)
         return of_shards.repartition(*STRIP).sortWithinPartitions(*STRIP).mapInArrow(finish_all, SIMILARITY_SCHEMA)
 
     def most_similar(self, n: int) -> DataFrame:
@@ -100,7 +96,12 @@ class Neighbourhood:
         stripe = bucket_of(n_stripes, "movie_id").alias("stripe")
         pairs = materialize(spread(pairs, "user_id", "movie_id"))
         asked = pairs.groupBy("user_id", stripe).agg(F.collect_list("movie_id").alias("asked"))
-        questions = join_lookup(asked, self._baskets.drop("norms"), "user_id")
+        baskets = materialize(
+            self._values.groupBy("user_id", bucket_of(self._n_blocks, "movie_id"))
+            .agg(F.collect_list(F.struct("movie_id", "value")).alias("basket"), F.count("*").alias("size"))
+            .selectExpr("user_id", "size", "basket.movie_id AS movie_ids", "basket.value AS values")
+        )
+        questions = join_lookup(asked, baskets, "user_id")
         # Shares are planned half full, since users are dealt to them by a hash.
         shares = materialize(questions.groupBy("stripe").agg(F.ceil(2 * F.sum("size") / per_tile).alias("n_shares")))
         questions = join_lookup(questions, shares, "stripe").withColumn("share", bucket_of(n_shares, "user_id"))

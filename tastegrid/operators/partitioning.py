@@ -42,12 +42,19 @@ def apply_to_tiles(
     def if_both_present(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
         return kernel(left_rows, right_rows) if len(left_rows) and len(right_rows) else pa.table({})
 
-    def dealt(side: DataFrame) -> GroupedData:
-        numbered = side.withColumns({"tile": tile, "task": F.pmod(tile, F.lit(n_tasks)).cast("int")})
-        # Fresh column identities let both sides descend from the same DataFrame.
-        return numbered.toDF(*numbered.columns).repartitionById(n_tasks, "task").groupBy("task", "tile", *within)
+    sides = _dealt(left, tile, n_tasks, within).cogroup(_dealt(right, tile, n_tasks, within))
+    return sides.applyInArrow(if_both_present, schema)
 
-    return dealt(left).cogroup(dealt(right)).applyInArrow(if_both_present, schema)
+
+def apply_to_each_tile(rows: DataFrame, tile: Column, kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``apply_to_tiles`` for a single table."""
+    return _dealt(rows, tile, tasks_for(rows)).applyInArrow(kernel, schema)
+
+
+def _dealt(rows: DataFrame, tile: Column, n_tasks: int, within: Sequence[str] = ()) -> GroupedData:
+    numbered = rows.withColumns({"tile": tile, "task": F.pmod(tile, F.lit(n_tasks)).cast("int")})
+    # Fresh column identities let both sides of a tile descend from the same DataFrame.
+    return numbered.toDF(*numbered.columns).repartitionById(n_tasks, "task").groupBy("task", "tile", *within)
 
 
 def _file_bytes(rows: DataFrame) -> int:
