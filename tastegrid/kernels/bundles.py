@@ -9,10 +9,11 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from tastegrid.kernels.arrays import column, flattened, numbered, owners_of, run_starts, spans, starts_of
+from tastegrid.kernels.arrays import column, flattened, locate, numbered, owners_of, run_starts, spans, starts_of
 
 BUNDLE = "size bigint, sizes array<int>, movie_ids array<bigint>, slots binary, levels array<double>, codes binary"
 TILE_BUNDLE_SCHEMA = f"block bigint, partner bigint, first_user bigint, norms array<double>, {BUNDLE}"
+QUESTION_BUNDLE_SCHEMA = f"stripe bigint, user_ids array<bigint>, n_asked array<int>, asked array<bigint>, {BUNDLE}"
 
 
 def tile_bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,6 +45,25 @@ def tile_bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows)
 
 
+def question_bundles(entries: pa.Table, questions: pa.Table) -> pa.Table:
+    """For each ``stripe``, the baskets of the users who ask about it, each once, with the movies ``asked`` about.
+
+    ``entries`` holds all ``user_id, movie_id, value`` rows of the users in ``user_id, movie_id, stripe`` questions.
+    """
+    entries, questions = entries.sort_by("user_id"), questions.sort_by("user_id")
+    users, movies, values = (column(entries, name) for name in ("user_id", "movie_id", "value"))
+    starts, sizes = _runs(users)
+    has_basket, askers = locate(users[starts], column(questions, "user_id"))
+    asked, rows = column(questions, "movie_id")[has_basket].astype(np.int64), []
+    for stripe, chosen in _groups(column(questions, "stripe")[has_basket]):
+        firsts, n_asked = _runs(askers[chosen])
+        baskets = askers[chosen[firsts]]
+        address = {"stripe": int(stripe), "user_ids": users[starts[baskets]].astype(np.int64)}
+        wanted = {"n_asked": n_asked.astype(np.int32), "asked": asked[chosen]}
+        rows.append(address | wanted | _bundle(movies, values, starts[baskets], sizes[baskets]))
+    return pa.Table.from_pylist(rows)
+
+
 def unbundled(bundles: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct movie ids, each rating's position among them and its value, and the size of each basket."""
     movie_ids, positions = numbered(flattened(bundles, "movie_ids")[0])

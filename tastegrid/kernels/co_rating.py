@@ -108,10 +108,10 @@ def packed(pairs: pa.Table) -> pa.Table:
     return pa.table({name: column(pairs, name)[firsts] for name in STRIP} | lists)
 
 
-def neighbour_means(baskets: pa.Table, strips: pa.Table, max_neighbours: int, decimals: int) -> pa.Table:
+def neighbour_means(bundles: pa.Table, strips: pa.Table, max_neighbours: int, decimals: int) -> pa.Table:
     """Similarity-weighted mean of each user's values for the movies most like each one that is ``asked`` about.
 
-    ``baskets`` holds each ``user_id, movie_ids, values`` basket once, with the user's list of questions.
+    ``bundles`` holds ``question_bundles``, and ``strips`` the similarities of their stripe.
     """
     # Each similarity is numbered by preference, so that one integer sort orders the neighbours.
     pairs = _unpacked(strips.select([*STRIP, "similar_id", "similarity"]))
@@ -122,16 +122,14 @@ def neighbour_means(baskets: pa.Table, strips: pa.Table, max_neighbours: int, de
     preference = np.full((len(targets), len(partners) + 1), -1, np.int32)
     preference[row[by_preference], col[by_preference]] = np.arange(len(weights))
 
-    baskets = baskets.sort_by("user_id")
-    firsts = run_starts(column(baskets, "user_id"))
-    (rated, basket_sizes), (values, _) = flattened(baskets, "movie_ids"), flattened(baskets, "values")
+    rated, rated_slots, values, basket_sizes = unbundled(bundles)
     is_partner, slots = locate(partners, rated)
-    partner_slots = np.full(len(rated), len(partners))
-    partner_slots[is_partner] = slots
-    asked, n_asked = flattened(baskets.select(["asked"]).take(firsts), "asked")
-    has_target, target_slots = locate(targets, asked)
-    askers = owners_of(n_asked)[has_target]
-    starts, sizes = starts_of(basket_sizes)[firsts][askers], np.add.reduceat(basket_sizes, firsts)[askers]
+    slot_of_rated = np.full(len(rated), len(partners))
+    slot_of_rated[is_partner] = slots
+    partner_slots = slot_of_rated[rated_slots]
+    has_target, target_slots = locate(targets, flattened(bundles, "asked")[0])
+    askers = owners_of(flattened(bundles, "n_asked")[0])[has_target]
+    starts, sizes = starts_of(basket_sizes)[askers], basket_sizes[askers]
 
     totals = np.zeros((3, len(askers)))
     for part in work_slices(sizes):
@@ -146,7 +144,7 @@ def neighbour_means(baskets: pa.Table, strips: pa.Table, max_neighbours: int, de
     n_neighbours, weight_sums, value_sums = totals[:, answered]
     return pa.table(
         {
-            "user_id": column(baskets, "user_id")[firsts][askers[answered]],
+            "user_id": flattened(bundles, "user_ids")[0][askers[answered]],
             "movie_id": targets[target_slots[answered]],
             "n_neighbours": n_neighbours.astype(np.int32),
             "neighbour_mean": value_sums / weight_sums,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tastegrid.functions.hashing import bucket_of, every_bucket
 from tastegrid.functions.ratings import clip_rating, is_complete
 from tastegrid.functions.vectors import SIMILARITY_DECIMALS, similarity_order
-from tastegrid.kernels.bundles import TILE_BUNDLE_SCHEMA, tile_bundles
+from tastegrid.kernels.bundles import QUESTION_BUNDLE_SCHEMA, TILE_BUNDLE_SCHEMA, question_bundles, tile_bundles
 from tastegrid.kernels.co_rating import (
     SIMILARITY_SCHEMA,
     STRIP,
@@ -92,19 +92,18 @@ class Neighbourhood:
         """
         per_tile = self._limits.entries_per_tile
         n_shares = F.col("n_shares")
-        n_stripes = max(_parts(self._n_movies**2, per_tile), parallelism(pairs.sparkSession))
+        # Stripes narrow as the ratings grow, since every further share would copy its stripe's similarities.
+        n_stripes = max(_parts(self._n_movies**2, per_tile), parallelism(pairs.sparkSession), self._n_user_parts)
         stripe = bucket_of(n_stripes, "movie_id").alias("stripe")
         pairs = materialize(spread(pairs, "user_id", "movie_id"))
-        asked = pairs.groupBy("user_id", stripe).agg(F.collect_list("movie_id").alias("asked"))
-        baskets = materialize(
-            self._values.groupBy("user_id", bucket_of(self._n_blocks, "movie_id"))
-            .agg(F.collect_list(F.struct("movie_id", "value")).alias("basket"), F.count("*").alias("size"))
-            .selectExpr("user_id", "size", "basket.movie_id AS movie_ids", "basket.value AS values")
-        )
-        questions = join_lookup(asked, baskets, "user_id")
-        # Shares are planned half full, since users are dealt to them by a hash.
-        shares = materialize(questions.groupBy("stripe").agg(F.ceil(2 * F.sum("size") / per_tile).alias("n_shares")))
-        questions = join_lookup(questions, shares, "stripe").withColumn("share", bucket_of(n_shares, "user_id"))
+        asked, values = pairs.select("user_id", "movie_id", stripe), self._values.drop("norm")
+        loads = join_lookup(asked.drop("movie_id").distinct(), values.groupBy("user_id").count(), "user_id")
+        # Shares are planned half full, since bundles are dealt to them by a hash.
+        shares = materialize(loads.groupBy("stripe").agg(F.ceil(2 * F.sum("count") / per_tile).alias("n_shares")))
+        user_part = bucket_of(self._n_user_parts, F.col("user_id").cast("bigint"))
+        questions = apply_to_tiles(values, asked, user_part, question_bundles, QUESTION_BUNDLE_SCHEMA)
+        share = bucket_of(n_shares, F.get("user_ids", 0))
+        questions = join_lookup(questions, shares, "stripe").withColumn("share", share)
         strips = join_lookup(self.strips().select(*STRIP, "similar_id", "similarity", stripe), shares, "stripe")
         strips = strips.withColumn("share", every_bucket(n_shares))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.operators.neighbourhood import Neighbourhood
+from tastegrid.session import parallelism
 from tastegrid.sources.workspace import materialize
 from tests.comparing import rows_of
 from tests.costs import costs_of
@@ -30,3 +31,16 @@ def test_movies_with_a_single_rater_do_not_multiply_the_shuffle_of_similarities(
 
     assert shuffled(ratings.union(tail)) < 1.3 * shuffled(ratings)
     assert [row[:3] for row in lists[0]] == [row[:3] for row in lists[1]] and len(lists[0]) == 200
+
+
+def test_a_basket_copied_for_each_question_costs_a_few_bytes_per_rating(spark):
+    n_users, n_questions = 1000, 40
+    ratings = random_ratings(spark, 200_000, n_users, 200)
+    neighbourhood = Neighbourhood(ratings, 3)
+
+    def shuffled(n_asked: int) -> int:
+        pairs = spark.range(n_users * n_asked).selectExpr(f"id % {n_users} AS user_id", f"id DIV {n_users} AS movie_id")
+        return costs_of(spark, lambda: neighbourhood.predict(pairs, 40).collect()).shuffled_bytes
+
+    n_copies = ratings.select("user_id", "movie_id").distinct().count() * min(n_questions, parallelism(spark))
+    assert shuffled(n_questions) - shuffled(1) < 2.5 * n_copies + 40 * n_users * n_questions
