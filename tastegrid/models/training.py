@@ -19,7 +19,7 @@ from tastegrid.functions.hashing import uniform_draw
 from tastegrid.functions.ratings import MIDDLE_OF_SCALE, has_pair, is_complete, pooled_totals
 from tastegrid.kernels.alternation import Objective, movie_equations, user_solutions
 from tastegrid.kernels.least_squares import PACKED_SCHEMA, SOLUTION_SCHEMA
-from tastegrid.limits import Limits
+from tastegrid.limits import Limits, part_count
 from tastegrid.models.factor_model import FactorModel
 from tastegrid.models.ridge import ridge_by_key, solve_condensed
 from tastegrid.operators.joins import join_lookup
@@ -108,7 +108,9 @@ def _fit(
 
     numbers_per_movie = max(settings.n_factors for settings in candidates) + 1
     if 0 < n_movies <= limits.broadcast_rows(numbers_per_movie):
-        alternate, arranged = _alternate_by_broadcast, _baskets(pairs, limits.task_count(spark, n_rows)).persist()
+        # In every iteration each task sends equations for all its movies, so the tasks are few and full.
+        n_tasks = part_count(spark, n_rows, limits.entries_per_tile)
+        alternate, arranged = _alternate_by_broadcast, _baskets(pairs, n_tasks).persist()
     else:
         alternate, arranged = _alternate_by_joins, pairs
 

@@ -1,13 +1,20 @@
 """Shuffles grow no faster than the ratings, and what one task holds does not grow with them."""
 
+from collections.abc import Callable
+from unittest.mock import patch
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tastegrid import limits
+from tastegrid.models import experiments, training
 from tastegrid.operators.neighbourhood import Neighbourhood
 from tastegrid.session import parallelism
 from tastegrid.sources.workspace import materialize
 from tests.comparing import rows_of
 from tests.costs import costs_of
 
+BRIEF = training.TrainingSettings(n_factors=2, iterations=1)
+
 
 def random_ratings(spark: SparkSession, n_rows: int, n_users: int, n_movies: int) -> DataFrame:
     """Ratings made up for the tests, from January to April 2024, stored in one file."""
@@ -44,3 +51,19 @@ def test_a_basket_copied_for_each_question_costs_a_few_bytes_per_rating(spark):
 
     n_copies = ratings.select("user_id", "movie_id").distinct().count() * min(n_questions, parallelism(spark))
     assert shuffled(n_questions) - shuffled(1) < 2.5 * n_copies + 40 * n_users * n_questions
+
+
+def fitting_tasks(spark: SparkSession, experiment: Callable[[DataFrame], object]) -> list[int]:
+    """For each fit, the number of tasks that send equations, on a cluster with 200 shuffle partitions."""
+    with (
+        patch.object(limits, "parallelism", return_value=200),
+        patch.object(limits, "MIN_ROWS_PER_TASK", 1),
+        patch.object(training, "_baskets", wraps=training._baskets) as baskets,
+    ):
+        experiment(random_ratings(spark, 2000, 100, 20))
+    return [call.args[1] for call in baskets.call_args_list]
+
+
+def test_each_fold_sends_its_equations_once_per_core(spark):
+    tasks = fitting_tasks(spark, lambda ratings: experiments.cross_predict(ratings, 2, BRIEF))
+    assert tasks == [spark.sparkContext.defaultParallelism] * 2
