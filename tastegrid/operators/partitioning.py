@@ -11,11 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tastegrid.limits import Limits
+from tastegrid.functions.hashing import bucket_of
+from tastegrid.limits import BYTES_PER_NUMBER, Limits, part_count
 from tastegrid.session import parallelism
 
 TileKernel = Callable[[pa.Table, pa.Table], pa.Table]
 
+LOAD_BUCKETS = 4096
+
 
 def tasks_for(*tables: DataFrame) -> int:
     """One task for each core, and more once the files behind ``tables`` outgrow them. No job is run to find out."""
@@ -29,6 +32,27 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     return rows.repartition(tasks_for(rows), F.xxhash64(*unique_key))
 
 
+def in_parts(rows: DataFrame, keys: Sequence[Column | str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The result of ``work``, which groups or joins by ``keys`` and treats each of their values on its own.
+
+    Spark sizes tasks by compressed bytes, and would let one hash or sort many millions of narrow rows.
+    So stored rows are counted, unless their files are small, and dealt into parts of a bounded size.
+    Keys that would crowd a part are left to Spark, which combines or splits them before they meet.
+    """
+    part_size = Limits.of(rows.sparkSession).rows_per_part
+    if _file_bytes(rows) <= part_size * BYTES_PER_NUMBER:
+        return work(rows)
+    bucket = bucket_of(LOAD_BUCKETS, *keys)
+    loads = dict(rows.groupBy(bucket).count().collect())
+    n_rows = sum(loads.values())
+    crowded = [number for number, load in loads.items() if load > part_size + 2 * n_rows / LOAD_BUCKETS]
+    n_parts = part_count(rows.sparkSession, n_rows, part_size)
+    if not crowded:
+        return work(rows.repartition(n_parts, *keys))
+    is_crowded = bucket.isin(crowded)
+    return work(rows.where(~is_crowded).repartition(n_parts, *keys)).unionByName(work(rows.where(is_crowded)))
+
+
 def apply_to_tiles(
     left: DataFrame, right: DataFrame, tile: Column, kernel: TileKernel, schema: str, within: Sequence[str] = ()
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from tastegrid.functions.times import earliest_or_always
 from tastegrid.operators.catalog import genre_lookup, listed_ids
 from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.leaderboards import movie_totals
+from tastegrid.operators.partitioning import in_parts
 from tastegrid.operators.ranking import top_per_group
 from tastegrid.sources.workspace import materialize
 
@@ -116,10 +117,15 @@ def genre_affinity(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def favourite_genres(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """The ``genre`` of which each user has rated the most different movies; ties go to the first by name."""
-    counts = (
-        join_lookup(rated_pairs(ratings), genre_lookup(movies), "movie_id")
-        .select("user_id", F.explode("genres").alias("genre"))
-        .groupBy("user_id", "genre")
-        .count()
-    )
-    return top_per_group(counts, ["user_id"], [F.desc("count"), "genre"], 1).select("user_id", "genre")
+    genres = materialize(genre_lookup(movies).select("movie_id", "genres"))
+
+    def favourites(pairs: DataFrame) -> DataFrame:
+        counts = (
+            join_lookup(rated_pairs(pairs), genres, "movie_id")
+            .select("user_id", F.explode("genres").alias("genre"))
+            .groupBy("user_id", "genre")
+            .count()
+        )
+        return top_per_group(counts, ["user_id"], [F.desc("count"), "genre"], 1).select("user_id", "genre")
+
+    return in_parts(ratings.where(has_pair()).select("user_id", "movie_id"), ["user_id"], favourites)

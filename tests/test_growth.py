@@ -3,17 +3,24 @@
 from collections.abc import Callable
 from unittest.mock import patch
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastegrid import limits
 from tastegrid.models import experiments, training
 from tastegrid.operators.neighbourhood import Neighbourhood
+from tastegrid.operators.partitioning import in_parts
+from tastegrid.operators.users import favourite_genres
 from tastegrid.session import parallelism
+from tastegrid.sources.tables import read_table
 from tastegrid.sources.workspace import materialize
 from tests.comparing import rows_of
 from tests.costs import costs_of
 
 BRIEF = training.TrainingSettings(n_factors=2, iterations=1)
+PART_SIZE = 2000
+N_PARTS = 20
 
 
 def random_ratings(spark: SparkSession, n_rows: int, n_users: int, n_movies: int) -> DataFrame:
@@ -67,3 +74,28 @@ def fitting_tasks(spark: SparkSession, experiment: Callable[[DataFrame], object]
 def test_each_fold_sends_its_equations_once_per_core(spark):
     tasks = fitting_tasks(spark, lambda ratings: experiments.cross_predict(ratings, 2, BRIEF))
     assert tasks == [spark.sparkContext.defaultParallelism] * 2
+
+
+@pytest.fixture(scope="module")
+def whole_and_parted(spark, session_with) -> list[DataFrame]:
+    """The same ratings, with copies and nulls, under the default limits and under one that cuts them into parts."""
+    rows = random_ratings(spark, N_PARTS * PART_SIZE, 4000, 60)
+    faults = ["nullif(user_id % 3, 0)", "nullif(movie_id % 2, 0)", "nullif(rating + 1, 2)", "NULL"]
+    rows = rows.union(rows.limit(50)).union(rows.limit(50).selectExpr(*faults))
+    return [materialize(rows), materialize(rows, session_with({"spark.tastegrid.rows_per_part": PART_SIZE}))]
+
+
+def test_favourite_genres_are_counted_in_bounded_parts(whole_and_parted, odd_dir):
+    whole, parted = (favourite_genres(read_table(r.sparkSession, odd_dir, "movies"), r) for r in whole_and_parted)
+    assert parted.rdd.getNumPartitions() >= N_PARTS
+    assert rows_of(parted) == rows_of(whole) != []
+
+
+def test_a_crowded_key_is_not_dealt_to_one_part(session_with):
+    session = session_with({"spark.tastegrid.rows_per_part": PART_SIZE})
+    rows = materialize(session.range(0, 40_000, 1, 8).selectExpr("if(id % 2 = 0, NULL, xxhash64(id)) AS key"))
+    dealt = in_parts(rows, ["key"], lambda part: part)
+    loads = [load for _, load in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 40_000 and max(loads) < 20_000
+    counts = in_parts(rows, ["key"], lambda part: part.groupBy("key").count())
+    assert rows_of(counts.where("count > 1")) == [(None, 20_000)]
