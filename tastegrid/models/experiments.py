@@ -33,7 +33,7 @@ def cross_predict(ratings: DataFrame, n_folds: int, settings: TrainingSettings)
 
     def predict_fold(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
-        return fit_ratings(folded.where(~held_out), settings).predict(folded.where(held_out))
+        return fit_ratings(folded.where(~held_out), settings).predict_table(folded.where(held_out))
 
     folds = concurrently(ratings.sparkSession, [partial(predict_fold, fold) for fold in range(1, n_folds + 1)])
     return reduce(DataFrame.unionByName, folds)
@@ -45,7 +45,7 @@ def try_settings(ratings: DataFrame, candidates: Sequence[TrainingSettings], see
     models = fit_ratings_each(rows.where("split = 'train'"), candidates)
 
     def measure(settings: TrainingSettings, model: FactorModel) -> Trial:
-        errors = model.predict(rows.where("split = 'test'")).agg(rmse(), mae(), rmse(F.lit(model.global_mean)))
+        errors = model.predict_table(rows.where("split = 'test'")).agg(rmse(), mae(), rmse(F.lit(model.global_mean)))
         return Trial(settings, model, *errors.first())
 
     trials = concurrently(ratings.sparkSession, [partial(measure, *fitted) for fitted in zip(candidates, models)])

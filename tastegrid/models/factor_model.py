@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.ratings import clip_rating
 from tastegrid.functions.vectors import dot_product
-from tastegrid.operators.joins import join_lookup
+from tastegrid.operators.joins import join_lookup, lookup_route
+from tastegrid.operators.partitioning import in_parts
 from tastegrid.sources.schemas import SIDES
 
 
@@ -57,6 +58,10 @@ class FactorModel:
         """Add ``predicted_rating`` to rows with a ``user_id`` and a ``movie_id``. No row is dropped."""
         return self.score(pairs).select(*pairs.columns, "predicted_rating")
 
+    def predict_table(self, ratings: DataFrame) -> DataFrame:
+        """``predict`` for the rows of a stored table, of which no task sorts more than a bounded part."""
+        return in_parts(ratings, [lookup_route("user_id")], self.predict)
+
     def score(self, pairs: DataFrame) -> DataFrame:
         """``predict``, also keeping the unclipped ``raw_score`` and the terms behind it.
 

@@ -25,7 +25,7 @@ def train_and_store(
         ratings = rows.where("split = 'train'")
         holdout = rows.where("split = 'test'")
     draft = _draft(ratings, config, settings)
-    return _publish(draft, draft.model.predict(scorable(holdout)))
+    return _publish(draft, draft.model.predict_table(scorable(holdout)))
 
 
 def train_store_and_predict(
@@ -33,7 +33,7 @@ def train_store_and_predict(
 ) -> DataFrame:
     """``train_and_store``, returning ``rows`` with their predictions. The held-out ones among them give the errors."""
     draft = _draft(ratings, config, settings)
-    predictions = materialize(draft.model.predict(rows))
+    predictions = materialize(draft.model.predict_table(rows))
     _publish(draft, predictions.where(is_held_out))
     return predictions
 

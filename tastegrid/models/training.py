@@ -23,6 +23,7 @@ from tastegrid.limits import Limits, part_count
 from tastegrid.models.factor_model import FactorModel
 from tastegrid.models.ridge import ridge_by_key, solve_condensed
 from tastegrid.operators.joins import join_lookup
+from tastegrid.operators.partitioning import in_parts
 from tastegrid.session import concurrently
 from tastegrid.sources.workspace import materialize, materialize_all
 
@@ -57,8 +58,9 @@ class TrainingSettings:
 
 def pair_means(ratings: DataFrame) -> DataFrame:
     """Each pair's mean ``rating`` with its row count as ``weight``: the same least squares, in fewer rows."""
-    pairs = ratings.where(is_complete()).groupBy("user_id", "movie_id")
-    return pairs.agg(F.avg("rating").cast("double").alias("rating"), F.count("*").alias("weight"))
+    means = F.avg("rating").cast("double").alias("rating"), F.count("*").alias("weight")
+    complete = ratings.where(is_complete())
+    return in_parts(complete, ["user_id"], lambda rows: rows.groupBy("user_id", "movie_id").agg(*means))
 
 
 def keep_in_shared_folder(model: FactorModel) -> FactorModel:

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.sources.workspace import materialize
@@ -19,8 +19,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     it. Matching on the key's complement pairs the same rows and rules that sharing out. A small
     lookup is still broadcast, by Spark's own size check.
     """
-    routed = lookup.withColumn("_route", F.bitwise_not(key)).drop(key)
-    return rows.join(routed, F.expr(f"~{key} = _route"), how).drop("_route")
+    routed = lookup.withColumn("_route", lookup_route(key)).drop(key)
+    return rows.join(routed, lookup_route(key) == F.col("_route"), how).drop("_route")
+
+
+def lookup_route(key: str) -> Column:
+    """What ``join_lookup`` matches on. Rows that are partitioned by it are not shuffled again."""
+    return F.bitwise_not(key)
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

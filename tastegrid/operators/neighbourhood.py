@@ -24,7 +24,7 @@ from tastegrid.kernels.co_rating import (
 )
 from tastegrid.limits import Limits, part_count
 from tastegrid.operators.joins import join_lookup
-from tastegrid.operators.partitioning import apply_to_each_tile, apply_to_tiles, spread
+from tastegrid.operators.partitioning import apply_to_each_tile, apply_to_tiles, in_parts, spread
 from tastegrid.operators.ranking import check_list_length, top_per_group
 from tastegrid.session import parallelism
 from tastegrid.sources.workspace import materialize
@@ -43,7 +43,7 @@ class Neighbourhood:
         self._limits = Limits.of(ratings.sparkSession)
         self._min_common = max(1, min_common)
         self._complete = ratings.where(is_complete())
-        values = materialize(self._complete.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("value")))
+        values = materialize(in_parts(self._complete, ["user_id"], _mean_values))
         movies = materialize(
             values.groupBy("movie_id").agg(F.expr("sqrt(sum(value * value)) AS norm"), F.count("*").alias("n_users"))
         )
@@ -119,5 +119,9 @@ class Neighbourhood:
         )
 
 
+def _mean_values(ratings: DataFrame) -> DataFrame:
+    return ratings.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("value"))
+
+
 def _parts(total: int, part_size: int) -> int:
     return max(1, math.ceil(total / part_size))

@@ -1,5 +1,6 @@
 """Shuffles grow no faster than the ratings, and what one task holds does not grow with them."""
 
+from collections import Counter
 from collections.abc import Callable
 from unittest.mock import patch
 
@@ -8,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid import limits
-from tastegrid.models import experiments, training
+from tastegrid.models import experiments, lifecycle, training
+from tastegrid.models.store import ModelConfig, load_model
 from tastegrid.operators.neighbourhood import Neighbourhood
 from tastegrid.operators.partitioning import in_parts
 from tastegrid.operators.users import favourite_genres
@@ -99,3 +101,15 @@ def test_a_crowded_key_is_not_dealt_to_one_part(session_with):
     assert sum(loads) == 40_000 and max(loads) < 20_000
     counts = in_parts(rows, ["key"], lambda part: part.groupBy("key").count())
     assert rows_of(counts.where("count > 1")) == [(None, 20_000)]
+
+
+def test_training_averages_and_predicts_in_bounded_parts(whole_and_parted, tmp_path):
+    whole, parted = whole_and_parted
+    assert training.pair_means(parted).rdd.getNumPartitions() >= N_PARTS
+    assert rows_of(training.pair_means(parted)) == rows_of(training.pair_means(whole))
+
+    config = ModelConfig(model_dir=str(tmp_path), model_name="parted")
+    predictions = lifecycle.train_store_and_predict(parted, config, BRIEF, parted, "true")
+    model = load_model(parted.sparkSession, config.model_dir, config.model_name).model
+    assert len(predictions.inputFiles()) >= N_PARTS
+    assert Counter(predictions.collect()) == Counter(model.predict(parted).collect())
