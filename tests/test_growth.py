@@ -78,6 +78,11 @@ def test_each_fold_sends_its_equations_once_per_core(spark):
     assert tasks == [spark.sparkContext.defaultParallelism] * 2
 
 
+def test_a_search_of_settings_sends_its_equations_once_per_core(spark):
+    tasks = fitting_tasks(spark, lambda ratings: experiments.try_settings(ratings, [BRIEF], seed=1))
+    assert tasks == [spark.sparkContext.defaultParallelism]
+
+
 @pytest.fixture(scope="module")
 def whole_and_parted(spark, session_with) -> list[DataFrame]:
     """The same ratings, with copies and nulls, under the default limits and under one that cuts them into parts."""
