@@ -6,24 +6,13 @@ from pyspark.sql import functions as F
 from tastegrid.functions.ratings import has_pair, is_on_scale
 from tastegrid.operators.catalog import listed_ids
 from tastegrid.operators.joins import join_lookup
+from tastegrid.operators.partitioning import in_parts
 from tastegrid.sources.workspace import materialize
 
 
 def fault_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """``check_name, n_rows`` for each kind of fault, all counted in one scan of the ratings."""
+    """``check_name, n_rows`` for each kind of fault. They are counted per pair, then per movie, then in all."""
     n_rows = F.col("count")
-    pairs = (
-        ratings.groupBy("user_id", "movie_id", "rating", "rated_at")
-        .count()
-        .groupBy("user_id", "movie_id")
-        .agg(
-            F.sum(n_rows).alias("count"),
-            F.sum(n_rows - 1).alias("repeated_row"),
-            F.sum(F.when(F.isnull("rating"), n_rows)).alias("null_rating"),
-            F.sum(F.when(F.isnull("rated_at"), n_rows)).alias("null_time"),
-            F.sum(F.when(~is_on_scale(), n_rows)).alias("off_scale"),
-        )
-    )
     faults_of_pair = {
         "total": n_rows,
         "null_user": F.when(F.isnull("user_id"), n_rows),
@@ -31,17 +20,36 @@ def fault_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         "null_rating": F.col("null_rating"),
         "null_time": F.col("null_time"),
         "off_scale": F.col("off_scale"),
-        "unlisted_movie": F.when(F.isnotnull("movie_id") & F.isnull("listed"), n_rows),
+        "unlisted_movie": F.when(F.isnotnull("movie_id"), n_rows),
         "repeated_row": F.col("repeated_row"),
         "repeated_pair": F.when(has_pair(), n_rows - 1),
     }
+    pairs = in_parts(ratings, ["user_id", "movie_id"], _pair_counts)
+    per_movie = pairs.groupBy("movie_id").agg(*[F.sum(faults).alias(name) for name, faults in faults_of_pair.items()])
     return (
-        join_lookup(pairs, listed_ids(movies).withColumn("listed", F.lit(True)), "movie_id", "left")
-        .agg(*[F.coalesce(F.sum(faults), F.lit(0)).alias(name) for name, faults in faults_of_pair.items()])
+        join_lookup(per_movie, listed_ids(movies).withColumn("listed", F.lit(True)), "movie_id", "left")
+        .withColumn("unlisted_movie", F.when(F.isnull("listed"), F.col("unlisted_movie")))
+        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in faults_of_pair])
         .unpivot([], list(faults_of_pair), "check_name", "n_rows")
     )
 
 
+def _pair_counts(ratings: DataFrame) -> DataFrame:
+    n_rows = F.col("count")
+    return (
+        ratings.groupBy("user_id", "movie_id", "rating", "rated_at")
+        .count()
+        .groupBy("user_id", "movie_id")
+        .agg(
+            F.sum(n_rows).alias("count"),
+            F.sum(n_rows - 1).alias("repeated_row"),
+            F.sum(F.when(F.isnull("rating"), n_rows)).alias("null_rating"),
+            F.sum(F.when(F.isnull("rated_at"), n_rows)).alias("null_time"),
+            F.sum(F.when(~is_on_scale(), n_rows)).alias("off_scale"),
+        )
+    )
+
+
 def split_audit(ratings: DataFrame, base: DataFrame, test: DataFrame) -> DataFrame:
     """Per user, the rows on each side of a split, and the movies that are on both, on neither or new in test."""
     counters = ("n_all", "n_base", "n_test")

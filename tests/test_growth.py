@@ -13,6 +13,7 @@ from tastegrid.models import experiments, lifecycle, training
 from tastegrid.models.store import ModelConfig, load_model
 from tastegrid.operators.neighbourhood import Neighbourhood
 from tastegrid.operators.partitioning import in_parts
+from tastegrid.operators.quality import fault_counts
 from tastegrid.operators.users import favourite_genres
 from tastegrid.session import parallelism
 from tastegrid.sources.tables import read_table
@@ -118,3 +119,9 @@ def test_training_averages_and_predicts_in_bounded_parts(whole_and_parted, tmp_p
     model = load_model(parted.sparkSession, config.model_dir, config.model_name).model
     assert len(predictions.inputFiles()) >= N_PARTS
     assert Counter(predictions.collect()) == Counter(model.predict(parted).collect())
+
+
+def test_faults_are_counted_in_bounded_parts(whole_and_parted, odd_dir):
+    whole, parted = (fault_counts(read_table(r.sparkSession, odd_dir, "movies"), r) for r in whole_and_parted)
+    assert costs_of(parted.sparkSession, parted.collect).rows_held <= PART_SIZE
+    assert rows_of(parted) == rows_of(whole)
