@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Callable
+from datetime import date
 from unittest.mock import patch
 
 import pytest
@@ -84,6 +85,11 @@ def test_a_search_of_settings_sends_its_equations_once_per_core(spark):
     assert tasks == [spark.sparkContext.defaultParallelism]
 
 
+def test_each_month_of_a_backtest_sends_its_equations_once_per_core(spark):
+    tasks = fitting_tasks(spark, lambda ratings: experiments.backtest(ratings, [date(2024, 3, 1)], BRIEF))
+    assert tasks == [spark.sparkContext.defaultParallelism]
+
+
 @pytest.fixture(scope="module")
 def whole_and_parted(spark, session_with) -> list[DataFrame]:
     """The same ratings, with copies and nulls, under the default limits and under one that cuts them into parts."""
