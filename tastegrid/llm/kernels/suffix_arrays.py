@@ -26,22 +26,20 @@ class SuffixArray:
     def build(text: bytes, positions: np.ndarray, depth: int) -> SuffixArray:
         """Sort the suffixes at ``positions``. Of those that agree to full depth, the first in the text stays."""
         roughly_sorted = positions[np.argsort(at_every_byte(text, ">u8")[positions].astype(np.uint64))]
-        heads = at_every_byte(text, f"S{depth}")[roughly_sorted]
-        order = np.argsort(heads, kind="stable")
-        return SuffixArray(text, np.minimum.reduceat(roughly_sorted[order], run_starts(heads[order])), depth)
+        ordered = roughly_sorted[np.argsort(at_every_byte(text, f"S{depth}")[roughly_sorted], kind="stable")]
+        firsts = np.flatnonzero(np.append(len(ordered) > 0, ~_agree(text, ordered[:-1], ordered[1:], depth)))
+        return SuffixArray(text, np.minimum.reduceat(ordered, firsts), depth)
 
     def without_matches_in(self, other: SuffixArray) -> SuffixArray:
         """Merge-scan both arrays, and keep the own suffixes that do not meet an equal one."""
-        heads, order = other._interleave(self)
-        own = np.flatnonzero(order >= len(other.positions))
-        matched = (own > 0) & (heads[order[own - 1]] == heads[len(other.positions) :])
+        text, ordered = other._interleave(self)
+        own = np.flatnonzero(ordered >= len(other.text))
+        matched = (own > 0) & _agree(text, ordered[own - 1], ordered[own], self.depth)
         return SuffixArray(self.text, self.positions[~matched], self.depth)
 
     def merge(self, other: SuffixArray) -> SuffixArray:
         """One array over both texts, from two that have no match."""
-        _, order = self._interleave(other)
-        positions = np.concatenate([self.positions, other.positions + len(self.text)])
-        return SuffixArray(self.text + other.text, positions[order], self.depth)
+        return SuffixArray(*self._interleave(other), self.depth)
 
     def compacted(self) -> SuffixArray:
         """The same suffixes, over only those bytes of the text that they reach."""
@@ -50,11 +48,19 @@ class SuffixArray:
         text = np.frombuffer(self.text, np.uint8)[is_reached].tobytes()
         return SuffixArray(text, np.cumsum(is_reached, dtype=np.int32)[self.positions] - 1, self.depth)
 
-    def _interleave(self, other: SuffixArray) -> tuple[np.ndarray, np.ndarray]:
-        """The first bytes of both arrays' suffixes, and their order. A stable sort of two runs is a linear merge."""
-        positions = np.concatenate([self.positions, other.positions + len(self.text)])
-        heads = at_every_byte(self.text + other.text, f"S{self.depth}")[positions]
-        return heads, np.argsort(heads, kind="stable")
+    def _interleave(self, other: SuffixArray) -> tuple[bytes, np.ndarray]:
+        """Both texts end to end, and all their suffixes in order. A stable sort of two runs is a linear merge."""
+        text, positions = self.text + other.text, np.concatenate([self.positions, other.positions + len(self.text)])
+        return text, positions[np.argsort(at_every_byte(text, f"S{self.depth}")[positions], kind="stable")]
+
+
+def _agree(text: bytes, left: np.ndarray, right: np.ndarray, depth: int) -> np.ndarray:
+    """Which pairs of suffixes agree to full depth. Their last eight bytes rule most out before they are read whole."""
+    heads, tails = at_every_byte(text, f"S{depth}"), at_every_byte(text, "<u8")[depth - 8 :]
+    agree = tails[left] == tails[right]
+    likely = np.flatnonzero(agree)
+    agree[likely] = heads[left[likely]] == heads[right[likely]]
+    return agree
 
 
 def anchor_widths(depth: int) -> list[int]:

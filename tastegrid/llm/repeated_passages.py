@@ -39,7 +39,9 @@ def find_repeats(
     runs = materialize_step(docs.sparkSession, lambda: _repeated_windows(docs, min_bytes, n_batches, windows_per_shard))
     covered = F.struct("start", (F.col("start") + F.col("n_windows") + (min_bytes - 1)).alias("end"), "anchor")
     listed, spared = F.collect_set(covered), F.collect_set(F.when(F.col("is_spared"), covered))
-    found = runs.groupBy("doc_id", "variant").agg(F.sort_array(F.array_except(listed, spared)).alias("runs"))
+    # On structs, array_except compares every run with every other even if there is nothing to take away.
+    repeated = F.when(F.size(spared) == 0, listed).otherwise(F.array_except(listed, spared))
+    found = runs.groupBy("doc_id", "variant").agg(F.sort_array(repeated).alias("runs"))
     spans = found.select("doc_id", "variant", _united(F.col("runs")).alias("spans"))
     rows = _join_documents(docs.select(F.struct("*").alias("row"), *_document_key()), spans, "left")
     return rows.select(F.col("row").withField(into, F.coalesce("spans", F.array())).alias("row")).select("row.*")
@@ -135,12 +137,14 @@ def _cut_again(pieces: DataFrame, min_bytes: int, anchor: int) -> DataFrame:
 def _cut_out(pieces: DataFrame, min_bytes: int) -> DataFrame:
     """One fragment for each of the ``cuts`` of a piece of text."""
 
-    def fragment(cut: Column) -> Column:
-        content = F.substring("bytes", cut["start"] + 1, cut["n_windows"] + (min_bytes - 1))
+    def fragment(text: Column, cut: Column) -> Column:
+        content = F.substring(text, cut["start"] + 1, cut["n_windows"] + (min_bytes - 1))
         start = F.col("start") + cut["start"]
         return F.struct(cut["route"].alias("route"), content.alias("bytes"), start.alias("start"))
 
-    return pieces.select("doc_id", "variant", F.inline(F.transform("cuts", fragment)))
+    # Every read of a binary column copies it whole, so the text is bound to a variable once for all its cuts.
+    fragments = F.transform(F.array("bytes"), lambda text: F.transform("cuts", lambda cut: fragment(text, cut)))
+    return pieces.select("doc_id", "variant", F.inline(fragments[0]))
 
 
 def _cuts(min_bytes: int, anchor: int) -> Column:

@@ -63,7 +63,8 @@ def bytes_outside(text: str, spans: str) -> Column:
     def kernel(texts: list[bytes], all_spans: list[list[dict]]) -> list[bytes]:
         return [b"".join(pieces) for pieces in map(_pieces_outside, texts, all_spans)]
 
-    return map_texts(kernel, "binary", text, spans)
+    is_cut = F.size(spans) > 0
+    return F.when(is_cut, map_texts(kernel, "binary", F.when(is_cut, F.col(text)), spans)).otherwise(utf8(text))
 
 
 def text_outside(text: str, spans: str) -> Column:

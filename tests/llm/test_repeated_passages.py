@@ -2,12 +2,14 @@
 
 import random
 import re
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tastegrid.llm import texts as text_functions
 from tastegrid.llm.kernels.suffix_arrays import SuffixArray, anchor_widths, cut_fragments
 from tastegrid.llm.repeated_passages import all_fragments, find_repeats, remove_repeats
 from tastegrid.llm.suffix_index import SuffixIndex
@@ -71,6 +73,23 @@ def test_removal_keeps_rows_columns_and_whole_characters(spark):
     assert {row[2:] for row in result.collect()} == {tuple(docs.columns[2:])}
 
 
+def test_only_texts_that_lose_something_are_sent_to_python(spark):
+    map_texts = text_functions.map_texts
+
+    def refusing_whole_texts(kernel, *arguments):
+        def checked(texts, all_spans):
+            assert all(spans or not text for text, spans in zip(texts, all_spans))
+            return kernel(texts, all_spans)
+
+        return map_texts(checked, *arguments)
+
+    rows = [(1, "whole", []), (2, "shortened", [(5, 9)]), (3, None, [])]
+    docs = spark.createDataFrame(rows, f"doc_id bigint, text string, spans {text_functions.SPANS}")
+    with patch.object(text_functions, "map_texts", refusing_whole_texts):
+        kept = docs.select("doc_id", text_functions.bytes_outside("text", "spans").cast("string"))
+    assert rows_of(kept) == [(1, "whole"), (2, "short"), (3, "")]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert find_repeats(table(spark, []), n_batches=2).collect() == []
 
