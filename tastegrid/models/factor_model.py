@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.ratings import clip_rating
 from tastegrid.functions.vectors import dot_product
+from tastegrid.limits import Limits
 from tastegrid.operators.joins import join_lookup, lookup_route
 from tastegrid.operators.partitioning import in_parts
 from tastegrid.sources.schemas import SIDES
@@ -70,11 +72,18 @@ class FactorModel:
         """
         for side in SIDES:
             terms = self.side(side).selectExpr(f"{side}_id", f"bias AS {side}_bias", f"factors AS {side}_factors")
+            if side == "movie" and self._can_broadcast_movies:
+                # In a shuffle by movie, every row would take a copy of its user's vector along.
+                terms = F.broadcast(terms)
             pairs = join_lookup(pairs, terms, f"{side}_id", "left")
         taste = F.coalesce(dot_product("user_factors", "movie_factors", self.n_factors), F.lit(0.0))
         raw_score = F.expr("coalesce(user_bias, 0) + coalesce(movie_bias, 0)") + self.global_mean + taste
         return pairs.withColumn("raw_score", raw_score).withColumn("predicted_rating", clip_rating(F.col("raw_score")))
 
+    @cached_property
+    def _can_broadcast_movies(self) -> bool:
+        return self.movies.count() <= Limits.of(self.movies.sparkSession).broadcast_rows(self.n_factors + 1)
+
 
 def predict_with_both(old: FactorModel, new: FactorModel, pairs: DataFrame) -> DataFrame:
     """Add ``old_prediction`` and ``new_prediction``."""

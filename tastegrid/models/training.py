@@ -5,6 +5,7 @@ Here biases are fitted with the factors, and a movie's equations are condensed w
 live, so a movie that everyone has rated costs no more shuffle than any other.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -12,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.functions.hashing import uniform_draw
@@ -32,6 +33,9 @@ Keeper = Callable[[FactorModel], FactorModel]
 INITIAL_FACTOR_RANGE = 0.35
 CHOICE_UNRATED_WEIGHT = 0.3
 
+# A task takes on one tile of ratings for this many movies whose equations it may send.
+MOVIES_PER_TILE = 8192
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -104,15 +108,14 @@ def _fit(
     limits, pairs = Limits.of(spark), materialize(pairs)
     sums = F.expr("sum(weight) AS n_ratings"), F.expr("sum(rating * weight) AS rating_sum")
     totals = pairs.groupBy("movie_id").agg(*sums)
-    n_movies, n_rows, rating_sum = totals.agg(F.count("*"), *pooled_totals()).first()
+    numbers_per_movie = max(settings.n_factors for settings in candidates) + 1
+    is_common = F.col("n_ratings") > numbers_per_movie
+    n_movies, n_common, n_rows, rating_sum = totals.agg(F.count("*"), F.count_if(is_common), *pooled_totals()).first()
     mean_rating = float(rating_sum / n_rows) if n_rows else MIDDLE_OF_SCALE
     mean = 0.0 if unrated_weight else mean_rating
 
-    numbers_per_movie = max(settings.n_factors for settings in candidates) + 1
     if 0 < n_movies <= limits.broadcast_rows(numbers_per_movie):
-        # In every iteration each task sends equations for all its movies, so the tasks are few and full.
-        n_tasks = part_count(spark, n_rows, limits.entries_per_tile)
-        alternate, arranged = _alternate_by_broadcast, _baskets(pairs, n_tasks).persist()
+        alternate, arranged = _alternate_by_broadcast, _baskets(pairs, *_task_layout(spark, n_rows, n_common)).persist()
     else:
         alternate, arranged = _alternate_by_joins, pairs
 
@@ -128,10 +131,24 @@ def _fit(
         arranged.unpersist()
 
 
-def _baskets(pairs: DataFrame, n_tasks: int) -> DataFrame:
-    """One row of arrays per user, which the checked number of movies bounds."""
-    baskets = pairs.repartition(n_tasks, "user_id").groupBy("user_id")
+def _task_layout(spark: SparkSession, n_rows: int, n_common_movies: int) -> tuple[int, int]:
+    """How many tasks share the ratings, and how many tiles of them each one takes.
+
+    In every iteration each task sends equations for all its movies. So the tasks are few and full, and
+    fuller for a larger catalog, or the shuffle would grow as ratings times movies. A movie with no more
+    ratings than unknowns does not count: it costs the same however its ratings are dealt.
+    """
+    tile_size = Limits.of(spark).entries_per_tile
+    n_tasks = part_count(spark, n_rows, max(tile_size, tile_size * n_common_movies // MOVIES_PER_TILE))
+    return n_tasks, math.ceil(n_rows / (n_tasks * tile_size))
+
+
+def _baskets(pairs: DataFrame, n_tasks: int, tiles_per_task: int) -> DataFrame:
+    """One row of arrays per user, which the checked number of movies bounds. A task groups one tile at a time."""
+    baskets = pairs.repartition(n_tasks * tiles_per_task, "user_id").groupBy("user_id")
     baskets = baskets.agg(F.collect_list(F.struct("movie_id", "rating", "weight")).alias("basket"))
+    if tiles_per_task > 1:
+        baskets = baskets.coalesce(n_tasks)
     return baskets.selectExpr("bigint(user_id) AS user_id", "basket.movie_id", "basket.rating", "basket.weight")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tastegrid import limits
 from tastegrid.models import experiments, lifecycle, training
+from tastegrid.models.factor_model import FactorModel
 from tastegrid.models.store import ModelConfig, load_model
 from tastegrid.operators.neighbourhood import Neighbourhood
 from tastegrid.operators.partitioning import in_parts
@@ -19,8 +20,9 @@ from tastegrid.operators.users import favourite_genres
 from tastegrid.session import parallelism
 from tastegrid.sources.tables import read_table
 from tastegrid.sources.workspace import materialize
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 from tests.costs import costs_of
+from tests.settings import NO_BROADCASTS
 
 BRIEF = training.TrainingSettings(n_factors=2, iterations=1)
 PART_SIZE = 2000
@@ -90,6 +92,50 @@ def test_each_month_of_a_backtest_sends_its_equations_once_per_core(spark):
     assert tasks == [spark.sparkContext.defaultParallelism]
 
 
+def random_model(spark: SparkSession, n_users: int, n_movies: int, n_factors: int) -> FactorModel:
+    """A model made up for the tests."""
+
+    def side(key: str, n_ids: int) -> DataFrame:
+        factors = f"transform(sequence(1, {n_factors}), place -> xxhash64(id, place, '{key}') / 3e19) AS factors"
+        return materialize(spark.range(0, n_ids, 1, 1).selectExpr(f"id AS {key}", "sin(id) / 2 AS bias", factors))
+
+    return FactorModel(3.0, n_factors, side("user_id", n_users), side("movie_id", n_movies))
+
+
+def test_predicting_shuffles_a_vector_per_user_and_none_per_rating(session_with):
+    session, n_users = session_with({"spark.sql.autoBroadcastJoinThreshold": "1k"}), 5000
+    ratings = random_ratings(session, 40_000, n_users, 500)
+
+    def shuffled(n_factors: int) -> int:
+        model = random_model(session, n_users, 500, n_factors)
+        return costs_of(session, lambda: model.predict_table(ratings).toArrow()).shuffled_bytes
+
+    assert shuffled(12) - shuffled(2) < 1.5 * n_users * 10 * limits.BYTES_PER_NUMBER
+
+
+def test_movies_beyond_the_broadcast_limit_are_joined_to_the_same_predictions(spark, session_with):
+    usual, joined = (
+        random_model(session, 90, 40, 3).predict(random_ratings(session, 1000, 100, 50))
+        for session in (spark, session_with(NO_BROADCASTS))
+    )
+    assert_same_rows(joined, usual)
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_equations_grow_no_faster_than_the_ratings_when_the_catalog_grows_too(spark, session_with, monkeypatch):
+    monkeypatch.setattr(training, "MOVIES_PER_TILE", 20)
+    session = session_with({"spark.tastegrid.entries_per_tile": 4000})
+    settings, models = training.TrainingSettings(iterations=2), []
+
+    def shuffled(scale: int) -> int:
+        ratings = random_ratings(session, 8000 * scale, 4000 * scale, 20 * scale)
+        return costs_of(session, lambda: models.append(training.fit_ratings(ratings, settings))).shuffled_bytes
+
+    assert shuffled(8) < 1.1 * 8 * shuffled(1)
+    in_one_tile = training.fit_ratings(random_ratings(spark, 64_000, 32_000, 160), settings)
+    assert_same_rows(models[0].parameters(), in_one_tile.parameters())
+
+
 @pytest.fixture(scope="module")
 def whole_and_parted(spark, session_with) -> list[DataFrame]:
     """The same ratings, with copies and nulls, under the default limits and under one that cuts them into parts."""
