@@ -59,6 +59,24 @@ class _Portion:
         return Equations.weighted(keys[order], rows, self._weight[order])
 
 
+def baskets_until(batches: Baskets, last_period: int | None) -> Iterator[pa.RecordBatch]:
+    """The entries whose ``period`` is at most ``last_period``, or all of them. Users with none are left out."""
+    if last_period is None:
+        yield from batches
+        return
+    for batch in batches:
+        periods, sizes = flattened(batch, "period")
+        kept = periods <= last_period
+        if kept.any():
+            sizes = np.bincount(owners_of(sizes)[kept], minlength=len(sizes))
+            offsets = np.r_[0, np.cumsum(sizes[sizes > 0])].astype(np.int32)
+            entries = {
+                name: pa.ListArray.from_arrays(offsets, flattened(batch, name)[0][kept])
+                for name in ("movie_id", "rating", "weight")
+            }
+            yield pa.record_batch({"user_id": column(batch, "user_id")[sizes > 0], **entries})
+
+
 def user_solutions(batches: Baskets, movies: pa.Table, objective: Objective) -> Iterator[pa.RecordBatch]:
     """The best bias and factors of each user."""
     terms, penalty = _held_fixed(movies, objective)

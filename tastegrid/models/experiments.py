@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.models.evaluation import mae, rmse
 from tastegrid.models.factor_model import FactorModel, predict_with_both
-from tastegrid.models.training import TrainingSettings, fit_ratings, fit_ratings_each
+from tastegrid.models.training import TrainingSettings, fit_ratings, fit_ratings_before, fit_ratings_each
 from tastegrid.operators.splits import assign_folds, split_by_pair
 from tastegrid.operators.users import rating_triples
 from tastegrid.session import concurrently
@@ -56,9 +56,10 @@ def backtest(ratings: DataFrame, months: Sequence[date], settings: TrainingSetti
     """For each UTC month, the error of a model fitted just before it, of the first such model and of the mean."""
     rows, rated_at = ratings.dropna(), F.col("rated_at")
     months = sorted({month.replace(day=1) for month in months})
-    is_before = [rated_at < _epoch_seconds(month) for month in months]
+    starts = [_epoch_seconds(month) for month in months]
+    is_before = [rated_at < start for start in starts]
     n_train = rows.agg(*[F.count_if(condition) for condition in is_before]).first()
-    models = concurrently(rows.sparkSession, [partial(fit_ratings, rows.where(c), settings) for c in is_before])
+    models = fit_ratings_before(rows, starts, settings)
 
     def replay(position: int) -> DataFrame:
         month, fresh = months[position], models[position]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.hashing import uniform_draw
 from tastegrid.functions.ratings import MIDDLE_OF_SCALE, has_pair, is_complete, pooled_totals
-from tastegrid.kernels.alternation import Objective, movie_equations, user_solutions
+from tastegrid.kernels.alternation import Objective, baskets_until, movie_equations, user_solutions
 from tastegrid.kernels.least_squares import PACKED_SCHEMA, SOLUTION_SCHEMA
 from tastegrid.limits import Limits, part_count
 from tastegrid.models.factor_model import FactorModel
@@ -60,11 +60,14 @@ class TrainingSettings:
             raise ValueError(f"All settings but the seed must be positive: {self}")
 
 
-def pair_means(ratings: DataFrame) -> DataFrame:
-    """Each pair's mean ``rating`` with its row count as ``weight``: the same least squares, in fewer rows."""
+def pair_means(ratings: DataFrame, *within: str) -> DataFrame:
+    """Each pair's mean ``rating`` with its row count as ``weight``: the same least squares, in fewer rows.
+
+    Rows that differ in the columns ``within`` are kept apart.
+    """
     means = F.avg("rating").cast("double").alias("rating"), F.count("*").alias("weight")
     complete = ratings.where(is_complete())
-    return in_parts(complete, ["user_id"], lambda rows: rows.groupBy("user_id", "movie_id").agg(*means))
+    return in_parts(complete, ["user_id"], lambda rows: rows.groupBy("user_id", "movie_id", *within).agg(*means))
 
 
 def keep_in_shared_folder(model: FactorModel) -> FactorModel:
@@ -87,6 +90,15 @@ def fit_ratings_each(ratings: DataFrame, candidates: Sequence[TrainingSettings])
     return _fit(pair_means(ratings), candidates, unrated_weight=0.0)
 
 
+def fit_ratings_before(ratings: DataFrame, times: Sequence[int], settings: TrainingSettings) -> list[FactorModel]:
+    """Fit one model for each of ``times`` to the rows with an earlier ``rated_at``, arranging them only once."""
+    ends = sorted(times)
+    period = F.coalesce(*[F.when(F.col("rated_at") < end, number) for number, end in enumerate(ends)])
+    past = ratings.where(F.col("rated_at") < ends[-1]).withColumn("period", period)
+    last_periods = [ends.index(time) for time in times]
+    return _fit(pair_means(past, "period"), [settings], unrated_weight=0.0, last_periods=last_periods)
+
+
 def fit_choices(ratings: DataFrame, settings: TrainingSettings = TrainingSettings()) -> FactorModel:
     """Fit a model of which movies users choose to rate, whatever the stars. It has no biases.
 
@@ -97,38 +109,69 @@ def fit_choices(ratings: DataFrame, settings: TrainingSettings = TrainingSetting
     return _fit(chosen.distinct(), [settings], CHOICE_UNRATED_WEIGHT)[0]
 
 
+@dataclass(frozen=True)
+class _TrainingSet:
+    """The pairs up to ``last_period``, or all of them, with their ``totals`` for each movie."""
+
+    last_period: int | None
+    pairs: DataFrame
+    totals: DataFrame
+    n_movies: int
+    n_common_movies: int
+    n_rows: int
+    mean_rating: float
+
+
+def _training_set(pairs: DataFrame, last_period: int | None, n_unknowns: int) -> _TrainingSet:
+    if last_period is not None:
+        pairs = pairs.where(F.col("period") <= last_period)
+    sums = F.expr("sum(weight) AS n_ratings"), F.expr("sum(rating * weight) AS rating_sum")
+    totals = pairs.groupBy("movie_id").agg(*sums)
+    is_common = F.col("n_ratings") > n_unknowns
+    n_movies, n_common, n_rows, rating_sum = totals.agg(F.count("*"), F.count_if(is_common), *pooled_totals()).first()
+    mean_rating = float(rating_sum / n_rows) if n_rows else MIDDLE_OF_SCALE
+    return _TrainingSet(last_period, pairs, totals, n_movies, n_common, n_rows, mean_rating)
+
+
 def _fit(
     pairs: DataFrame,
     candidates: Sequence[TrainingSettings],
     unrated_weight: float,
     keep: Keeper = keep_in_shared_folder,
+    last_periods: Sequence[int | None] = (None,),
 ) -> list[FactorModel]:
-    """Fit distinct ``user_id, movie_id, rating, weight`` rows, which are computed once."""
+    """Fit distinct ``user_id, movie_id, rating, weight`` rows, which are computed once.
+
+    Rows that also have a ``period`` can be fitted several times, up to each of ``last_periods``.
+    """
     spark = pairs.sparkSession
     limits, pairs = Limits.of(spark), materialize(pairs)
-    sums = F.expr("sum(weight) AS n_ratings"), F.expr("sum(rating * weight) AS rating_sum")
-    totals = pairs.groupBy("movie_id").agg(*sums)
     numbers_per_movie = max(settings.n_factors for settings in candidates) + 1
-    is_common = F.col("n_ratings") > numbers_per_movie
-    n_movies, n_common, n_rows, rating_sum = totals.agg(F.count("*"), F.count_if(is_common), *pooled_totals()).first()
-    mean_rating = float(rating_sum / n_rows) if n_rows else MIDDLE_OF_SCALE
-    mean = 0.0 if unrated_weight else mean_rating
+    sets = concurrently(spark, [partial(_training_set, pairs, last, numbers_per_movie) for last in last_periods])
+
+    def can_broadcast(data: _TrainingSet) -> bool:
+        return 0 < data.n_movies <= limits.broadcast_rows(numbers_per_movie)
 
-    if 0 < n_movies <= limits.broadcast_rows(numbers_per_movie):
-        alternate, arranged = _alternate_by_broadcast, _baskets(pairs, *_task_layout(spark, n_rows, n_common)).persist()
-    else:
-        alternate, arranged = _alternate_by_joins, pairs
+    # The sets are nested, so the baskets of the largest serve the others too.
+    if largest := max(filter(can_broadcast, sets), key=lambda data: data.n_rows, default=None):
+        baskets = _baskets(largest.pairs, *_task_layout(spark, largest.n_rows, largest.n_common_movies)).persist()
 
-    def fit_one(settings: TrainingSettings) -> FactorModel:
+    def fit_one(data: _TrainingSet, settings: TrainingSettings) -> FactorModel:
+        mean = 0.0 if unrated_weight else data.mean_rating
         objective = Objective(settings.n_factors, mean, settings.regularisation, settings.bias_damping, unrated_weight)
-        start = _starting_movies(totals, objective, settings.seed)
-        users, movies = alternate(arranged, start, objective, settings.iterations if n_movies else 0)
+        start = _starting_movies(data.totals, objective, settings.seed)
+        iterations = settings.iterations if data.n_movies else 0
+        if can_broadcast(data):
+            users, movies = _alternate_by_broadcast(baskets, data.last_period, start, objective, iterations)
+        else:
+            users, movies = _alternate_by_joins(data.pairs, start, objective, iterations)
         return keep(FactorModel(mean, settings.n_factors, _as_side(users, "user_id"), _as_side(movies, "movie_id")))
 
     try:
-        return concurrently(spark, [partial(fit_one, settings) for settings in candidates])
+        return concurrently(spark, [partial(fit_one, data, settings) for data in sets for settings in candidates])
     finally:
-        arranged.unpersist()
+        if largest:
+            baskets.unpersist()
 
 
 def _task_layout(spark: SparkSession, n_rows: int, n_common_movies: int) -> tuple[int, int]:
@@ -144,12 +187,13 @@ def _task_layout(spark: SparkSession, n_rows: int, n_common_movies: int) -> tupl
 
 
 def _baskets(pairs: DataFrame, n_tasks: int, tiles_per_task: int) -> DataFrame:
-    """One row of arrays per user, which the checked number of movies bounds. A task groups one tile at a time."""
+    """One row of arrays per user, with at most one entry per movie and period. A task groups one tile at a time."""
+    entry = [name for name in pairs.columns if name != "user_id"]
     baskets = pairs.repartition(n_tasks * tiles_per_task, "user_id").groupBy("user_id")
-    baskets = baskets.agg(F.collect_list(F.struct("movie_id", "rating", "weight")).alias("basket"))
+    baskets = baskets.agg(F.collect_list(F.struct(*entry)).alias("basket"))
     if tiles_per_task > 1:
         baskets = baskets.coalesce(n_tasks)
-    return baskets.selectExpr("bigint(user_id) AS user_id", "basket.movie_id", "basket.rating", "basket.weight")
+    return baskets.selectExpr("bigint(user_id) AS user_id", *[f"basket.{name}" for name in entry])
 
 
 def _starting_movies(totals: DataFrame, objective: Objective, seed: int) -> DataFrame:
@@ -164,17 +208,17 @@ def _starting_movies(totals: DataFrame, objective: Objective, seed: int) -> Data
 
 
 def _alternate_by_broadcast(
-    baskets: DataFrame, movies: DataFrame, objective: Objective, iterations: int
+    baskets: DataFrame, last_period: int | None, movies: DataFrame, objective: Objective, iterations: int
 ) -> tuple[DataFrame, DataFrame]:
     """Send the movie factors to the users. Neither ratings nor user factors are shuffled again."""
     spark = baskets.sparkSession
 
     def condense_movies(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for equations in movie_equations(batches, shared.value, objective):
+        for equations in movie_equations(baskets_until(batches, last_period), shared.value, objective):
             yield equations.pack()
 
     def solve_users(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from user_solutions(batches, shared.value, objective)
+        yield from user_solutions(baskets_until(batches, last_period), shared.value, objective)
 
     fitted = movies.toArrow()
     for _ in range(iterations):

@@ -22,7 +22,7 @@ from tastegrid.sources.tables import read_table
 from tastegrid.sources.workspace import materialize
 from tests.comparing import assert_same_rows, rows_of
 from tests.costs import costs_of
-from tests.settings import NO_BROADCASTS
+from tests.settings import NO_BROADCASTS, TINY_TASKS
 
 BRIEF = training.TrainingSettings(n_factors=2, iterations=1)
 PART_SIZE = 2000
@@ -92,6 +92,36 @@ def test_each_month_of_a_backtest_sends_its_equations_once_per_core(spark):
     assert tasks == [spark.sparkContext.defaultParallelism]
 
 
+def test_a_backtest_shuffles_the_history_once_for_all_its_months(spark):
+    ratings = random_ratings(spark, 100_000, 2000, 100)
+
+    def shuffled(*months: int) -> int:
+        first_days = [date(2024, month, 1) for month in months]
+        return costs_of(spark, lambda: experiments.backtest(ratings, first_days, BRIEF).collect()).shuffled_bytes
+
+    # Both test on the rows of April alone, so they differ only in the number of fits.
+    assert shuffled(4, 5, 6, 7) < 1.4 * shuffled(4, 7)
+
+
+@pytest.mark.parametrize(
+    "changed",
+    [TINY_TASKS, {"spark.tastegrid.broadcast_bytes": 20 * (3 * limits.BYTES_PER_NUMBER + limits.ROW_OVERHEAD_BYTES)}],
+    ids=["all_by_broadcast", "latest_by_joins"],
+)
+def test_models_that_share_a_history_are_those_fitted_one_by_one(spark, session_with, changed):
+    session, march, april = session_with(changed), 1709251200, 1711929600
+    # Made up: an early user, a user and a movie that are new at the turn of a month, and incomplete rows.
+    odd = f"(900, 1, 5, 1), (901, 77, 1, {march}), (900, 1, 2, {march}), (902, 1, 4, NULL), (NULL, 1, 4, 1)"
+    ratings = materialize(random_ratings(spark, 400, 80, 20).union(spark.sql(f"VALUES {odd}")))
+    times = [march, 0, 2, april]
+    models = training.fit_ratings_before(materialize(ratings, session), times, BRIEF)
+
+    for time, shared in zip(times, models, strict=True):
+        alone = training.fit_ratings(ratings.where(F.col("rated_at") < time), BRIEF)
+        assert shared.global_mean == pytest.approx(alone.global_mean, abs=1e-12)
+        assert_same_rows(shared.parameters(), alone.parameters())
+
+
 def random_model(spark: SparkSession, n_users: int, n_movies: int, n_factors: int) -> FactorModel:
     """A model made up for the tests."""
 
