similar_movies_by_ratings: gather each user's ratings only once

Symptom: The job shuffled 191 MB for 31 MB of ratings.
Evidence: After a 52 MB shuffle by user for the means, every mean was shuffled by user again with its movie's norm attached, which cost 69 MB.
Fix: The first shuffle now ends in one stored basket per user, built in smaller parts, and tiles are fed straight from those. Norms go to each tile once instead of travelling with every rating and every sum.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 502 -> 576 s, shuffle 2.56 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.93 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 169 -> 84 MB; at 6 GB of input CPU 2140 -> 2150 s, shuffle 14.35 -> 8.51 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 5.60 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 806 -> 369 MB; with hot keys, at 1 GB of input CPU 448 -> 458 s, shuffle 2.02 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.86 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 135 -> 80 MB.

@@ -9,26 +9,55 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from tastegrid.kernels.arrays import column, flattened, locate, numbered, owners_of, run_starts, spans, starts_of
+from tastegrid.kernels.arrays import (
+    column,
+    flattened,
+    locate,
+    numbered,
+    owners_of,
+    run_starts,
+    spans,
+    starts_of,
+    work_slices,
+)
 
 BUNDLE = "size bigint, sizes array<int>, movie_ids array<bigint>, slots binary, levels array<double>, codes binary"
-TILE_BUNDLE_SCHEMA = f"block bigint, partner bigint, first_user bigint, norms array<double>, {BUNDLE}"
+TILE_BUNDLE_SCHEMA = f"block bigint, partner bigint, first_user bigint, {BUNDLE}"
 QUESTION_BUNDLE_SCHEMA = f"stripe bigint, user_ids array<bigint>, n_asked array<int>, asked array<bigint>, {BUNDLE}"
 
 
-def tile_bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def tile_bundles(batches: Iterable[pa.RecordBatch], part_size: int) -> Iterator[pa.RecordBatch]:
     """For each ``block`` and ``partner`` block, the baskets in the first of the users who have one in both.
 
-    The batches hold all ``user_id, block, movie_id, value, norm`` rows of their users. The two bundles
-    of a pair of blocks list the same users in the same order, beginning with ``first_user``.
+    The batches hold one ``user_id, movie_ids, values, blocks`` row per user, and are bundled about
+    ``part_size`` ratings at a time. The two bundles of a pair of blocks list the same users in the
+    same order, beginning with ``first_user``.
     """
-    if not (held := list(batches)):
-        return
-    entries = pa.Table.from_batches(held)
-    order = np.lexsort((column(entries, "block"), column(entries, "user_id")))
-    users, blocks, movies, values = (column(entries, name)[order] for name in ("user_id", "block", "movie_id", "value"))
-    movie_ids, first_entries = np.unique(column(entries, "movie_id"), return_index=True)
-    norms = column(entries, "norm")[first_entries]
+    for part in _user_parts(batches, part_size):
+        yield from _tile_bundles_of(part)
+
+
+def _user_parts(batches: Iterable[pa.RecordBatch], part_size: int) -> Iterator[pa.Table]:
+    """The same rows, in tables of about ``part_size`` ratings at most."""
+    held, n_held = [], 0
+    for batch in batches:
+        sizes = flattened(batch, "movie_ids")[1]
+        for users in work_slices(sizes, part_size):
+            if held and n_held + sizes[users].sum() > part_size:
+                yield pa.Table.from_batches(held)
+                held, n_held = [], 0
+            held.append(batch[users])
+            n_held += sizes[users].sum()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _tile_bundles_of(part: pa.Table) -> Iterator[pa.RecordBatch]:
+    blocks, n_rated = flattened(part, "blocks")
+    users = np.repeat(column(part, "user_id"), n_rated)
+    order = np.lexsort((blocks, users))
+    users, blocks = users[order], blocks[order]
+    movies, values = (flattened(part, name)[0][order] for name in ("movie_ids", "values"))
 
     starts, sizes = _runs(users, blocks)
     first_baskets, n_baskets = _runs(users[starts])
@@ -39,9 +68,8 @@ def tile_bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for partner, chosen in _groups(blocks[starts[partners]]):
             baskets = copies[chosen]
-            bundle = _bundle(movies, values, starts[baskets], sizes[baskets])
             address = {"block": int(block), "partner": int(partner), "first_user": int(users[starts[baskets[0]]])}
-            rows.append(address | {"norms": norms[np.searchsorted(movie_ids, bundle["movie_ids"])]} | bundle)
+            rows.append(address | _bundle(movies, values, starts[baskets], sizes[baskets]))
         yield pa.RecordBatch.from_pylist(rows)
 
 

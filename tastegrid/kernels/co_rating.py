@@ -7,6 +7,7 @@ block of partners, with an array for each property of the pairs.
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from tastegrid.kernels.arrays import (
@@ -26,25 +27,22 @@ from tastegrid.kernels.arrays import (
 from tastegrid.kernels.bundles import unbundled
 
 STRIP = ["movie_id", "block"]
-SUMS_SCHEMA = (
-    "movie_id bigint, block bigint, similar_id array<bigint>, dot array<double>, n_common array<bigint>, "
-    "norms array<double>"
-)
+SUMS_SCHEMA = "movie_id bigint, block bigint, similar_id array<bigint>, dot array<double>, n_common array<bigint>"
 SIMILARITY_SCHEMA = (
     "movie_id bigint, block bigint, similar_id array<bigint>, n_common array<bigint>, similarity array<double>"
 )
 
 
 def co_rating_sums(bundles: pa.Table, min_common: int) -> pa.Table:
-    """For the pairs of movies of two blocks, both ways: dot product, common users and the product of both norms.
+    """For the pairs of movies of two blocks, both ways: the dot product and the number of common users.
 
     ``bundles`` holds ``tile_bundles`` of these two blocks, each together with its counterpart.
     """
     blocks = column(bundles, "block")
     left_block, right_block = blocks.min(), blocks.max()
-    sides = {block: _entries(bundles.filter(blocks == block).sort_by("first_user")) for block in np.unique(blocks)}
-    left_ids, left_norms, left_slots, left_values, left_sizes = sides[left_block]
-    right_ids, right_norms, right_slots, right_values, right_sizes = sides[right_block]
+    sides = {block: unbundled(bundles.filter(blocks == block).sort_by("first_user")) for block in np.unique(blocks)}
+    left_ids, left_slots, left_values, left_sizes = sides[left_block]
+    right_ids, right_slots, right_values, right_sizes = sides[right_block]
     dots = np.zeros(len(left_ids) * len(right_ids))
     counts = np.zeros(len(dots), np.int64)
 
@@ -64,7 +62,7 @@ def co_rating_sums(bundles: pa.Table, min_common: int) -> pa.Table:
 
     def pairs(row: np.ndarray, col: np.ndarray, movies: np.ndarray, block: int, partners: np.ndarray) -> pa.Table:
         cells = row * len(right_ids) + col
-        sums = {"dot": dots[cells], "n_common": counts[cells], "norms": left_norms[row] * right_norms[col]}
+        sums = {"dot": dots[cells], "n_common": counts[cells]}
         return pa.table({"movie_id": movies, "block": np.full(len(cells), block), "similar_id": partners, **sums})
 
     row, col = np.nonzero(common)
@@ -75,12 +73,14 @@ def co_rating_sums(bundles: pa.Table, min_common: int) -> pa.Table:
     return pa.concat_tables([forth, pairs(row, col, right_ids[col], left_block, left_ids[row])])
 
 
-def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The ``co_rating_sums`` over all shards, from the strips of each in sorted order."""
+def add_up(strips: pa.Table) -> Iterator[pa.Table]:
+    """The ``co_rating_sums`` over all shards, a few strips at a time, from the strips of each."""
     key, held = [*STRIP, "similar_id"], []
-    for batch in batches:
-        pairs = pa.concat_tables([*held, _unpacked(batch)])
-        sums = pairs.group_by(key, use_threads=False).aggregate([("dot", "sum"), ("n_common", "sum"), ("norms", "max")])
+    strips = strips.select([*key, "dot", "n_common"]).combine_chunks()
+    order = np.lexsort((column(strips, "block"), column(strips, "movie_id")))
+    for part in work_slices(flattened(strips, "similar_id")[1][order]):
+        pairs = pa.concat_tables([*held, _unpacked(strips.take(order[part]))])
+        sums = pairs.group_by(key, use_threads=False).aggregate([("dot", "sum"), ("n_common", "sum")])
         sums = sums.rename_columns(pairs.column_names).sort_by([(name, "ascending") for name in key])
         unfinished = _strip_starts(sums)[-1]
         held = [sums[unfinished:]]
@@ -88,11 +88,22 @@ def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     yield from held
 
 
-def similarities(sums: pa.Table, min_common: int, n_best: int | None, decimals: int) -> pa.Table:
-    """Strips of the positive cosines with enough common users; with ``n_best``, only so many of each strip."""
+def in_slices(pairs: pa.Table) -> list[pa.Table]:
+    """The pairs, a few whole strips at a time. No pairs make one empty slice."""
+    bounds = np.append(_strip_starts(pairs), len(pairs))
+    return [pairs[bounds[part.start] : bounds[part.stop]] for part in work_slices(np.diff(bounds))] or [pairs]
+
+
+def similarities(sums: pa.Table, norms: pa.Table, min_common: int, n_best: int | None, decimals: int) -> pa.Table:
+    """Strips of the positive cosines with enough common users; with ``n_best``, only so many of each strip.
+
+    ``norms`` has a row of ``movie_ids, norms`` for each block that the movies are in.
+    """
     sums = sums.filter((column(sums, "n_common") >= min_common) & (column(sums, "dot") > 0))
-    cosines = column(sums, "dot") / column(sums, "norms")
-    pairs = sums.drop_columns(["dot", "norms"]).append_column("similarity", pa.array(cosines))
+    listed, lengths = pd.Index(flattened(norms, "movie_ids")[0]), flattened(norms, "norms")[0]
+    own, partners = (lengths[listed.get_indexer(column(sums, name))] for name in ("movie_id", "similar_id"))
+    cosines = column(sums, "dot") / (own * partners)
+    pairs = sums.drop_columns("dot").append_column("similarity", pa.array(cosines))
     if n_best:
         # Partners are in id order and the sort is stable, so ties go to the smaller id.
         strips = owners_of(np.diff(_strip_starts(pairs), append=len(pairs)))
@@ -160,10 +171,3 @@ def _unpacked(strips: Rows) -> pa.Table:
     owners = owners_of(flattened(strips, "similar_id")[1])
     properties = {name: flattened(strips, name)[0] for name in strips.column_names[len(STRIP) :]}
     return pa.table({name: column(strips, name)[owners] for name in STRIP} | properties)
-
-
-def _entries(bundles: pa.Table) -> tuple[np.ndarray, ...]:
-    ids, slots, values, sizes = unbundled(bundles)
-    norms = np.empty(len(ids))
-    norms[np.searchsorted(ids, flattened(bundles, "movie_ids")[0])] = flattened(bundles, "norms")[0]
-    return ids, norms, slots, values, sizes

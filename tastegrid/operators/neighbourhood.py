@@ -1,11 +1,11 @@
 """Item-based collaborative filtering: movies are alike if the same people rate them alike."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.hashing import bucket_of, every_bucket
@@ -18,6 +18,7 @@ from tastegrid.kernels.co_rating import (
     SUMS_SCHEMA,
     add_up,
     co_rating_sums,
+    in_slices,
     neighbour_means,
     packed,
     similarities,
@@ -36,23 +37,27 @@ class Neighbourhood:
     Joining ratings to themselves would emit the square of every user's history. Instead movies
     are hashed into blocks and users into shards; a task multiplies two blocks for one shard and
     emits one packed strip per movie. Every user counts in full, and no task outgrows its limit.
-    A movie with fewer than ``min_common`` raters can be in no pair, and takes no place in a block.
+    A movie with too few ratings for ``min_common`` raters can be in no pair, and takes no place in a block.
+
+    Each user's values are stored as one row, their *basket*, so that no later step has to gather them again.
     """
 
     def __init__(self, ratings: DataFrame, min_common: int) -> None:
         self._limits = Limits.of(ratings.sparkSession)
         self._min_common = max(1, min_common)
         self._complete = ratings.where(is_complete())
-        values = materialize(in_parts(self._complete, ["user_id"], _mean_values))
-        movies = materialize(
-            values.groupBy("movie_id").agg(F.expr("sqrt(sum(value * value)) AS norm"), F.count("*").alias("n_users"))
-        )
-        movies = movies.where(F.col("n_users") >= self._min_common)
-        self._n_movies, self._n_values = movies.selectExpr("count(*)", "coalesce(sum(n_users), 0)").first()
+        candidates = materialize(_candidates(self._complete, self._min_common))
+        # A part is hashed for its means and sorted for its baskets in the same task.
+        baskets = in_parts(self._complete, ["user_id"], partial(_baskets, movies=candidates), weight=2)
+        self._baskets = materialize(baskets)
+        entry = F.arrays_zip(F.col("movie_ids").alias("movie_id"), F.col("values").alias("value"))
+        self._values = self._baskets.select("user_id", F.inline(entry))
+        totals = F.expr("sqrt(sum(value * value)) AS norm"), F.count("*").alias("n_users")
+        self._movies = materialize(self._values.groupBy("movie_id").agg(*totals))
+        self._n_movies, self._n_values = self._movies.selectExpr("count(*)", "coalesce(sum(n_users), 0)").first()
         self._n_blocks = _parts(self._n_movies, self._limits.movies_per_block)
-        part_size = min(self._limits.rows_per_part, self._limits.entries_per_tile)
-        self._n_user_parts = part_count(ratings.sparkSession, self._n_values, part_size)
-        self._values = join_lookup(values, movies.drop("n_users"), "movie_id")
+        self._part_size = min(self._limits.rows_per_part, self._limits.entries_per_tile)
+        self._n_user_parts = part_count(ratings.sparkSession, self._n_values, self._part_size)
 
     def strips(self, n_best: int | None = None) -> DataFrame:
         """Per ``movie_id`` and ``block`` of partners, arrays of ``similar_id, n_common, similarity``.
@@ -60,22 +65,20 @@ class Neighbourhood:
         They hold the similarities that are positive and widely enough shared, or only the ``n_best`` of them.
         """
         n_shards = _parts(self._n_values, self._n_blocks * self._limits.entries_per_tile)
-        entries = self._values.repartition(self._n_user_parts, "user_id")
-        entries = entries.withColumn("block", bucket_of(self._n_blocks, "movie_id"))
-        blocks = F.expr("greatest(block, partner) * (greatest(block, partner) + 1) DIV 2 + least(block, partner)")
-        tile = blocks * n_shards + bucket_of(n_shards, "first_user")
-        in_tiles = partial(apply_to_each_tile, entries.mapInArrow(tile_bundles, TILE_BUNDLE_SCHEMA), tile)
-        finish = partial(similarities, min_common=self._min_common, n_best=n_best, decimals=SIMILARITY_DECIMALS)
+        block_of, min_common = partial(bucket_of, self._n_blocks), self._min_common
+        bundles = (
+            self._baskets.withColumn("blocks", F.transform("movie_ids", lambda movie: block_of(movie)))
+            .mapInArrow(partial(tile_bundles, part_size=self._part_size), TILE_BUNDLE_SCHEMA)
+            .withColumn("part", bucket_of(n_shards, "first_user"))
+        )
         if n_shards == 1:
-            multiply = partial(co_rating_sums, min_common=self._min_common)
-            return in_tiles(lambda bundles: finish(multiply(bundles)), SIMILARITY_SCHEMA)
+            return self._cosines(bundles, 1, lambda rows: in_slices(co_rating_sums(rows, min_common)), n_best)
 
-        def finish_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for sums in add_up(batches):
-                yield from finish(sums).to_batches()
-
-        of_shards = in_tiles(lambda bundles: packed(co_rating_sums(bundles, min_common=1)), SUMS_SCHEMA)
-        return of_shards.repartition(*STRIP).sortWithinPartitions(*STRIP).mapInArrow(finish_all, SIMILARITY_SCHEMA)
+        sums = apply_to_each_tile(bundles, _tile(n_shards), lambda rows: packed(co_rating_sums(rows, 1)), SUMS_SCHEMA)
+        # Each shard's sums go both ways, so a part of them has at most as many pairs as two blocks have.
+        n_parts = 2 * n_shards
+        sums = sums.withColumns({"partner": block_of("movie_id"), "part": bucket_of(n_parts, *STRIP)})
+        return self._cosines(sums, n_parts, add_up, n_best)
 
     def most_similar(self, n: int) -> DataFrame:
         """Each movie's ``n`` best partners as ``movie_id, similar_id, n_common, similarity, rank``."""
@@ -96,7 +99,7 @@ class Neighbourhood:
         n_stripes = max(_parts(self._n_movies**2, per_tile), parallelism(pairs.sparkSession), self._n_user_parts)
         stripe = bucket_of(n_stripes, "movie_id").alias("stripe")
         pairs = materialize(spread(pairs, "user_id", "movie_id"))
-        asked, values = pairs.select("user_id", "movie_id", stripe), self._values.drop("norm")
+        asked, values = pairs.select("user_id", "movie_id", stripe), self._values
         loads = join_lookup(asked.drop("movie_id").distinct(), values.groupBy("user_id").count(), "user_id")
         # Shares are planned half full, since bundles are dealt to them by a hash.
         shares = materialize(loads.groupBy("stripe").agg(F.ceil(2 * F.sum("count") / per_tile).alias("n_shares")))
@@ -118,6 +121,51 @@ class Neighbourhood:
             clip_rating(F.coalesce("neighbour_mean", overall_mean)).alias("predicted_rating"),
         )
 
+    def _cosines(
+        self, rows: DataFrame, n_parts: int, sums_of: Callable[[pa.Table], Iterable[pa.Table]], n_best: int | None
+    ) -> DataFrame:
+        """Strips from the ``sums_of`` the rows of each tile. The norms join a tile as one row for each block."""
+        norms = (
+            self._movies.groupBy(bucket_of(self._n_blocks, "movie_id").alias("block"))
+            .agg(F.collect_list(F.struct("movie_id", "norm")).alias("movies"))
+            .selectExpr("block", "movies.movie_id AS movie_ids", "movies.norm AS norms")
+            .withColumn("partner", every_bucket(self._n_blocks))
+            .withColumn("part", every_bucket(n_parts))
+        )
+        finish = partial(similarities, min_common=self._min_common, n_best=n_best, decimals=SIMILARITY_DECIMALS)
+
+        def strips_of(tile: pa.Table) -> pa.Table:
+            own_rows, own_norms = tile.filter(tile["norms"].is_null()), tile.filter(tile["norms"].is_valid())
+            if not len(own_rows):
+                return pa.table({})
+            return pa.concat_tables(finish(sums, own_norms) for sums in sums_of(own_rows))
+
+        tiles = rows.unionByName(norms, allowMissingColumns=True)
+        return apply_to_each_tile(tiles, _tile(n_parts), strips_of, SIMILARITY_SCHEMA)
+
+
+def _tile(n_parts: int) -> Column:
+    """One number for a ``block`` and a ``partner`` block, in either order, and a ``part`` of their rows."""
+    blocks = F.expr("greatest(block, partner) * (greatest(block, partner) + 1) DIV 2 + least(block, partner)")
+    return blocks * n_parts + F.col("part")
+
+
+def _candidates(ratings: DataFrame, min_raters: int) -> DataFrame:
+    """The movies that may have ``min_raters``, by totals that need no shuffle of the ratings."""
+    most_raters = F.when(F.min("user_id") == F.max("user_id"), 1).otherwise(F.count("*")).alias("most_raters")
+    return ratings.groupBy("movie_id").agg(most_raters).where(F.col("most_raters") >= min_raters).select("movie_id")
+
+
+def _baskets(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each user's ``values`` for their ``movie_ids`` among ``movies``. Equal values are adjacent, to compress well."""
+    entry = F.struct("value", F.col("movie_id").cast("bigint").alias("movie_id"))
+    return (
+        join_lookup(_mean_values(ratings), movies, "movie_id", "left_semi")
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list(entry)).alias("basket"))
+        .selectExpr("user_id", "basket.movie_id AS movie_ids", "basket.value AS values")
+    )
+
 
 def _mean_values(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("value"))

@@ -32,16 +32,20 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     return rows.repartition(tasks_for(rows), F.xxhash64(*unique_key))
 
 
-def in_parts(rows: DataFrame, keys: Sequence[Column | str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def in_parts(
+    rows: DataFrame, keys: Sequence[Column | str], work: Callable[[DataFrame], DataFrame], weight: int = 1
+) -> DataFrame:
     """The result of ``work``, which groups or joins by ``keys`` and treats each of their values on its own.
 
     Spark sizes tasks by compressed bytes, and would let one hash or sort many millions of narrow rows.
     So stored rows are counted, unless their files are small, and dealt into parts of a bounded size.
     Keys that would crowd a part are left to Spark, which combines or splits them before they meet.
+    Work that holds each row ``weight`` times gets parts that are so many times smaller.
     """
     part_size = Limits.of(rows.sparkSession).rows_per_part
     if _file_bytes(rows) <= part_size * BYTES_PER_NUMBER:
         return work(rows)
+    part_size = math.ceil(part_size / weight)
     bucket = bucket_of(LOAD_BUCKETS, *keys)
     loads = dict(rows.groupBy(bucket).count().collect())
     n_rows = sum(loads.values())

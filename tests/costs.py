@@ -9,9 +9,10 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Costs:
-    """The bytes written to shuffles, and the most rows per task in any stage that hashes or sorts them."""
+    """The bytes and rows written to shuffles, and the most rows per task in any stage that hashes or sorts them."""
 
     shuffled_bytes: int
+    shuffled_rows: int
     rows_held: float
 
 
@@ -27,4 +28,5 @@ def costs_of(spark: SparkSession, work: Callable[[], object]) -> Costs:
     jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
     stages = [scheduler.statusStore().lastStageAttempt(stage) for stage in {s for job in jobs for s in job.stageIds}]
     held = [(s.inputRecords() + s.shuffleReadRecords()) / s.numTasks() for s in stages if s.peakExecutionMemory()]
-    return Costs(sum(stage.shuffleWriteBytes() for stage in stages), max(held, default=0))
+    n_bytes, n_rows = sum(s.shuffleWriteBytes() for s in stages), sum(s.shuffleWriteRecords() for s in stages)
+    return Costs(n_bytes, n_rows, max(held, default=0))
