predict_by_neighbours: move one row per user instead of one per pair

Symptom: The job shuffled 381 MB for 33 MB of ratings.
Evidence: Single ratings were shuffled by user twice more after their means were known (86 MB). The test pairs and their answers went through seven shuffles as single rows (49 MB), two of them only to join the answers back.
Fix: A user's questions are gathered into one row and meet the stored basket as it is. Each task returns every question it was sent, answered or not, so the last join is gone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 804 -> 733 s, shuffle 4.06 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.72 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 122 -> 84 MB; at 6 GB of input CPU 3197 -> 2781 s, shuffle 24.71 -> 16.45 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 4.32 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 839 -> 369 MB; with hot keys, at 1 GB of input CPU 627 -> 635 s, shuffle 3.13 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 134 -> 80 MB.

@@ -73,21 +73,22 @@ def _tile_bundles_of(part: pa.Table) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows)
 
 
-def question_bundles(entries: pa.Table, questions: pa.Table) -> pa.Table:
+def question_bundles(raters: pa.Table, questions: pa.Table) -> pa.Table:
     """For each ``stripe``, the baskets of the users who ask about it, each once, with the movies ``asked`` about.
 
-    ``entries`` holds all ``user_id, movie_id, value`` rows of the users in ``user_id, movie_id, stripe`` questions.
+    ``raters`` holds a ``user_id, movie_ids, values`` row for every ``user_id, asked, stripes`` row of ``questions``.
     """
-    entries, questions = entries.sort_by("user_id"), questions.sort_by("user_id")
-    users, movies, values = (column(entries, name) for name in ("user_id", "movie_id", "value"))
-    starts, sizes = _runs(users)
-    has_basket, askers = locate(users[starts], column(questions, "user_id"))
-    asked, rows = column(questions, "movie_id")[has_basket].astype(np.int64), []
-    for stripe, chosen in _groups(column(questions, "stripe")[has_basket]):
+    raters = raters.sort_by("user_id")
+    users, values = column(raters, "user_id"), flattened(raters, "values")[0]
+    movies, sizes = flattened(raters, "movie_ids")
+    starts, rows = starts_of(sizes), []
+    asked, n_questions = flattened(questions, "asked")
+    askers = np.repeat(locate(users, column(questions, "user_id"))[1], n_questions)
+    for stripe, chosen in _groups(flattened(questions, "stripes")[0]):
         firsts, n_asked = _runs(askers[chosen])
         baskets = askers[chosen[firsts]]
-        address = {"stripe": int(stripe), "user_ids": users[starts[baskets]].astype(np.int64)}
-        wanted = {"n_asked": n_asked.astype(np.int32), "asked": asked[chosen]}
+        address = {"stripe": int(stripe), "user_ids": users[baskets].astype(np.int64)}
+        wanted = {"n_asked": n_asked.astype(np.int32), "asked": asked[chosen].astype(np.int64)}
         rows.append(address | wanted | _bundle(movies, values, starts[baskets], sizes[baskets]))
     return pa.Table.from_pylist(rows)
 

@@ -122,10 +122,27 @@ def packed(pairs: pa.Table) -> pa.Table:
 def neighbour_means(bundles: pa.Table, strips: pa.Table, max_neighbours: int, decimals: int) -> pa.Table:
     """Similarity-weighted mean of each user's values for the movies most like each one that is ``asked`` about.
 
-    ``bundles`` holds ``question_bundles``, and ``strips`` the similarities of their stripe.
+    ``bundles`` holds ``question_bundles``, and ``strips`` the similarities of their stripe. Every
+    question gets a row, with a null mean if it has no neighbours.
     """
-    # Each similarity is numbered by preference, so that one integer sort orders the neighbours.
+    asked = flattened(bundles, "asked")[0]
     pairs = _unpacked(strips.select([*STRIP, "similar_id", "similarity"]))
+    totals = _neighbour_totals(bundles, pairs, max_neighbours, decimals) if len(pairs) else np.zeros((3, len(asked)))
+    n_neighbours, weight_sums, value_sums = totals
+    unanswered = n_neighbours == 0
+    return pa.table(
+        {
+            "user_id": np.repeat(flattened(bundles, "user_ids")[0], flattened(bundles, "n_asked")[0]),
+            "movie_id": asked,
+            "n_neighbours": n_neighbours.astype(np.int32),
+            "neighbour_mean": pa.array(value_sums / np.where(unanswered, 1, weight_sums), mask=unanswered),
+        }
+    )
+
+
+def _neighbour_totals(bundles: pa.Table, pairs: pa.Table, max_neighbours: int, decimals: int) -> np.ndarray:
+    """For each question, the number of its neighbours and the sums of their weights and of their weighted values."""
+    # Each similarity is numbered by preference, so that one integer sort orders the neighbours.
     targets, row = numbered(column(pairs, "movie_id"))
     partners, col = numbered(column(pairs, "similar_id"))
     by_preference = np.lexsort((col, -np.rint(column(pairs, "similarity") * 10.0**decimals)))
@@ -142,7 +159,7 @@ def neighbour_means(bundles: pa.Table, strips: pa.Table, max_neighbours: int, de
     askers = owners_of(flattened(bundles, "n_asked")[0])[has_target]
     starts, sizes = starts_of(basket_sizes)[askers], basket_sizes[askers]
 
-    totals = np.zeros((3, len(askers)))
+    totals, places = np.zeros((3, len(has_target))), np.flatnonzero(has_target)
     for part in work_slices(sizes):
         question, entries = owners_of(sizes[part]), spans(starts[part], sizes[part])
         choice = preference[target_slots[part][question], partner_slots[entries]]
@@ -150,17 +167,8 @@ def neighbour_means(bundles: pa.Table, strips: pa.Table, max_neighbours: int, de
         ranked = usable[np.argsort(question[usable] * len(weights) + choice[usable])]
         kept = ranked[places_in_runs(question[ranked]) <= max_neighbours]
         terms = (None, weights[choice[kept]], weights[choice[kept]] * values[entries[kept]])
-        totals[:, part] = [np.bincount(question[kept], term, len(sizes[part])) for term in terms]
-    answered = totals[0] > 0
-    n_neighbours, weight_sums, value_sums = totals[:, answered]
-    return pa.table(
-        {
-            "user_id": flattened(bundles, "user_ids")[0][askers[answered]],
-            "movie_id": targets[target_slots[answered]],
-            "n_neighbours": n_neighbours.astype(np.int32),
-            "neighbour_mean": value_sums / weight_sums,
-        }
-    )
+        totals[:, places[part]] = [np.bincount(question[kept], term, len(sizes[part])) for term in terms]
+    return totals
 
 
 def _strip_starts(pairs: pa.Table) -> np.ndarray:

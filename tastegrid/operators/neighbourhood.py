@@ -51,9 +51,8 @@ class Neighbourhood:
         baskets = in_parts(self._complete, ["user_id"], partial(_baskets, movies=candidates), weight=2)
         self._baskets = materialize(baskets)
         entry = F.arrays_zip(F.col("movie_ids").alias("movie_id"), F.col("values").alias("value"))
-        self._values = self._baskets.select("user_id", F.inline(entry))
         totals = F.expr("sqrt(sum(value * value)) AS norm"), F.count("*").alias("n_users")
-        self._movies = materialize(self._values.groupBy("movie_id").agg(*totals))
+        self._movies = materialize(self._baskets.select(F.inline(entry)).groupBy("movie_id").agg(*totals))
         self._n_movies, self._n_values = self._movies.selectExpr("count(*)", "coalesce(sum(n_users), 0)").first()
         self._n_blocks = _parts(self._n_movies, self._limits.movies_per_block)
         self._part_size = min(self._limits.rows_per_part, self._limits.entries_per_tile)
@@ -92,35 +91,50 @@ class Neighbourhood:
         A pair without neighbours gets the overall mean. A task takes the similarities of one stripe
         of movies, and each asker's baskets once with all their questions on that stripe. So a heavy
         user is split by movie, and a stripe that many users ask about is shared among several tasks.
+        Each task returns all its questions, so the answers are not joined back to the pairs.
         """
         per_tile = self._limits.entries_per_tile
         n_shares = F.col("n_shares")
         # Stripes narrow as the ratings grow, since every further share would copy its stripe's similarities.
         n_stripes = max(_parts(self._n_movies**2, per_tile), parallelism(pairs.sparkSession), self._n_user_parts)
-        stripe = bucket_of(n_stripes, "movie_id").alias("stripe")
-        pairs = materialize(spread(pairs, "user_id", "movie_id"))
-        asked, values = pairs.select("user_id", "movie_id", stripe), self._values
-        loads = join_lookup(asked.drop("movie_id").distinct(), values.groupBy("user_id").count(), "user_id")
+        askers = materialize(self._askers(pairs))
+        asked = (
+            askers.where(F.col("n_rated").isNotNull())
+            .withColumn("asked", F.array_compact("asked"))
+            .withColumn("stripes", F.transform("asked", lambda movie: bucket_of(n_stripes, movie)))
+        )
+        loads = asked.select(F.explode(F.array_distinct("stripes")).alias("stripe"), "n_rated")
         # Shares are planned half full, since bundles are dealt to them by a hash.
-        shares = materialize(loads.groupBy("stripe").agg(F.ceil(2 * F.sum("count") / per_tile).alias("n_shares")))
+        shares = materialize(loads.groupBy("stripe").agg(F.ceil(2 * F.sum("n_rated") / per_tile).alias("n_shares")))
         user_part = bucket_of(self._n_user_parts, F.col("user_id").cast("bigint"))
-        questions = apply_to_tiles(values, asked, user_part, question_bundles, QUESTION_BUNDLE_SCHEMA)
+        questions = apply_to_tiles(self._baskets, asked, user_part, question_bundles, QUESTION_BUNDLE_SCHEMA)
         share = bucket_of(n_shares, F.get("user_ids", 0))
         questions = join_lookup(questions, shares, "stripe").withColumn("share", share)
+        stripe = bucket_of(n_stripes, "movie_id").alias("stripe")
         strips = join_lookup(self.strips().select(*STRIP, "similar_id", "similarity", stripe), shares, "stripe")
-        strips = strips.withColumn("share", every_bucket(n_shares))
+        # An empty strip keeps the tile of a stripe without similarities from being skipped.
+        empty = shares.withColumns({name: F.lit(0) for name in STRIP})
+        strips = strips.unionByName(empty, allowMissingColumns=True).withColumn("share", every_bucket(n_shares))
 
         answer = partial(neighbour_means, max_neighbours=max_neighbours, decimals=SIMILARITY_DECIMALS)
         schema = "user_id bigint, movie_id bigint, n_neighbours int, neighbour_mean double"
         answers = apply_to_tiles(questions, strips, F.expr(f"share * {n_stripes}L + stripe"), answer, schema)
+        unsent = askers.withColumn("movie_id", F.explode("asked")).where("n_rated IS NULL OR movie_id IS NULL")
         overall_mean = F.lit(self._complete.agg(F.avg("rating")).first()[0])
-        return pairs.join(answers, ["user_id", "movie_id"], "left").select(
+        return answers.unionByName(unsent.select("user_id", "movie_id"), allowMissingColumns=True).select(
             "user_id",
             "movie_id",
             F.coalesce("n_neighbours", F.lit(0)).alias("n_neighbours"),
             clip_rating(F.coalesce("neighbour_mean", overall_mean)).alias("predicted_rating"),
         )
 
+    def _askers(self, pairs: DataFrame) -> DataFrame:
+        """Per ``user_id``, the movies ``asked`` about and ``n_rated``, the size of their basket if they have one."""
+        # Inside a struct, a null movie stays in the list.
+        movies = F.collect_list(F.struct("movie_id"))["movie_id"]
+        asked = spread(pairs, "user_id").groupBy("user_id").agg(movies.alias("asked"))
+        return asked.join(self._baskets.select("user_id", F.size("movie_ids").alias("n_rated")), "user_id", "left")
+
     def _cosines(
         self, rows: DataFrame, n_parts: int, sums_of: Callable[[pa.Table], Iterable[pa.Table]], n_best: int | None
     ) -> DataFrame:

@@ -6,7 +6,8 @@ import pytest
 from tastegrid.kernels.bundles import tile_bundles
 from tastegrid.operators.neighbourhood import Neighbourhood
 from tastegrid.plans import similarity, similarity_sql
-from tests.comparing import assert_matches_sql
+from tastegrid.sources.tables import table_of
+from tests.comparing import assert_matches_sql, rows_of
 from tests.costs import costs_of
 from tests.settings import NO_BROADCASTS
 from tests.tables import write_tables
@@ -54,3 +55,21 @@ def test_baskets_are_bundled_in_bounded_parts_however_they_are_batched():
     for batch_size in (1, 20):
         bundles = tile_bundles(pa.Table.from_pylist(rows).to_batches(batch_size), part_size=10)
         assert pa.Table.from_batches(bundles)["size"].to_pylist() == [10] * 4
+
+
+def test_predicting_shuffles_each_pair_as_a_row_only_once_and_no_rating(session_with):
+    session, n_users, n_pairs = session_with(NO_BROADCASTS), 1000, 30_000
+    neighbourhood = Neighbourhood(random_ratings(session, 50_000, n_users, 200), 3)
+    pairs = session.range(n_pairs).selectExpr(f"id % {n_users} AS user_id", f"id DIV {n_users} AS movie_id")
+    assert costs_of(session, lambda: neighbourhood.predict(pairs, 40).toArrow()).shuffled_rows < 1.5 * n_pairs
+
+
+@pytest.mark.parametrize("min_common, known", [(2, (1, 4.0)), (3, (0, 3.0))], ids=["similar", "none_similar"])
+def test_pairs_with_null_or_unknown_ids_get_the_overall_mean(spark, min_common, known):
+    rated = [(1, 0, 1), (1, 2, 4), (2, 0, 2), (2, 2, 5)] * 2
+    ratings = table_of(spark, "user_id bigint, movie_id bigint, rating int", rated)
+    strangers = [(None, None), (None, 2), (1, None), (1, 9), (9, None), (9, 2)]
+    pairs = table_of(spark, "user_id bigint, movie_id bigint", [*strangers, (1, 0)])
+    found = rows_of(Neighbourhood(ratings, min_common).predict(pairs, 40))
+    assert found.pop(3) == (1, 0, *known)
+    assert found == [(*pair, 0, 3.0) for pair in strangers]
