license_scan: split a text into words only if it has a notice

Symptom: The scan took 360 CPU seconds a GB, though few texts name a license.
Evidence: Its one stage spent 181 of 188 task seconds on JVM CPU. Timed on their own, lowering every text and extracting every word with a regular expression took nearly all of that.
Fix: Words are counted by the spaces between them, and one search marks the keywords at which a rule can match. Only marked texts are split, and only the words after a mark are lowered and given to the rules.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 332 -> 278 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2602 -> 1253 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 60 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 210 -> 136 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,8 +1,10 @@
 """Finding licenses and rights notices with ordered signature rules, in column expressions and without a shuffle."""
 
 import json
+import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import groupby
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -10,7 +12,14 @@ from pyspark.sql import functions as F
 
 from tastegrid.llm.license_rules import BASE_PHRASES, RULES, Rule
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Any ASCII character but a letter or a digit. Listed one by one, they are tested faster than as ranges.
+SEPARATOR = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]"
+# A run of separators, unless it already is a single space.
+GAP = f"{SEPARATOR}(?:{SEPARATOR}+|(?<! ))"
+# Put before a word at which a notice may start. It is a separator, so no word contains it.
+MARK = "!"
+# A pattern without escapes, capitals, look-behinds or wildcards can be tried among others, on a whole text in any case.
+SELF_CONTAINED = re.compile(r"(?:\[\^ \]\+|[^\\A-Z^<.*+])*")
 RULE_TABLE = "map<string, array<struct<label: string, pattern: string, priority: int, confidence: double, place: int>>>"
 
 # The most words that one signature may cover.
@@ -23,35 +32,59 @@ def scan_licenses(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
     A rule is tried only at the words that are among its keywords. Of the rules that match at one
     word, the one with the highest priority wins, then the longest, then the first. A winner is
     suppressed by one of higher priority that overlaps it, or by one of equal priority that contains it.
+    One search marks the keywords at which anything may match, and only a text with a mark is split into words.
 
     The fields are ``n_words``; the ``detections`` that remain, each with its ``label``, ``confidence``
     and the words from ``start`` up to ``end``; for the base phrases ``n_base``, ``first_word`` and
     ``last_word``; the sorted ``base_labels``, and ``labels`` with those of the detections too; and
     the ``score``, which is the highest confidence, or 0.
     """
-    lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
-    words = F.regexp_extract_all(lowered, F.lit(WORD), 0)
-    return _once(words, lambda words: _once(_sites(words, rules), lambda sites: _report(F.size(words), sites)))
+
+    def scan(spaced: Column) -> Column:
+        n_words = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" "))) - 1
+        words = _once(F.regexp_replace(spaced, _before_notice(rules), f" {MARK}"), _words_if_marked)
+        return _once(_once(words, lambda words: _sites(words, rules)), lambda sites: _report(n_words, sites))
+
+    return _once(F.regexp_replace(F.concat(F.lit(" "), F.coalesce(text, F.lit("")), F.lit(" ")), GAP, " "), scan)
+
+
+def _before_notice(rules: Sequence[Rule]) -> str:
+    """A pattern for the space before each keyword at which a base phrase or a rule may match."""
+    keywords, openings = {phrase.split()[0] for phrase in BASE_PHRASES}, list(BASE_PHRASES)
+    for rule in rules:
+        keywords.update(rule.keywords)
+        openings += [rule.pattern] if SELF_CONTAINED.fullmatch(rule.pattern) else rule.keywords
+    return f" (?i)(?=(?:{_any_of(keywords)}) )(?=(?:{'|'.join(openings)})(?![^ ]))"
+
+
+def _any_of(words: Iterable[str]) -> str:
+    """A pattern for any of these words, grouped by their first letter so that few of them are tried."""
+    by_letter = groupby(sorted(words), lambda word: word[0])
+    return "|".join(f"{letter}(?:{'|'.join(word[1:] for word in group)})" for letter, group in by_letter)
+
+
+def _words_if_marked(text: Column) -> Column:
+    return F.when(text.contains(MARK), F.split(F.trim(text), " ")).otherwise(F.array())
 
 
 def _sites(words: Column, rules: Sequence[Rule]) -> Column:
-    """For each word that is a keyword: its number, the label of a base phrase there, and the winning match."""
+    """For each marked word: its number, the label of a base phrase there, and the winning match."""
     by_keyword = defaultdict(list)
     for place, rule in enumerate(rules):
         for keyword in rule.keywords:
             by_keyword[keyword].append({**vars(rule), "pattern": f"^(?:{rule.pattern})(?![^ ])", "place": place})
     table = F.from_json(F.lit(json.dumps(by_keyword)), RULE_TABLE)
-    keywords = sorted({*by_keyword, *(phrase.split()[0] for phrase in BASE_PHRASES)})
 
     def site(start: Column) -> Column:
         def read(ahead: Column) -> Column:
             base = [F.when(ahead.startswith(f"{phrase} "), label) for phrase, label in BASE_PHRASES.items()]
-            winner = _winner(F.try_element_at(table, words[start]), start, ahead)
+            winner = _winner(F.try_element_at(table, F.substring_index(ahead, " ", 1)), start, ahead)
             return F.struct(start.alias("start"), F.coalesce(*base).alias("base"), winner.alias("winner"))
 
-        return _once(F.concat(F.array_join(F.slice(words, start + 1, REACH), " "), F.lit(" ")), read)
+        ahead = F.concat(F.array_join(F.slice(words, start + 1, REACH), " "), F.lit(" "))
+        return _once(F.translate(ahead, ascii_uppercase + MARK, ascii_lowercase), read)
 
-    starts = F.transform(words, lambda word, number: F.when(word.isin(keywords), number))
+    starts = F.transform(words, lambda word, number: F.when(word.startswith(MARK), number))
     return F.transform(F.array_compact(starts), site)
 
 

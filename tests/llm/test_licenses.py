@@ -67,6 +67,32 @@ def test_the_keyword_gate_loses_nothing(spark):
         assert list(map(tuple, scanned.detections)) == detections_by_brute_force(text)
 
 
+def test_case_and_separators_change_neither_words_nor_notices(spark):
+    gaps = [" ", "  ", "!", " !", "\n", "_", "\x00", ", ", "-\x7f", " ", "\U0001f600 "]
+    # Only ASCII capitals count as their small letters: not the Kelvin sign, a dotted I or an accented E.
+    notices = [*CASES, "worK is in the public domain", "MİT license", "Creative Commons PATERNITÉ", "© 2031"]
+    texts = ["", " ", "!", "!gpl", "GPL", "no mit all new"]
+    for draw in map(random.Random, range(60)):
+        words = " ".join(draw.choices(notices, k=5)).split()
+        texts.append("".join(draw.choice([word, word.upper()]) + draw.choice(gaps) for word in words))
+    for text, scanned in scan(spark, texts).items():
+        assert scanned.n_words == len(words_of(text))
+        assert list(map(tuple, scanned.detections)) == detections_by_brute_force(text)
+
+
+def test_each_pattern_is_matched_on_its_own_against_small_letters(spark):
+    patterns = {"plain": "a (b)", "repeat": r"c (d|e) \1", "capital": "f (?!G)g", "first": "h (?<! h )i"}
+    rules = [Rule(label, pattern, 1, 0.5) for label, pattern in patterns.items()]
+    assert scan(spark, ["a b c e E f G h i"], rules).popitem()[1].labels == sorted(patterns)
+    assert scan(spark, ["x CC BY"], []).popitem()[1][:5] == (3, 1, 1, 1, ["cc-by"])
+
+
+def test_no_text_is_lowered_or_taken_apart_as_a_whole(spark, small_dir):
+    plan = plan_of(license_scan(spark, small_dir))
+    assert not re.search(r"(translate|regexp_extract_all|split)\(coalesce\(text", plan)
+    assert plan.count("coalesce(text") == 1
+
+
 def test_priority_beats_length_and_order_breaks_ties(spark):
     rules = [Rule("long", "a b c", 1, 0.1), Rule("first", "c d", 2, 0.2), Rule("second", "c d", 2, 0.3)]
     scans = scan(spark, ["a b c d", "a b c"], rules)
