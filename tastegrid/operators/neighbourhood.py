predict_by_neighbours: take the number of tasks from the ratings

Symptom: On large inputs one task sorted many tiles, here and in similar_movies_by_ratings, so its memory grew with the ratings.
Evidence: The number of tasks followed the bytes of the stored baskets, which compress far better than the rows that are dealt out.
Fix: Tiles are dealt to at least one task for each part of the counted ratings, and the shares of a busy stripe go two to a task.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 804 -> 733 s, shuffle 4.06 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.72 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 122 -> 84 MB; at 6 GB of input CPU 3197 -> 2781 s, shuffle 24.71 -> 16.45 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 4.32 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 839 -> 369 MB; with hot keys, at 1 GB of input CPU 627 -> 635 s, shuffle 3.13 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 134 -> 80 MB.

@@ -73,7 +73,9 @@ class Neighbourhood:
         if n_shards == 1:
             return self._cosines(bundles, 1, lambda rows: in_slices(co_rating_sums(rows, min_common)), n_best)
 
-        sums = apply_to_each_tile(bundles, _tile(n_shards), lambda rows: packed(co_rating_sums(rows, 1)), SUMS_SCHEMA)
+        sums = apply_to_each_tile(
+            bundles, _tile(n_shards), lambda rows: packed(co_rating_sums(rows, 1)), SUMS_SCHEMA, self._n_user_parts
+        )
         # Each shard's sums go both ways, so a part of them has at most as many pairs as two blocks have.
         n_parts = 2 * n_shards
         sums = sums.withColumns({"partner": block_of("movie_id"), "part": bucket_of(n_parts, *STRIP)})
@@ -107,7 +109,8 @@ class Neighbourhood:
         # Shares are planned half full, since bundles are dealt to them by a hash.
         shares = materialize(loads.groupBy("stripe").agg(F.ceil(2 * F.sum("n_rated") / per_tile).alias("n_shares")))
         user_part = bucket_of(self._n_user_parts, F.col("user_id").cast("bigint"))
-        questions = apply_to_tiles(self._baskets, asked, user_part, question_bundles, QUESTION_BUNDLE_SCHEMA)
+        in_tiles = partial(apply_to_tiles, min_tasks=self._n_user_parts)
+        questions = in_tiles(self._baskets, asked, user_part, question_bundles, QUESTION_BUNDLE_SCHEMA)
         share = bucket_of(n_shares, F.get("user_ids", 0))
         questions = join_lookup(questions, shares, "stripe").withColumn("share", share)
         stripe = bucket_of(n_stripes, "movie_id").alias("stripe")
@@ -118,7 +121,9 @@ class Neighbourhood:
 
         answer = partial(neighbour_means, max_neighbours=max_neighbours, decimals=SIMILARITY_DECIMALS)
         schema = "user_id bigint, movie_id bigint, n_neighbours int, neighbour_mean double"
-        answers = apply_to_tiles(questions, strips, F.expr(f"share * {n_stripes}L + stripe"), answer, schema)
+        # With as many tasks as stripes, two shares of a stripe fill one task and the next two go to the next.
+        tile = F.expr(f"share * {n_stripes}L + (stripe + share DIV 2) % {n_stripes}")
+        answers = in_tiles(questions, strips, tile, answer, schema)
         unsent = askers.withColumn("movie_id", F.explode("asked")).where("n_rated IS NULL OR movie_id IS NULL")
         overall_mean = F.lit(self._complete.agg(F.avg("rating")).first()[0])
         return answers.unionByName(unsent.select("user_id", "movie_id"), allowMissingColumns=True).select(
@@ -155,7 +160,7 @@ class Neighbourhood:
             return pa.concat_tables(finish(sums, own_norms) for sums in sums_of(own_rows))
 
         tiles = rows.unionByName(norms, allowMissingColumns=True)
-        return apply_to_each_tile(tiles, _tile(n_parts), strips_of, SIMILARITY_SCHEMA)
+        return apply_to_each_tile(tiles, _tile(n_parts), strips_of, SIMILARITY_SCHEMA, self._n_user_parts)
 
 
 def _tile(n_parts: int) -> Column:

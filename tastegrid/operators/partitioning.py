@@ -58,14 +58,21 @@ def in_parts(
 
 
 def apply_to_tiles(
-    left: DataFrame, right: DataFrame, tile: Column, kernel: TileKernel, schema: str, within: Sequence[str] = ()
+    left: DataFrame,
+    right: DataFrame,
+    tile: Column,
+    kernel: TileKernel,
+    schema: str,
+    within: Sequence[str] = (),
+    min_tasks: int = 1,
 ) -> DataFrame:
     """Run ``kernel`` on the rows of both sides that share a ``tile`` number and the columns ``within``.
 
     These must bound the size of a tile. Tiles are dealt to the tasks in turn by their numbers,
-    since hashing would give some tasks several and others none.
+    since hashing would give some tasks several and others none. A caller who has counted the rows
+    can ask for ``min_tasks``, as well-compressed files understate them.
     """
-    n_tasks = tasks_for(left, right)
+    n_tasks = max(tasks_for(left, right), min_tasks)
 
     def if_both_present(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
         return kernel(left_rows, right_rows) if len(left_rows) and len(right_rows) else pa.table({})
@@ -74,9 +81,11 @@ def apply_to_tiles(
     return sides.applyInArrow(if_both_present, schema)
 
 
-def apply_to_each_tile(rows: DataFrame, tile: Column, kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+def apply_to_each_tile(
+    rows: DataFrame, tile: Column, kernel: Callable[[pa.Table], pa.Table], schema: str, min_tasks: int = 1
+) -> DataFrame:
     """``apply_to_tiles`` for a single table."""
-    return _dealt(rows, tile, tasks_for(rows)).applyInArrow(kernel, schema)
+    return _dealt(rows, tile, max(tasks_for(rows), min_tasks)).applyInArrow(kernel, schema)
 
 
 def _dealt(rows: DataFrame, tile: Column, n_tasks: int, within: Sequence[str] = ()) -> GroupedData:

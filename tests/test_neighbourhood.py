@@ -50,6 +50,15 @@ def test_similarities_shuffle_each_rating_as_a_row_only_once(session_with):
     assert costs.shuffled_rows < 1.2 * n_ratings
 
 
+def test_tasks_grow_with_the_ratings_however_small_their_files(session_with):
+    session = session_with({"spark.tastegrid.rows_per_part": 50})
+    n_parts = 3 * session.sparkContext.defaultParallelism
+    ratings = session.range(50 * n_parts).selectExpr("id DIV 5 AS user_id", "id % 5 AS movie_id", "3 AS rating")
+    neighbourhood = Neighbourhood(ratings, 3)
+    assert neighbourhood.strips().rdd.getNumPartitions() >= n_parts
+    assert neighbourhood.predict(ratings.drop("rating"), 40).rdd.getNumPartitions() >= n_parts
+
+
 def test_baskets_are_bundled_in_bounded_parts_however_they_are_batched():
     rows = [{"user_id": user, "movie_ids": [1, 2], "values": [3.0, 4.0], "blocks": [0, 0]} for user in range(20)]
     for batch_size in (1, 20):
