similar_movies_by_ratings: gather baskets in bounded parts for any catalog

Symptom: With a catalog too large to broadcast, the tasks that gather baskets grew with the ratings, here and in predict_by_neighbours.
Evidence: In that plan one task sorted its rows for the join by movie and again for the baskets, outside the bounded parts.
Fix: After the join, the rows are dealt back into their parts by user. Spark skips this when the join is a broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 502 -> 576 s, shuffle 2.56 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.93 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 169 -> 84 MB; at 6 GB of input CPU 2140 -> 2150 s, shuffle 14.35 -> 8.51 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 5.60 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 806 -> 369 MB; with hot keys, at 1 GB of input CPU 448 -> 458 s, shuffle 2.02 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.86 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 135 -> 80 MB.

@@ -46,10 +46,7 @@ class Neighbourhood:
         self._limits = Limits.of(ratings.sparkSession)
         self._min_common = max(1, min_common)
         self._complete = ratings.where(is_complete())
-        candidates = materialize(_candidates(self._complete, self._min_common))
-        # A part is hashed for its means and sorted for its baskets in the same task.
-        baskets = in_parts(self._complete, ["user_id"], partial(_baskets, movies=candidates), weight=2)
-        self._baskets = materialize(baskets)
+        self._baskets = materialize(self._gathered())
         entry = F.arrays_zip(F.col("movie_ids").alias("movie_id"), F.col("values").alias("value"))
         totals = F.expr("sqrt(sum(value * value)) AS norm"), F.count("*").alias("n_users")
         self._movies = materialize(self._baskets.select(F.inline(entry)).groupBy("movie_id").agg(*totals))
@@ -133,6 +130,16 @@ class Neighbourhood:
             clip_rating(F.coalesce("neighbour_mean", overall_mean)).alias("predicted_rating"),
         )
 
+    def _gathered(self) -> DataFrame:
+        """The baskets, without movies whose totals show that they have too few raters."""
+        most_raters = F.when(F.min("user_id") == F.max("user_id"), 1).otherwise(F.count("*")).alias("most_raters")
+        totals = materialize(self._complete.groupBy("movie_id").agg(F.count("*").alias("n_rows"), most_raters))
+        movies = totals.where(F.col("most_raters") >= self._min_common).select("movie_id")
+        # A part is hashed for its means and sorted for its baskets in the same task.
+        weight, n_rows = 2, totals.selectExpr("coalesce(sum(n_rows), 0)").first()[0]
+        n_parts = part_count(totals.sparkSession, n_rows, _parts(self._limits.rows_per_part, weight))
+        return in_parts(self._complete, ["user_id"], partial(_baskets, movies=movies, n_parts=n_parts), weight)
+
     def _askers(self, pairs: DataFrame) -> DataFrame:
         """Per ``user_id``, the movies ``asked`` about and ``n_rated``, the size of their basket if they have one."""
         # Inside a struct, a null movie stays in the list.
@@ -169,17 +176,13 @@ def _tile(n_parts: int) -> Column:
     return blocks * n_parts + F.col("part")
 
 
-def _candidates(ratings: DataFrame, min_raters: int) -> DataFrame:
-    """The movies that may have ``min_raters``, by totals that need no shuffle of the ratings."""
-    most_raters = F.when(F.min("user_id") == F.max("user_id"), 1).otherwise(F.count("*")).alias("most_raters")
-    return ratings.groupBy("movie_id").agg(most_raters).where(F.col("most_raters") >= min_raters).select("movie_id")
-
-
-def _baskets(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def _baskets(ratings: DataFrame, movies: DataFrame, n_parts: int) -> DataFrame:
     """Each user's ``values`` for their ``movie_ids`` among ``movies``. Equal values are adjacent, to compress well."""
     entry = F.struct("value", F.col("movie_id").cast("bigint").alias("movie_id"))
     return (
         join_lookup(_mean_values(ratings), movies, "movie_id", "left_semi")
+        # This restores the parts after a shuffled join. After a broadcast they are intact, and Spark skips it.
+        .repartition(n_parts, "user_id")
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list(entry)).alias("basket"))
         .selectExpr("user_id", "basket.movie_id AS movie_ids", "basket.value AS values")

@@ -59,6 +59,12 @@ def test_tasks_grow_with_the_ratings_however_small_their_files(session_with):
     assert neighbourhood.predict(ratings.drop("rating"), 40).rdd.getNumPartitions() >= n_parts
 
 
+def test_baskets_are_gathered_in_bounded_parts_when_the_catalog_is_joined(session_with):
+    session = session_with(NO_BROADCASTS | {"spark.tastegrid.rows_per_part": 1000})
+    strips = Neighbourhood(random_ratings(session, 10_000, 1000, 20), 3).strips()
+    assert len(strips.inputFiles()) >= 20
+
+
 def test_baskets_are_bundled_in_bounded_parts_however_they_are_batched():
     rows = [{"user_id": user, "movie_ids": [1, 2], "values": [3.0, 4.0], "blocks": [0, 0]} for user in range(20)]
     for batch_size in (1, 20):
